@@ -19,7 +19,7 @@ from leadsmith.models.registry import ModelRegistry
 from leadsmith.models.selection import best_setting, cross_validate, fold_aucs, grid
 from leadsmith.operators.joins import per_column
 from leadsmith.operators.sampling import FOLDS, fold_of, shuffle_classes, with_fingerprint
-from leadsmith.runtime import materialize, small_table
+from leadsmith.runtime import materialize, small_table, spread
 from leadsmith.schema import LEAD_ROLES, LEAD_TYPES, RECORD_KEY, Roles
 from leadsmith.sources.csv_files import read_export
 from leadsmith.sources.folders import replacing
@@ -41,9 +41,9 @@ def load_recipe(spark: SparkSession, preparation: str) -> Preparation:
 
 def deal(leads: DataFrame, keep: Sequence[str], roles: Roles = LEAD_ROLES, folds: int = FOLDS, test_share: float = 0) -> DataFrame:
     """Deal labelled leads into stratified folds from 1, after setting test rows aside as fold 0."""
-    require_both_classes(leads)
+    count, _ = require_both_classes(leads)
     rows = with_fingerprint(leads, LEAD_TYPES).select(*keep, "label", "fingerprint", *roles.features)
-    return materialize(assign(shuffle_classes(rows), {"fold": fold_of(folds, test_share)}))
+    return materialize(spread(assign(shuffle_classes(rows), {"fold": fold_of(folds, test_share)}), count))
 
 
 def out_of_fold_scores(leads: DataFrame, recipe: Preparation, keep: Sequence[str], refit: bool = False):
@@ -56,7 +56,9 @@ def train(spark: SparkSession, data: str, preparation: str, registry: str, run_i
     """Fit the production model on all leads and register it, without the cost of cross-validation."""
     recipe, leads = load_recipe(spark, preparation), read_labelled_leads(spark, data)
     rows, positives = require_both_classes(leads)
-    model = LeadClassifier(recipe).fit(materialize(leads.selectExpr("label", "0L AS draw", *recipe.roles.features)))
+    # Production trees see every row, so a draw only has to spread the rows over the tasks.
+    columns = leads.selectExpr("label", "xxhash64(monotonically_increasing_id()) AS draw", *recipe.roles.features)
+    model = LeadClassifier(recipe).fit(materialize(spread(columns, rows)))
     return ModelRegistry(spark, registry).register(model, "train", {"training_rows": rows, "positive_rows": positives}, run_id)
 
 

@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType, IntegerType, StructField, StructType
+from pyspark.sql.types import BinaryType, IntegerType, LongType, StructField, StructType
 
 from leadsmith.models.trees import Bins, Request, add_gradients, feature_matrix
 from leadsmith.runtime import limit, materialize, task_count
@@ -23,7 +23,7 @@ Batches = Iterator[pa.RecordBatch]
 
 _ARRAYS = ("codes", "labels", "draws", "margins")
 _BLOCK = StructType([StructField("training_set", IntegerType()), *(StructField(a, BinaryType()) for a in _ARRAYS)])
-_SUMS = StructType([StructField("training_set", IntegerType()), StructField("model", IntegerType()), StructField("sums", BinaryType())])
+_SUMS = StructType([StructField("training_set", IntegerType()), StructField("model", IntegerType()), StructField("size", LongType()), StructField("sums", BinaryType())])
 
 
 def _block_batch(key: int, block: dict[str, np.ndarray]) -> pa.RecordBatch:
@@ -61,7 +61,8 @@ def _advance(bins: Mapping[int, Bins], requests: Requests, batches: Batches) ->
 def _sums_batches(sums: Mapping[tuple[int, int], np.ndarray]) -> Batches:
     if sums:
         keys, models = (pa.array(column, pa.int32()) for column in zip(*sums))
-        yield pa.record_batch({"training_set": keys, "model": models, "sums": [total.tobytes() for total in sums.values()]})
+        packed = [pa.compress(total.view(np.uint8), "lz4", asbytes=True) for total in sums.values()]
+        yield pa.record_batch({"training_set": keys, "model": models, "size": [total.nbytes for total in sums.values()], "sums": packed})
 
 
 def _gradient_sums(bins: Mapping[int, Bins], requests: Requests, batches: Batches) -> Batches:
@@ -76,8 +77,8 @@ def _gradient_sums(bins: Mapping[int, Bins], requests: Requests, batches: Batche
 def _add_up(batches: Batches) -> dict[tuple[int, int], np.ndarray]:
     totals = {}
     for batch in batches:
-        for key, model, sums in zip(batch["training_set"].to_pylist(), batch["model"].to_pylist(), batch["sums"]):
-            totals[key, model] = totals.get((key, model), 0) + np.frombuffer(sums.as_buffer(), complex)
+        for key, model, size, packed in zip(*batch.to_pydict().values()):
+            totals[key, model] = totals.get((key, model), 0) + np.frombuffer(pa.decompress(packed, size, "lz4"), complex)
     return totals
 
 
@@ -93,7 +94,7 @@ class Blocks:
         self.bins = {key: bins for key, (bins, _) in sets.items()}
         self.models = models * len(sets)
         tasks = task_count(self.spark, row_count)
-        self.tasks_per_set = -(-tasks // len(sets))
+        self.tasks_per_set, self.fan_in = -(-tasks // len(sets)), limit(self.spark, "sumFanIn")
         # A checkpoint costs a job, while every tree since the last is applied again in each pass.
         self.passes_per_checkpoint = int(np.clip(3_000 / np.sqrt(row_count * models / tasks), 8, 50))
         # Even ranges by set give each task few sets, and so few histograms to send.
@@ -116,9 +117,9 @@ class Blocks:
     def gradient_sums(self, requests: Requests) -> dict[tuple[int, int], np.ndarray]:
         """One pass. The sums of many tasks are merged in a tree of shuffles before they are fetched."""
         sums = self.table.mapInArrow(partial(_gradient_sums, self.bins, requests), _SUMS)
-        copies, fan_in = self.tasks_per_set, limit(self.spark, "sumFanIn")
-        while copies > fan_in:
-            copies = -(-copies // fan_in)
+        copies = self.tasks_per_set
+        while copies > self.fan_in:
+            copies = -(-copies // self.fan_in)
             branch = F.pmod(F.spark_partition_id(), F.lit(copies))
             dealt = sums.withColumn("branch", branch).repartition(copies * self.models, "training_set", "model", "branch")
             sums = dealt.mapInArrow(_combine, _SUMS)

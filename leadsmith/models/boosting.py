@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from leadsmith.errors import UnusableDataError
 from leadsmith.functions.sql import aggregate, array_of, assign, literals
 from leadsmith.models import blocks
-from leadsmith.models.trees import Axis, Bins, Request, Sprout, feature_matrix, sigmoid
+from leadsmith.models.trees import Axis, Bins, Request, feature_matrix, sigmoid
 from leadsmith.operators.ordering import running_totals
 from leadsmith.operators.sampling import SEED
 from leadsmith.runtime import measure
@@ -122,6 +122,9 @@ class _Growth:
         self.values = np.zeros((settings.trees, 2 * heap), np.float32)
         self.merits = np.zeros((settings.trees, heap))
         self.merits[:, 0] = np.inf
+        # Whether a node weighs enough to be split; lighter ones need no histogram.
+        self.heavy = np.zeros((settings.trees, heap), bool)
+        self.heavy[:, 1] = True
         self.stride = 1 if settings.overlap else settings.max_depth
         self.passes = (settings.trees - 1) * self.stride + settings.max_depth
         self.stored = 0
@@ -135,25 +138,34 @@ class _Growth:
         return min(self.settings.trees, max(0, (step - self.settings.max_depth) // self.stride + 1))
 
     def request(self, step: int) -> Request:
-        done, sprouts = self.finished(step), []
-        for tree in range(done, min(self.settings.trees, step // self.stride + 1)):
-            level = step - tree * self.stride
-            nodes = np.arange(2**level, 2 ** (level + 1))
-            waiting = nodes[self.splits[tree, nodes // 2] > 0] if level else nodes
-            sprouts.append(Sprout(self.splits[tree], level, waiting, self.lotteries[tree]))
-        return Request(self.splits[self.stored : done], self.values[self.stored : done], sprouts, self.settings.row_share)
+        growing = slice(self.finished(step), min(self.settings.trees, step // self.stride + 1))
+        levels = [step - tree * self.stride for tree in range(growing.start, growing.stop)]
+        nodes = np.arange(self.splits.shape[1])
+        waiting = (nodes >> np.array(levels, int)[:, None] == 1) & self.heavy[growing]
+        waiting[:, 2:] &= self.splits[growing][:, nodes[2:] // 2] > 0
+        fresh = slice(self.stored, growing.start)
+        return Request(self.splits[fresh], self.values[fresh], self.splits[growing], levels, waiting, self.lotteries[growing], self.settings.row_share)
 
     def absorb(self, step: int, request: Request, sums: np.ndarray) -> None:
-        for tree, (sprout, by_node, histograms) in enumerate(request.parts(sums, self.bins), self.finished(step)):
-            nodes = sprout.nodes
-            question, gain, left = self._best_questions(histograms, by_node[nodes], self.visible[tree])
-            self.splits[tree, nodes] = question
-            self.merits[tree, nodes] = np.minimum(gain, self.merits[tree, nodes // 2])
-            if self.settings.max_leaves:
-                # Best first: a split ranks by the least gain on its path, so none outranks its parent.
-                self.splits[tree, np.argsort(-self.merits[tree], kind="stable")[self.settings.max_leaves :]] = 0
-            if sprout.level == self.settings.max_depth - 1:
-                self._set_values(tree, by_node, nodes, left)
+        if not request.levels:
+            return
+        oldest, heap = self.finished(step), self.splits.shape[1]
+        by_node, histograms = request.parts(sums, self.bins)
+        sprouts, nodes = np.nonzero(request.waiting)
+        trees, totals = oldest + sprouts, by_node[sprouts, nodes]
+        self.splits[trees, nodes], gains, left = self._best_questions(histograms[:-1], totals, self.visible[trees])
+        self.merits[trees, nodes] = np.minimum(gains, self.merits[trees, nodes // 2])
+        if self.settings.max_leaves:
+            # Best first: a split ranks by the least gain on its path, so none outranks its parent.
+            growing = slice(oldest, oldest + len(request.levels))
+            ranking = np.argsort(-self.merits[growing], axis=1, kind="stable")
+            np.put_along_axis(self.splits[growing], ranking[:, self.settings.max_leaves :], 0, axis=1)
+
+        children = np.zeros((len(by_node), 2 * heap), complex)
+        children[sprouts, 2 * nodes], children[sprouts, 2 * nodes + 1] = left, totals - left
+        self.heavy[oldest : oldest + len(children)] |= children.imag[:, :heap] >= 2 * MIN_LEAF_WEIGHT
+        if request.levels[0] == self.settings.max_depth - 1:
+            self._set_values(oldest, np.concatenate([by_node[0], children[0, heap:]]))
 
     def _best_questions(self, histograms: np.ndarray, totals: np.ndarray, visible: np.ndarray):
         """Per node: the question with the highest gain (0 if none gains), the gain, and the left sums."""
@@ -162,19 +174,19 @@ class _Growth:
         running[:, 1:-1] = histograms
         running[:, bins.commonest.astype(np.intp) + 1] = totals - np.add.reduceat(histograms, bins.starts, axis=1)
         running = running.cumsum(axis=1)
-        left = running[:, bins.low + bins.span + 1] - running[:, bins.low]
+        left = running.take(bins.low + bins.span + 1, axis=1) - running.take(bins.low, axis=1)
         left[:, 0] = 0
         right = totals - left
-        allowed = (left.imag >= MIN_LEAF_WEIGHT) & (right.imag >= MIN_LEAF_WEIGHT) & visible[bins.feature]
-        gains = np.where(allowed, _score(left) + _score(right) - _score(totals), 0)
+        allowed = (np.minimum(left.imag, right.imag) >= MIN_LEAF_WEIGHT) & visible.take(bins.feature, axis=1)
+        gains = (_score(left) + _score(right) - _score(totals)) * allowed
         best = (np.arange(len(gains)), gains.argmax(axis=1))
         return best[1], gains[best], left[best]
 
-    def _set_values(self, tree: int, by_node: np.ndarray, nodes: np.ndarray, left: np.ndarray) -> None:
-        sums = np.concatenate([by_node, np.zeros_like(by_node)])
+    def _set_values(self, tree: int, sums: np.ndarray) -> None:
+        """A Newton step for every node. A split that was given up leaves its children's rows to it."""
         for level in range(self.settings.max_depth - 1, 0, -1):
             sums[2 ** (level - 1) : 2**level] += sums[2**level : 2 ** (level + 1)].reshape(-1, 2).sum(axis=1)
-        sums[2 * nodes], sums[2 * nodes + 1] = left, by_node[nodes] - left
+        sums[0] = 0
         self.values[tree] = -self.settings.learning_rate * sums.real / (sums.imag + L2_PENALTY)
 
     def model(self) -> BoostedTrees:

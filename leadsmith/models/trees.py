@@ -52,6 +52,7 @@ class Bins:
                 questions += [(feature, low, 0) for low in range(start, self.size)]
         self.feature, self.low, self.span = np.array([(0, 0, self.size), *questions]).T
         self.dtype = np.min_scalar_type(self.size)
+        self.bounds = np.array([self.low, self.span], self.dtype)
         self.commonest = self.encode(np.array([[axis.commonest for axis in axes]], float))[:, 0]
 
     def encode(self, values: np.ndarray) -> np.ndarray:
@@ -67,12 +68,12 @@ class Bins:
 
     def route(self, codes: np.ndarray, split: np.ndarray, depth: int) -> np.ndarray:
         """The node that each row has reached after at most ``depth`` questions."""
+        if depth == 0:
+            return np.ones(codes.shape[1], np.intp)
         rows, flat = np.arange(codes.shape[1]), codes.ravel()
-        asked = self.feature[split] * len(rows)
-        low, span = self.low[split].astype(self.dtype), self.span[split].astype(self.dtype)
+        asked = self.feature.take(split) * len(rows)
+        low, span = self.bounds.take(split, axis=1)
         left = np.arange(len(split)) << (split > 0)
-        if depth == 0:
-            return np.ones_like(rows)
         # Bins are unsigned, so those below ``low`` wrap around and exceed the span too.
         node = left[1] + (codes[self.feature[split[1]]] - low[1] > span[1])
         for _ in range(depth - 1):
@@ -86,38 +87,31 @@ class Bins:
         return margin
 
 
-class Sprout(NamedTuple):
-    """An unfinished tree: the ``nodes`` at its lowest ``level`` wait for a question."""
-
-    split: np.ndarray
-    level: int
-    nodes: np.ndarray
-    lottery: int
-
-
 class Request(NamedTuple):
-    """What one model needs from a pass: its trees since the stored log-odds, and its unfinished ones."""
+    """What one model needs from a pass.
+
+    ``splits`` and ``values`` are its trees since the stored log-odds. ``sprouts`` are its unfinished
+    trees, each at one of the ``levels``, and ``waiting`` marks their nodes that await a question.
+    """
 
     splits: np.ndarray
     values: np.ndarray
-    sprouts: list[Sprout]
+    sprouts: np.ndarray
+    levels: list[int]
+    waiting: np.ndarray
+    lotteries: list[int]
     row_share: float
 
     def blank(self, bins: Bins) -> np.ndarray:
-        """Zeroed sums: per sprout, one for each of its heap nodes, then a histogram per waiting node."""
-        return np.zeros(sum(len(s.split) + len(s.nodes) * bins.size for s in self.sprouts), complex)
+        return np.zeros(self.waiting.size + (self.waiting.sum() + 1) * bins.size, complex)
 
-    def parts(self, sums: np.ndarray, bins: Bins):
-        """Each sprout with its views into the sums."""
-        end = 0
-        for sprout in self.sprouts:
-            start, middle = end, end + len(sprout.split)
-            end = middle + len(sprout.nodes) * bins.size
-            yield sprout, sums[start:middle], sums[middle:end].reshape(len(sprout.nodes), bins.size)
+    def parts(self, sums: np.ndarray, bins: Bins) -> tuple[np.ndarray, np.ndarray]:
+        """Views of the sums: a total per sprout and node, then a histogram per waiting node and a spare one."""
+        return sums[: self.waiting.size].reshape(self.waiting.shape), sums[self.waiting.size :].reshape(-1, bins.size)
 
 
 def sigmoid(margin: np.ndarray) -> np.ndarray:
-    return 0.5 + 0.5 * np.tanh(0.5 * margin.astype(float))
+    return 1 / (1 + np.exp(-np.clip(margin, -60, 60)))
 
 
 def add_gradients(bins: Bins, block: dict[str, np.ndarray], requests: list[Request], sums: list[np.ndarray]) -> None:
@@ -129,22 +123,22 @@ def add_gradients(bins: Bins, block: dict[str, np.ndarray], requests: list[Reque
     features, rows = np.nonzero(codes != bins.commonest[:, None])
     cells = codes[features, rows].astype(np.intp)
     for request, margin, total in zip(requests, block["margins"], sums):
-        if not request.sprouts:
+        if not request.levels:
             continue
         chance = sigmoid(bins.add_trees(codes, margin, request.splits, request.values))
-        pull = np.round((chance - block["labels"] + 1j * chance * (1 - chance)) / _GRADIENT_STEP) * _GRADIENT_STEP
+        parts = np.stack([chance - block["labels"], chance * (1 - chance)], axis=1)
+        pull = (np.rint(parts / _GRADIENT_STEP) * _GRADIENT_STEP).astype(float).view(complex)[:, 0]
         pull_by_cell = pull.take(rows)
-        for sprout, by_node, histograms in request.parts(total, bins):
-            node = bins.route(codes, sprout.split, sprout.level)
+        by_node, histograms = request.parts(total, bins)
+        # Rows in finished leaves, or outside a tree's sample (node 0), fall into the spare histogram.
+        slots = np.full(request.waiting.shape, len(histograms) - 1)
+        slots[request.waiting] = np.arange(len(histograms) - 1)
+        for sprout, level in enumerate(request.levels):
+            node = bins.route(codes, request.sprouts[sprout], level)
             if request.row_share < 1:
-                node *= block["draws"] * np.uint32(sprout.lottery) < request.row_share * 2**32
-            np.add.at(by_node, node, pull)
-            # Rows in finished leaves, or outside the tree's sample, fall into a spare histogram.
-            slot = np.full(len(sprout.split), histograms.size)
-            slot[sprout.nodes] = np.arange(len(sprout.nodes)) * bins.size
-            found = np.zeros(histograms.size + bins.size, complex)
-            np.add.at(found, slot.take(node).take(rows) + cells, pull_by_cell)
-            histograms += found[: histograms.size].reshape(histograms.shape)
+                node *= block["draws"] * np.uint32(request.lotteries[sprout]) < int(request.row_share * 2**32)
+            np.add.at(by_node[sprout], node, pull)
+            np.add.at(histograms.ravel(), (slots[sprout] * bins.size).take(node).take(rows) + cells, pull_by_cell)
 
 
 def feature_matrix(features) -> np.ndarray:

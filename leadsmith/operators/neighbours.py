@@ -21,13 +21,14 @@ from leadsmith.functions.sql import aggregate, array_of, assign, ident, idents,
 from leadsmith.functions.values import finite
 from leadsmith.operators.joins import lookup
 from leadsmith.operators.ordering import first_rows
-from leadsmith.runtime import limit, materialize, measure, task_count
+from leadsmith.runtime import limit, materialize, measure, spread
 
 NEIGHBOURS = 3
 
 _CELL = ["space", "path"]
-_RECEIVER = ["space", "point"]
-_CUTS = 16
+# ``spot`` is a hash of the point. As the leading key it spares Spark from sorting by arrays.
+_RECEIVER = ["spot", "space", "point"]
+_FAN_OUT = 16
 _UNITS_PER_DISTANCE = "1e6D"
 
 
@@ -40,46 +41,64 @@ def weighted_points(rows: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     return aggregate(rows.selectExpr(*idents(keys), "_point AS point"), [*keys, "point"], "count(1) AS n")
 
 
-def _questions(points: DataFrame, keys: Sequence[str], wanted: str) -> DataFrame:
-    """One receiver (space, point) per point and wanted column. Its space says what it asks for."""
-    gaps = points.selectExpr(*idents(keys), "point", f"explode({wanted}) AS target")
-    space = ", ".join([*idents(keys), "target", "transform(point, x -> x IS NOT NULL) AS measured"])
-    return gaps.selectExpr(f"struct({space}) AS space", "point")
+class _Questions:
+    """The receivers: one per distinct point and ``target``, the position of a gap to fill.
 
-
-def _offers(donors: DataFrame, receivers: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Each donor in each space that it can serve: its ``value``, and its point as seen from there.
-
-    The spaces of a group are at most its columns times its patterns of gaps, whatever its size.
+    A space is (keys, target, measured), where ``measured`` has a bit for each column that the
+    receiver has. A group has at most as many spaces as columns times patterns of gaps.
     """
-    spaces = receivers.select("space").distinct()
-    lists = aggregate(spaces.selectExpr(*(f"space.{ident(k)}" for k in keys), "space"), keys, "collect_list(space) AS spaces")
-    asked = lookup(donors, lists, keys, "inner") if keys else donors.withColumn("spaces", lists.scalar())
-    offers = assign(assign(asked, {"space": "explode(spaces)"}), {
-        "value": "point[space.target]",
-        "point": "zip_with(point, space.measured, (x, measured) -> IF(measured, x, NULL))",
-    })
-    return offers.where("value IS NOT NULL AND array_max(point) IS NOT NULL").drop("spaces", *keys)
-
 
-def _cuts(donors: DataFrame, crowded: DataFrame, leaf_points: int) -> DataFrame:
+    def __init__(self, points: DataFrame, keys: Sequence[str], width: int):
+        """``points`` have the keys, ``point`` and the list of ``wanted`` positions."""
+        self.keys, self.width = list(keys), width
+        measured = " + ".join(f"IF(point[{i}] IS NULL, 0L, {2**i}L)" for i in range(width))
+        gaps = assign(points.distinct(), {"target": "explode(wanted)", "measured": measured})
+        asked = {"asked": "collect_set(struct(space.target, space.measured))"} if not keys else {}
+        receivers, size = measure(self._placed(gaps).select(*_RECEIVER), **asked)
+        self.receivers, self._asked = spread(receivers, size["rows"] * _FAN_OUT, "spot"), size.get("asked")
+
+    def _placed(self, points: DataFrame) -> DataFrame:
+        keys = idents(self.keys)
+        space = f"struct({', '.join([*keys, 'target', 'measured'])})"
+        return assign(points, {"space": space, "spot": f"xxhash64({', '.join([*keys, 'point'])})"})
+
+    def offers(self, donors: DataFrame) -> DataFrame:
+        """Each donor in each space that it can serve: its ``value``, and its point as seen from there."""
+        if self.keys:
+            spaces = self.receivers.select("space.*").distinct()
+            asked = aggregate(spaces, self.keys, "collect_list(struct(target, measured)) AS asked")
+            donors = lookup(donors, asked, self.keys, "inner")
+        else:
+            pairs = array_of(f"struct({q['target']}, {q['measured']}L)" for q in self._asked)
+            donors = assign(donors, {"asked": f"CAST({pairs} AS array<struct<target: int, measured: bigint>>)"})
+        seen = array_of(f"IF(bit_get(measured, {i}) = 1, point[{i}], NULL)" for i in range(self.width))
+        offers = assign(donors.selectExpr("*", "inline(asked)"), {"value": "point[target]", "point": seen})
+        return self._placed(offers.where("value IS NOT NULL AND array_max(point) IS NOT NULL").drop("asked"))
+
+
+def _splits(donors: DataFrame, crowded: DataFrame, leaf_points: int) -> DataFrame:
     """For each crowded cell, the axis along which it is widest and where to cut that axis."""
-    coordinates = lookup(donors.select(*_CELL, "point"), crowded, _CELL, "inner")
+    members = lookup(donors.select(*_CELL, "point"), crowded, _CELL, "inner")
     axes = aggregate(
-        coordinates.selectExpr(*_CELL, "posexplode(point) AS (axis, x)"),
+        members.selectExpr(*_CELL, "posexplode(point) AS (axis, x)"),
+        [*_CELL, "axis"],
+        "count(x) BETWEEN 1 AND count(1) - 1 OR min(x) < max(x) AS divisible",
+        "nanvl(stddev_pop(x), 0D) * sqrt(count(x) / count(1)) AS extent",
+    )
+    widest = aggregate(axes.where("divisible"), _CELL, "max_by(axis, extent) AS axis")
+    along = aggregate(
+        assign(lookup(members, widest, _CELL, "inner"), {"x": "point[axis]"}),
         [*_CELL, "axis"],
         "count(1) AS size",
-        "count(x) AS filled",
-        "min(x) AS least",
-        "max(x) AS greatest",
-        "nanvl(stddev_pop(x), 0D) * sqrt(count(x) / count(1)) AS spread",
-        f"percentile_approx(x, {literals(step / _CUTS for step in range(1, _CUTS))}, 1000) AS quantiles",
-    ).where("least < greatest OR filled BETWEEN 1 AND size - 1")
+        "count(x) < count(1) AS has_gaps",
+        "min(x) AS low",
+        "max(x) AS high",
+        f"percentile_approx(x, {literals(step / _FAN_OUT for step in range(1, _FAN_OUT))}, 200) AS quantiles",
+    )
     # A barely crowded cell takes only some of the cuts, so that its leaves are not tiny.
-    stride = f"int(pow(2, greatest(0, floor(log2({_CUTS * leaf_points} / size)))))"
-    cuts = f"array_distinct(filter(quantiles, (q, i) -> (i + 1) % {stride} = 0 AND q < greatest))"
-    split = f"struct(axis, IF(size({cuts}) > 0, {cuts}, array(least)) AS cuts, filled < size AS has_gaps)"
-    return aggregate(axes, _CELL, f"max_by({split}, spread) AS split")
+    stride = f"int(pow(2, greatest(0, floor(log2({_FAN_OUT * leaf_points} / size)))))"
+    cuts = f"array_distinct(filter(quantiles, (q, i) -> (i + 1) % {stride} = 0 AND q < high))"
+    return along.selectExpr(*_CELL, f"struct(axis, has_gaps, IF(size({cuts}) > 0, {cuts}, array(low)) AS cuts) AS split")
 
 
 def _child(coordinate: str) -> str:
@@ -87,36 +106,39 @@ def _child(coordinate: str) -> str:
 
 
 def _partition(donors: DataFrame) -> tuple[DataFrame, list[DataFrame]]:
-    """Give each donor the ``path`` of a small leaf, and return the cuts made at each level.
+    """Pack the donors into small leaves, and return those with the splits made at each level.
 
-    Donors that lack the cut column go to child -1, which every receiver visits.
+    Donors that lack the column of a split go to its child -1, which every receiver visits.
     """
     leaf_points = limit(donors.sparkSession, "leafPoints")
-    donors, size = measure(assign(donors, {"path": "''"}))
-    levels = []
+    pending, size = measure(assign(donors.select("space", "point", "gift"), {"path": "''"}))
+    settled, levels = [], []
     while size["rows"] > leaf_points:
-        sizes = aggregate(donors, _CELL, "count(1) AS size")
-        crowded, found = measure(sizes.where(f"size > {leaf_points}").drop("size"))
-        if found["rows"] == 0:
-            break
-        cuts, found = measure(_cuts(donors, crowded, leaf_points))
-        if found["rows"] == 0:
+        sizes = aggregate(pending, _CELL, "count(1) AS size")
+        crowded, size = measure(sizes.where(f"size > {leaf_points}"), members="sum(size)")
+        if size["rows"] == 0:
             break
-        levels.append(cuts)
+        pending = spread(pending, size["members"])
+        levels.append(materialize(_splits(pending, crowded.drop("size"), leaf_points)))
+        judged = lookup(pending, levels[-1], _CELL)
+        settled.append(judged.where("split IS NULL").drop("split"))
         child = f"IF(point[split.axis] IS NULL, -1, {_child('point[split.axis]')})"
-        moved = assign(lookup(donors, cuts, _CELL), {"path": f"IF(split IS NULL, path, concat(path, '/', {child}))"})
-        donors = materialize(moved.drop("split"))
-    return donors, levels
+        moved = assign(judged.where("split IS NOT NULL"), {"path": f"concat(path, '/', {child})"})
+        pending, size = measure(moved.drop("split"))
+    for part in settled:
+        pending = pending.unionByName(part)
+    donor = "struct(point, size(array_compact(point)) AS shared, gift)"
+    return aggregate(pending, _CELL, f"collect_list({donor}) AS leaf"), levels
 
 
-def _visit(receivers: DataFrame, levels: list[DataFrame], leaves: DataFrame, width: int) -> DataFrame:
+def _visit(receivers: DataFrame, leaves: DataFrame, levels: list[DataFrame], width: int) -> DataFrame:
     """Each receiver with the nearest donors, ties included, of every leaf within its ``reach``."""
     visits = assign(receivers, {"path": "''"})
     near = f"sequence({_child('point[split.axis] - reach')}, {_child('point[split.axis] + reach')})"
     paths = f"transform(IF(split.has_gaps, array_append({near}, -1), {near}), child -> concat(path, '/', child))"
-    for cuts in levels:
-        visits = assign(lookup(visits, cuts, _CELL), {"path": f"explode(IF(split IS NULL, array(path), {paths}))"})
-        visits = visits.drop("split")
+    for splits in levels:
+        descent = {"path": f"explode(IF(split IS NULL, array(path), {paths}))"}
+        visits = assign(lookup(visits, splits, _CELL), descent).drop("split")
 
     squares = " + ".join(f"coalesce(pow(point[{i}] - d.point[{i}], 2), 0D)" for i in range(width))
     distances = f"transform(leaf, d -> rint(({squares}) / d.shared * {_UNITS_PER_DISTANCE}))"
@@ -127,27 +149,23 @@ def _visit(receivers: DataFrame, levels: list[DataFrame], leaves: DataFrame, wid
     return found.selectExpr(*_RECEIVER, "near.distances AS distance", "near.leaf.gift.*")
 
 
-def nearest_candidates(receivers: DataFrame, donors: DataFrame, width: int, slack: float = 1.0) -> DataFrame:
-    """For receivers (space, point), a few donors (space, point, gift) that include the nearest.
+def _candidates(questions: _Questions, donors: DataFrame, slack: float = 1.0) -> DataFrame:
+    """For each receiver, the ``distance`` and ``gift`` fields of a few donors that include the nearest.
 
     With ``slack`` above 1 fewer leaves are visited, and the third distance found is at most
     ``slack`` times the true one.
     """
-    donors, levels = _partition(donors)
-    donor = "struct(point, size(array_compact(point)) AS shared, gift)"
-    leaves = aggregate(donors, _CELL, f"collect_list({donor}) AS leaf")
-    if not levels:
-        return _visit(receivers, levels, leaves, width)
-
-    receivers, size = measure(receivers)
-    receivers = receivers.repartition(task_count(receivers.sparkSession, size["rows"]), *_RECEIVER)
-    leaves = materialize(leaves)
-    at_home = first_rows(_visit(assign(receivers, {"reach": "0D"}), levels, leaves, width), _RECEIVER, "distance", NEIGHBOURS)
-    bounds = at_home.where(f"rank_no = {NEIGHBOURS}").select(*_RECEIVER, "distance")
-    # One column alone may carry the whole squared difference. The added unit covers rounding.
-    reach = f"sqrt((distance + 1) / {_UNITS_PER_DISTANCE} * size(array_compact(point)) / {literal(slack)})"
-    bounded = receivers.join(bounds, _RECEIVER, "left").selectExpr(*_RECEIVER, f"coalesce({reach} * 1.000001D, double('inf')) AS reach")
-    return _visit(materialize(bounded), levels, leaves, width)
+    receivers, (leaves, levels) = questions.receivers, _partition(donors)
+    if levels:
+        leaves = materialize(leaves)
+        at_home = _visit(assign(receivers, {"reach": "0D"}), leaves, levels, questions.width)
+        bounds = first_rows(at_home, _RECEIVER, "distance", NEIGHBOURS).where(f"rank_no = {NEIGHBOURS}")
+        # One column alone may carry the whole squared difference. The margins cover rounding.
+        reach = f"sqrt((distance + 1) / {_UNITS_PER_DISTANCE} * bit_count(space.measured) / {literal(slack)})"
+        bounded = receivers.join(bounds.select(*_RECEIVER, "distance"), _RECEIVER, "left")
+        bounded, size = measure(bounded.selectExpr(*_RECEIVER, f"coalesce({reach} * 1.000001D, double('inf')) AS reach"))
+        receivers = spread(bounded, size["rows"] * _FAN_OUT, "spot")
+    return _visit(receivers, leaves, levels, questions.width)
 
 
 def with_neighbour_means(rows: DataFrame, donors: DataFrame, width: int, keys: Sequence[str] = ()) -> DataFrame:
@@ -156,18 +174,18 @@ def with_neighbour_means(rows: DataFrame, donors: DataFrame, width: int, keys: S
     ``rows`` carry ``_point`` and ``_wanted``; ``donors`` come from `weighted_points`. Donors tied at
     the last distance share the remaining places equally. A gap without donors has no entry.
     """
-    askers = rows.where("size(_wanted) > 0").selectExpr(*idents(keys), "_point AS point", "_wanted").distinct()
-    receivers = materialize(_questions(askers, keys, "_wanted"))
-    offers = aggregate(_offers(donors, receivers, keys), _RECEIVER, "struct(sum(n) AS n, sum(n * value) AS total) AS gift")
-    candidates = nearest_candidates(receivers, offers, width)
+    askers = rows.where("size(_wanted) > 0").selectExpr(*idents(keys), "_point AS point", "_wanted AS wanted")
+    questions = _Questions(askers, keys, width)
+    offers = aggregate(questions.offers(donors), _RECEIVER, "struct(sum(n) AS n, sum(n * value) AS total) AS gift")
 
-    shells = aggregate(candidates, [*_RECEIVER, "distance"], "sum(n) AS n", "sum(total) AS total")
-    nearer = "sum(n) OVER (PARTITION BY space, point ORDER BY distance ROWS UNBOUNDED PRECEDING) - n"
+    shells = aggregate(_candidates(questions, offers), [*_RECEIVER, "distance"], "sum(n) AS n", "sum(total) AS total")
+    nearer = f"sum(n) OVER (PARTITION BY {', '.join(_RECEIVER)} ORDER BY distance) - n"
     placed = assign(shells, {"places": f"least(n, {NEIGHBOURS} - ({nearer}))"}).where("places > 0")
     means = aggregate(placed, _RECEIVER, "sum(places * (total / n)) / sum(places) AS mean")
-    means = means.selectExpr(*(f"space.{ident(k)}" for k in keys), "point AS _point", "struct(space.target, mean) AS entry")
     by_point = [*keys, "_point"]
-    return lookup(rows, aggregate(means, by_point, "map_from_entries(collect_list(entry)) AS _means"), by_point)
+    entries = means.selectExpr("spot", "space.*", "point AS _point", "mean")
+    maps = aggregate(entries, ["spot", *by_point], "map_from_entries(collect_list(struct(target, mean))) AS _means")
+    return lookup(rows, maps.drop("spot"), by_point)
 
 
 def nearby_donors(table: DataFrame, key: Sequence[str], columns: Sequence[str], slack: float = 2.0) -> DataFrame:
@@ -176,21 +194,22 @@ def nearby_donors(table: DataFrame, key: Sequence[str], columns: Sequence[str],
     The farthest listed donor is at most ``slack`` times as distant as the true third nearest. A gap
     without donors takes its column's mean.
     """
-    rows = materialize(table.selectExpr(f"struct({', '.join(idents(key))}) AS id", f"{point_of(columns)} AS point"))
+    points = table.selectExpr(f"struct({', '.join(idents(key))}) AS id", f"{point_of(columns)} AS point")
+    rows, found = measure(points, **{f"mean{i}": f"avg(point[{i}])" for i in range(len(columns))})
     wanted = f"filter(sequence(0, {len(columns) - 1}), i -> point[i] IS NULL)"
-    receivers = materialize(_questions(rows.select("point").distinct(), [], wanted))
-    # Three rows stand for all that lie on the same spot.
-    donors = first_rows(rows, ["point"], "id", NEIGHBOURS).drop("rank_no")
-    offers = first_rows(_offers(donors, receivers, []), _RECEIVER, "id", NEIGHBOURS)
-    candidates = nearest_candidates(receivers, offers.selectExpr(*_RECEIVER, "struct(id, value) AS gift"), len(columns), slack)
-
-    nearest = assign(first_rows(candidates, _RECEIVER, "distance, id", NEIGHBOURS), {"target": "space.target"})
-    answers = aggregate(nearest, ["point", "target"], "sort_array(collect_list(id)) AS donors", "avg(value) AS mean")
-    gaps = materialize(rows.selectExpr("id", "point", f"explode({wanted}) AS target"))
-    column_means = aggregate(rows, [], *(f"avg(point[{i}])" for i in range(len(columns)))).first()
-    return lookup(gaps, answers, ["point", "target"]).selectExpr(
+    questions = _Questions(rows.selectExpr("point", f"{wanted} AS wanted"), [], len(columns))
+    # Three rows stand for all that lie on the same point.
+    donors = first_rows(assign(rows, {"spot": "xxhash64(point)"}), ["spot", "point"], "id", NEIGHBOURS)
+    offers = first_rows(questions.offers(spread(donors, found["rows"])), _RECEIVER, "id", NEIGHBOURS)
+    candidates = _candidates(questions, assign(offers, {"gift": "struct(id, value)"}), slack)
+
+    nearest = first_rows(candidates, _RECEIVER, "distance, id", NEIGHBOURS)
+    answers = aggregate(nearest, _RECEIVER, "sort_array(collect_list(id)) AS donors", "avg(value) AS mean")
+    gaps = rows.selectExpr("id", "point", f"explode({wanted}) AS target")
+    column_means = literals(found[f"mean{i}"] for i in range(len(columns)))
+    return lookup(gaps, answers.select("point", "space.target", "donors", "mean"), ["point", "target"]).selectExpr(
         "id.*",
         f"{literals(columns)}[target] AS column_name",
         "coalesce(donors, array()) AS donors",
-        f"coalesce(mean, double({literals(column_means)}[target])) AS filled_value",
+        f"coalesce(mean, double({column_means}[target])) AS filled_value",
     )

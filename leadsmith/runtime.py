@@ -28,17 +28,22 @@ LIMITS = {
     "sumFanIn": 32,
 }
 
+_WORTH_A_TASK = 4_000
+
+# Jobs here run many short stages, which gain from keeping generated code, and leave many checkpoints.
+_SETTINGS = {
+    "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
+    "spark.sql.session.timeZone": "UTC",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+}
+
 
 def build_session(name: str = "leadsmith", master: str | None = None, **settings: str) -> SparkSession:
     """Start a session with the settings that suit these jobs. spark-submit supplies the rest."""
-    builder = SparkSession.builder.appName(name).config(
-        map={
-            "spark.ui.enabled": "false",
-            "spark.sql.session.timeZone": "UTC",
-            "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-            **settings,
-        }
-    )
+    builder = SparkSession.builder.appName(name).config(map=_SETTINGS | settings)
     return (builder.master(master) if master else builder).getOrCreate()
 
 
@@ -51,18 +56,31 @@ def task_count(spark: SparkSession, rows: int) -> int:
     return max(spark.sparkContext.defaultParallelism, -(-rows // limit(spark, "rowsPerTask")))
 
 
+def spread(frame: DataFrame, work: int, *keys: str) -> DataFrame:
+    """Deal a frame over the cores if it is too short for Spark to have split it, yet costly per row.
+
+    ``work`` is its number of rows, times any factor by which they are about to multiply.
+    """
+    cores = frame.sparkSession.sparkContext.defaultParallelism
+    if work >= cores * limit(frame.sparkSession, "rowsPerTask"):
+        return frame.repartition(task_count(frame.sparkSession, work), *keys) if keys else frame
+    tasks = min(cores, -(-work // _WORTH_A_TASK))
+    return frame.repartition(max(tasks, 1), *keys) if keys or tasks > 1 else frame
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by spark.checkpoint.dir, which outlives any executor.
 
     Only a session on a single machine may fall back on a temporary folder.
     """
     context = spark.sparkContext
-    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    in_use = context.getCheckpointDir()
+    folder = spark.conf.get("spark.checkpoint.dir", None) or in_use
     if not folder:
         if context.master != "local" and not context.master.startswith("local["):
             raise LeadsmithError("Set spark.checkpoint.dir to a folder that all executors share.")
         folder = tempfile.mkdtemp(prefix="leadsmith-")
-    if not context.getCheckpointDir():
+    if not in_use:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
 
