@@ -26,6 +26,7 @@ LIMITS = {
     "inlineLevels": 2_000,
     "leafPoints": 128,
     "sumFanIn": 32,
+    "connections": 32,
 }
 
 _WORTH_A_TASK = 4_000

@@ -6,12 +6,11 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from leadsmith.functions.sql import aggregate, assign, ident, idents
-from leadsmith.functions.values import nan_to_null
+from leadsmith.functions.sql import aggregate, idents
 from leadsmith.runtime import small_table
 from leadsmith.schema import LEAD_TYPES, LINE_KEY_TYPES, LINE_TYPES, ddl
 from leadsmith.sources.folders import VersionedFolder
-from leadsmith.sources.tables import align
+from leadsmith.sources.tables import as_stored
 
 
 class AppendOnlyTable:
@@ -24,8 +23,7 @@ class AppendOnlyTable:
 
     def append(self, rows: DataFrame, run_id: str | None = None) -> int:
         """Add rows by column name, with NaN as null. Repeating a ``run_id`` adds nothing."""
-        stored = assign(align(rows, self.types), {c: nan_to_null(ident(c), k) for c, k in self.types.items()})
-        return self.folder.commit(stored.write.parquet, run_id)
+        return self.folder.commit(as_stored(rows, self.types).write.parquet, run_id)
 
     def history(self) -> DataFrame:
         """All rows, each with the ``version`` that added it."""

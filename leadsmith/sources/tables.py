@@ -10,14 +10,17 @@ from leadsmith.errors import UnusableDataError
 from leadsmith.functions.labels import LABEL, strict_label
 from leadsmith.functions.numbers import parse_number
 from leadsmith.functions.sql import aggregate, assign, ident
-from leadsmith.functions.values import present
+from leadsmith.functions.values import nan_to_null, present
 from leadsmith.schema import ALIASES, LEAD_TYPES, TARGET
 from leadsmith.sources.csv_files import read_lead_csv
+from leadsmith.sources.database import is_database, read_database_table
 from leadsmith.sources.folders import VersionedFolder, require
 
 
 def read_table(spark: SparkSession, location: str) -> DataFrame:
-    """Read a Parquet table, or leads from a location ending in ``.csv``, with lower-case names."""
+    """Read a Parquet table, a ``jdbc:`` location, or leads from one ending in ``.csv``, with lower-case names."""
+    if is_database(location):
+        return lower_names(read_database_table(spark, location))
     require(spark, location, "table")
     if location.rstrip("/").lower().endswith(".csv"):
         return read_lead_csv(spark, location)
@@ -49,6 +52,11 @@ def align(table: DataFrame, types: Mapping[str, str]) -> DataFrame:
     return table.selectExpr(*(f"{conform(c, found, kind)} AS {ident(c)}" for c, kind in types.items()))
 
 
+def as_stored(table: DataFrame, types: Mapping[str, str]) -> DataFrame:
+    """As `align`, with NaN as null, which is how a stored table marks a gap."""
+    return assign(align(table, types), {column: nan_to_null(ident(column), kind) for column, kind in types.items()})
+
+
 def require_columns(table: DataFrame, columns: Iterable[str], what: str) -> None:
     absent = [column for column in columns if column not in table.columns]
     if absent:
