@@ -19,7 +19,7 @@ from leadsmith.models.registry import ModelRegistry
 from leadsmith.models.selection import best_setting, cross_validate, fold_aucs, grid
 from leadsmith.operators.joins import per_column
 from leadsmith.operators.sampling import FOLDS, fold_of, shuffle_classes, with_fingerprint
-from leadsmith.runtime import materialize, small_table, spread
+from leadsmith.runtime import materialize, small_table, spread, store
 from leadsmith.schema import LEAD_ROLES, LEAD_TYPES, RECORD_KEY, Roles
 from leadsmith.sources.csv_files import read_export
 from leadsmith.sources.folders import replacing
@@ -43,7 +43,7 @@ def deal(leads: DataFrame, keep: Sequence[str], roles: Roles = LEAD_ROLES, folds
     """Deal labelled leads into stratified folds from 1, after setting test rows aside as fold 0."""
     count, _ = require_both_classes(leads)
     rows = with_fingerprint(leads, LEAD_TYPES).select(*keep, "label", "fingerprint", *roles.features)
-    return materialize(spread(assign(shuffle_classes(rows), {"fold": fold_of(folds, test_share)}), count))
+    return store(spread(assign(shuffle_classes(rows), {"fold": fold_of(folds, test_share)}), count))
 
 
 def out_of_fold_scores(leads: DataFrame, recipe: Preparation, keep: Sequence[str], refit: bool = False):
@@ -58,7 +58,7 @@ def train(spark: SparkSession, data: str, preparation: str, registry: str, run_i
     rows, positives = require_both_classes(leads)
     # Production trees see every row, so a draw only has to spread the rows over the tasks.
     columns = leads.selectExpr("label", "xxhash64(monotonically_increasing_id()) AS draw", *recipe.roles.features)
-    model = LeadClassifier(recipe).fit(materialize(spread(columns, rows)))
+    model = LeadClassifier(recipe).fit(spread(columns, rows))
     return ModelRegistry(spark, registry).register(model, "train", {"training_rows": rows, "positive_rows": positives}, run_id)
 
 
@@ -82,7 +82,7 @@ def retrain(spark: SparkSession, data: str, preparation: str, registry: str, run
 def retrain_from_warehouse(spark: SparkSession, pages: str, preparation: str, registry: str) -> DataFrame:
     """Train straight from a warehouse's result pages. Each record gets its out-of-fold and its final score."""
     recipe, models = load_recipe(spark, preparation), ModelRegistry(spark, registry)
-    leads = materialize(with_label(decode_pages(read_pages(spark, pages))))
+    leads = store(with_label(decode_pages(read_pages(spark, pages))))
     scores, model = out_of_fold_scores(leads, recipe, RECORD_KEY, refit=True)
     run = models.register(model, "retrain_from_warehouse", evaluate(scores, "Out-of-fold metrics"))
     final = models.load(run["model_version"]).transform(leads).selectExpr(*RECORD_KEY, "probability AS final_probability")
@@ -129,7 +129,7 @@ def train_tuned(spark: SparkSession, data: str, preparation: str, registry: str,
 
 def train_tracked(spark: SparkSession, export: str, preparation: str, registry: str, settings: Sequence[Boosting] = LEAF_GRID) -> DataFrame:
     """Tune leaf-wise trees on a warehouse export over three folds, and record the run with its model."""
-    leads = materialize(with_label(read_export(spark, f"{export}/records", RECORD_TYPES)))
+    leads = store(with_label(read_export(spark, f"{export}/records", RECORD_TYPES)))
     tuned = tune(leads, load_recipe(spark, preparation), settings, 3, RECORD_KEY)
     scores = tuned.scores(RECORD_KEY)
     metrics = evaluate(scores.where("subset = 'test'"), "Test metrics") | {"cv_auc": tuned.cv_auc}

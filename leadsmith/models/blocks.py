@@ -5,6 +5,7 @@ from __future__ import annotations
 import sys
 from collections.abc import Iterator, Mapping
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -14,13 +15,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, IntegerType, LongType, StructField, StructType
 
 from leadsmith.models.trees import Bins, Request, add_gradients, feature_matrix
-from leadsmith.runtime import limit, materialize, task_count
+from leadsmith.runtime import checkpoint, limit, task_count
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 Requests = Mapping[int, list[Request]]
 Batches = Iterator[pa.RecordBatch]
 
+# With fewer rows times models than this, starting a task costs more than its share of a pass.
+_WORTH_A_TASK = 25_000
+
 _ARRAYS = ("codes", "labels", "draws", "margins")
 _BLOCK = StructType([StructField("training_set", IntegerType()), *(StructField(a, BinaryType()) for a in _ARRAYS)])
 _SUMS = StructType([StructField("training_set", IntegerType()), StructField("model", IntegerType()), StructField("size", LongType()), StructField("sums", BinaryType())])
@@ -86,21 +90,30 @@ def _combine(batches: Batches) -> Batches:
     yield from _sums_batches(_add_up(batches))
 
 
+class TrainingSet(NamedTuple):
+    """How a set's features are binned, the log-odds that its models start from, and its size."""
+
+    bins: Bins
+    base: float
+    rows: int
+
+
 class Blocks:
     """Binned rows with each model's log-odds so far: checkpointed, and cached while in use."""
 
-    def __init__(self, rows: DataFrame, row_count: int, sets: Mapping[int, tuple[Bins, float]], models: int):
+    def __init__(self, rows: DataFrame, sets: Mapping[int, TrainingSet], models: int):
         self.spark = rows.sparkSession
-        self.bins = {key: bins for key, (bins, _) in sets.items()}
+        self.bins = {key: found.bins for key, found in sets.items()}
         self.models = models * len(sets)
-        tasks = task_count(self.spark, row_count)
+        row_count = sum(found.rows for found in sets.values())
+        tasks = task_count(self.spark, row_count, max(1, _WORTH_A_TASK // models))
         self.tasks_per_set, self.fan_in = -(-tasks // len(sets)), limit(self.spark, "sumFanIn")
         # A checkpoint costs a job, while every tree since the last is applied again in each pass.
         self.passes_per_checkpoint = int(np.clip(3_000 / np.sqrt(row_count * models / tasks), 8, 50))
         # Even ranges by set give each task few sets, and so few histograms to send.
-        spread = rows.repartitionByRange(tasks, "training_set", "draw")
-        bases = {key: base for key, (_, base) in sets.items()}
-        self.table = materialize(spread.mapInArrow(partial(_pack, self.bins, bases, models), _BLOCK)).persist()
+        spread = rows.select("training_set", "label", "draw", "features").repartitionByRange(tasks, "training_set", "draw")
+        bases = {key: found.base for key, found in sets.items()}
+        self.table = checkpoint(spread.mapInArrow(partial(_pack, self.bins, bases, models), _BLOCK)).persist()
 
     def __enter__(self) -> Blocks:
         return self
@@ -110,7 +123,7 @@ class Blocks:
 
     def advance(self, requests: Requests) -> None:
         """Add the finished trees of the requests to the stored log-odds."""
-        advanced = materialize(self.table.mapInArrow(partial(_advance, self.bins, requests), _BLOCK))
+        advanced = checkpoint(self.table.mapInArrow(partial(_advance, self.bins, requests), _BLOCK))
         self.table.unpersist()
         self.table = advanced.persist()
 
@@ -122,5 +135,5 @@ class Blocks:
             copies = -(-copies // self.fan_in)
             branch = F.pmod(F.spark_partition_id(), F.lit(copies))
             dealt = sums.withColumn("branch", branch).repartition(copies * self.models, "training_set", "model", "branch")
-            sums = dealt.mapInArrow(_combine, _SUMS)
+            sums = dealt.drop("branch").mapInArrow(_combine, _SUMS)
         return _add_up(sums.toArrow().to_batches())

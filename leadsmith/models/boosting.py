@@ -19,6 +19,7 @@ from __future__ import annotations
 import math
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, replace
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -27,14 +28,14 @@ from pyspark.sql import functions as F
 
 from leadsmith.errors import UnusableDataError
 from leadsmith.functions.sql import aggregate, array_of, assign, literals
-from leadsmith.models import blocks
+from leadsmith.models.blocks import Blocks, TrainingSet
 from leadsmith.models.trees import Axis, Bins, Request, feature_matrix, sigmoid
 from leadsmith.operators.ordering import running_totals
 from leadsmith.operators.sampling import SEED
-from leadsmith.runtime import measure
 
+# Bins of a numeric feature. A category with more levels than MAX_LEVELS has one bin for all rare ones.
 MAX_BINS = 32
-MAX_LEVELS = 20_000
+MAX_LEVELS = 1_000
 
 # The penalty on squared leaf values, and the least sum of hessians on either side of a split.
 L2_PENALTY = 1.0
@@ -197,30 +198,34 @@ def _score(sums: np.ndarray) -> np.ndarray:
     return sums.real**2 / (sums.imag + L2_PENALTY)
 
 
-def _describe_sets(rows: DataFrame, categorical: Sequence[int]) -> dict[int, tuple[Bins, float]]:
-    """Per training set: bins cut at exact quantiles, and the log-odds of its labels."""
+def _describe_sets(rows: DataFrame, categorical: Sequence[int]) -> dict[int, TrainingSet]:
+    """Per training set: bins cut at exact quantiles, the log-odds of its labels, and its size."""
     keys = ["training_set", "feature"]
     cells = rows.selectExpr("training_set", "label", "posexplode(features) AS (feature, value)")
     counts = aggregate(cells, [*keys, "value"], "count(1) AS n", "sum(label) AS positives")
-    ranked = running_totals(counts, keys, "value", {"filled": "IF(value IS NULL, 0, n)", "kinds": "int(value IS NOT NULL)"})
-    crosses = f"filled_so_far * {MAX_BINS} DIV filled_total > (filled_so_far - filled) * {MAX_BINS} DIV filled_total"
-    edge = f"IF(filled_so_far < filled_total, kinds_total <= {MAX_BINS} OR {crosses}, false)"
+    weights = {"filled": "IF(value IS NULL, 0, n)", "kinds": "int(value IS NOT NULL)"}
+    is_categorical = f"array_contains({literals([-1, *categorical])}, feature)"
+    edge = f"""CASE
+        WHEN {is_categorical} THEN kinds_total <= {MAX_LEVELS} OR filled * {MAX_LEVELS} >= filled_total
+        WHEN filled_so_far = filled_total THEN false
+        WHEN kinds_total <= {MAX_BINS} THEN true
+        ELSE filled_so_far * {MAX_BINS} DIV filled_total > (filled_so_far - filled) * {MAX_BINS} DIV filled_total
+    END"""
     found = aggregate(
-        ranked,
+        running_totals(counts, keys, "value", weights),
         keys,
         f"sort_array(collect_list(IF({edge}, value, NULL))) AS edges",
-        f"IF(array_contains(array_append({literals(categorical)}, -1), feature), int(coalesce(max(value) + 1, 0)), NULL) AS levels",
         "bool_or(value IS NULL) AS has_gaps",
         "max(struct(n, value)).value AS commonest",
         "(sum(positives) + 0.5D) / (sum(n - positives) + 0.5D) AS odds",
+        "sum(n) AS rows",
     )
-    axes, bases = {}, {}
-    for row in sorted(found.collect(), key=lambda row: row[:2]):
-        axes.setdefault(row.training_set, []).append(Axis(row.edges, row.levels, row.has_gaps, row.commonest))
-        bases[row.training_set] = float(np.float32(math.log(row.odds)))
-    if any(sum(axis.levels or 0 for axis in found) > MAX_LEVELS for found in axes.values()):
-        raise UnusableDataError(f"The features have over {MAX_LEVELS} levels. Drop id-like columns or pool rare levels.")
-    return {key: (Bins(axes[key]), bases[key]) for key in axes}
+    sets = {}
+    for key, group in groupby(sorted(found.collect(), key=lambda row: row[:2]), lambda row: row.training_set):
+        features = list(group)
+        bins = Bins([Axis(f.edges, f.feature in categorical, f.has_gaps, f.commonest) for f in features])
+        sets[key] = TrainingSet(bins, float(np.float32(math.log(features[0].odds))), features[0].rows)
+    return sets
 
 
 def fit_many(rows: DataFrame, settings: Sequence[Boosting], categorical: Sequence[int] = ()) -> dict[int, list[BoostedTrees]]:
@@ -228,19 +233,20 @@ def fit_many(rows: DataFrame, settings: Sequence[Boosting], categorical: Sequenc
 
     ``rows`` have ``training_set``, ``label``, a random 64-bit ``draw`` and ``features``. At the
     positions ``categorical`` the features are level codes, which are split like one-hot indicators.
+    The rows are read twice, so anything costly about them should be materialized.
     """
-    rows, size = measure(rows.select("training_set", "label", "draw", "features"))
-    if size["rows"] == 0:
+    sets = _describe_sets(rows, categorical)
+    if not sets:
         raise UnusableDataError("The training table is empty.")
     longest: dict[Boosting, int] = {}
     for setting in settings:
         shape = replace(setting, trees=0)
         longest[shape] = max(setting.trees, longest.get(shape, 0))
-    sets = _describe_sets(rows, categorical)
-    growths = {key: [_Growth(replace(s, trees=n), *sets[key]) for s, n in longest.items()] for key in sets}
+    grown = [replace(shape, trees=trees) for shape, trees in longest.items()]
+    growths = {key: [_Growth(setting, found.bins, found.base) for setting in grown] for key, found in sets.items()}
     everyone = [growth for group in growths.values() for growth in group]
 
-    with blocks.Blocks(rows, size["rows"], sets, len(longest)) as data:
+    with Blocks(rows, sets, len(grown)) as data:
         for step in range(max(growth.passes for growth in everyone)):
             if step and step % data.passes_per_checkpoint == 0:
                 data.advance({key: [growth.request(step) for growth in group] for key, group in growths.items()})

@@ -9,6 +9,7 @@ from leadsmith.models import boosting
 from leadsmith.models.boosting import BoostedTrees, Boosting
 from leadsmith.models.preparation import Preparation, PreparationModel
 from leadsmith.operators.sampling import with_draw
+from leadsmith.runtime import materialize
 from leadsmith.sources.folders import read_json, require, write_json
 
 PRODUCTION = Boosting(trees=100, max_depth=3, learning_rate=0.1)
@@ -24,7 +25,8 @@ class LeadClassifier(Estimator):
     def _fit(self, dataset: DataFrame) -> LeadModel:
         rows = dataset if "draw" in dataset.columns else with_draw(dataset, self.settings.seed)
         prepared = self.preparation.fit(rows)
-        return LeadModel(prepared, boosting.fit(prepared.features(rows, ["label", "draw"]), self.settings, prepared.categorical))
+        features = materialize(prepared.features(rows, ["label", "draw"]))
+        return LeadModel(prepared, boosting.fit(features, self.settings, prepared.categorical))
 
 
 class LeadModel(Model):

@@ -12,13 +12,14 @@ from dataclasses import asdict
 from pyspark.ml import Estimator, Model
 from pyspark.sql import DataFrame, SparkSession
 
-from leadsmith.functions.sql import aggregate, assign, by_column, ident, literal, literals
+from leadsmith.errors import UnusableDataError
+from leadsmith.functions.sql import aggregate, assign, by_column, ident, literals
 from leadsmith.functions.values import clip, rank_of, rescale
 from leadsmith.models.boosting import feature_array
 from leadsmith.operators.counts import count_levels, count_numbers, figures_by_column, recount, summarise
 from leadsmith.operators.encoding import Vocabulary, encode_ranks
 from leadsmith.operators.imputation import Fill, Imputer, was_flagged
-from leadsmith.operators.treatment import capped, deskewed
+from leadsmith.operators.treatment import capped, deskewed, logged_counts
 from leadsmith.runtime import in_parallel, materialize, small_table
 from leadsmith.schema import LEAD_ROLES, Roles
 from leadsmith.sources.folders import read_json, require, write_json
@@ -51,18 +52,37 @@ class Preparation(Estimator):
         return cls(Roles.from_json(read_json(spark, require(spark, f"{location}/roles.json", "saved preparation"))))
 
     def _fit(self, dataset: DataFrame) -> PreparationModel:
-        roles, table = self.roles, _feature_columns(dataset, self.roles)
-        levels = materialize(count_levels(table, roles.text))
-        imputer = Imputer.fit(table, roles.numeric, roles.text, levels)
+        table = _feature_columns(dataset, self.roles)
+        return self._fit_counted(table, *self._counts(table))
 
-        # Filled text follows from the level counts. Filled numbers need a second look at the rows.
-        filler = by_column({column: literal(imputer.fills[column].value) for column in roles.text})
-        filled = recount(levels.where("n > 0"), "level", f"coalesce(level, {filler})")
+    def fit_without_each(self, dataset: DataFrame, folds: Sequence[int]) -> list[PreparationModel]:
+        """Fit once per fold on the rows whose ``fold`` is another. All fits share one count of the rows."""
+        table = _feature_columns(dataset, self.roles)
+        numbers, levels = self._counts(table, ["fold"])
+
+        def fit(fold: int) -> PreparationModel:
+            rows, own_numbers, own_levels = (part.where(f"fold != {fold}") for part in (table, numbers, levels))
+            return self._fit_counted(rows, recount(own_numbers, "value", "value"), recount(own_levels, "level", "level"))
+
+        return in_parallel(table.sparkSession, fit, folds)
+
+    def _counts(self, table: DataFrame, keys: Sequence[str] = ()) -> list[DataFrame]:
+        counts = count_numbers(table, self.roles.numeric, keys), count_levels(table, self.roles.text, keys)
+        return in_parallel(table.sparkSession, materialize, counts)
+
+    def _fit_counted(self, table: DataFrame, numbers: DataFrame, levels: DataFrame) -> PreparationModel:
+        roles, imputer = self.roles, Imputer.fit(table, numbers, levels)
+        if not imputer.fills:
+            raise UnusableDataError("The training table has too few rows to leave a fold out.")
+        filled = imputer.filled_levels(levels)
         code = by_column({column: rank_of("level", ranks) for column, ranks in roles.ranked.items()})
         codes = aggregate(filled, ["column_name"], f"double(min({code})) AS least", f"double(max({code})) AS greatest")
-        logs = assign(imputer.transform(table.select(*roles.numeric)), deskewed(roles.numeric, roles.logged))
-        ends = {end: clip(value, "lower_fence", "upper_fence") for end, value in (("least", "min_value"), ("greatest", "max_value"))}
-        spans = assign(summarise(count_numbers(logs, roles.numeric)), ends).unionByName(codes, allowMissingColumns=True)
+        ends = {
+            "least": clip("min_value", "lower_fence", "upper_fence"),
+            "greatest": clip("max_value", "lower_fence", "upper_fence"),
+        }
+        summary = summarise(logged_counts(imputer.filled_numbers(numbers), roles.logged))
+        spans = assign(summary, ends).unionByName(codes, allowMissingColumns=True)
         figures = figures_by_column(spans, "lower_fence", "upper_fence", "least", "greatest")
 
         nominal = filled.where(f"array_contains({literals([*roles.nominal, ''])}, column_name)")

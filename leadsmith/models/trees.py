@@ -21,10 +21,10 @@ _GRADIENT_STEP = 2.0**-20
 
 
 class Axis(NamedTuple):
-    """How a feature is binned: by upper ``edges``, or with a bin for each of its ``levels`` codes."""
+    """How a feature is binned: by upper ``edges``, or if ``categorical`` with a bin for each code in them."""
 
     edges: list[float]
-    levels: int | None
+    categorical: bool
     has_gaps: bool
     commonest: float | None
 
@@ -43,12 +43,12 @@ class Bins:
         questions = []
         for feature, axis in enumerate(axes):
             start = self.starts[feature] = self.size
-            if axis.levels is None:
+            if not axis.categorical:
                 self.size += axis.has_gaps + len(axis.edges) + 1
                 lows = (start, start + 1) if axis.has_gaps else (start,)
                 questions += [(feature, low, high - low) for low in lows for high in range(low, self.size - 1)]
             else:
-                self.size += axis.levels + 1
+                self.size += len(axis.edges) + 1
                 questions += [(feature, low, 0) for low in range(start, self.size)]
         self.feature, self.low, self.span = np.array([(0, 0, self.size), *questions]).T
         self.dtype = np.min_scalar_type(self.size)
@@ -59,10 +59,11 @@ class Bins:
         """Turn rows x features of values, with NaN for gaps, into features x rows of bins."""
         codes = np.empty(values.shape[::-1], self.dtype)
         for feature, (axis, column) in enumerate(zip(self.axes, values.T)):
-            if axis.levels is None:
-                found = np.where(np.isnan(column), 0, np.searchsorted(axis.edges, column) + axis.has_gaps)
+            place = np.searchsorted(axis.edges, column)
+            if axis.categorical:
+                found = np.where(np.append(axis.edges, np.nan).take(place) == column, place + 1, 0)
             else:
-                found = np.where(column < axis.levels, column + 1, 0)
+                found = np.where(np.isnan(column), 0, place + axis.has_gaps)
             codes[feature] = self.starts[feature] + found
         return codes
 

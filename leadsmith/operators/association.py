@@ -7,7 +7,7 @@ from itertools import combinations_with_replacement
 
 from pyspark.sql import DataFrame
 
-from leadsmith.functions.sql import aggregate, array_of, assign, ident, literal
+from leadsmith.functions.sql import aggregate, array_of, assign, ident, literal, literals
 from leadsmith.functions.tails import chi_square_tail
 from leadsmith.operators.joins import per_column
 from leadsmith.operators.ordering import rank_report
@@ -19,16 +19,19 @@ def correlations(table: DataFrame, pairs: Iterable[tuple[str, str]]) -> DataFram
 
     It is null where either column is constant among those rows.
     """
-
-    def measured(first: str, second: str) -> str:
-        a, b = ident(first), ident(second)
-        both = f"FILTER (WHERE {a} IS NOT NULL AND {b} IS NOT NULL)"
-        varies = f"min({a}) {both} < max({a}) {both} AND min({b}) {both} < max({b}) {both}"
-        pearson = "1D" if first == second else f"try_divide(covar_pop({a}, {b}), stddev_pop({a}) {both} * stddev_pop({b}) {both})"
-        names = f"{literal(first)} AS column_a, {literal(second)} AS column_b"
-        return f"struct({names}, count({a}, {b}) AS pair_count, IF({varies}, {pearson}, NULL) AS correlation)"
-
-    return table.selectExpr(f"{array_of(measured(*pair) for pair in pairs)} AS pairs").selectExpr("inline(pairs)")
+    firsts, seconds = zip(*pairs)
+    values = array_of(f"struct(double({ident(a)}) AS a, double({ident(b)}) AS b)" for a, b in zip(firsts, seconds))
+    complete = table.selectExpr(f"posexplode({values}) AS (pair, cell)").select("pair", "cell.*").dropna()
+    every_pair = table.sparkSession.range(len(firsts), numPartitions=1).selectExpr("int(id) AS pair")
+    pearson = "try_divide(covar_pop(a, b), stddev_pop(a) * stddev_pop(b))"
+    measured = aggregate(
+        complete.unionByName(every_pair, allowMissingColumns=True),
+        ["pair"],
+        "count(a) AS pair_count",
+        f"IF(min(a) < max(a) AND min(b) < max(b), IF(bool_and(a = b), 1D, {pearson}), NULL) AS correlation",
+    )
+    names = f"{literals(firsts)}[pair] AS column_a", f"{literals(seconds)}[pair] AS column_b"
+    return measured.selectExpr(*names, "pair_count", "correlation")
 
 
 def correlation_matrix(table: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -10,7 +10,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
-from leadsmith.functions.sql import aggregate, assign, ident, idents, literals
+from leadsmith.functions.sql import aggregate, array_of, assign, ident, idents, literals
 from leadsmith.functions.values import finite
 from leadsmith.operators.ordering import running_totals
 
@@ -25,13 +25,13 @@ def long_form(table: DataFrame, values: Mapping[str, str], name: str, keep: Sequ
 
 def count_values(table: DataFrame, values: Mapping[str, str], name: str, keys: Sequence[str] = ()) -> DataFrame:
     """Rows ``n`` per key, column and value. Without keys, even an empty table lists every column."""
-    cells = assign(long_form(table, values, name, keys), {"n": "1L"})
+    # Columns are told apart by position until they are counted, since that is cheaper to hash than a name.
+    cells = table.selectExpr(*idents(keys), f"posexplode({array_of(values.values())}) AS (_position, {name})", "1L AS n")
     if not keys:
-        every_column = table.sparkSession.range(1, numPartitions=1).selectExpr(
-            f"explode({literals(values)}) AS column_name", f"NULL AS {name}", "0L AS n"
-        )
-        cells = cells.unionByName(every_column)
-    return aggregate(cells, [*keys, "column_name", name], "sum(n) AS n")
+        every_column = table.sparkSession.range(len(values), numPartitions=1)
+        cells = cells.unionByName(every_column.selectExpr("int(id) AS _position", f"NULL AS {name}", "0L AS n"))
+    counts = aggregate(cells, [*keys, "_position", name], "sum(n) AS n")
+    return counts.selectExpr(*idents(keys), f"string({literals(values)}[_position]) AS column_name", name, "n")
 
 
 def count_numbers(table: DataFrame, columns: Sequence[str], keys: Sequence[str] = ()) -> DataFrame:

@@ -8,9 +8,9 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from leadsmith.functions.sql import array_of, assign, ident, literal, without_nulls
+from leadsmith.functions.sql import array_of, assign, by_column, ident, idents, literal, literals, without_nulls
 from leadsmith.functions.values import finite
-from leadsmith.operators.counts import count_levels, count_numbers, figures_by_column, modes, summarise
+from leadsmith.operators.counts import count_levels, count_numbers, figures_by_column, modes, recount, summarise
 from leadsmith.operators.joins import lookup
 from leadsmith.operators.neighbours import point_of, weighted_points, with_neighbour_means
 from leadsmith.operators.treatment import side_by_side
@@ -93,13 +93,10 @@ class Imputer:
     donors: DataFrame | None
 
     @classmethod
-    def fit(cls, table: DataFrame, numeric: Sequence[str], text: Sequence[str] = (), levels: DataFrame | None = None) -> Imputer:
-        """``levels`` may pass in the level counts of ``text`` if the caller has them already."""
-        plan = number_plan(count_numbers(table, numeric))
-        if text:
-            plan = plan.unionByName(text_plan(count_levels(table, text) if levels is None else levels), allowMissingColumns=True)
-        figures = figures_by_column(plan, "strategy", "fill_number", "fill_text" if text else "NULL")
-        fills = {c: Fill(figures[c][0], figures[c][1 if c in numeric else 2]) for c in (*numeric, *text)}
+    def fit(cls, table: DataFrame, numbers: DataFrame, levels: DataFrame) -> Imputer:
+        """Learn from a table's value and level counts. The rows themselves are read only for donors."""
+        figures = figures_by_column(imputation_plan(numbers, levels), "strategy", "fill_number", "fill_text")
+        fills = {c: Fill(tier, number if text is None else text) for c, (tier, number, text) in sorted(figures.items())}
         near = [column for column, fill in fills.items() if fill.strategy == "neighbours"]
         return cls(fills, donors_of(table, near) if near else None)
 
@@ -115,10 +112,25 @@ class Imputer:
             table = fill_from_neighbours(table, self.donors, self.tier("neighbours"))
         return assign(table, {**numbers, **text, "flagged": flagged})
 
+    def filled_levels(self, levels: DataFrame) -> DataFrame:
+        """What the level counts that were learnt from become once the gaps are filled."""
+        filler = by_column({column: literal(value) for column, value in self.tier("mode", "unknown").items()})
+        return recount(levels.where("n > 0"), "level", f"coalesce(level, {filler})")
+
+    def filled_numbers(self, numbers: DataFrame) -> DataFrame:
+        """The same for the value counts. The donors stand for all rows, so they are filled in their place."""
+        filler = by_column({column: literal(value) for column, value in self.tier("median", "zero_flag").items()})
+        if near := self.tier("neighbours"):
+            points = self.donors.selectExpr("n AS _n", *(f"point[{i}] AS {ident(c)}" for i, c in enumerate(near)))
+            filled = fill_from_neighbours(points, self.donors, near).unpivot("_n", idents(near), "column_name", "value")
+            others = numbers.where(f"NOT array_contains({literals(near)}, column_name)")
+            numbers = others.unionByName(filled.withColumnRenamed("_n", "n"))
+        return recount(numbers, "value", f"coalesce(value, {filler})")
+
 
 def impute_by_tier(table: DataFrame, numeric: Sequence[str], text: Sequence[str] = (), booleans: Sequence[str] = ()) -> DataFrame:
     """Fill a table by its own statistics. Boolean gaps become false."""
-    filled = Imputer.fit(table, numeric, text).transform(table)
+    filled = Imputer.fit(table, count_numbers(table, numeric), count_levels(table, text)).transform(table)
     return assign(filled, {column: f"coalesce({ident(column)}, false)" for column in booleans})
 
 

@@ -14,31 +14,44 @@ from leadsmith.runtime import limit, measure, total_bytes
 _SALTED_KEYS = 10_000
 
 
+class LookupTable:
+    """A table with one row per key, measured once so that any number of frames can be joined to it."""
+
+    def __init__(self, table: DataFrame, keys: Sequence[str]):
+        self.keys = list(keys)
+        self.table, size = measure(table, bytes=total_bytes(table))
+        self.is_empty = size["rows"] == 0
+        self.is_small = size["bytes"] <= limit(table.sparkSession, "broadcastBytes")
+
+    def attach(self, rows: DataFrame, how: str = "left") -> DataFrame:
+        """Join ``rows`` to the table, which is broadcast if it is small.
+
+        Otherwise both sides are shuffled, and each key with more rows than one task should take
+        (null included) is dealt over several.
+        """
+        if self.is_small:
+            return rows.join(F.broadcast(self.table), self.keys, how)
+
+        key = f"struct({', '.join(idents(self.keys))})"
+        salts = f"ceil(count(1) / {limit(rows.sparkSession, 'rowsPerTask')}) AS _salts"
+        loads = aggregate(rows.selectExpr(f"{key} AS _key"), ["_key"], salts)
+        hot, size = measure(loads.where("_salts > 1").orderBy(F.desc("_salts")).limit(_SALTED_KEYS))
+        if size["rows"] == 0:
+            return rows.join(self.table.hint("shuffle_merge"), self.keys, how)
+
+        def salted(side: DataFrame, salt: str) -> DataFrame:
+            marked = assign(side, {"_key": key}).join(F.broadcast(hot), "_key", "left")
+            return assign(marked, {"_salt": salt}).drop("_key", "_salts")
+
+        # Salting by input partition also separates rows that are exact copies of each other.
+        dealt = salted(rows, "pmod(spark_partition_id(), coalesce(_salts, 1))")
+        copied = salted(self.table, "explode(sequence(0, coalesce(_salts, 1) - 1))")
+        return dealt.join(copied.hint("shuffle_merge"), [*self.keys, "_salt"], how).drop("_salt")
+
+
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
-    """Join ``rows`` to a ``table`` that has one row per key.
-
-    The table is measured first, and broadcast if it is small. Otherwise both sides are shuffled,
-    and each key with more rows than one task should take (null included) is dealt over several.
-    """
-    spark, keys = rows.sparkSession, list(keys)
-    table, size = measure(table, bytes=total_bytes(table))
-    if size["bytes"] <= limit(spark, "broadcastBytes"):
-        return rows.join(F.broadcast(table), keys, how)
-
-    key = f"struct({', '.join(idents(keys))})"
-    loads = aggregate(rows.selectExpr(f"{key} AS _key"), ["_key"], f"ceil(count(1) / {limit(spark, 'rowsPerTask')}) AS _salts")
-    hot, size = measure(loads.where("_salts > 1").orderBy(F.desc("_salts")).limit(_SALTED_KEYS))
-    if size["rows"] == 0:
-        return rows.join(table.hint("shuffle_merge"), keys, how)
-
-    def salted(side: DataFrame, salt: str) -> DataFrame:
-        marked = assign(side, {"_key": key}).join(F.broadcast(hot), "_key", "left")
-        return assign(marked, {"_salt": salt}).drop("_key", "_salts")
-
-    # Salting by input partition also separates rows that are exact copies of each other.
-    dealt = salted(rows, "pmod(spark_partition_id(), coalesce(_salts, 1))")
-    copied = salted(table, "explode(sequence(0, coalesce(_salts, 1) - 1))")
-    return dealt.join(copied.hint("shuffle_merge"), [*keys, "_salt"], how).drop("_salt")
+    """Join ``rows`` to a ``table`` that has one row per key, in the way that suits its size."""
+    return LookupTable(table, keys).attach(rows, how)
 
 
 def per_column(rows: DataFrame, figures: DataFrame, keys: Sequence[str] = ("column_name",)) -> DataFrame:

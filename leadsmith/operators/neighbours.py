@@ -14,21 +14,23 @@ decimals. The search stays far from comparing every receiver with every donor:
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 
 from leadsmith.functions.sql import aggregate, array_of, assign, ident, idents, literal, literals
 from leadsmith.functions.values import finite
-from leadsmith.operators.joins import lookup
+from leadsmith.operators.joins import LookupTable, lookup
 from leadsmith.operators.ordering import first_rows
-from leadsmith.runtime import limit, materialize, measure, spread
+from leadsmith.runtime import limit, measure, spread
 
 NEIGHBOURS = 3
 
 _CELL = ["space", "path"]
 # ``spot`` is a hash of the point. As the leading key it spares Spark from sorting by arrays.
 _RECEIVER = ["spot", "space", "point"]
-_FAN_OUT = 16
+_FAN_OUT = 32
+_POINTS_PER_SPLIT = 256
 _UNITS_PER_DISTANCE = "1e6D"
 
 
@@ -41,6 +43,10 @@ def weighted_points(rows: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     return aggregate(rows.selectExpr(*idents(keys), "_point AS point"), [*keys, "point"], "count(1) AS n")
 
 
+def _present_bits(width: int) -> str:
+    return " + ".join(f"IF(point[{i}] IS NULL, 0L, {2**i}L)" for i in range(width))
+
+
 class _Questions:
     """The receivers: one per distinct point and ``target``, the position of a gap to fill.
 
@@ -51,8 +57,7 @@ class _Questions:
     def __init__(self, points: DataFrame, keys: Sequence[str], width: int):
         """``points`` have the keys, ``point`` and the list of ``wanted`` positions."""
         self.keys, self.width = list(keys), width
-        measured = " + ".join(f"IF(point[{i}] IS NULL, 0L, {2**i}L)" for i in range(width))
-        gaps = assign(points.distinct(), {"target": "explode(wanted)", "measured": measured})
+        gaps = assign(points.distinct(), {"target": "explode(wanted)", "measured": _present_bits(width)})
         asked = {"asked": "collect_set(struct(space.target, space.measured))"} if not keys else {}
         receivers, size = measure(self._placed(gaps).select(*_RECEIVER), **asked)
         self.receivers, self._asked = spread(receivers, size["rows"] * _FAN_OUT, "spot"), size.get("asked")
@@ -76,77 +81,76 @@ class _Questions:
         return self._placed(offers.where("value IS NOT NULL AND array_max(point) IS NOT NULL").drop("asked"))
 
 
-def _splits(donors: DataFrame, crowded: DataFrame, leaf_points: int) -> DataFrame:
-    """For each crowded cell, the axis along which it is widest and where to cut that axis."""
-    members = lookup(donors.select(*_CELL, "point"), crowded, _CELL, "inner")
-    axes = aggregate(
-        members.selectExpr(*_CELL, "posexplode(point) AS (axis, x)"),
-        [*_CELL, "axis"],
-        "count(x) BETWEEN 1 AND count(1) - 1 OR min(x) < max(x) AS divisible",
-        "nanvl(stddev_pop(x), 0D) * sqrt(count(x) / count(1)) AS extent",
-    )
-    widest = aggregate(axes.where("divisible"), _CELL, "max_by(axis, extent) AS axis")
-    along = aggregate(
-        assign(lookup(members, widest, _CELL, "inner"), {"x": "point[axis]"}),
-        [*_CELL, "axis"],
-        "count(1) AS size",
-        "count(x) < count(1) AS has_gaps",
-        "min(x) AS low",
-        "max(x) AS high",
-        f"percentile_approx(x, {literals(step / _FAN_OUT for step in range(1, _FAN_OUT))}, 200) AS quantiles",
-    )
-    # A barely crowded cell takes only some of the cuts, so that its leaves are not tiny.
-    stride = f"int(pow(2, greatest(0, floor(log2({_FAN_OUT * leaf_points} / size)))))"
-    cuts = f"array_distinct(filter(quantiles, (q, i) -> (i + 1) % {stride} = 0 AND q < high))"
-    return along.selectExpr(*_CELL, f"struct(axis, has_gaps, IF(size({cuts}) > 0, {cuts}, array(low)) AS cuts) AS split")
+def _splits(members: DataFrame, width: int) -> DataFrame:
+    """For each crowded cell, the axis along which it is widest and where to cut that axis.
+
+    Both are read off some of the cell's ``members``. That bears on how even the leaves are, but
+    never on which donors are found.
+    """
+    drawn = members.where(f"pmod(xxhash64(path, point), size) < {_POINTS_PER_SPLIT}")
+    columns = array_of(f"sort_array(collect_list(point[{i}]))" for i in range(width))
+
+    def extent(x: str) -> str:
+        divisible = f"count({x}) BETWEEN 1 AND count(1) - 1 OR min({x}) < max({x})"
+        return f"IF({divisible}, nanvl(stddev_pop({x}), 0D) * sqrt(count({x})), -1D)"
+
+    extents = array_of(extent(f"point[{i}]") for i in range(width))
+    cells = aggregate(drawn, [*_CELL, "size", "common"], f"{columns} AS columns", f"{extents} AS extents")
+    widest = "int(array_position(extents, array_max(extents)) - 1)"
+    # Children are planned three quarters full, so that few of them turn out crowded again.
+    parts = f"int(least({_FAN_OUT}, ceil(size / {0.75 * limit(members.sparkSession, 'leafPoints')}D)))"
+    cells = assign(cells.where("array_max(extents) >= 0"), {"axis": widest, "xs": f"columns[{widest}]", "parts": parts})
+    quantiles = "transform(sequence(1, parts - 1), part -> xs[int(part * size(xs) / parts)])"
+    cells = assign(cells, {"cuts": f"array_distinct(filter({quantiles}, cut -> cut < element_at(xs, -1)))"})
+    split = "struct(axis, bit_get(common, axis) = 0 AS has_gaps, IF(size(cuts) > 0, cuts, array(xs[0])) AS cuts)"
+    return cells.selectExpr(*_CELL, f"{split} AS split")
 
 
 def _child(coordinate: str) -> str:
-    return f"size(filter(split.cuts, cut -> cut < {coordinate}))"
+    """How many cuts lie below a coordinate. Unlike a filter by lambda, this runs in generated code."""
+    return f"int(array_position(sort_array(concat(split.cuts, array({coordinate}))), {coordinate}) - 1)"
 
 
-def _partition(donors: DataFrame) -> tuple[DataFrame, list[DataFrame]]:
-    """Pack the donors into small leaves, and return those with the splits made at each level.
+class _Leaves:
+    """The donors packed into small leaves, and the splits that lead there, level by level.
 
     Donors that lack the column of a split go to its child -1, which every receiver visits.
     """
-    leaf_points = limit(donors.sparkSession, "leafPoints")
-    pending, size = measure(assign(donors.select("space", "point", "gift"), {"path": "''"}))
-    settled, levels = [], []
-    while size["rows"] > leaf_points:
-        sizes = aggregate(pending, _CELL, "count(1) AS size")
-        crowded, size = measure(sizes.where(f"size > {leaf_points}"), members="sum(size)")
-        if size["rows"] == 0:
-            break
-        pending = spread(pending, size["members"])
-        levels.append(materialize(_splits(pending, crowded.drop("size"), leaf_points)))
-        judged = lookup(pending, levels[-1], _CELL)
-        settled.append(judged.where("split IS NULL").drop("split"))
-        child = f"IF(point[split.axis] IS NULL, -1, {_child('point[split.axis]')})"
-        moved = assign(judged.where("split IS NOT NULL"), {"path": f"concat(path, '/', {child})"})
-        pending, size = measure(moved.drop("split"))
-    for part in settled:
-        pending = pending.unionByName(part)
-    donor = "struct(point, size(array_compact(point)) AS shared, gift)"
-    return aggregate(pending, _CELL, f"collect_list({donor}) AS leaf"), levels
-
-
-def _visit(receivers: DataFrame, leaves: DataFrame, levels: list[DataFrame], width: int) -> DataFrame:
-    """Each receiver with the nearest donors, ties included, of every leaf within its ``reach``."""
-    visits = assign(receivers, {"path": "''"})
-    near = f"sequence({_child('point[split.axis] - reach')}, {_child('point[split.axis] + reach')})"
-    paths = f"transform(IF(split.has_gaps, array_append({near}, -1), {near}), child -> concat(path, '/', child))"
-    for splits in levels:
-        descent = {"path": f"explode(IF(split IS NULL, array(path), {paths}))"}
-        visits = assign(lookup(visits, splits, _CELL), descent).drop("split")
-
-    squares = " + ".join(f"coalesce(pow(point[{i}] - d.point[{i}], 2), 0D)" for i in range(width))
-    distances = f"transform(leaf, d -> rint(({squares}) / d.shared * {_UNITS_PER_DISTANCE}))"
-    met = assign(lookup(visits, leaves, _CELL, "inner"), {"distances": distances})
-    met = assign(met, {"cutoff": f"sort_array(distances)[least(size(distances), {NEIGHBOURS}) - 1]"})
-    nearest = "filter(arrays_zip(distances, leaf), d -> d.distances <= cutoff)"
-    found = met.selectExpr(*_RECEIVER, f"explode({nearest}) AS near")
-    return found.selectExpr(*_RECEIVER, "near.distances AS distance", "near.leaf.gift.*")
+
+    def __init__(self, donors: DataFrame, width: int):
+        leaf_points = limit(donors.sparkSession, "leafPoints")
+        pending, size = measure(assign(donors.select("space", "point", "gift"), {"path": "''"}))
+        self.width, self.levels, settled = width, [], []
+        while size["rows"] > leaf_points:
+            sizes = aggregate(pending, _CELL, "count(1) AS size", f"bit_and({_present_bits(width)}) AS common")
+            crowded = LookupTable(sizes.where(f"size > {leaf_points}"), _CELL)
+            if crowded.is_empty:
+                break
+            self.levels.append(LookupTable(_splits(crowded.attach(pending.drop("gift"), "inner"), width), _CELL))
+            judged = self.levels[-1].attach(pending)
+            settled.append(judged.where("split IS NULL").drop("split"))
+            child = f"coalesce({_child('point[split.axis]')}, -1)"
+            moved = assign(judged.where("split IS NOT NULL"), {"path": f"concat(path, '/', {child})"})
+            pending, size = measure(moved.drop("split"))
+        leaf = f"collect_list(struct(point, bit_count({_present_bits(width)}) AS shared, gift)) AS leaf"
+        self.leaves = LookupTable(aggregate(reduce(DataFrame.unionByName, settled, pending), _CELL, leaf), _CELL)
+
+    def visit(self, receivers: DataFrame) -> DataFrame:
+        """Each receiver with the nearest donors, ties included, of every leaf within its ``reach``."""
+        visits = assign(receivers, {"path": "''"})
+        near = f"sequence({_child('point[split.axis] - reach')}, {_child('point[split.axis] + reach')})"
+        children = f"explode_outer(IF(split.has_gaps, array_append({near}, -1), {near}))"
+        for splits in self.levels:
+            descended = assign(splits.attach(visits), {"child": children})
+            visits = assign(descended, {"path": "concat_ws('/', path, string(child))"}).drop("split", "child")
+
+        squares = " + ".join(f"coalesce(pow(point[{i}] - d.point[{i}], 2), 0D)" for i in range(self.width))
+        distances = f"transform(leaf, d -> rint(({squares}) / d.shared * {_UNITS_PER_DISTANCE}))"
+        met = assign(self.leaves.attach(visits, "inner"), {"distances": distances})
+        met = assign(met, {"cutoff": f"sort_array(distances)[least(size(distances), {NEIGHBOURS}) - 1]"})
+        found = met.selectExpr(*_RECEIVER, "leaf", "cutoff", "posexplode(distances) AS (place, distance)")
+        nearest = found.where("distance <= cutoff").selectExpr(*_RECEIVER, "distance", "leaf[place] AS donor")
+        return nearest.select(*_RECEIVER, "distance", "donor.gift.*")
 
 
 def _candidates(questions: _Questions, donors: DataFrame, slack: float = 1.0) -> DataFrame:
@@ -155,17 +159,17 @@ def _candidates(questions: _Questions, donors: DataFrame, slack: float = 1.0) ->
     With ``slack`` above 1 fewer leaves are visited, and the third distance found is at most
     ``slack`` times the true one.
     """
-    receivers, (leaves, levels) = questions.receivers, _partition(donors)
-    if levels:
-        leaves = materialize(leaves)
-        at_home = _visit(assign(receivers, {"reach": "0D"}), leaves, levels, questions.width)
+    receivers, leaves = questions.receivers, _Leaves(donors, questions.width)
+    if leaves.levels:
+        at_home = leaves.visit(assign(receivers, {"reach": "0D"}))
         bounds = first_rows(at_home, _RECEIVER, "distance", NEIGHBOURS).where(f"rank_no = {NEIGHBOURS}")
         # One column alone may carry the whole squared difference. The margins cover rounding.
         reach = f"sqrt((distance + 1) / {_UNITS_PER_DISTANCE} * bit_count(space.measured) / {literal(slack)})"
         bounded = receivers.join(bounds.select(*_RECEIVER, "distance"), _RECEIVER, "left")
-        bounded, size = measure(bounded.selectExpr(*_RECEIVER, f"coalesce({reach} * 1.000001D, double('inf')) AS reach"))
+        bounded = bounded.selectExpr(*_RECEIVER, f"coalesce({reach} * 1.000001D, double('inf')) AS reach")
+        bounded, size = measure(bounded)
         receivers = spread(bounded, size["rows"] * _FAN_OUT, "spot")
-    return _visit(receivers, leaves, levels, questions.width)
+    return leaves.visit(receivers)
 
 
 def with_neighbour_means(rows: DataFrame, donors: DataFrame, width: int, keys: Sequence[str] = ()) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from leadsmith.functions.labels import LABEL, strict_label, token_label, truncated_label
 from leadsmith.functions.sql import aggregate, assign
-from leadsmith.operators.joins import lookup
+from leadsmith.operators.joins import LookupTable, lookup
 from leadsmith.schema import TARGET
 
 
@@ -32,14 +32,15 @@ def attach_outcomes(uploads: DataFrame, outcomes: DataFrame) -> DataFrame:
     return assign(attached, {"entry_count": "coalesce(entry_count, 0)"})
 
 
-def lead_labels(leads: DataFrame) -> DataFrame:
+def lead_labels(leads: DataFrame) -> LookupTable:
     """Per lead number: 1 if any of its stored rows converted."""
-    return aggregate(leads.where("lead_number IS NOT NULL"), ["lead_number"], f"max({LABEL}) AS label")
+    labels = aggregate(leads.where("lead_number IS NOT NULL"), ["lead_number"], f"max({LABEL}) AS label")
+    return LookupTable(labels, ["lead_number"])
 
 
-def scored_cases(scores: DataFrame, labels: DataFrame) -> DataFrame:
+def scored_cases(scores: DataFrame, labels: LookupTable) -> DataFrame:
     """The logged scores that lie from 0 to 1 and belong to a known lead, with that lead's label."""
-    return lookup(scores.where("score BETWEEN 0 AND 1 AND lead_number IS NOT NULL"), labels, ["lead_number"], "inner")
+    return labels.attach(scores.where("score BETWEEN 0 AND 1 AND lead_number IS NOT NULL"), "inner")
 
 
 def compare_label_rules(outcomes: DataFrame) -> DataFrame:

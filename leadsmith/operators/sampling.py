@@ -19,6 +19,8 @@ FOLDS = 5
 
 # Draws are uniform, so their leading bits cut any class into this many ranges of equal size.
 _RANGE_BITS = 14
+# Such rows are dealt over many tasks before their copies are made again.
+_OFTEN_COPIED = "_copies > 100"
 
 
 def with_fingerprint(rows: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
@@ -35,10 +37,12 @@ def with_draw(rows: DataFrame, seed: int = SEED) -> DataFrame:
     """Replace ``fingerprint`` by ``draw``: a random 64-bit number, and a tie-breaker ``_tie``."""
     rows = with_fingerprint(rows)
     step = limit(rows.sparkSession, "rowsPerTask")
-    distinct, size = measure(aggregate(rows, rows.columns, "count(1) AS _copies"), most="max(_copies)", total="sum(_copies)")
+    distinct = aggregate(rows, rows.columns, "count(1) AS _copies")
+    distinct, size = measure(distinct, copied=f"sum(IF({_OFTEN_COPIED}, _copies, 0))")
     runs = assign(distinct, {"_start": f"explode(sequence(0L, _copies - 1, {step}L))"})
-    if (size["most"] or 0) > step:
-        runs = runs.repartition(task_count(rows.sparkSession, size["total"]), "fingerprint", "_start")
+    if (size["copied"] or 0) > step:
+        dealt = runs.where(_OFTEN_COPIED).repartition(task_count(rows.sparkSession, size["copied"]), "fingerprint", "_start")
+        runs = runs.where(f"NOT {_OFTEN_COPIED}").unionByName(dealt)
     copies = assign(runs, {"_copy": f"explode(sequence(_start, least(_copies, _start + {step}) - 1))"})
     draws = {"draw": f"xxhash64({seed}, fingerprint, _copy)", "_tie": "struct(fingerprint, _copy)"}
     return assign(copies, draws).drop("fingerprint", "_copies", "_start", "_copy")

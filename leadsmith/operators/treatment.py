@@ -46,10 +46,15 @@ def side_by_side(figures: DataFrame, key: str, columns: Sequence[str], fields: s
     return aggregate(figures, [key], *picks)
 
 
+def logged_counts(numbers: DataFrame, logged: Sequence[str]) -> DataFrame:
+    """Value counts with the long-tailed columns as log(1 + x)."""
+    return recount(numbers, "value", by_column(dict.fromkeys(logged, "log1p(value)"), "value"))
+
+
 def before_and_after(numbers: DataFrame, logged: Sequence[str]) -> DataFrame:
     """Value counts at the stages 'raw' and 'treated', both derived from the raw counts."""
     raw = materialize(numbers)
-    logs = recount(raw, "value", by_column(dict.fromkeys(logged, "log1p(value)"), "value"))
+    logs = logged_counts(raw, logged)
     fenced = per_column(logs, summarise(logs).select("column_name", "lower_fence", "upper_fence"))
     treated = recount(fenced, "value", clip("value", "lower_fence", "upper_fence"))
     return materialize(assign(raw, {"stage": "'raw'"}).unionByName(assign(treated, {"stage": "'treated'"})))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import math
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Sequence
@@ -13,7 +14,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import ArrayType, MapType, StringType, StructType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 from leadsmith.errors import LeadsmithError
 from leadsmith.functions.sql import ident
@@ -40,11 +41,18 @@ _SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
+# Halves the wait of a short Python task. On a cluster it also needs a socket folder with a short path.
+_LOCAL_SETTINGS = {"spark.python.unix.domain.socket.enabled": "true"}
+
+
+def _is_local(master: str) -> bool:
+    return master == "local" or master.startswith("local[")
 
 
 def build_session(name: str = "leadsmith", master: str | None = None, **settings: str) -> SparkSession:
     """Start a session with the settings that suit these jobs. spark-submit supplies the rest."""
-    builder = SparkSession.builder.appName(name).config(map=_SETTINGS | settings)
+    defaults = _SETTINGS | (_LOCAL_SETTINGS if _is_local(master or "") else {})
+    builder = SparkSession.builder.appName(name).config(map=defaults | settings)
     return (builder.master(master) if master else builder).getOrCreate()
 
 
@@ -52,21 +60,23 @@ def limit(spark: SparkSession, name: str) -> int:
     return int(spark.conf.get(f"spark.leadsmith.{name}", str(LIMITS[name])))
 
 
-def task_count(spark: SparkSession, rows: int) -> int:
-    """How many tasks keep all cores busy on this many rows without overloading any."""
-    return max(spark.sparkContext.defaultParallelism, -(-rows // limit(spark, "rowsPerTask")))
+def task_count(spark: SparkSession, rows: int, worth_a_task: int = _WORTH_A_TASK) -> int:
+    """How many tasks this many rows need: whole waves over the cores, or fewer if there is little to do."""
+    cores, needed = spark.sparkContext.defaultParallelism, math.ceil(rows / limit(spark, "rowsPerTask"))
+    if needed > cores:
+        return math.ceil(needed / cores) * cores
+    return max(1, needed, min(cores, math.ceil(rows / worth_a_task)))
 
 
 def spread(frame: DataFrame, work: int, *keys: str) -> DataFrame:
     """Deal a frame over the cores if it is too short for Spark to have split it, yet costly per row.
 
-    ``work`` is its number of rows, times any factor by which they are about to multiply.
+    ``work`` is its number of rows, times any factor by which they are about to multiply. With
+    ``keys`` a frame of any length is partitioned by them.
     """
-    cores = frame.sparkSession.sparkContext.defaultParallelism
-    if work >= cores * limit(frame.sparkSession, "rowsPerTask"):
-        return frame.repartition(task_count(frame.sparkSession, work), *keys) if keys else frame
-    tasks = min(cores, -(-work // _WORTH_A_TASK))
-    return frame.repartition(max(tasks, 1), *keys) if keys or tasks > 1 else frame
+    tasks = task_count(frame.sparkSession, work)
+    short = 1 < tasks <= frame.sparkSession.sparkContext.defaultParallelism
+    return frame.repartition(tasks, *keys) if short or (keys and tasks > 1) else frame
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -78,7 +88,7 @@ def shared_folder(spark: SparkSession) -> str:
     in_use = context.getCheckpointDir()
     folder = spark.conf.get("spark.checkpoint.dir", None) or in_use
     if not folder:
-        if context.master != "local" and not context.master.startswith("local["):
+        if not _is_local(context.master):
             raise LeadsmithError("Set spark.checkpoint.dir to a folder that all executors share.")
         folder = tempfile.mkdtemp(prefix="leadsmith-")
     if not in_use:
@@ -91,31 +101,60 @@ def work_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
-def materialize(frame: DataFrame) -> DataFrame:
-    """Compute a frame once into the shared folder and cut its lineage."""
+def checkpoint(frame: DataFrame) -> DataFrame:
+    """Compute a frame once into the shared folder and cut its lineage, keeping its partitions."""
     shared_folder(frame.sparkSession)
     return frame.checkpoint()
 
 
 def measure(frame: DataFrame, **figures: str) -> tuple[DataFrame, dict]:
-    """Materialize a frame, and learn its ``rows`` and further SQL aggregates in the same pass."""
+    """Checkpoint a frame, and learn its ``rows`` and further SQL aggregates in the same pass.
+
+    A result of only a few rows comes back as one partition, which spares later steps their shuffles.
+    """
     aggregates = (F.expr(f"{sql} AS {ident(name)}") for name, sql in {"rows": "count(1)", **figures}.items())
     observed = frame.observe("figures", *aggregates)
-    kept = materialize(observed)
+    kept = checkpoint(observed)
     # An Observation object would leave the session unserializable, which breaks MLlib's models.
-    return kept, json.loads(observed._jdf.queryExecution().observedMetrics().apply("figures").json())
+    found = json.loads(observed._jdf.queryExecution().observedMetrics().apply("figures").json())
+    few = found["rows"] <= min(_WORTH_A_TASK, limit(frame.sparkSession, "rowsPerTask"))
+    return kept.coalesce(1) if few else kept, found
+
+
+def materialize(frame: DataFrame) -> DataFrame:
+    """Compute an intermediate result once, because several steps read it."""
+    return measure(frame)[0]
+
+
+def store(frame: DataFrame) -> DataFrame:
+    """As `materialize`, but as Parquet: for wide rows of which each later step needs a few columns."""
+    location = work_folder(frame.sparkSession, "rows")
+    frame.write.parquet(location)
+    return frame.sparkSession.read.schema(frame.schema).parquet(location)
+
+
+def _bytes(value: str, kind: DataType, depth: int = 0) -> str:
+    """SQL for the memory that one value takes up."""
+    if isinstance(kind, (StringType, BinaryType)):
+        return f"16L + coalesce(octet_length({value}), 0)"
+    if isinstance(kind, StructType):
+        return " + ".join(["16L", *(_bytes(f"{value}.{ident(f.name)}", f.dataType, depth) for f in kind.fields)])
+    if isinstance(kind, MapType):
+        entry = StructType().add("key", kind.keyType).add("value", kind.valueType)
+        return _bytes(f"map_entries({value})", ArrayType(entry), depth)
+    if isinstance(kind, ArrayType):
+        total, item = f"_total{depth}", f"_item{depth}"
+        each = _bytes(item, kind.elementType, depth + 1)
+        if item not in each:
+            return f"24L + ({each}) * coalesce(array_size({value}), 0)"
+        return f"coalesce(aggregate({value}, 24L, ({total}, {item}) -> {total} + {each}), 8L)"
+    return "8L"
 
 
 def total_bytes(frame: DataFrame) -> str:
     """A SQL aggregate for the memory that the rows of a frame take up, for use with `measure`."""
-    widths = [f"{8 * (len(frame.columns) + 1)}L"]
-    for column in frame.schema.fields:
-        name = ident(column.name)
-        if isinstance(column.dataType, StringType):
-            widths.append(f"coalesce(octet_length({name}), 0)")
-        elif isinstance(column.dataType, (ArrayType, MapType, StructType)):
-            widths.append(f"coalesce(64 + 2L * octet_length(CAST({name} AS STRING)), 0)")
-    return f"coalesce(sum({' + '.join(widths)}), 0)"
+    widths = (_bytes(ident(column.name), column.dataType) for column in frame.schema.fields)
+    return f"coalesce(sum(8L + {' + '.join(widths)}), 0)"
 
 
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:

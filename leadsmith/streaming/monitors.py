@@ -9,7 +9,7 @@ from leadsmith.functions.values import present
 from leadsmith.operators.counts import count_levels, long_form
 from leadsmith.operators.drift import jensen_shannon, judged
 from leadsmith.operators.imputation import number_strategy, text_strategy
-from leadsmith.operators.joins import lookup, per_column
+from leadsmith.operators.joins import LookupTable, lookup, per_column
 from leadsmith.operators.metrics import CELLS, RATES, confusion_counts
 from leadsmith.operators.outcomes import latest_outcomes, lead_labels, scored_cases
 from leadsmith.runtime import materialize
@@ -77,11 +77,11 @@ def stream_missing_shares(spark: SparkSession, baseline: str, uploads: str, outp
 
 def stream_labels(spark: SparkSession, uploads: str, outcomes: str, output: str, pace: Pace = Pace()) -> DataFrame:
     """Keep the current label of each uploaded lead in OUTPUT/labels as outcomes and corrections arrive."""
-    uploaded = materialize(read_table(spark, uploads).select("lead_number").distinct())
+    uploaded = LookupTable(read_table(spark, uploads).select("lead_number").distinct(), ["lead_number"])
     labels = KeyedTable(spark, f"{output}/labels", _LABEL_TYPES, ["lead_number"])
 
     def write(changed: DataFrame, run_id: str) -> None:
-        labels.append(with_day(changed, "recorded").join(uploaded, "lead_number", "left_semi"), run_id)
+        labels.append(uploaded.attach(with_day(changed, "recorded"), "left_semi"), run_id)
 
     consume(latest_outcomes(arrivals(spark, outcomes, OUTCOME_TYPES, pace)), output, pace, write)
     return labels.read()
@@ -93,7 +93,7 @@ def stream_metrics(spark: SparkSession, data: str, scores: str, output: str, pac
     The stored counts are the state. Labels are thus joined batch by batch, where a lead that is
     scored over and over can be spread over many tasks.
     """
-    labels, key = materialize(lead_labels(read_table(spark, data))), list(_DAY_AND_VERSION)
+    labels, key = lead_labels(read_table(spark, data)), list(_DAY_AND_VERSION)
     report = KeyedTable(spark, f"{output}/metrics", _METRIC_TYPES, key)
 
     def write(batch: DataFrame, run_id: str) -> None:

@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -23,6 +24,31 @@ def spark(tmp_path_factory):
     return session
 
 
+@pytest.fixture(scope="session")
+def finished_queries() -> dict:
+    return {}
+
+
+@pytest.fixture
+def result_on(request, spark, query, finished_queries):
+    """Gives the result of a test's ``query`` on a data folder, as an Arrow table.
+
+    Queries on small tables mostly wait for Spark to plan them, so the selected cases of one test,
+    or of one class, all run side by side when the first is asked for.
+    """
+    group = request.cls or request.function
+
+    def result(data_dir: str):
+        if group not in finished_queries:
+            cases = [item for item in request.session.items if (item.cls or item.function) is group]
+            queries = dict.fromkeys(case.callspec.params["query"] for case in cases)
+            with ThreadPoolExecutor(6) as pool:
+                finished_queries[group] = {q: pool.submit(lambda q=q: q(spark, data_dir).toArrow()) for q in queries}
+        return finished_queries[group][query].result()
+
+    return result
+
+
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     return str(Path(os.environ["TEST_DATA_DIR"], "sf0.001"))

@@ -8,6 +8,7 @@ from pathlib import Path
 
 import duckdb
 import numpy as np
+import pytest
 
 TABLES = ("leads", "baseline_leads", "new_leads", "lead_outcomes", "past_scores", "csv_files", "csv_lines", "warehouse_pages")
 
@@ -15,6 +16,11 @@ TABLES = ("leads", "baseline_leads", "new_leads", "lead_outcomes", "past_scores"
 TIGHT_LIMITS = {"rowsPerTask": 40, "broadcastBytes": 0, "inlineLevels": 0, "leafPoints": 6, "sumFanIn": 2}
 
 
+def for_queries(*queries):
+    """Run a test once for each of these named queries."""
+    return pytest.mark.parametrize("query", queries, ids=lambda query: query.__name__)
+
+
 def run_sql(data_dir: str, sql: str):
     """The result of a statement over the tables of a folder, as an Arrow table."""
     with duckdb.connect() as connection:
@@ -25,6 +31,16 @@ def run_sql(data_dir: str, sql: str):
         return connection.sql(sql).to_arrow_table()
 
 
+def load(data_dir: str, name: str):
+    """One table of a folder, as a pandas frame."""
+    return run_sql(data_dir, f"FROM {name}").to_pandas()
+
+
+def finite_values(column) -> np.ndarray:
+    values = column.to_numpy(float)
+    return np.sort(values[np.isfinite(values)])
+
+
 def _sorted_rows(table) -> list[tuple]:
     def order(row: tuple) -> tuple:
         exact = [repr(value) for value in row if not isinstance(value, float)]
