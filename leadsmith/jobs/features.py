@@ -36,7 +36,9 @@ def fit_preparation(spark: SparkSession, data: str, preparation: str) -> DataFra
     return PreparationModel.load(spark, saved_preparation(spark, preparation)).figures()
 
 
-def apply_preparation(spark: SparkSession, preparation: str, uploads: str, output: str, key: Sequence[str] = UPLOAD_KEY) -> DataFrame:
+def apply_preparation(
+    spark: SparkSession, preparation: str, uploads: str, output: str, key: Sequence[str] = UPLOAD_KEY
+) -> DataFrame:
     """Write the model-ready features of uploads to OUTPUT/features, and their names to OUTPUT/slots."""
     fitted = PreparationModel.load(spark, saved_preparation(spark, preparation))
     prepared = assign(fitted.transform(read_table(spark, uploads)), {"slots": fitted.vocabulary.slots()})
@@ -66,7 +68,9 @@ def read_cleaned(spark: SparkSession, export: str) -> DataFrame:
     return spark.read.parquet(require(spark, f"{export}/cleaned", "cleaned export"))
 
 
-def narrow_binary_columns(spark: SparkSession, data: str, output: str, columns: Sequence[str] = UPLOAD_NUMBERS) -> DataFrame:
+def narrow_binary_columns(
+    spark: SparkSession, data: str, output: str, columns: Sequence[str] = UPLOAD_NUMBERS
+) -> DataFrame:
     """Copy a table to OUTPUT/narrowed with its 0/1 number columns as booleans, and report the findings."""
     table = read_table(spark, data)
     plan = materialize(narrowing_plan(table, columns))

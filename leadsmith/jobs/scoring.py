@@ -39,11 +39,15 @@ def score_csv_files(spark: SparkSession, registry: str, files: str, lines: str,
     """
     model, headers = ModelRegistry(spark, registry).load(), read_table(spark, files)
     parsed = parse_lines(headers, read_table(spark, lines))
-    aligned = materialize(aligned_uploads(assign(parsed, {"lacking": "width - size(fields)"}), [*LINE_KEY, "line_text", "lacking"]))
+    aligned = materialize(
+        aligned_uploads(assign(parsed, {"lacking": "width - size(fields)"}), [*LINE_KEY, "line_text", "lacking"])
+    )
     scored = assign(model.transform(aligned), {"prediction": verdict("probability")})
     scored = materialize(scored.select(*LINE_KEY, "line_text", "lacking", "lead_number", "probability", "prediction"))
     with replacing(spark, output) as folder:
-        write_annotated_files(headers, scored, "prediction", "Prediction", f"{folder}/scored", limit(spark, "rowsPerTask"))
+        write_annotated_files(
+            headers, scored, "prediction", "Prediction", f"{folder}/scored", limit(spark, "rowsPerTask")
+        )
         refused_lines(parsed, kept=READABLE).write.parquet(f"{folder}/unreadable")
     if unreadable := spark.read.parquet(f"{output}/unreadable").count():
         log.warning("%d lines could not be read; see %s/unreadable.", unreadable, output)
@@ -62,6 +66,10 @@ def smoke_test(spark: SparkSession, registry: str, data: str, size: int = 300) -
     """Check that the served model loads and predicts sensibly on a random sample of stored leads."""
     model = ModelRegistry(spark, registry).load()
     scored = model.transform(materialize(sample_rows(read_labelled_leads(spark, data), size)))
-    scored = materialize(scored.selectExpr("sample_no", "lead_number", "label", "probability", f"{predicted('probability')} AS prediction"))
+    scored = materialize(
+        scored.selectExpr(
+            "sample_no", "lead_number", "label", "probability", f"{predicted('probability')} AS prediction"
+        )
+    )
     metrics = four_decimals(evaluate(scored, "Smoke test"))
     return assign(scored, {name: f"double({literal(value)})" for name, value in metrics.items()})

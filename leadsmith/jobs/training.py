@@ -39,7 +39,9 @@ def load_recipe(spark: SparkSession, preparation: str) -> Preparation:
     return Preparation.load(spark, saved_preparation(spark, preparation))
 
 
-def deal(leads: DataFrame, keep: Sequence[str], roles: Roles = LEAD_ROLES, folds: int = FOLDS, test_share: float = 0) -> DataFrame:
+def deal(
+    leads: DataFrame, keep: Sequence[str], roles: Roles = LEAD_ROLES, folds: int = FOLDS, test_share: float = 0
+) -> DataFrame:
     """Deal labelled leads into stratified folds from 1, after setting test rows aside as fold 0."""
     count, _ = require_both_classes(leads)
     rows = with_fingerprint(leads, LEAD_TYPES).select(*keep, "label", "fingerprint", *roles.features)
@@ -59,7 +61,9 @@ def train(spark: SparkSession, data: str, preparation: str, registry: str, run_i
     # Production trees see every row, so a draw only has to spread the rows over the tasks.
     columns = leads.selectExpr("label", "xxhash64(monotonically_increasing_id()) AS draw", *recipe.roles.features)
     model = LeadClassifier(recipe).fit(spread(columns, rows))
-    return ModelRegistry(spark, registry).register(model, "train", {"training_rows": rows, "positive_rows": positives}, run_id)
+    return ModelRegistry(spark, registry).register(
+        model, "train", {"training_rows": rows, "positive_rows": positives}, run_id
+    )
 
 
 def retrain_on(leads: DataFrame, recipe: Preparation, registry: ModelRegistry, run_id: str | None = None) -> dict:
@@ -75,7 +79,9 @@ def retrain_on(leads: DataFrame, recipe: Preparation, registry: ModelRegistry, r
 
 def retrain(spark: SparkSession, data: str, preparation: str, registry: str, run_id: str | None = None) -> DataFrame:
     """Retrain the production model on all leads, log its out-of-fold metrics, and serve it as a new version."""
-    run = retrain_on(read_labelled_leads(spark, data), load_recipe(spark, preparation), ModelRegistry(spark, registry), run_id)
+    run = retrain_on(
+        read_labelled_leads(spark, data), load_recipe(spark, preparation), ModelRegistry(spark, registry), run_id
+    )
     return small_table(spark, [(run["model_version"], *run["metrics"].values())], _RETRAIN_SUMMARY)
 
 
@@ -85,8 +91,12 @@ def retrain_from_warehouse(spark: SparkSession, pages: str, preparation: str, re
     leads = store(with_label(decode_pages(read_pages(spark, pages))))
     scores, model = out_of_fold_scores(leads, recipe, RECORD_KEY, refit=True)
     run = models.register(model, "retrain_from_warehouse", evaluate(scores, "Out-of-fold metrics"))
-    final = models.load(run["model_version"]).transform(leads).selectExpr(*RECORD_KEY, "probability AS final_probability")
-    return scores.selectExpr(*RECORD_KEY, "label", "fold", "probability AS cv_probability").join(final, list(RECORD_KEY))
+    final = models.load(run["model_version"]).transform(leads).selectExpr(
+        *RECORD_KEY, "probability AS final_probability"
+    )
+    return scores.selectExpr(
+        *RECORD_KEY, "label", "fold", "probability AS cv_probability"
+    ).join(final, list(RECORD_KEY))
 
 
 @dataclass(frozen=True)
@@ -100,11 +110,15 @@ class Tuned:
     def scores(self, keep: Sequence[str]) -> DataFrame:
         scored = self.model.transform(self.rows)
         subset = "IF(fold = 0, 'test', 'train') AS subset"
-        return materialize(scored.selectExpr(*keep, "label", subset, "probability", f"{predicted('probability')} AS prediction"))
+        return materialize(
+            scored.selectExpr(*keep, "label", subset, "probability", f"{predicted('probability')} AS prediction")
+        )
 
     def attributions(self, keep: Sequence[str]) -> DataFrame:
         """The Shapley values of the test rows, which are numbered by ``label`` and ``position``."""
-        return shapley_values(self.model, self.rows.where("fold = 0"), self.rows.where("fold > 0"), [*keep, "label", "position"])
+        return shapley_values(
+            self.model, self.rows.where("fold = 0"), self.rows.where("fold > 0"), [*keep, "label", "position"]
+        )
 
 
 def tune(leads: DataFrame, recipe: Preparation, settings: Sequence[Boosting], folds: int, keep: Sequence[str]) -> Tuned:
@@ -115,7 +129,14 @@ def tune(leads: DataFrame, recipe: Preparation, settings: Sequence[Boosting], fo
     return Tuned(validation.refitted[winner], cv_auc, rows)
 
 
-def train_tuned(spark: SparkSession, data: str, preparation: str, registry: str, output: str, settings: Sequence[Boosting] = DEPTH_GRID) -> DataFrame:
+def train_tuned(
+    spark: SparkSession,
+    data: str,
+    preparation: str,
+    registry: str,
+    output: str,
+    settings: Sequence[Boosting] = DEPTH_GRID,
+) -> DataFrame:
     """Tune depth, learning rate and tree count, register the best model, and report on the test rows."""
     tuned = tune(read_labelled_leads(spark, data), load_recipe(spark, preparation), settings, FOLDS, ["lead_number"])
     scores = tuned.scores(["lead_number"])
@@ -127,7 +148,9 @@ def train_tuned(spark: SparkSession, data: str, preparation: str, registry: str,
     return assign(scores, {**chosen, "cv_auc": f"double({literal(tuned.cv_auc)})"})
 
 
-def train_tracked(spark: SparkSession, export: str, preparation: str, registry: str, settings: Sequence[Boosting] = LEAF_GRID) -> DataFrame:
+def train_tracked(
+    spark: SparkSession, export: str, preparation: str, registry: str, settings: Sequence[Boosting] = LEAF_GRID
+) -> DataFrame:
     """Tune leaf-wise trees on a warehouse export over three folds, and record the run with its model."""
     leads = store(with_label(read_export(spark, f"{export}/records", RECORD_TYPES)))
     tuned = tune(leads, load_recipe(spark, preparation), settings, 3, RECORD_KEY)
@@ -138,13 +161,24 @@ def train_tracked(spark: SparkSession, export: str, preparation: str, registry:
     return assign(scores, {name: literal(getattr(best, name)) for name in ("max_leaves", "learning_rate", "trees")})
 
 
-def explain_tuned(spark: SparkSession, data: str, preparation: str, output: str, settings: Sequence[Boosting] = DEPTH_GRID) -> DataFrame:
+def explain_tuned(
+    spark: SparkSession, data: str, preparation: str, output: str, settings: Sequence[Boosting] = DEPTH_GRID
+) -> DataFrame:
     """Tune a model, and write each column's Shapley contribution to each test lead to OUTPUT/shapley."""
     tuned = tune(read_labelled_leads(spark, data), load_recipe(spark, preparation), settings, FOLDS, ["lead_number"])
     values = tuned.attributions(["lead_number"])
     explained = per_column(values, attribution_summary(values)).selectExpr(
         "2 * position + label AS case_id",
-        *("lead_number", "label", "probability", "base_value", "column_name", "contribution", "mean_abs_contribution", "rank_no"),
+        *(
+            "lead_number",
+            "label",
+            "probability",
+            "base_value",
+            "column_name",
+            "contribution",
+            "mean_abs_contribution",
+            "rank_no",
+        ),
     )
     with replacing(spark, output) as folder:
         explained.write.parquet(f"{folder}/shapley")

@@ -27,7 +27,14 @@ _WORTH_A_TASK = 25_000
 
 _ARRAYS = ("codes", "labels", "draws", "margins")
 _BLOCK = StructType([StructField("training_set", IntegerType()), *(StructField(a, BinaryType()) for a in _ARRAYS)])
-_SUMS = StructType([StructField("training_set", IntegerType()), StructField("model", IntegerType()), StructField("size", LongType()), StructField("sums", BinaryType())])
+_SUMS = StructType(
+    [
+        StructField("training_set", IntegerType()),
+        StructField("model", IntegerType()),
+        StructField("size", LongType()),
+        StructField("sums", BinaryType()),
+    ]
+)
 
 
 def _block_batch(key: int, block: dict[str, np.ndarray]) -> pa.RecordBatch:
@@ -58,7 +65,9 @@ def _pack(bins: Mapping[int, Bins], bases: Mapping[int, float], models: int, bat
 
 def _advance(bins: Mapping[int, Bins], requests: Requests, batches: Batches) -> Batches:
     for key, block in _read_blocks(batches, bins):
-        margins = [bins[key].add_trees(block["codes"], m, r.splits, r.values) for m, r in zip(block["margins"], requests[key])]
+        margins = [
+            bins[key].add_trees(block["codes"], m, r.splits, r.values) for m, r in zip(block["margins"], requests[key])
+        ]
         yield _block_batch(key, block | {"margins": np.stack(margins)})
 
 
@@ -66,7 +75,9 @@ def _sums_batches(sums: Mapping[tuple[int, int], np.ndarray]) -> Batches:
     if sums:
         keys, models = (pa.array(column, pa.int32()) for column in zip(*sums))
         packed = [pa.compress(total.view(np.uint8), "lz4", asbytes=True) for total in sums.values()]
-        yield pa.record_batch({"training_set": keys, "model": models, "size": [total.nbytes for total in sums.values()], "sums": packed})
+        yield pa.record_batch(
+            {"training_set": keys, "model": models, "size": [total.nbytes for total in sums.values()], "sums": packed}
+        )
 
 
 def _gradient_sums(bins: Mapping[int, Bins], requests: Requests, batches: Batches) -> Batches:
@@ -82,7 +93,9 @@ def _add_up(batches: Batches) -> dict[tuple[int, int], np.ndarray]:
     totals = {}
     for batch in batches:
         for key, model, size, packed in zip(*batch.to_pydict().values()):
-            totals[key, model] = totals.get((key, model), 0) + np.frombuffer(pa.decompress(packed, size, "lz4"), complex)
+            totals[key, model] = totals.get((key, model), 0) + np.frombuffer(
+                pa.decompress(packed, size, "lz4"), complex
+            )
     return totals
 
 
@@ -111,7 +124,9 @@ class Blocks:
         # A checkpoint costs a job, while every tree since the last is applied again in each pass.
         self.passes_per_checkpoint = int(np.clip(3_000 / np.sqrt(row_count * models / tasks), 8, 50))
         # Even ranges by set give each task few sets, and so few histograms to send.
-        spread = rows.select("training_set", "label", "draw", "features").repartitionByRange(tasks, "training_set", "draw")
+        spread = rows.select(
+            "training_set", "label", "draw", "features"
+        ).repartitionByRange(tasks, "training_set", "draw")
         bases = {key: found.base for key, found in sets.items()}
         self.table = checkpoint(spread.mapInArrow(partial(_pack, self.bins, bases, models), _BLOCK)).persist()
 
@@ -134,6 +149,8 @@ class Blocks:
         while copies > self.fan_in:
             copies = -(-copies // self.fan_in)
             branch = F.pmod(F.spark_partition_id(), F.lit(copies))
-            dealt = sums.withColumn("branch", branch).repartition(copies * self.models, "training_set", "model", "branch")
+            dealt = sums.withColumn("branch", branch).repartition(
+                copies * self.models, "training_set", "model", "branch"
+            )
             sums = dealt.drop("branch").mapInArrow(_combine, _SUMS)
         return _add_up(sums.toArrow().to_batches())

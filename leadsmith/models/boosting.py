@@ -72,7 +72,9 @@ class BoostedTrees:
     values: np.ndarray
 
     def first(self, trees: int) -> BoostedTrees:
-        return BoostedTrees(replace(self.settings, trees=trees), self.bins, self.base, self.splits[:trees], self.values[:trees])
+        return BoostedTrees(
+            replace(self.settings, trees=trees), self.bins, self.base, self.splits[:trees], self.values[:trees]
+        )
 
     def to_json(self) -> dict:
         arrays = {"splits": self.splits.tolist(), "values": self.values.tolist()}
@@ -145,7 +147,15 @@ class _Growth:
         waiting = (nodes >> np.array(levels, int)[:, None] == 1) & self.heavy[growing]
         waiting[:, 2:] &= self.splits[growing][:, nodes[2:] // 2] > 0
         fresh = slice(self.stored, growing.start)
-        return Request(self.splits[fresh], self.values[fresh], self.splits[growing], levels, waiting, self.lotteries[growing], self.settings.row_share)
+        return Request(
+            self.splits[fresh],
+            self.values[fresh],
+            self.splits[growing],
+            levels,
+            waiting,
+            self.lotteries[growing],
+            self.settings.row_share,
+        )
 
     def absorb(self, step: int, request: Request, sums: np.ndarray) -> None:
         if not request.levels:
@@ -228,7 +238,9 @@ def _describe_sets(rows: DataFrame, categorical: Sequence[int]) -> dict[int, Tra
     return sets
 
 
-def fit_many(rows: DataFrame, settings: Sequence[Boosting], categorical: Sequence[int] = ()) -> dict[int, list[BoostedTrees]]:
+def fit_many(
+    rows: DataFrame, settings: Sequence[Boosting], categorical: Sequence[int] = ()
+) -> dict[int, list[BoostedTrees]]:
     """Fit every setting on every training set, and return each set's models in the order of ``settings``.
 
     ``rows`` have ``training_set``, ``label``, a random 64-bit ``draw`` and ``features``. At the
@@ -257,7 +269,9 @@ def fit_many(rows: DataFrame, settings: Sequence[Boosting], categorical: Sequenc
                 growths[key][position].absorb(step, requests[key][position], sums)
 
     positions = [list(longest).index(replace(setting, trees=0)) for setting in settings]
-    return {key: [group[p].model().first(s.trees) for p, s in zip(positions, settings)] for key, group in growths.items()}
+    return {
+        key: [group[p].model().first(s.trees) for p, s in zip(positions, settings)] for key, group in growths.items()
+    }
 
 
 def fit(rows: DataFrame, settings: Boosting, categorical: Sequence[int] = ()) -> BoostedTrees:

@@ -62,7 +62,9 @@ class Preparation(Estimator):
 
         def fit(fold: int) -> PreparationModel:
             rows, own_numbers, own_levels = (part.where(f"fold != {fold}") for part in (table, numbers, levels))
-            return self._fit_counted(rows, recount(own_numbers, "value", "value"), recount(own_levels, "level", "level"))
+            return self._fit_counted(
+                rows, recount(own_numbers, "value", "value"), recount(own_levels, "level", "level")
+            )
 
         return in_parallel(table.sparkSession, fit, folds)
 
@@ -129,7 +131,14 @@ class PreparationModel(Model):
         """One row per feature with what was learnt about it."""
         blank, sizes = (None, None), self.vocabulary.sizes
         rows = [
-            (c, self.roles.role_of(c), self.imputer.fills[c].strategy, *self.fences.get(c, blank), *self.ranges.get(c, blank), sizes.get(c))
+            (
+                c,
+                self.roles.role_of(c),
+                self.imputer.fills[c].strategy,
+                *self.fences.get(c, blank),
+                *self.ranges.get(c, blank),
+                sizes.get(c),
+            )
             for c in self.roles.features
         ]
         return small_table(self.vocabulary.table.sparkSession, rows, _FIGURES)
@@ -142,9 +151,17 @@ class PreparationModel(Model):
     def save(self, location: str) -> None:
         spark = self.vocabulary.table.sparkSession
         Preparation(self.roles).save(spark, location)
-        write_json(spark, f"{location}/figures.json", {"fills": self.imputer.fills, "fences": self.fences, "ranges": self.ranges})
+        write_json(
+            spark,
+            f"{location}/figures.json",
+            {"fills": self.imputer.fills, "fences": self.fences, "ranges": self.ranges},
+        )
         tables = {"levels": self.vocabulary.table, "donors": self.imputer.donors}
-        in_parallel(spark, lambda name: tables[name].write.parquet(f"{location}/{name}"), [n for n, t in tables.items() if t is not None])
+        in_parallel(
+            spark,
+            lambda name: tables[name].write.parquet(f"{location}/{name}"),
+            [n for n, t in tables.items() if t is not None],
+        )
 
     @classmethod
     def load(cls, spark: SparkSession, location: str) -> PreparationModel:
@@ -152,6 +169,8 @@ class PreparationModel(Model):
         saved = read_json(spark, require(spark, f"{location}/figures.json", "fitted preparation"))
         fills = {column: Fill(*fill) for column, fill in saved["fills"].items()}
         has_donors = any(fill.strategy == "neighbours" for fill in fills.values())
-        donors = spark.read.schema("point array<double>, n bigint").parquet(f"{location}/donors") if has_donors else None
+        donors = spark.read.schema(
+            "point array<double>, n bigint"
+        ).parquet(f"{location}/donors") if has_donors else None
         levels = spark.read.schema("column_name string, level string").parquet(f"{location}/levels")
         return cls(roles, Imputer(fills, donors), saved["fences"], saved["ranges"], Vocabulary(levels, roles.nominal))

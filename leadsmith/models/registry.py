@@ -34,9 +34,16 @@ class ModelRegistry:
         self.models = VersionedFolder(spark, f"{location}/models")
         self.log = AppendOnlyTable(spark, f"{location}/runs", _RUN_TYPES)
 
-    def register(self, model: LeadModel, job: str, metrics: Mapping[str, float | None], run_id: str | None = None) -> dict:
+    def register(
+        self, model: LeadModel, job: str, metrics: Mapping[str, float | None], run_id: str | None = None
+    ) -> dict:
         """Store the model as the next version, log the run, and return its record."""
-        run = {"run_id": run_id or uuid.uuid4().hex, "job": job, "settings": asdict(model.trees.settings), "metrics": dict(metrics)}
+        run = {
+            "run_id": run_id or uuid.uuid4().hex,
+            "job": job,
+            "settings": asdict(model.trees.settings),
+            "metrics": dict(metrics),
+        }
 
         def write(folder: str) -> None:
             model.save(folder)

@@ -17,7 +17,9 @@ from leadsmith.runtime import in_parallel, materialize
 BASE_COLUMNS = ("logistic_probability", "forest_probability", "boosting_probability")
 
 
-def cross_validate_stack(rows: DataFrame, base: Boosting = Boosting(), meta: Boosting = Boosting(), folds: int = FOLDS) -> DataFrame:
+def cross_validate_stack(
+    rows: DataFrame, base: Boosting = Boosting(), meta: Boosting = Boosting(), folds: int = FOLDS
+) -> DataFrame:
     """Add the base models' chances and the meta model's ``probability``, each fitted without the row's fold.
 
     ``rows`` come from `stratified_folds` and have ``features``. Base models exist for every outer
@@ -37,10 +39,14 @@ def cross_validate_stack(rows: DataFrame, base: Boosting = Boosting(), meta: Boo
         training = nested.where(f"outer = {outer} AND inner NOT IN (0, {inner})")
         if training.isEmpty():
             raise UnusableDataError("The training table has too few rows for folds within folds.")
-        scored = logistic_regression(training).score(nested.where(f"outer = {outer} AND inner = {inner}"), BASE_COLUMNS[0])
+        scored = logistic_regression(training).score(
+            nested.where(f"outer = {outer} AND inner = {inner}"), BASE_COLUMNS[0]
+        )
         return materialize(random_forest(training).score(scored, BASE_COLUMNS[1]))
 
-    boosters, *parts = in_parallel(spark, lambda work: work(), [fit_boosters, *(partial(score_with_others, *pair) for pair in sets.values())])
+    boosters, *parts = in_parallel(
+        spark, lambda work: work(), [fit_boosters, *(partial(score_with_others, *pair) for pair in sets.values())]
+    )
     scored = reduce(DataFrame.unionByName, parts)
     scored = scored.withColumn(BASE_COLUMNS[2], probabilities(boosters, F.expr(f"outer * {folds + 1} + inner"))[0])
     stacked = materialize(assign(scored, {"features": feature_array(BASE_COLUMNS), "training_set": "outer"}))

@@ -26,7 +26,9 @@ def long_form(table: DataFrame, values: Mapping[str, str], name: str, keep: Sequ
 def count_values(table: DataFrame, values: Mapping[str, str], name: str, keys: Sequence[str] = ()) -> DataFrame:
     """Rows ``n`` per key, column and value. Without keys, even an empty table lists every column."""
     # Columns are told apart by position until they are counted, since that is cheaper to hash than a name.
-    cells = table.selectExpr(*idents(keys), f"posexplode({array_of(values.values())}) AS (_position, {name})", "1L AS n")
+    cells = table.selectExpr(
+        *idents(keys), f"posexplode({array_of(values.values())}) AS (_position, {name})", "1L AS n"
+    )
     if not keys:
         every_column = table.sparkSession.range(len(values), numPartitions=1)
         cells = cells.unionByName(every_column.selectExpr("int(id) AS _position", f"NULL AS {name}", "0L AS n"))

@@ -23,10 +23,14 @@ _ABOVE = "value > upper_fence + 1e-9D"
 
 
 def numeric_summary(numbers: DataFrame) -> DataFrame:
-    return summarise(numbers).select("column_name", "value_count", "mean", "std_dev", "min_value", "q1", "median", "q3", "max_value")
+    return summarise(numbers).select(
+        "column_name", "value_count", "mean", "std_dev", "min_value", "q1", "median", "q3", "max_value"
+    )
 
 
-def approx_quantiles(table: DataFrame, columns: Sequence[str], shares: Sequence[float], accuracy: int = 10_000) -> DataFrame:
+def approx_quantiles(
+    table: DataFrame, columns: Sequence[str], shares: Sequence[float], accuracy: int = 10_000
+) -> DataFrame:
     """Per column, its ``value_count`` and ``quantiles`` with a rank error of 1 / ``accuracy``, in one scan."""
 
     def sketch(column: str) -> str:
@@ -79,7 +83,11 @@ def outlier_rows(table: DataFrame, columns: Sequence[str], keep: Sequence[str])
     bounds = summarise(count_numbers(table, columns)).select("column_name", *fences())
     values = per_column(long_form(table, {c: finite(ident(c)) for c in columns}, "value", keep), bounds)
     return values.where(f"{_BELOW} OR {_ABOVE}").selectExpr(
-        *keep, "column_name", "value", f"IF({_BELOW}, 'low', 'high') AS side", f"IF({_BELOW}, lower_fence, upper_fence) AS fence"
+        *keep,
+        "column_name",
+        "value",
+        f"IF({_BELOW}, 'low', 'high') AS side",
+        f"IF({_BELOW}, lower_fence, upper_fence) AS fence",
     )
 
 
@@ -91,7 +99,9 @@ def histograms(staged: DataFrame, bins: int = 30) -> DataFrame:
     filled = per_column(values, ranges, STAGED).selectExpr(*STAGED, "low", "width", f"{bin_no} AS bin_no", "n")
     empty = ranges.selectExpr("*", f"explode(sequence(0, IF(width > 0, {bins - 1}, 0))) AS bin_no", "0L AS n")
     counted = aggregate(filled.unionByName(empty), [*STAGED, "low", "width", "bin_no"], "sum(n) AS value_count")
-    return counted.selectExpr(*STAGED, "bin_no", "low + bin_no * width AS bin_start", "low + (bin_no + 1) * width AS bin_end", "value_count")
+    return counted.selectExpr(
+        *STAGED, "bin_no", "low + bin_no * width AS bin_start", "low + (bin_no + 1) * width AS bin_end", "value_count"
+    )
 
 
 def density_curves(numbers: DataFrame, points: int = 200) -> DataFrame:
@@ -103,7 +113,14 @@ def density_curves(numbers: DataFrame, points: int = 200) -> DataFrame:
     numbers = materialize(numbers.where("value IS NOT NULL"))
     grid = ["column_name", "low", "step", "bandwidth", "value_count"]
     grids = summarise(numbers).where("min_value < max_value")
-    grids = assign(grids, {"low": "min_value", "step": f"(max_value - min_value) / {points - 1}", "bandwidth": "std_dev * pow(value_count, -0.2D)"})
+    grids = assign(
+        grids,
+        {
+            "low": "min_value",
+            "step": f"(max_value - min_value) / {points - 1}",
+            "bandwidth": "std_dev * pow(value_count, -0.2D)",
+        },
+    )
     grids = materialize(grids.select(*grid))
 
     binned = assign(per_column(numbers, grids), {"bin": "floor((value - low) / bandwidth * 50)"})
@@ -115,4 +132,6 @@ def density_curves(numbers: DataFrame, points: int = 200) -> DataFrame:
     floor = grids.selectExpr(*grid, f"explode(sequence(0, {points - 1})) AS point_no", "0D AS height")
     curve = aggregate(heights.unionByName(floor), [*grid, "point_no"], "sum(height) AS height")
     density = f"height / (value_count * bandwidth * {literal(math.sqrt(2 * math.pi))})"
-    return curve.selectExpr("column_name", "point_no", "low + point_no * step AS x", "bandwidth", f"{density} AS density")
+    return curve.selectExpr(
+        "column_name", "point_no", "low + point_no * step AS x", "bandwidth", f"{density} AS density"
+    )

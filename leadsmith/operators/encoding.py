@@ -69,7 +69,9 @@ class Vocabulary:
             return encode_ranks(table, self._inline)
         coded = table
         for column in self.columns:
-            codes = self._codes.where(f"column_name = {literal(column)}").selectExpr(f"level AS {ident(column)}", "code AS _code")
+            codes = self._codes.where(f"column_name = {literal(column)}").selectExpr(
+                f"level AS {ident(column)}", "code AS _code"
+            )
             coded = materialize(assign(lookup(coded, codes, [column]), {column: "_code"}).drop("_code"))
         return coded.select(*map(ident, table.columns))
 
@@ -89,7 +91,9 @@ def one_hot_without_first(table: DataFrame, columns: Sequence[str]) -> DataFrame
     """Add the names of the ``active`` indicators, and their ``width``. Each lowest level has none."""
     levels = aggregate(count_levels(table, columns), ["column_name"], "min(level) AS lowest", "count(level) AS size")
     found = figures_by_column(levels, "lowest", "greatest(size - 1, 0)")
-    active = (f"IF({ident(c)} != {literal(found[c][0])}, concat({literal(c + '_')}, {ident(c)}), NULL)" for c in columns)
+    active = (
+        f"IF({ident(c)} != {literal(found[c][0])}, concat({literal(c + '_')}, {ident(c)}), NULL)" for c in columns
+    )
     return assign(table, {"active": without_nulls(active), "width": f"int({sum(size for _, size in found.values())})"})
 
 
@@ -105,7 +109,9 @@ def group_rare_levels(levels: DataFrame, common_share: float = COMMON_SHARE) ->
     answers = materialize(recount(levels.where("n > 0"), "level", _answered("level")))
     shared = per_column(answers, aggregate(answers, ["column_name"], "sum(n) AS total"))
     grouped = f"IF(n / total >= {common_share}D, level, '{OTHER}')"
-    return shared.selectExpr("column_name", "level", "n AS row_count", "n / total AS share", f"{grouped} AS grouped_level")
+    return shared.selectExpr(
+        "column_name", "level", "n AS row_count", "n / total AS share", f"{grouped} AS grouped_level"
+    )
 
 
 def pool_rare_levels(table: DataFrame, columns: Sequence[str], common_share: float = COMMON_SHARE) -> DataFrame:

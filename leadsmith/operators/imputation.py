@@ -34,7 +34,9 @@ def text_strategy(share: str) -> str:
 
 def number_plan(numbers: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """From value counts: each column's tier and filler. For 'neighbours' the filler is the fallback."""
-    tiers = assign(summarise(numbers, [*keys, "column_name"]), {"missing_share": _SHARE, "strategy": number_strategy(_SHARE)})
+    tiers = assign(
+        summarise(numbers, [*keys, "column_name"]), {"missing_share": _SHARE, "strategy": number_strategy(_SHARE)}
+    )
     filler = "CASE strategy WHEN 'median' THEN median WHEN 'neighbours' THEN mean ELSE 0D END"
     return tiers.selectExpr(*keys, "column_name", "missing_share", "strategy", f"{filler} AS fill_number")
 
@@ -42,7 +44,9 @@ def number_plan(numbers: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
 def text_plan(levels: DataFrame) -> DataFrame:
     """From level counts: each column's tier and filler."""
     tiers = assign(modes(levels), {"missing_share": _SHARE, "strategy": text_strategy(_SHARE)})
-    return tiers.selectExpr("column_name", "missing_share", "strategy", f"IF(strategy = 'mode', mode, '{UNKNOWN}') AS fill_text")
+    return tiers.selectExpr(
+        "column_name", "missing_share", "strategy", f"IF(strategy = 'mode', mode, '{UNKNOWN}') AS fill_text"
+    )
 
 
 def imputation_plan(numbers: DataFrame, levels: DataFrame) -> DataFrame:
@@ -69,7 +73,9 @@ def fill_from_neighbours(table: DataFrame, donors: DataFrame, fallbacks: Mapping
     columns = list(fallbacks)
     wanted = without_nulls(f"IF({finite(ident(c))} IS NULL, {i}, NULL)" for i, c in enumerate(columns))
     found = with_neighbour_means(assign(table, {"_point": point_of(columns), "_wanted": wanted}), donors, len(columns))
-    fills = {c: f"coalesce(_point[{i}], try_element_at(_means, {i}), {literal(fallbacks[c])})" for i, c in enumerate(columns)}
+    fills = {
+        c: f"coalesce(_point[{i}], try_element_at(_means, {i}), {literal(fallbacks[c])})" for i, c in enumerate(columns)
+    }
     return assign(found, fills).select(*map(ident, table.columns))
 
 
@@ -105,8 +111,14 @@ class Imputer:
 
     def transform(self, table: DataFrame) -> DataFrame:
         """Fill those of the fitted columns that the table has, and add ``flagged``."""
-        numbers = {c: f"coalesce({finite(ident(c))}, {literal(v)})" for c, v in self.tier("median", "zero_flag").items()}
-        text = {c: f"coalesce({ident(c)}, {literal(v)})" for c, v in self.tier("mode", "unknown").items() if c in table.columns}
+        numbers = {
+            c: f"coalesce({finite(ident(c))}, {literal(v)})" for c, v in self.tier("median", "zero_flag").items()
+        }
+        text = {
+            c: f"coalesce({ident(c)}, {literal(v)})"
+            for c, v in self.tier("mode", "unknown").items()
+            if c in table.columns
+        }
         flagged = _flagged({c: f"{finite(ident(c))} IS NULL" for c in self.tier("zero_flag")})
         if self.donors is not None:
             table = fill_from_neighbours(table, self.donors, self.tier("neighbours"))
@@ -128,7 +140,9 @@ class Imputer:
         return recount(numbers, "value", f"coalesce(value, {filler})")
 
 
-def impute_by_tier(table: DataFrame, numeric: Sequence[str], text: Sequence[str] = (), booleans: Sequence[str] = ()) -> DataFrame:
+def impute_by_tier(
+    table: DataFrame, numeric: Sequence[str], text: Sequence[str] = (), booleans: Sequence[str] = ()
+) -> DataFrame:
     """Fill a table by its own statistics. Boolean gaps become false."""
     filled = Imputer.fit(table, count_numbers(table, numeric), count_levels(table, text)).transform(table)
     return assign(filled, {column: f"coalesce({ident(column)}, false)" for column in booleans})
@@ -136,15 +150,21 @@ def impute_by_tier(table: DataFrame, numeric: Sequence[str], text: Sequence[str]
 
 def impute_groups_by_tier(table: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
     """Fill numeric columns as if each group were a table of its own, for all groups at once."""
-    plans = side_by_side(number_plan(count_numbers(table, columns, [key]), [key]), key, columns, "strategy, fill_number")
+    plans = side_by_side(
+        number_plan(count_numbers(table, columns, [key]), [key]), key, columns, "strategy, fill_number"
+    )
     values = [finite(ident(column)) for column in columns]
     near = [f"_of{i}.strategy = 'neighbours'" for i in range(len(columns))]
     point = array_of(f"IF({tier}, {value}, NULL)" for tier, value in zip(near, values))
-    wanted = without_nulls(f"IF({tier} AND {value} IS NULL, {i}, NULL)" for i, (tier, value) in enumerate(zip(near, values)))
+    wanted = without_nulls(
+        f"IF({tier} AND {value} IS NULL, {i}, NULL)" for i, (tier, value) in enumerate(zip(near, values))
+    )
     planned = materialize(assign(lookup(table, plans, [key]), {"_point": point, "_wanted": wanted}))
 
     found = with_neighbour_means(planned, weighted_points(planned, [key]), len(columns), [key])
-    fills = {c: f"coalesce({values[i]}, try_element_at(_means, {i}), _of{i}.fill_number)" for i, c in enumerate(columns)}
+    fills = {
+        c: f"coalesce({values[i]}, try_element_at(_means, {i}), _of{i}.fill_number)" for i, c in enumerate(columns)
+    }
     flagged = _flagged({c: f"_of{i}.strategy = 'zero_flag' AND {values[i]} IS NULL" for i, c in enumerate(columns)})
     return assign(found, {**fills, "flagged": flagged}).select(*table.columns, "flagged")
 

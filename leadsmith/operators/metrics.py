@@ -22,11 +22,18 @@ METRICS = (*RATES, "roc_auc")
 
 
 def _by_score(cases: DataFrame, keys: Sequence[str], score: str) -> DataFrame:
-    return aggregate(cases.selectExpr(*idents(keys), f"{score} AS score", "label"), [*keys, "score"], "sum(label) AS positive", "sum(1 - label) AS negative")
+    return aggregate(
+        cases.selectExpr(*idents(keys), f"{score} AS score", "label"),
+        [*keys, "score"],
+        "sum(label) AS positive",
+        "sum(1 - label) AS negative",
+    )
 
 
 def _ranked(cases: DataFrame, keys: Sequence[str], score: str) -> DataFrame:
-    return running_totals(_by_score(cases, keys, score), keys, "score", {"positive": "positive", "negative": "negative"})
+    return running_totals(
+        _by_score(cases, keys, score), keys, "score", {"positive": "positive", "negative": "negative"}
+    )
 
 
 def _cells(score: str, positive: str, negative: str) -> list[str]:
@@ -61,7 +68,11 @@ def classification_report(confusion: DataFrame, keys: Sequence[str] = ()) -> Dat
     """From confusion counts: a row for each class, and their plain and support-weighted means."""
 
     def rates(hit: str, false_alarm: str, miss: str) -> list[str]:
-        return [ratio(hit, f"{hit} + {false_alarm}"), ratio(hit, f"{hit} + {miss}"), ratio(f"2 * {hit}", f"2 * {hit} + {false_alarm} + {miss}")]
+        return [
+            ratio(hit, f"{hit} + {false_alarm}"),
+            ratio(hit, f"{hit} + {miss}"),
+            ratio(f"2 * {hit}", f"2 * {hit} + {false_alarm} + {miss}"),
+        ]
 
     zero, one = rates("tn", "fn", "fp"), rates("tp", "fp", "fn")
     macro = [f"({a} + {b}) / 2" for a, b in zip(zero, one)]
@@ -73,14 +84,19 @@ def classification_report(confusion: DataFrame, keys: Sequence[str] = ()) -> Dat
         ["'weighted'", "tp + fp + fn + tn", "tn + fn", "fp + tp", *weighted],
     ]
     cells = ", ".join(cell for row in rows for cell in row)
-    return confusion.selectExpr(*keys, f"stack(4, {cells}) AS (class_name, support, predicted_0, predicted_1, precision, recall, f1)")
+    return confusion.selectExpr(
+        *keys, f"stack(4, {cells}) AS (class_name, support, predicted_0, predicted_1, precision, recall, f1)"
+    )
 
 
 def hot_lead_threshold(cases: DataFrame, keys: Sequence[str], score: str, goal_percent: int = 80) -> DataFrame:
     """The lowest score from which on the cases convert at the goal rate, and what it selects."""
     above = assign(
         _ranked(cases, keys, score),
-        {"sold": "positive_total - positive_so_far + positive", "unsold": "negative_total - negative_so_far + negative"},
+        {
+            "sold": "positive_total - positive_so_far + positive",
+            "unsold": "negative_total - negative_so_far + negative",
+        },
     )
     qualifies = f"FILTER (WHERE 100 * sold >= {goal_percent} * (sold + unsold))"
     widest = aggregate(

@@ -71,9 +71,16 @@ def approx_distinct_counts(table: DataFrame) -> DataFrame:
         return f"struct({literal(column)} AS column_name, count({value}) AS present_count, {estimate} AS estimate)"
 
     tallies = array_of(tally(column, value) for column, value in _present_values(table).items())
-    columns = table.selectExpr("count(1) AS row_count", f"{tallies} AS tallies").selectExpr("row_count", "inline(tallies)")
+    columns = table.selectExpr(
+        "count(1) AS row_count", f"{tallies} AS tallies"
+    ).selectExpr("row_count", "inline(tallies)")
     bounded = assign(columns, {"distinct_estimate": "least(estimate, present_count)"})
-    return bounded.selectExpr("column_name", "present_count", "distinct_estimate", f"distinct_estimate > {ID_LIKE_SHARE} * row_count AS id_like")
+    return bounded.selectExpr(
+        "column_name",
+        "present_count",
+        "distinct_estimate",
+        f"distinct_estimate > {ID_LIKE_SHARE} * row_count AS id_like",
+    )
 
 
 def missingness_patterns(table: DataFrame) -> DataFrame:
@@ -82,13 +89,17 @@ def missingness_patterns(table: DataFrame) -> DataFrame:
     patterns = aggregate(table.selectExpr(f"concat({marks}) AS gap_pattern"), ["gap_pattern"], "count(1) AS row_count")
     patterns, size = measure(patterns, total="sum(row_count)")
     share = f"try_divide(row_count, {size['total'] or 0})"
-    return patterns.selectExpr("gap_pattern", "length(replace(gap_pattern, '0')) AS missing_columns", "row_count", f"{share} AS share")
+    return patterns.selectExpr(
+        "gap_pattern", "length(replace(gap_pattern, '0')) AS missing_columns", "row_count", f"{share} AS share"
+    )
 
 
 def target_values(table: DataFrame) -> DataFrame:
     """Rows per stored value of the target, with the table's size and the column's type."""
     values, size = measure(aggregate(table, [TARGET], "count(1) AS row_count"), total="sum(row_count)")
-    return assign(values, {"total_rows": f"bigint({size['total'] or 0})", "converted_type": literal(dict(table.dtypes)[TARGET])})
+    return assign(
+        values, {"total_rows": f"bigint({size['total'] or 0})", "converted_type": literal(dict(table.dtypes)[TARGET])}
+    )
 
 
 def class_balance(labelled: DataFrame) -> DataFrame:
@@ -111,7 +122,10 @@ def level_examples(levels: DataFrame, count: int = 10) -> DataFrame:
 def top_levels(levels: DataFrame, count: int = 3) -> DataFrame:
     """From level counts: each column's most frequent levels, and their share of its values."""
     levels = materialize(levels.where("level IS NOT NULL"))
-    top = per_column(first_rows(levels, ["column_name"], "n DESC, level", count), aggregate(levels, ["column_name"], "sum(n) AS total"))
+    top = per_column(
+        first_rows(levels, ["column_name"], "n DESC, level", count),
+        aggregate(levels, ["column_name"], "sum(n) AS total"),
+    )
     return top.selectExpr("column_name", "rank_no", "level", "n AS row_count", "n / total AS share")
 
 
@@ -136,4 +150,6 @@ def repeated_prospects(leads: DataFrame) -> DataFrame:
 
 def top_of_each(rows: DataFrame, key: str, order: str, count: int, size_name: str) -> DataFrame:
     """The first ``count`` rows of each group with their ``rank_no``, and the group's full size."""
-    return lookup(first_rows(rows, [key], order, count), aggregate(rows, [key], f"count(1) AS {size_name}"), [key], "inner")
+    return lookup(
+        first_rows(rows, [key], order, count), aggregate(rows, [key], f"count(1) AS {size_name}"), [key], "inner"
+    )

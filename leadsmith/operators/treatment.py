@@ -28,7 +28,9 @@ def capped(fences: Mapping[str, Sequence[float | None]]) -> dict[str, str]:
 def deskew_and_cap(table: DataFrame, columns: Sequence[str], logged: Sequence[str]) -> DataFrame:
     """Take logarithms, then cap each column at its own fences. No row is lost and gaps stay null."""
     rows = assign(table, deskewed(columns, logged))
-    return assign(rows, capped(figures_by_column(summarise(count_numbers(rows, columns)), "lower_fence", "upper_fence")))
+    return assign(
+        rows, capped(figures_by_column(summarise(count_numbers(rows, columns)), "lower_fence", "upper_fence"))
+    )
 
 
 def deskew_and_cap_groups(table: DataFrame, key: str, columns: Sequence[str], logged: Sequence[str]) -> DataFrame:
@@ -42,7 +44,9 @@ def deskew_and_cap_groups(table: DataFrame, key: str, columns: Sequence[str], lo
 
 def side_by_side(figures: DataFrame, key: str, columns: Sequence[str], fields: str) -> DataFrame:
     """Turn figures per group and column into one row per group, with a struct ``_of<i>`` per column."""
-    picks = (f"first(struct({fields})) FILTER (WHERE column_name = {literal(c)}) AS _of{i}" for i, c in enumerate(columns))
+    picks = (
+        f"first(struct({fields})) FILTER (WHERE column_name = {literal(c)}) AS _of{i}" for i, c in enumerate(columns)
+    )
     return aggregate(figures, [key], *picks)
 
 

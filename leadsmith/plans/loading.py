@@ -60,14 +60,18 @@ def align_csv_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
 def attach_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each uploaded lead with the outcome that was last recorded for it."""
     uploads = table(spark, data_dir, "new_leads").select(*UPLOAD_KEY, "lead_number")
-    return outcomes.attach_outcomes(uploads, table(spark, data_dir, "lead_outcomes")).select(*uploads.columns, "entry_count", "label")
+    return outcomes.attach_outcomes(
+        uploads, table(spark, data_dir, "lead_outcomes")
+    ).select(*uploads.columns, "entry_count", "label")
 
 
 def append_labelled_leads(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored leads, grown by the uploaded leads whose outcome is known."""
     grown = work_folder(spark, "leads")
     ingestion.load_leads(spark, location(data_dir, "leads"), grown)
-    ingestion.append_labelled_uploads(spark, location(data_dir, "new_leads"), location(data_dir, "lead_outcomes"), grown)
+    ingestion.append_labelled_uploads(
+        spark, location(data_dir, "new_leads"), location(data_dir, "lead_outcomes"), grown
+    )
     return LeadTable(spark, grown).leads()
 
 

@@ -38,7 +38,9 @@ CSV_HEADER_NAMES = f"""
         translate(raw_name, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ ', 'abcdefghijklmnopqrstuvwxyz_') AS light_name
     FROM named"""
 
-_BAD_NUMBER = " OR ".join(f"({c} IS NOT NULL AND {_typed(c, kind)} IS NULL)" for c, kind in INPUT_TYPES.items() if kind != "string")
+_BAD_NUMBER = " OR ".join(
+    f"({c} IS NOT NULL AND {_typed(c, kind)} IS NULL)" for c, kind in INPUT_TYPES.items() if kind != "string"
+)
 
 JUDGED_LINES = f"""headers AS MATERIALIZED ({CSV_HEADER_NAMES}),
     layouts AS (
@@ -79,7 +81,9 @@ INFERRED_CSV_TYPES = f"""WITH {JUDGED_LINES}
 
 
 def _cell(column: str, kind: str) -> str:
-    text, long, boolean, double = (f"cells[list_position(names, '{column}')].{k}_value" for k in ("string", "long", "boolean", "double"))
+    text, long, boolean, double = (
+        f"cells[list_position(names, '{column}')].{k}_value" for k in ("string", "long", "boolean", "double")
+    )
     if kind == "string":
         return text
     return f"""CASE WHEN {text} IS NOT NULL THEN {_typed(text, kind)} WHEN {long} IS NOT NULL THEN try_cast({long} AS {kind})

@@ -38,7 +38,9 @@ def _cleaned(spark: SparkSession, data_dir: str) -> str:
 def train_tuned_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tune boosted trees by cross-validation, and score all leads with the winner."""
     work = work_folder(spark, "tuned")
-    return training.train_tuned(spark, location(data_dir, "leads"), new_recipe(spark), f"{work}/registry", f"{work}/reports")
+    return training.train_tuned(
+        spark, location(data_dir, "leads"), new_recipe(spark), f"{work}/registry", f"{work}/reports"
+    )
 
 
 def train_tracked_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,12 +57,16 @@ def retrain_and_register(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def retrain_from_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each warehouse record's out-of-fold score, and its score from the model fitted on all of them."""
-    return training.retrain_from_warehouse(spark, location(data_dir, "warehouse_pages"), new_recipe(spark), work_folder(spark, "registry"))
+    return training.retrain_from_warehouse(
+        spark, location(data_dir, "warehouse_pages"), new_recipe(spark), work_folder(spark, "registry")
+    )
 
 
 def out_of_fold_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each lead's score from a production-style model that never saw it."""
-    scores, _ = training.out_of_fold_scores(read_labelled_leads(spark, location(data_dir, "leads")), Preparation(), ["lead_number"])
+    scores, _ = training.out_of_fold_scores(
+        read_labelled_leads(spark, location(data_dir, "leads")), Preparation(), ["lead_number"]
+    )
     return scores.select("lead_number", "label", "fold", "probability", "prediction")
 
 
@@ -71,7 +77,9 @@ def model_smoke_test(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_leads_to_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score all uploads, deliver them as JSON records, and return the scores."""
-    scored = scoring.score_to_json(spark, new_model(spark, data_dir), location(data_dir, "new_leads"), work_folder(spark, "scores"))
+    scored = scoring.score_to_json(
+        spark, new_model(spark, data_dir), location(data_dir, "new_leads"), work_folder(spark, "scores")
+    )
     return scored.select(*UPLOAD_KEY, "lead_number", "probability", "predicted_conversion", "prediction_probability")
 
 

@@ -64,7 +64,9 @@ def top_categories(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def conversion_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """The conversion rate of every level of every text feature."""
-    return association.conversion_by_level(count_levels(with_label(table(spark, data_dir, "leads")), TEXT_FEATURES, ["label"]))
+    return association.conversion_by_level(
+        count_levels(with_label(table(spark, data_dir, "leads")), TEXT_FEATURES, ["label"])
+    )
 
 
 def chi_square_association(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,7 +98,9 @@ def approx_numeric_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def skew_outlier_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Skew and outliers of each numeric column before and after the logarithm and the caps."""
-    return distributions.skew_and_outliers(distributions.box_figures(before_and_after(_numbers(spark, data_dir), LOGGED)))
+    return distributions.skew_and_outliers(
+        distributions.box_figures(before_and_after(_numbers(spark, data_dir), LOGGED))
+    )
 
 
 def box_plot_stats(spark: SparkSession, data_dir: str) -> DataFrame:

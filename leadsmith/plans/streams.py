@@ -12,7 +12,9 @@ from leadsmith.streaming import monitors, rows
 
 def stream_score_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each arriving upload row with its score."""
-    return rows.stream_scores(spark, new_model(spark, data_dir), location(data_dir, "new_leads"), work_folder(spark, "stream"))
+    return rows.stream_scores(
+        spark, new_model(spark, data_dir), location(data_dir, "new_leads"), work_folder(spark, "stream")
+    )
 
 
 def stream_ingest_csv(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -22,19 +24,27 @@ def stream_ingest_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_daily_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's drift of the arriving uploads' nominal columns."""
-    return monitors.stream_drift(spark, location(data_dir, "leads"), location(data_dir, "new_leads"), work_folder(spark, "stream"))
+    return monitors.stream_drift(
+        spark, location(data_dir, "leads"), location(data_dir, "new_leads"), work_folder(spark, "stream")
+    )
 
 
 def stream_missing_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's missing share per column, and whether it has left the tier seen in training."""
-    return monitors.stream_missing_shares(spark, location(data_dir, "leads"), location(data_dir, "new_leads"), work_folder(spark, "stream"))
+    return monitors.stream_missing_shares(
+        spark, location(data_dir, "leads"), location(data_dir, "new_leads"), work_folder(spark, "stream")
+    )
 
 
 def stream_attach_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current label of each uploaded lead, after all outcomes and corrections."""
-    return monitors.stream_labels(spark, location(data_dir, "new_leads"), location(data_dir, "lead_outcomes"), work_folder(spark, "stream"))
+    return monitors.stream_labels(
+        spark, location(data_dir, "new_leads"), location(data_dir, "lead_outcomes"), work_folder(spark, "stream")
+    )
 
 
 def stream_model_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each model version's confusion counts and rates per day of its logged scores."""
-    return monitors.stream_metrics(spark, location(data_dir, "leads"), location(data_dir, "past_scores"), work_folder(spark, "stream"))
+    return monitors.stream_metrics(
+        spark, location(data_dir, "leads"), location(data_dir, "past_scores"), work_folder(spark, "stream")
+    )

@@ -147,7 +147,9 @@ def infer_types(files: DataFrame, parsed: DataFrame) -> DataFrame:
     )
 
 
-def write_annotated_files(files: DataFrame, lines: DataFrame, note: str, title: str, location: str, part_lines: int) -> None:
+def write_annotated_files(
+    files: DataFrame, lines: DataFrame, note: str, title: str, location: str, part_lines: int
+) -> None:
     """Hand each file back as CSV with one more column, ``title``, which holds the lines' ``note``.
 
     A line is padded by the number of fields it is ``lacking``. A long file comes back in parts of
@@ -159,7 +161,9 @@ def write_annotated_files(files: DataFrame, lines: DataFrame, note: str, title:
         "line_no",
         f"concat(line_text, repeat(',', lacking + 1), {note}) AS text",
     )
-    titles = files.selectExpr("file_id", f"concat({without_byte_order_mark('header_line')}, ',', {literal(title)}) AS text")
+    titles = files.selectExpr(
+        "file_id", f"concat({without_byte_order_mark('header_line')}, ',', {literal(title)}) AS text"
+    )
     heads = body.select("file_id", "part").distinct().join(titles, "file_id")
     ordered = (
         body.unionByName(heads, allowMissingColumns=True)

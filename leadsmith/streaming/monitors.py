@@ -59,12 +59,19 @@ def _tiers(gap_counts: DataFrame, keys: list[str]) -> DataFrame:
     columns = {column: ident(column) for column in (*NUMERIC, *UPLOAD_TEXT)}
     share = "try_divide(missing_count, row_count)"
     strategy = f"IF(array_contains({literals(NUMERIC)}, column_name), {number_strategy(share)}, {text_strategy(share)})"
-    return assign(long_form(gap_counts, columns, "missing_count", [*keys, "row_count"]), {"missing_share": share, "strategy": strategy})
+    return assign(
+        long_form(gap_counts, columns, "missing_count", [*keys, "row_count"]),
+        {"missing_share": share, "strategy": strategy},
+    )
 
 
-def stream_missing_shares(spark: SparkSession, baseline: str, uploads: str, output: str, pace: Pace = Pace()) -> DataFrame:
+def stream_missing_shares(
+    spark: SparkSession, baseline: str, uploads: str, output: str, pace: Pace = Pace()
+) -> DataFrame:
     """Keep each day's missing shares in OUTPUT/gaps, and flag columns that leave their training tier."""
-    trained = materialize(_tiers(_gap_counts(read_table(spark, baseline), []), []).selectExpr("column_name", "strategy AS trained"))
+    trained = materialize(
+        _tiers(_gap_counts(read_table(spark, baseline), []), []).selectExpr("column_name", "strategy AS trained")
+    )
     report = KeyedTable(spark, f"{output}/gaps", _GAP_TYPES, _DAY_AND_COLUMN)
 
     def write(changed: DataFrame, run_id: str) -> None:

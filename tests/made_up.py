@@ -119,7 +119,9 @@ def _pages(dice: random.Random, leads: list[dict]) -> list[dict]:
     def cell(value) -> dict | None:
         if dice.random() < 0.02:
             strange = [{"string_value": "1d"}, {"string_value": " 4.0"}, {"boolean_value": True, "double_value": 2.0}]
-            return dice.choice([None, {"long_value": 2**40}, {"double_value": 2.5}, {"double_value": 2.0**63}, *strange])
+            return dice.choice(
+                [None, {"long_value": 2**40}, {"double_value": 2.5}, {"double_value": 2.0**63}, *strange]
+            )
         return {{str: "string_value", int: "long_value"}.get(type(value), "double_value"): value}
 
     pages = []
@@ -129,7 +131,9 @@ def _pages(dice: random.Random, leads: list[dict]) -> list[dict]:
         records = [[cell(lead[column]) for column in [*columns, "city", "city"]] for lead in leads[page_no - 1 :: 6]]
         records += [None, [], records[0][:5]]
         metadata = [{"name": name} for name in [*names, "tags"]]
-        pages.append({"statement_id": f"s{page_no % 2}", "page_no": page_no, "column_metadata": metadata, "records": records})
+        pages.append(
+            {"statement_id": f"s{page_no % 2}", "page_no": page_no, "column_metadata": metadata, "records": records}
+        )
     empty = [{**pages[0], "page_no": 7, "records": None}, {**pages[0], "page_no": 9, "records": []}]
     return [*pages, pages[0], pages[0], *empty]
 
@@ -147,7 +151,9 @@ def _uploads(dice: random.Random, leads: list[dict]) -> list[dict]:
             "sms_consent": dice.choice([True, False, None]),
             "agent_note": dice.choice([None, *ODD_TEXT]),
         }
-        uploads.append({"upload_id": upload_id, "row_no": sizes[upload_id], "received_at": received_at, **lead, **extras})
+        uploads.append(
+            {"upload_id": upload_id, "row_no": sizes[upload_id], "received_at": received_at, **lead, **extras}
+        )
     return uploads
 
 
@@ -162,22 +168,30 @@ def tables(size: int, rate: float, copies: int = 0, seed: int = 1) -> dict[str,
         return START + timedelta(hours=12 * dice.randrange(5))
 
     stored, uploads = leads(size, 1000), _uploads(dice, leads(size // 2, 5000))
-    stored += [lead | {"prospect_id": "catch-all"} for lead in leads(size // 10, 1000)] + stored[:5] + stored[:1] * copies
-    outcomes = [{"lead_number": u["lead_number"], "converted": dice.choice([None, *OUTCOMES])} for u in uploads[::2] * 3]
+    stored += [
+        lead | {"prospect_id": "catch-all"} for lead in leads(size // 10, 1000)
+    ] + stored[:5] + stored[:1] * copies
+    outcomes = [
+        {"lead_number": u["lead_number"], "converted": dice.choice([None, *OUTCOMES])} for u in uploads[::2] * 3
+    ]
     outcomes += [{"lead_number": number, "converted": "1"} for number in (None, 99, *[1] * copies)]
     scored = [dice.choice(stored) for _ in range(size)] + [{"lead_number": number} for number in (None, 99)]
     scores = [
         {
             "lead_number": lead["lead_number"],
             "model_version": dice.choice(["v1", "v2"]),
-            "score": dice.choice([None, NAN, 55.0, 0.5, *[round(dice.random() * 0.7 + 0.3 * (lead.get("converted") == 1), 1)] * 9]),
+            "score": dice.choice(
+                [None, NAN, 55.0, 0.5, *[round(dice.random() * 0.7 + 0.3 * (lead.get("converted") == 1), 1)] * 9]
+            ),
         }
         for lead in scored
     ]
     scores += [{"lead_number": stored[0]["lead_number"], "model_version": "probe", "score": 0.25}] * copies
     return {
         "leads": stored,
-        "baseline_leads": [lead | {"converted": dice.choice(OUTCOMES), "sales_desk": "north"} for lead in leads(size // 3, 1, 1)],
+        "baseline_leads": [
+            lead | {"converted": dice.choice(OUTCOMES), "sales_desk": "north"} for lead in leads(size // 3, 1, 1)
+        ],
         "new_leads": uploads,
         "lead_outcomes": [outcome | {"recorded_at": when()} for outcome in outcomes],
         "past_scores": [score | {"scored_at": when()} for score in scores],

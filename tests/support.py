@@ -10,7 +10,16 @@ import duckdb
 import numpy as np
 import pytest
 
-TABLES = ("leads", "baseline_leads", "new_leads", "lead_outcomes", "past_scores", "csv_files", "csv_lines", "warehouse_pages")
+TABLES = (
+    "leads",
+    "baseline_leads",
+    "new_leads",
+    "lead_outcomes",
+    "past_scores",
+    "csv_files",
+    "csv_lines",
+    "warehouse_pages",
+)
 
 # Limits so low that a few hundred rows already take the plans meant for large tables.
 TIGHT_LIMITS = {"rowsPerTask": 40, "broadcastBytes": 0, "inlineLevels": 0, "leafPoints": 6, "sumFanIn": 2}
@@ -44,7 +53,9 @@ def finite_values(column) -> np.ndarray:
 def _sorted_rows(table) -> list[tuple]:
     def order(row: tuple) -> tuple:
         exact = [repr(value) for value in row if not isinstance(value, float)]
-        return exact, [(value != value, 0 if value != value else round(value, 7)) for value in row if isinstance(value, float)]
+        return exact, [
+            (value != value, 0 if value != value else round(value, 7)) for value in row if isinstance(value, float)
+        ]
 
     return sorted(zip(*(column.to_pylist() for column in table.columns)), key=order)
 

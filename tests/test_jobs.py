@@ -32,7 +32,9 @@ def test_files_are_loaded_once_however_often_the_job_runs(spark, awkward_dir, tm
 
 def test_exploration_writes_the_tables_that_it_lists(spark, awkward_dir, tmp_path):
     listing = exploration.explore(spark, location(awkward_dir, "leads"), str(tmp_path)).collect()
-    assert {row.table_name: row.row_count for row in listing} == {p.name: len(pd.read_parquet(p)) for p in tmp_path.iterdir()}
+    assert {row.table_name: row.row_count for row in listing} == {
+        p.name: len(pd.read_parquet(p)) for p in tmp_path.iterdir()
+    }
     stated = {
         "columns": profiling_sql.TABLE_PROFILE,
         "top_levels": profiling_sql.TOP_LEVELS,
@@ -66,7 +68,13 @@ def test_the_drift_flag_follows_the_last_check(spark, awkward_dir, tmp_path):
 
 def test_a_restarted_cycle_registers_no_second_model(spark, learnable_dir, tmp_path, monkeypatch):
     preparation, workspace = str(tmp_path / "preparation"), str(tmp_path / "workspace")
-    inputs = (location(learnable_dir, "leads"), location(learnable_dir, "baseline_leads"), preparation, workspace, "monday")
+    inputs = (
+        location(learnable_dir, "leads"),
+        location(learnable_dir, "baseline_leads"),
+        preparation,
+        workspace,
+        "monday",
+    )
     features.declare_preparation(spark, preparation)
     monkeypatch.setattr(training, "PRODUCTION", Boosting(trees=2))
     commit, failures = VersionedFolder.commit, []

@@ -36,7 +36,10 @@ def uncoalesced(spark):
 
 
 def task_sizes(frame) -> list[int]:
-    return [row.n for row in aggregate(frame.selectExpr("spark_partition_id() AS task"), ["task"], "count(1) AS n").collect()]
+    return [
+        row.n
+        for row in aggregate(frame.selectExpr("spark_partition_id() AS task"), ["task"], "count(1) AS n").collect()
+    ]
 
 
 def test_counting_reads_only_its_columns_in_one_scan(spark, sample_dir, plan_of):

@@ -55,7 +55,9 @@ def test_versions_accumulate_and_a_repeated_run_registers_once(spark, model, tmp
 def test_json_records_hold_the_input_and_the_saved_models_verdict(spark, registry, scores, awkward_dir, tmp_path):
     scored = scoring.score_to_json(spark, registry, location(awkward_dir, "new_leads"), str(tmp_path))
     assert_same_table(scored.select(*SCORE).toArrow(), scores.select(SCORE))
-    records = [json.loads(line) for part in tmp_path.glob("predictions/*.json") for line in part.read_bytes().splitlines()]
+    records = [
+        json.loads(line) for part in tmp_path.glob("predictions/*.json") for line in part.read_bytes().splitlines()
+    ]
     assert len(records) == scores.num_rows
     for record in records:
         assert set(scores.column_names) <= set(record)

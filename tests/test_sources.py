@@ -95,7 +95,11 @@ def test_database_options_come_from_the_location_and_the_session(spark):
     with limits(spark, **{"jdbc.user": "reader", "connections": 3, "rowsPerTask": 10}):
         options = jdbc_options(spark, "jdbc:postgresql://db.example/sales#public.leads")
         ranges = range_options(spark, "lead_number", 5, 900, rows=1000)
-    assert options.items() >= {"url": "jdbc:postgresql://db.example/sales", "dbtable": "public.leads", "user": "reader"}.items()
+    assert options.items() >= {
+        "url": "jdbc:postgresql://db.example/sales",
+        "dbtable": "public.leads",
+        "user": "reader",
+    }.items()
     assert ranges == {"partitionColumn": "lead_number", "lowerBound": "5", "upperBound": "900", "numPartitions": "3"}
     assert range_options(spark, "lead_number", None, None, rows=0) == {}
     with pytest.raises(MissingInputError):
