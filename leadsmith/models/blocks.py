@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+import math
 import sys
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from functools import partial
 from typing import NamedTuple
 
@@ -12,44 +13,43 @@ import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType, IntegerType, LongType, StructField, StructType
+from pyspark.sql.types import StructType
 
-from leadsmith.models.trees import Bins, Request, add_gradients, feature_matrix
+from leadsmith.functions.sql import literals
+from leadsmith.models.gradients import FINDING, Request, add_gradients, find_splits
+from leadsmith.models.trees import Bins, Router, feature_matrix
 from leadsmith.runtime import checkpoint, limit, task_count
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 Requests = Mapping[int, list[Request]]
-Batches = Iterator[pa.RecordBatch]
+Batches = Iterable[pa.RecordBatch]
+# One array per training set and model.
+Arrays = dict[tuple[int, int], np.ndarray]
 
-# With fewer rows times models than this, starting a task costs more than its share of a pass.
-_WORTH_A_TASK = 25_000
+# Below both of these, starting another task costs more than its share of a pass.
+_ROWS_WORTH_A_TASK = 25_000
+_ROWS_TIMES_MODELS_WORTH_A_TASK = 300_000
 
-_ARRAYS = ("codes", "labels", "draws", "margins")
-_BLOCK = StructType([StructField("training_set", IntegerType()), *(StructField(a, BinaryType()) for a in _ARRAYS)])
-_SUMS = StructType(
-    [
-        StructField("training_set", IntegerType()),
-        StructField("model", IntegerType()),
-        StructField("size", LongType()),
-        StructField("sums", BinaryType()),
-    ]
-)
+_BLOCK_ARRAYS = ("codes", "labels", "draws", "margins")
+_BLOCK = "training_set int, codes binary, labels binary, draws binary, margins binary"
+_PACKED = StructType().add("training_set", "integer").add("model", "integer").add("size", "long").add("data", "binary")
 
 
 def _block_batch(key: int, block: dict[str, np.ndarray]) -> pa.RecordBatch:
-    return pa.record_batch({"training_set": pa.array([key], pa.int32()), **{a: [block[a].tobytes()] for a in _ARRAYS}})
+    arrays = {name: [block[name].tobytes()] for name in _BLOCK_ARRAYS}
+    return pa.record_batch({"training_set": pa.array([key], pa.int32()), **arrays})
 
 
 def _read_blocks(batches: Batches, bins: Mapping[int, Bins]) -> Iterator[tuple[int, dict[str, np.ndarray]]]:
     for batch in batches:
         for position, key in enumerate(batch["training_set"].to_pylist()):
-            types = zip(_ARRAYS, (bins[key].dtype, np.uint8, np.uint32, np.float32))
+            types = zip(_BLOCK_ARRAYS, (bins[key].dtype, np.uint8, np.uint32, np.float32))
             block = {name: np.frombuffer(batch[name][position].as_buffer(), kind) for name, kind in types}
             yield key, block | {name: block[name].reshape(-1, len(block["labels"])) for name in ("codes", "margins")}
 
 
-def _pack(bins: Mapping[int, Bins], bases: Mapping[int, float], models: int, batches: Batches) -> Batches:
+def _bin_rows(bins: Mapping[int, Bins], bases: Mapping[int, float], models: int, batches: Batches) -> Batches:
     for batch in batches:
         keys = batch["training_set"].to_numpy()
         for key in np.unique(keys).tolist():
@@ -65,42 +65,47 @@ def _pack(bins: Mapping[int, Bins], bases: Mapping[int, float], models: int, bat
 
 def _advance(bins: Mapping[int, Bins], requests: Requests, batches: Batches) -> Batches:
     for key, block in _read_blocks(batches, bins):
-        margins = [
-            bins[key].add_trees(block["codes"], m, r.splits, r.values) for m, r in zip(block["margins"], requests[key])
-        ]
+        router = Router(bins[key], block["codes"], *(request.splits for request in requests[key]))
+        margins = [router.add_trees(margin, r.splits, r.values) for margin, r in zip(block["margins"], requests[key])]
         yield _block_batch(key, block | {"margins": np.stack(margins)})
 
 
-def _sums_batches(sums: Mapping[tuple[int, int], np.ndarray]) -> Batches:
-    if sums:
-        keys, models = (pa.array(column, pa.int32()) for column in zip(*sums))
-        packed = [pa.compress(total.view(np.uint8), "lz4", asbytes=True) for total in sums.values()]
-        yield pa.record_batch(
-            {"training_set": keys, "model": models, "size": [total.nbytes for total in sums.values()], "sums": packed}
-        )
+def _pack(arrays: Arrays) -> Batches:
+    if arrays:
+        keys, models = (pa.array(column, pa.int32()) for column in zip(*arrays))
+        sizes = [array.nbytes for array in arrays.values()]
+        data = [pa.compress(array.ravel().view(np.uint8), "lz4", asbytes=True) for array in arrays.values()]
+        yield pa.record_batch({"training_set": keys, "model": models, "size": sizes, "data": data})
 
 
-def _gradient_sums(bins: Mapping[int, Bins], requests: Requests, batches: Batches) -> Batches:
+def _unpack(batches: Batches, kind: np.dtype) -> Iterator[tuple[tuple[int, int], np.ndarray]]:
+    for batch in batches:
+        for key, model, size, data in zip(*batch.to_pydict().values()):
+            yield (key, model), np.frombuffer(pa.decompress(data, size, "lz4"), kind)
+
+
+def _sum_blocks(bins: Mapping[int, Bins], requests: Requests, batches: Batches) -> Arrays:
     sums = {}
     for key, block in _read_blocks(batches, bins):
         if key not in sums:
-            sums[key] = [request.blank(bins[key]) for request in requests[key]]
+            sums[key] = [np.zeros(request.sum_count(bins[key]), complex) for request in requests[key]]
         add_gradients(bins[key], block, requests[key], sums[key])
-    yield from _sums_batches({(key, model): total for key, group in sums.items() for model, total in enumerate(group)})
+    return {(key, model): total for key, group in sums.items() for model, total in enumerate(group) if total.size}
 
 
-def _add_up(batches: Batches) -> dict[tuple[int, int], np.ndarray]:
+def _merge_sums(batches: Batches) -> Arrays:
     totals = {}
-    for batch in batches:
-        for key, model, size, packed in zip(*batch.to_pydict().values()):
-            totals[key, model] = totals.get((key, model), 0) + np.frombuffer(
-                pa.decompress(packed, size, "lz4"), complex
-            )
+    for owner, sums in _unpack(batches, np.dtype(complex)):
+        totals[owner] = totals[owner] + sums if owner in totals else sums
     return totals
 
 
-def _combine(batches: Batches) -> Batches:
-    yield from _sums_batches(_add_up(batches))
+def _findings(bins: Mapping[int, Bins], requests: Requests, sums: Arrays) -> Arrays:
+    return {(key, model): find_splits(bins[key], requests[key][model], total) for (key, model), total in sums.items()}
+
+
+def _per_task(frame: DataFrame, work: Callable[[Batches], Arrays]) -> DataFrame:
+    return frame.mapInArrow(lambda batches: _pack(work(batches)), _PACKED)
 
 
 class TrainingSet(NamedTuple):
@@ -115,20 +120,24 @@ class Blocks:
     """Binned rows with each model's log-odds so far: checkpointed, and cached while in use."""
 
     def __init__(self, rows: DataFrame, sets: Mapping[int, TrainingSet], models: int):
-        self.spark = rows.sparkSession
-        self.bins = {key: found.bins for key, found in sets.items()}
-        self.models = models * len(sets)
+        spark = rows.sparkSession
+        self.bins, self.models = {key: found.bins for key, found in sets.items()}, models
+        self.cores = spark.sparkContext.defaultParallelism
+        self.fan_in, self.fetch_bytes = limit(spark, "sumFanIn"), limit(spark, "fetchBytes")
+
         row_count = sum(found.rows for found in sets.values())
-        tasks = task_count(self.spark, row_count, max(1, _WORTH_A_TASK // models))
-        self.tasks_per_set, self.fan_in = -(-tasks // len(sets)), limit(self.spark, "sumFanIn")
+        worth_a_task = min(_ROWS_WORTH_A_TASK, math.ceil(_ROWS_TIMES_MODELS_WORTH_A_TASK / models))
+        tasks = task_count(spark, row_count, worth_a_task)
+        self.tasks_per_set = math.ceil(tasks / len(sets))
         # A checkpoint costs a job, while every tree since the last is applied again in each pass.
-        self.passes_per_checkpoint = int(np.clip(3_000 / np.sqrt(row_count * models / tasks), 8, 50))
-        # Even ranges by set give each task few sets, and so few histograms to send.
-        spread = rows.select(
-            "training_set", "label", "draw", "features"
-        ).repartitionByRange(tasks, "training_set", "draw")
+        self.passes_per_checkpoint = int(np.clip(9_000 / np.sqrt(row_count * models / tasks), 12, 60))
+
+        # Each set is dealt at random over its own run of tasks, so a task has few histograms to send.
+        within_set = f"pmod(draw, {tasks})" if self.tasks_per_set > 1 else "0"
+        task = f"int(((array_position({literals(sets)}, training_set) - 1) * {tasks} + {within_set}) DIV {len(sets)})"
+        dealt = rows.select("training_set", "label", "draw", "features").repartitionById(tasks, F.expr(task))
         bases = {key: found.base for key, found in sets.items()}
-        self.table = checkpoint(spread.mapInArrow(partial(_pack, self.bins, bases, models), _BLOCK)).persist()
+        self.table = checkpoint(dealt.mapInArrow(partial(_bin_rows, self.bins, bases, models), _BLOCK)).persist()
 
     def __enter__(self) -> Blocks:
         return self
@@ -142,15 +151,24 @@ class Blocks:
         self.table.unpersist()
         self.table = advanced.persist()
 
-    def gradient_sums(self, requests: Requests) -> dict[tuple[int, int], np.ndarray]:
-        """One pass. The sums of many tasks are merged in a tree of shuffles before they are fetched."""
-        sums = self.table.mapInArrow(partial(_gradient_sums, self.bins, requests), _SUMS)
-        copies = self.tasks_per_set
-        while copies > self.fan_in:
-            copies = -(-copies // self.fan_in)
-            branch = F.pmod(F.spark_partition_id(), F.lit(copies))
-            dealt = sums.withColumn("branch", branch).repartition(
-                copies * self.models, "training_set", "model", "branch"
-            )
-            sums = dealt.drop("branch").mapInArrow(_combine, _SUMS)
-        return _add_up(sums.toArrow().to_batches())
+    def findings(self, requests: Requests) -> Arrays:
+        """One pass, which ends in the best split of every waiting node.
+
+        The tasks' sums are merged by model in a tree of shuffles, whose last tasks search them for
+        splits. Only sums that are known to be small skip those shuffles and are searched here.
+        """
+        search = partial(_findings, self.bins, requests)
+        sums = sum(request.sum_count(self.bins[key]) for key, group in requests.items() for request in group)
+        fetchable = min(self.fan_in, self.fetch_bytes // (sums * np.dtype(complex).itemsize))
+
+        frame, add_up, copies = self.table, partial(_sum_blocks, self.bins, requests), self.tasks_per_set
+        while copies > 1:
+            if copies <= fetchable:
+                return search(_merge_sums(_per_task(frame, add_up).toArrow().to_batches()))
+            copies = math.ceil(copies / self.fan_in)
+            task = F.expr(f"(training_set * {self.models} + model) * {copies} + pmod(spark_partition_id(), {copies})")
+            sent = _per_task(frame, add_up).withColumn("task", task)
+            tasks = min(self.cores, copies * self.models * len(self.bins))
+            frame, add_up = sent.repartitionById(tasks, "task").drop("task"), _merge_sums
+        found = _per_task(frame, lambda batches: search(add_up(batches)))
+        return dict(_unpack(found.toArrow().to_batches(), FINDING))

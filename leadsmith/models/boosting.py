@@ -5,13 +5,13 @@ limit on leaves nor column sampling per tree. A search over 72 settings and five
 it 180,000 passes over the data. Here the same search takes about 200:
 
 * Rows are binned once and stay spread over the cluster. In a pass, each task sums the gradients
-  of its rows by node and bin, for all models together. Only these histograms leave the tasks.
+  of its rows by node and bin, for all models together. These histograms are shuffled by model,
+  merged and searched for splits, so the rows themselves never move again.
 * Trees overlap: each pass starts a tree and deepens every unfinished one by a level. Upper splits
   are thus chosen a few trees early, while leaf values always use the current gradients.
 * A setting with fewer trees is a prefix of the same setting with more, and is not fitted again.
 
-Splits and leaf values follow the second-order rule of Chen and Guestrin (2016). Every few passes
-the rows' log-odds are checkpointed, so a lost executor costs one task.
+Every few passes the rows' log-odds are checkpointed, so a lost executor costs one task.
 """
 
 from __future__ import annotations
@@ -29,7 +29,8 @@ from pyspark.sql import functions as F
 from leadsmith.errors import UnusableDataError
 from leadsmith.functions.sql import aggregate, array_of, assign, literals
 from leadsmith.models.blocks import Blocks, TrainingSet
-from leadsmith.models.trees import Axis, Bins, Request, feature_matrix, sigmoid
+from leadsmith.models.gradients import L2_PENALTY, MIN_LEAF_WEIGHT, Request
+from leadsmith.models.trees import Axis, Bins, Router, feature_matrix, sigmoid
 from leadsmith.operators.ordering import running_totals
 from leadsmith.operators.sampling import SEED
 
@@ -37,10 +38,6 @@ from leadsmith.operators.sampling import SEED
 MAX_BINS = 32
 MAX_LEVELS = 1_000
 
-# The penalty on squared leaf values, and the least sum of hessians on either side of a split.
-L2_PENALTY = 1.0
-MIN_LEAF_WEIGHT = 1.0
-
 
 @dataclass(frozen=True)
 class Boosting:
@@ -107,9 +104,9 @@ def probabilities(models: Mapping[int, Sequence[BoostedTrees]], training_set: Co
         for key in np.unique(keys):
             bins, trees = fitted[key]
             rows = np.flatnonzero(keys == key)
-            codes = bins.encode(feature_matrix(features.take(rows)))
+            router = Router(bins, bins.encode(feature_matrix(features.take(rows))), *(splits for _, splits, _ in trees))
             for position, (base, splits, values) in enumerate(trees):
-                chances[rows, position] = sigmoid(bins.add_trees(codes, np.float32(base), splits, values))
+                chances[rows, position] = sigmoid(router.add_trees(np.float32(base), splits, values))
         return pa.ListArray.from_arrays(np.arange(0, chances.size + 1, width, np.int32), chances.ravel())
 
     return predict(training_set, F.col("features"))
@@ -133,65 +130,52 @@ class _Growth:
         self.stored = 0
 
         rows, columns = (np.random.default_rng([settings.seed, stream]) for stream in range(2))
-        self.lotteries = (rows.integers(2**32, size=settings.trees) | 1).tolist()
+        self.lotteries = (rows.integers(2**32, size=settings.trees) | 1).astype(np.uint32)
         seen = max(1, round(settings.column_share * len(bins.axes)))
         self.visible = columns.random((settings.trees, len(bins.axes))).argsort(axis=1) < seen
 
     def finished(self, step: int) -> int:
         return min(self.settings.trees, max(0, (step - self.settings.max_depth) // self.stride + 1))
 
+    def _growing(self, step: int) -> tuple[slice, np.ndarray]:
+        """The unfinished trees at a step, and the level that each has reached."""
+        trees = slice(self.finished(step), min(self.settings.trees, step // self.stride + 1))
+        return trees, step - np.arange(trees.start, trees.stop) * self.stride
+
     def request(self, step: int) -> Request:
-        growing = slice(self.finished(step), min(self.settings.trees, step // self.stride + 1))
-        levels = [step - tree * self.stride for tree in range(growing.start, growing.stop)]
+        growing, levels = self._growing(step)
         nodes = np.arange(self.splits.shape[1])
-        waiting = (nodes >> np.array(levels, int)[:, None] == 1) & self.heavy[growing]
+        waiting = (nodes >> levels[:, None] == 1) & self.heavy[growing]
         waiting[:, 2:] &= self.splits[growing][:, nodes[2:] // 2] > 0
         fresh = slice(self.stored, growing.start)
         return Request(
-            self.splits[fresh],
-            self.values[fresh],
-            self.splits[growing],
-            levels,
-            waiting,
-            self.lotteries[growing],
-            self.settings.row_share,
+            splits=self.splits[fresh],
+            values=self.values[fresh],
+            sprouts=self.splits[growing],
+            waiting=waiting,
+            visible=self.visible[growing],
+            lotteries=self.lotteries[growing],
+            row_share=self.settings.row_share,
         )
 
-    def absorb(self, step: int, request: Request, sums: np.ndarray) -> None:
-        if not request.levels:
-            return
-        oldest, heap = self.finished(step), self.splits.shape[1]
-        by_node, histograms = request.parts(sums, self.bins)
-        sprouts, nodes = np.nonzero(request.waiting)
-        trees, totals = oldest + sprouts, by_node[sprouts, nodes]
-        self.splits[trees, nodes], gains, left = self._best_questions(histograms[:-1], totals, self.visible[trees])
-        self.merits[trees, nodes] = np.minimum(gains, self.merits[trees, nodes // 2])
+    def absorb(self, step: int, waiting: np.ndarray, findings: np.ndarray) -> None:
+        """Give the waiting nodes their questions, and the oldest tree its values if it is complete."""
+        (growing, levels), heap = self._growing(step), self.splits.shape[1]
+        findings = findings.reshape(waiting.shape)
+        sprouts, nodes = np.nonzero(waiting)
+        trees, found = growing.start + sprouts, findings[sprouts, nodes]
+        self.splits[trees, nodes] = found["question"]
+        self.merits[trees, nodes] = np.minimum(found["gain"], self.merits[trees, nodes // 2])
         if self.settings.max_leaves:
             # Best first: a split ranks by the least gain on its path, so none outranks its parent.
-            growing = slice(oldest, oldest + len(request.levels))
             ranking = np.argsort(-self.merits[growing], axis=1, kind="stable")
             np.put_along_axis(self.splits[growing], ranking[:, self.settings.max_leaves :], 0, axis=1)
 
-        children = np.zeros((len(by_node), 2 * heap), complex)
-        children[sprouts, 2 * nodes], children[sprouts, 2 * nodes + 1] = left, totals - left
-        self.heavy[oldest : oldest + len(children)] |= children.imag[:, :heap] >= 2 * MIN_LEAF_WEIGHT
-        if request.levels[0] == self.settings.max_depth - 1:
-            self._set_values(oldest, np.concatenate([by_node[0], children[0, heap:]]))
-
-    def _best_questions(self, histograms: np.ndarray, totals: np.ndarray, visible: np.ndarray):
-        """Per node: the question with the highest gain (0 if none gains), the gain, and the left sums."""
-        bins, totals = self.bins, totals[:, None]
-        running = np.zeros((len(histograms), bins.size + 2), complex)
-        running[:, 1:-1] = histograms
-        running[:, bins.commonest.astype(np.intp) + 1] = totals - np.add.reduceat(histograms, bins.starts, axis=1)
-        running = running.cumsum(axis=1)
-        left = running.take(bins.low + bins.span + 1, axis=1) - running.take(bins.low, axis=1)
-        left[:, 0] = 0
-        right = totals - left
-        allowed = (np.minimum(left.imag, right.imag) >= MIN_LEAF_WEIGHT) & visible.take(bins.feature, axis=1)
-        gains = (_score(left) + _score(right) - _score(totals)) * allowed
-        best = (np.arange(len(gains)), gains.argmax(axis=1))
-        return best[1], gains[best], left[best]
+        children = np.zeros((len(findings), 2 * heap), complex)
+        children[sprouts, 2 * nodes], children[sprouts, 2 * nodes + 1] = found["left"], found["total"] - found["left"]
+        self.heavy[growing] |= children.imag[:, :heap] >= 2 * MIN_LEAF_WEIGHT
+        if levels[0] == self.settings.max_depth - 1:
+            self._set_values(growing.start, np.concatenate([findings["total"][0], children[0, heap:]]))
 
     def _set_values(self, tree: int, sums: np.ndarray) -> None:
         """A Newton step for every node. A split that was given up leaves its children's rows to it."""
@@ -204,10 +188,6 @@ class _Growth:
         return BoostedTrees(self.settings, self.bins, self.base, self.splits, self.values)
 
 
-def _score(sums: np.ndarray) -> np.ndarray:
-    return sums.real**2 / (sums.imag + L2_PENALTY)
-
-
 def _describe_sets(rows: DataFrame, categorical: Sequence[int]) -> dict[int, TrainingSet]:
     """Per training set: bins cut at exact quantiles, the log-odds of its labels, and its size."""
     keys = ["training_set", "feature"]
@@ -265,8 +245,8 @@ def fit_many(
                 for growth in everyone:
                     growth.stored = growth.finished(step)
             requests = {key: [growth.request(step) for growth in group] for key, group in growths.items()}
-            for (key, position), sums in data.gradient_sums(requests).items():
-                growths[key][position].absorb(step, requests[key][position], sums)
+            for (key, position), findings in data.findings(requests).items():
+                growths[key][position].absorb(step, requests[key][position].waiting, findings)
 
     positions = [list(longest).index(replace(setting, trees=0)) for setting in settings]
     return {

@@ -1,13 +1,14 @@
-"""The array arithmetic that tasks do for boosted trees: binning, routing and summing gradients.
+"""Binning a block of rows, and routing it through boosted trees.
 
 A tree is two arrays in heap order, where node 1 is the root and node ``i`` has the children
 ``2i`` and ``2i + 1``: ``split`` numbers each node's question (0 for a leaf), and ``value`` is what
-a leaf adds to the log-odds. A gradient and its hessian travel as one complex number.
+a leaf adds to the log-odds.
 """
 
 from __future__ import annotations
 
 import sys
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -16,8 +17,8 @@ from pyspark import cloudpickle
 # Executors get these functions with each task, so they need no copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# Gradients are multiples of this step. Their sums are then exact, whatever the order of the rows.
-_GRADIENT_STEP = 2.0**-20
+# Trees are routed in groups of about this many nodes, whose bitmaps fit the processor's cache.
+_NODES_AT_ONCE = 256
 
 
 class Axis(NamedTuple):
@@ -67,81 +68,49 @@ class Bins:
             codes[feature] = self.starts[feature] + found
         return codes
 
-    def route(self, codes: np.ndarray, split: np.ndarray, depth: int) -> np.ndarray:
-        """The node that each row has reached after at most ``depth`` questions."""
-        if depth == 0:
-            return np.ones(codes.shape[1], np.intp)
-        rows, flat = np.arange(codes.shape[1]), codes.ravel()
-        asked = self.feature.take(split) * len(rows)
-        low, span = self.bounds.take(split, axis=1)
-        left = np.arange(len(split)) << (split > 0)
-        # Bins are unsigned, so those below ``low`` wrap around and exceed the span too.
-        node = left[1] + (codes[self.feature[split[1]]] - low[1] > span[1])
-        for _ in range(depth - 1):
-            node = left.take(node) + (flat.take(asked.take(node) + rows) - low.take(node) > span.take(node))
-        return node
-
     def add_trees(self, codes: np.ndarray, margin: np.ndarray, splits: np.ndarray, values: np.ndarray) -> np.ndarray:
         """The log-odds of the rows after some more trees."""
-        for split, value in zip(splits, values):
-            margin = margin + value.take(self.route(codes, split, len(split).bit_length() - 1))
-        return margin
-
-
-class Request(NamedTuple):
-    """What one model needs from a pass.
-
-    ``splits`` and ``values`` are its trees since the stored log-odds. ``sprouts`` are its unfinished
-    trees, each at one of the ``levels``, and ``waiting`` marks their nodes that await a question.
-    """
+        return Router(self, codes, splits).add_trees(margin, splits, values)
 
-    splits: np.ndarray
-    values: np.ndarray
-    sprouts: np.ndarray
-    levels: list[int]
-    waiting: np.ndarray
-    lotteries: list[int]
-    row_share: float
 
-    def blank(self, bins: Bins) -> np.ndarray:
-        return np.zeros(self.waiting.size + (self.waiting.sum() + 1) * bins.size, complex)
+class Router:
+    """A block's answers to the questions of some trees, as bitmaps, so that each is asked only once."""
 
-    def parts(self, sums: np.ndarray, bins: Bins) -> tuple[np.ndarray, np.ndarray]:
-        """Views of the sums: a total per sprout and node, then a histogram per waiting node and a spare one."""
-        return sums[: self.waiting.size].reshape(self.waiting.shape), sums[self.waiting.size :].reshape(-1, bins.size)
+    def __init__(self, bins: Bins, codes: np.ndarray, *splits: np.ndarray):
+        is_asked = np.zeros(len(bins.feature), bool)
+        for questions in (0, *splits):
+            is_asked[questions] = True
+        low, span = bins.bounds[:, is_asked, None]
+        # Bins are unsigned, so those below ``low`` wrap around and exceed the span too.
+        right = np.packbits(codes[bins.feature[is_asked]] - low > span, axis=1)
+        self.rows, self.place, self.sides = codes.shape[1], is_asked.cumsum() - 1, np.stack([~right, right], axis=1)
+        # A leaf sends no row either way.
+        self.sides[0] = 0
+
+    def nodes(self, splits: np.ndarray) -> Iterator[np.ndarray]:
+        """For each tree, the node at which each row stops."""
+        group_size = max(1, _NODES_AT_ONCE // splits.shape[1])
+        for start in range(0, len(splits), group_size):
+            trees = splits[start : start + group_size]
+            reached = np.full((len(trees), 1, self.sides.shape[2]), 255, np.uint8)
+            node = np.ones((len(trees), self.rows), np.min_scalar_type(2 * splits.shape[1] - 1))
+            while (level := trees[:, reached.shape[1] : 2 * reached.shape[1]]).any():
+                sides = reached[:, :, None] & self.sides[self.place[level]]
+                turns = np.unpackbits(np.bitwise_or.reduce(sides, axis=1), axis=2, count=self.rows)
+                node += node * (turns[:, 0] | turns[:, 1]) + turns[:, 1]
+                reached = sides.reshape(len(trees), -1, sides.shape[3])
+            yield from node
+
+    def add_trees(self, margin: np.ndarray, splits: np.ndarray, values: np.ndarray) -> np.ndarray:
+        for value, node in zip(values, self.nodes(splits)):
+            margin = margin + value.take(node)
+        return margin
 
 
 def sigmoid(margin: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(margin, -60, 60)))
 
 
-def add_gradients(bins: Bins, block: dict[str, np.ndarray], requests: list[Request], sums: list[np.ndarray]) -> None:
-    """Add one block of rows to each model's sums of log-loss gradients by node and bin.
-
-    The commonest bin of each feature is skipped, as it follows from the node's total.
-    """
-    codes = block["codes"]
-    features, rows = np.nonzero(codes != bins.commonest[:, None])
-    cells = codes[features, rows].astype(np.intp)
-    for request, margin, total in zip(requests, block["margins"], sums):
-        if not request.levels:
-            continue
-        chance = sigmoid(bins.add_trees(codes, margin, request.splits, request.values))
-        parts = np.stack([chance - block["labels"], chance * (1 - chance)], axis=1)
-        pull = (np.rint(parts / _GRADIENT_STEP) * _GRADIENT_STEP).astype(float).view(complex)[:, 0]
-        pull_by_cell = pull.take(rows)
-        by_node, histograms = request.parts(total, bins)
-        # Rows in finished leaves, or outside a tree's sample (node 0), fall into the spare histogram.
-        slots = np.full(request.waiting.shape, len(histograms) - 1)
-        slots[request.waiting] = np.arange(len(histograms) - 1)
-        for sprout, level in enumerate(request.levels):
-            node = bins.route(codes, request.sprouts[sprout], level)
-            if request.row_share < 1:
-                node *= block["draws"] * np.uint32(request.lotteries[sprout]) < int(request.row_share * 2**32)
-            np.add.at(by_node[sprout], node, pull)
-            np.add.at(histograms.ravel(), (slots[sprout] * bins.size).take(node).take(rows) + cells, pull_by_cell)
-
-
 def feature_matrix(features) -> np.ndarray:
     """An Arrow array of equally long lists as rows x features, with NaN for nulls."""
     return features.flatten().to_numpy(zero_copy_only=False).reshape(len(features), -1)

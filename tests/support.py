@@ -22,7 +22,14 @@ TABLES = (
 )
 
 # Limits so low that a few hundred rows already take the plans meant for large tables.
-TIGHT_LIMITS = {"rowsPerTask": 40, "broadcastBytes": 0, "inlineLevels": 0, "leafPoints": 6, "sumFanIn": 2}
+TIGHT_LIMITS = {
+    "rowsPerTask": 40,
+    "broadcastBytes": 0,
+    "fetchBytes": 0,
+    "inlineLevels": 0,
+    "leafPoints": 6,
+    "sumFanIn": 2,
+}
 
 
 def for_queries(*queries):

@@ -89,8 +89,9 @@ def test_overlapping_trees_predict_new_rows_as_well_as_textbook_ones(spark):
     assert overlapping > max(0.85, one_by_one - 0.005)
 
 
-def test_a_model_depends_neither_on_partitions_nor_on_what_is_fitted_beside_it(spark, models):
-    with limits(spark, **TIGHT_LIMITS):
+@pytest.mark.parametrize("lowered", [TIGHT_LIMITS, {"rowsPerTask": 100}], ids=["sums shuffled", "sums fetched"])
+def test_a_model_depends_neither_on_partitions_nor_on_what_is_fitted_beside_it(spark, models, lowered):
+    with limits(spark, **lowered):
         alone = boosting.fit_many(as_rows(spark, *cases(400, 1)).repartition(7), [SHORTER, SAMPLED], [CATEGORY])[0]
     assert [model.to_json() for model in alone] == [models[SHORTER].to_json(), models[SAMPLED].to_json()]
 
