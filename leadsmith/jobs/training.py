@@ -61,9 +61,8 @@ def train(spark: SparkSession, data: str, preparation: str, registry: str, run_i
     # Production trees see every row, so a draw only has to spread the rows over the tasks.
     columns = leads.selectExpr("label", "xxhash64(monotonically_increasing_id()) AS draw", *recipe.roles.features)
     model = LeadClassifier(recipe).fit(spread(columns, rows))
-    return ModelRegistry(spark, registry).register(
-        model, "train", {"training_rows": rows, "positive_rows": positives}, run_id
-    )
+    sizes = {"training_rows": rows, "positive_rows": positives}
+    return ModelRegistry(spark, registry).register(model, "train", sizes, run_id)
 
 
 def retrain_on(leads: DataFrame, recipe: Preparation, registry: ModelRegistry, run_id: str | None = None) -> dict:
@@ -79,9 +78,8 @@ def retrain_on(leads: DataFrame, recipe: Preparation, registry: ModelRegistry, r
 
 def retrain(spark: SparkSession, data: str, preparation: str, registry: str, run_id: str | None = None) -> DataFrame:
     """Retrain the production model on all leads, log its out-of-fold metrics, and serve it as a new version."""
-    run = retrain_on(
-        read_labelled_leads(spark, data), load_recipe(spark, preparation), ModelRegistry(spark, registry), run_id
-    )
+    leads, recipe = read_labelled_leads(spark, data), load_recipe(spark, preparation)
+    run = retrain_on(leads, recipe, ModelRegistry(spark, registry), run_id)
     return small_table(spark, [(run["model_version"], *run["metrics"].values())], _RETRAIN_SUMMARY)
 
 
@@ -91,12 +89,9 @@ def retrain_from_warehouse(spark: SparkSession, pages: str, preparation: str, re
     leads = store(with_label(decode_pages(read_pages(spark, pages))))
     scores, model = out_of_fold_scores(leads, recipe, RECORD_KEY, refit=True)
     run = models.register(model, "retrain_from_warehouse", evaluate(scores, "Out-of-fold metrics"))
-    final = models.load(run["model_version"]).transform(leads).selectExpr(
-        *RECORD_KEY, "probability AS final_probability"
-    )
-    return scores.selectExpr(
-        *RECORD_KEY, "label", "fold", "probability AS cv_probability"
-    ).join(final, list(RECORD_KEY))
+    final = models.load(run["model_version"]).transform(leads)
+    held_out = scores.selectExpr(*RECORD_KEY, "label", "fold", "probability AS cv_probability")
+    return held_out.join(final.selectExpr(*RECORD_KEY, "probability AS final_probability"), list(RECORD_KEY))
 
 
 @dataclass(frozen=True)
@@ -167,19 +162,9 @@ def explain_tuned(
     """Tune a model, and write each column's Shapley contribution to each test lead to OUTPUT/shapley."""
     tuned = tune(read_labelled_leads(spark, data), load_recipe(spark, preparation), settings, FOLDS, ["lead_number"])
     values = tuned.attributions(["lead_number"])
-    explained = per_column(values, attribution_summary(values)).selectExpr(
-        "2 * position + label AS case_id",
-        *(
-            "lead_number",
-            "label",
-            "probability",
-            "base_value",
-            "column_name",
-            "contribution",
-            "mean_abs_contribution",
-            "rank_no",
-        ),
-    )
+    ranked = per_column(values, attribution_summary(values))
+    case = ("2 * position + label AS case_id", "lead_number", "label", "probability", "base_value")
+    explained = ranked.selectExpr(*case, "column_name", "contribution", "mean_abs_contribution", "rank_no")
     with replacing(spark, output) as folder:
         explained.write.parquet(f"{folder}/shapley")
     return spark.read.parquet(f"{output}/shapley")

@@ -25,6 +25,8 @@ from leadsmith.schema import LEAD_ROLES, Roles
 from leadsmith.sources.folders import read_json, require, write_json
 from leadsmith.sources.tables import conform
 
+_DONORS = "point array<double>, n bigint"
+_LEVELS = "column_name string, level string"
 _FIGURES = """column_name string, role string, strategy string, lower_fence double, upper_fence double,
     scale_min double, scale_max double, level_count bigint"""
 
@@ -131,15 +133,8 @@ class PreparationModel(Model):
         """One row per feature with what was learnt about it."""
         blank, sizes = (None, None), self.vocabulary.sizes
         rows = [
-            (
-                c,
-                self.roles.role_of(c),
-                self.imputer.fills[c].strategy,
-                *self.fences.get(c, blank),
-                *self.ranges.get(c, blank),
-                sizes.get(c),
-            )
-            for c in self.roles.features
+            (c, self.roles.role_of(c), strategy, *self.fences.get(c, blank), *self.ranges.get(c, blank), sizes.get(c))
+            for c, (strategy, _) in self.imputer.fills.items()
         ]
         return small_table(self.vocabulary.table.sparkSession, rows, _FIGURES)
 
@@ -151,17 +146,11 @@ class PreparationModel(Model):
     def save(self, location: str) -> None:
         spark = self.vocabulary.table.sparkSession
         Preparation(self.roles).save(spark, location)
-        write_json(
-            spark,
-            f"{location}/figures.json",
-            {"fills": self.imputer.fills, "fences": self.fences, "ranges": self.ranges},
-        )
-        tables = {"levels": self.vocabulary.table, "donors": self.imputer.donors}
-        in_parallel(
-            spark,
-            lambda name: tables[name].write.parquet(f"{location}/{name}"),
-            [n for n, t in tables.items() if t is not None],
-        )
+        figures = {"fills": self.imputer.fills, "fences": self.fences, "ranges": self.ranges}
+        write_json(spark, f"{location}/figures.json", figures)
+        self.vocabulary.table.write.parquet(f"{location}/levels")
+        if self.imputer.donors is not None:
+            self.imputer.donors.write.parquet(f"{location}/donors")
 
     @classmethod
     def load(cls, spark: SparkSession, location: str) -> PreparationModel:
@@ -169,8 +158,6 @@ class PreparationModel(Model):
         saved = read_json(spark, require(spark, f"{location}/figures.json", "fitted preparation"))
         fills = {column: Fill(*fill) for column, fill in saved["fills"].items()}
         has_donors = any(fill.strategy == "neighbours" for fill in fills.values())
-        donors = spark.read.schema(
-            "point array<double>, n bigint"
-        ).parquet(f"{location}/donors") if has_donors else None
-        levels = spark.read.schema("column_name string, level string").parquet(f"{location}/levels")
+        donors = spark.read.schema(_DONORS).parquet(f"{location}/donors") if has_donors else None
+        levels = spark.read.schema(_LEVELS).parquet(f"{location}/levels")
         return cls(roles, Imputer(fills, donors), saved["fences"], saved["ranges"], Vocabulary(levels, roles.nominal))

@@ -26,7 +26,7 @@ def cross_validate_stack(
     fold and every inner fold; inner fold 0 stands for the refit, which scores the outer fold itself.
     """
     spark, outers = rows.sparkSession, range(1, folds + 1)
-    sets = {outer * (folds + 1) + inner: (outer, inner) for outer in outers for inner in range(folds + 1)}
+    sets = [(outer, inner) for outer in outers for inner in range(folds + 1)]
     nested = assign(rows, {"outer": f"explode({literals(outers)})"})
     nested = materialize(assign(nested, {"inner": f"IF(fold = outer, 0, {inner_fold_of('outer', folds)})"}))
 
@@ -39,14 +39,12 @@ def cross_validate_stack(
         training = nested.where(f"outer = {outer} AND inner NOT IN (0, {inner})")
         if training.isEmpty():
             raise UnusableDataError("The training table has too few rows for folds within folds.")
-        scored = logistic_regression(training).score(
-            nested.where(f"outer = {outer} AND inner = {inner}"), BASE_COLUMNS[0]
-        )
+        held_out = nested.where(f"outer = {outer} AND inner = {inner}")
+        scored = logistic_regression(training).score(held_out, BASE_COLUMNS[0])
         return materialize(random_forest(training).score(scored, BASE_COLUMNS[1]))
 
-    boosters, *parts = in_parallel(
-        spark, lambda work: work(), [fit_boosters, *(partial(score_with_others, *pair) for pair in sets.values())]
-    )
+    fits = [fit_boosters, *(partial(score_with_others, *pair) for pair in sets)]
+    boosters, *parts = in_parallel(spark, lambda fit: fit(), fits)
     scored = reduce(DataFrame.unionByName, parts)
     scored = scored.withColumn(BASE_COLUMNS[2], probabilities(boosters, F.expr(f"outer * {folds + 1} + inner"))[0])
     stacked = materialize(assign(scored, {"features": feature_array(BASE_COLUMNS), "training_set": "outer"}))

@@ -125,7 +125,8 @@ def density_curves(numbers: DataFrame, points: int = 200) -> DataFrame:
 
     binned = assign(per_column(numbers, grids), {"bin": "floor((value - low) / bandwidth * 50)"})
     masses = aggregate(binned, [*grid, "bin"], "sum(n) AS n", "sum(n * (value - low)) / sum(n) AS offset")
-    first, last = "greatest(0, floor((offset - 9 * bandwidth) / step))", f"least({points - 1}, ceil((offset + 9 * bandwidth) / step))"
+    first = "greatest(0, floor((offset - 9 * bandwidth) / step))"
+    last = f"least({points - 1}, ceil((offset + 9 * bandwidth) / step))"
     reached = assign(masses, {"point_no": f"explode(sequence(int({first}), int({last})))"})
     kernel = "n * exp(-pow((point_no * step - offset) / bandwidth, 2) / 2)"
     heights = reached.selectExpr(*grid, "point_no", f"{kernel} AS height")

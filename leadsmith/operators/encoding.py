@@ -7,8 +7,8 @@ from itertools import accumulate
 
 from pyspark.sql import DataFrame
 
-from leadsmith.functions.sql import aggregate, assign, ident, literal, without_nulls
-from leadsmith.functions.values import FLOATING, rank_of
+from leadsmith.functions.sql import aggregate, array_of, assign, ident, literal, without_nulls
+from leadsmith.functions.values import rank_of
 from leadsmith.operators.counts import count_levels, figures_by_column, recount
 from leadsmith.operators.joins import lookup, per_column
 from leadsmith.operators.ordering import running_totals
@@ -129,13 +129,14 @@ def pool_rare_levels(table: DataFrame, columns: Sequence[str], common_share: flo
 def narrowing_plan(table: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Count each number column's zeros, ones and other values. Without others it can be boolean."""
     types = dict(table.dtypes)
-    numbers = {c: f"nanvl({ident(c)}, NULL)" if types[c] in FLOATING else f"double({ident(c)})" for c in columns}
     tests = {"missing": "IS NULL", "zero": "= 0", "one": "= 1", "other": "NOT IN (0, 1)"}
-    tallies = (
-        f"struct({literal(c)} AS column_name, {', '.join(f'count_if({number} {test}) AS {name}_count' for name, test in tests.items())}, {literal(types[c])} AS stored_type)"
-        for c, number in numbers.items()
-    )
-    counted = table.selectExpr(f"array({', '.join(tallies)}) AS tallies").selectExpr("inline(tallies)")
+
+    def tally(column: str) -> str:
+        number = f"nanvl(double({ident(column)}), NULL)"
+        counts = ", ".join(f"count_if({number} {test}) AS {name}_count" for name, test in tests.items())
+        return f"struct({literal(column)} AS column_name, {counts}, {literal(types[column])} AS stored_type)"
+
+    counted = table.selectExpr(f"{array_of(map(tally, columns))} AS tallies").selectExpr("inline(tallies)")
     return assign(counted, {"narrowed_type": "IF(other_count = 0, 'boolean', stored_type)"}).drop("stored_type")
 
 

@@ -25,7 +25,11 @@ _SHARE = "try_divide(row_count - value_count, row_count)"
 
 
 def number_strategy(share: str) -> str:
-    return f"CASE WHEN {share} < {FEW_GAPS}D THEN 'median' WHEN {share} < {MOSTLY_GAPS}D THEN 'neighbours' ELSE 'zero_flag' END"
+    return f"""CASE
+        WHEN {share} < {FEW_GAPS}D THEN 'median'
+        WHEN {share} < {MOSTLY_GAPS}D THEN 'neighbours'
+        ELSE 'zero_flag'
+    END"""
 
 
 def text_strategy(share: str) -> str:
@@ -34,9 +38,8 @@ def text_strategy(share: str) -> str:
 
 def number_plan(numbers: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """From value counts: each column's tier and filler. For 'neighbours' the filler is the fallback."""
-    tiers = assign(
-        summarise(numbers, [*keys, "column_name"]), {"missing_share": _SHARE, "strategy": number_strategy(_SHARE)}
-    )
+    summary = summarise(numbers, [*keys, "column_name"])
+    tiers = assign(summary, {"missing_share": _SHARE, "strategy": number_strategy(_SHARE)})
     filler = "CASE strategy WHEN 'median' THEN median WHEN 'neighbours' THEN mean ELSE 0D END"
     return tiers.selectExpr(*keys, "column_name", "missing_share", "strategy", f"{filler} AS fill_number")
 
@@ -111,18 +114,13 @@ class Imputer:
 
     def transform(self, table: DataFrame) -> DataFrame:
         """Fill those of the fitted columns that the table has, and add ``flagged``."""
-        numbers = {
-            c: f"coalesce({finite(ident(c))}, {literal(v)})" for c, v in self.tier("median", "zero_flag").items()
-        }
-        text = {
-            c: f"coalesce({ident(c)}, {literal(v)})"
-            for c, v in self.tier("mode", "unknown").items()
-            if c in table.columns
-        }
+        numbers, text = self.tier("median", "zero_flag"), self.tier("mode", "unknown")
+        fills = {c: f"coalesce({finite(ident(c))}, {literal(filler)})" for c, filler in numbers.items()}
+        fills |= {c: f"coalesce({ident(c)}, {literal(filler)})" for c, filler in text.items() if c in table.columns}
         flagged = _flagged({c: f"{finite(ident(c))} IS NULL" for c in self.tier("zero_flag")})
         if self.donors is not None:
             table = fill_from_neighbours(table, self.donors, self.tier("neighbours"))
-        return assign(table, {**numbers, **text, "flagged": flagged})
+        return assign(table, {**fills, "flagged": flagged})
 
     def filled_levels(self, levels: DataFrame) -> DataFrame:
         """What the level counts that were learnt from become once the gaps are filled."""
@@ -150,9 +148,8 @@ def impute_by_tier(
 
 def impute_groups_by_tier(table: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
     """Fill numeric columns as if each group were a table of its own, for all groups at once."""
-    plans = side_by_side(
-        number_plan(count_numbers(table, columns, [key]), [key]), key, columns, "strategy, fill_number"
-    )
+    tiers = number_plan(count_numbers(table, columns, [key]), [key])
+    plans = side_by_side(tiers, key, columns, "strategy, fill_number")
     values = [finite(ident(column)) for column in columns]
     near = [f"_of{i}.strategy = 'neighbours'" for i in range(len(columns))]
     point = array_of(f"IF({tier}, {value}, NULL)" for tier, value in zip(near, values))

@@ -71,9 +71,8 @@ def approx_distinct_counts(table: DataFrame) -> DataFrame:
         return f"struct({literal(column)} AS column_name, count({value}) AS present_count, {estimate} AS estimate)"
 
     tallies = array_of(tally(column, value) for column, value in _present_values(table).items())
-    columns = table.selectExpr(
-        "count(1) AS row_count", f"{tallies} AS tallies"
-    ).selectExpr("row_count", "inline(tallies)")
+    counted = table.selectExpr("count(1) AS row_count", f"{tallies} AS tallies")
+    columns = counted.selectExpr("row_count", "inline(tallies)")
     bounded = assign(columns, {"distinct_estimate": "least(estimate, present_count)"})
     return bounded.selectExpr(
         "column_name",

@@ -41,9 +41,8 @@ def with_draw(rows: DataFrame, seed: int = SEED) -> DataFrame:
     distinct, size = measure(distinct, copied=f"sum(IF({_OFTEN_COPIED}, _copies, 0))")
     runs = assign(distinct, {"_start": f"explode(sequence(0L, _copies - 1, {step}L))"})
     if (size["copied"] or 0) > step:
-        dealt = runs.where(_OFTEN_COPIED).repartition(
-            task_count(rows.sparkSession, size["copied"]), "fingerprint", "_start"
-        )
+        tasks = task_count(rows.sparkSession, size["copied"])
+        dealt = runs.where(_OFTEN_COPIED).repartition(tasks, "fingerprint", "_start")
         runs = runs.where(f"NOT {_OFTEN_COPIED}").unionByName(dealt)
     copies = assign(runs, {"_copy": f"explode(sequence(_start, least(_copies, _start + {step}) - 1))"})
     draws = {"draw": f"xxhash64({seed}, fingerprint, _copy)", "_tie": "struct(fingerprint, _copy)"}

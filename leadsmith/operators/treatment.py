@@ -28,9 +28,8 @@ def capped(fences: Mapping[str, Sequence[float | None]]) -> dict[str, str]:
 def deskew_and_cap(table: DataFrame, columns: Sequence[str], logged: Sequence[str]) -> DataFrame:
     """Take logarithms, then cap each column at its own fences. No row is lost and gaps stay null."""
     rows = assign(table, deskewed(columns, logged))
-    return assign(
-        rows, capped(figures_by_column(summarise(count_numbers(rows, columns)), "lower_fence", "upper_fence"))
-    )
+    fences = figures_by_column(summarise(count_numbers(rows, columns)), "lower_fence", "upper_fence")
+    return assign(rows, capped(fences))
 
 
 def deskew_and_cap_groups(table: DataFrame, key: str, columns: Sequence[str], logged: Sequence[str]) -> DataFrame:
@@ -70,14 +69,12 @@ def scale_to_range(table: DataFrame, training: DataFrame, columns: Sequence[str]
     return assign(table, {c: rescale(finite(ident(c)), *ends) for c, ends in zip(columns, ranges.first())})
 
 
-def standard_scores(table: DataFrame, columns: Sequence[str]) -> dict[str, str]:
-    """SQL per column for (x - mean) / population deviation, as measured on ``table``; 0 if constant."""
-    moments = (f"array(avg({c}), IF(min({c}) < max({c}), stddev_pop({c}), 0D))" for c in map(ident, columns))
-    return {
-        column: f"({ident(column)} - {literal(mean)}) / {literal(deviation)}" if deviation else f"IF({ident(column)} IS NULL, NULL, 0D)"
-        for column, (mean, deviation) in zip(columns, aggregate(table, [], *moments).first())
-    }
+def _standard_score(value: str, mean: float | None, deviation: float) -> str:
+    return f"({value} - {literal(mean)}) / {literal(deviation)}" if deviation else f"IF({value} IS NULL, NULL, 0D)"
 
 
 def standardise(table: DataFrame, columns: Sequence[str]) -> DataFrame:
-    return assign(table, standard_scores(table, columns))
+    """Replace each value by (x - mean) / population deviation, or by 0 in a constant column."""
+    moments = (f"array(avg({c}), IF(min({c}) < max({c}), stddev_pop({c}), 0D))" for c in map(ident, columns))
+    measured = zip(columns, aggregate(table, [], *moments).first())
+    return assign(table, {column: _standard_score(ident(column), *figures) for column, figures in measured})

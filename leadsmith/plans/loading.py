@@ -60,9 +60,8 @@ def align_csv_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
 def attach_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each uploaded lead with the outcome that was last recorded for it."""
     uploads = table(spark, data_dir, "new_leads").select(*UPLOAD_KEY, "lead_number")
-    return outcomes.attach_outcomes(
-        uploads, table(spark, data_dir, "lead_outcomes")
-    ).select(*uploads.columns, "entry_count", "label")
+    labelled = outcomes.attach_outcomes(uploads, table(spark, data_dir, "lead_outcomes"))
+    return labelled.select(*uploads.columns, "entry_count", "label")
 
 
 def append_labelled_leads(spark: SparkSession, data_dir: str) -> DataFrame:

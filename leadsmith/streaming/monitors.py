@@ -13,7 +13,15 @@ from leadsmith.operators.joins import LookupTable, lookup, per_column
 from leadsmith.operators.metrics import CELLS, RATES, confusion_counts
 from leadsmith.operators.outcomes import latest_outcomes, lead_labels, scored_cases
 from leadsmith.runtime import materialize
-from leadsmith.schema import LEAD_TYPES, NUMERIC, OUTCOME_TYPES, SCORE_LOG_TYPES, UPLOAD_NOMINAL, UPLOAD_TEXT, UPLOAD_TYPES
+from leadsmith.schema import (
+    LEAD_TYPES,
+    NUMERIC,
+    OUTCOME_TYPES,
+    SCORE_LOG_TYPES,
+    UPLOAD_NOMINAL,
+    UPLOAD_TEXT,
+    UPLOAD_TYPES,
+)
 from leadsmith.sources.stores import KeyedTable
 from leadsmith.sources.tables import read_table, with_day
 from leadsmith.streaming.feeds import Pace, arrivals, consume

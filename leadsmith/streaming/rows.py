@@ -28,7 +28,7 @@ def stream_scores(spark: SparkSession, registry: str, uploads: str, output: str,
 
 
 def stream_csv_lines(spark: SparkSession, files: str, lines: str, output: str, pace: Pace = Pace()) -> DataFrame:
-    """Load CSV lines as they land into OUTPUT/leads, set bad ones aside in OUTPUT/quarantine, and count both by file."""
+    """Load arriving CSV lines into OUTPUT/leads or, if they are bad, OUTPUT/quarantine, and count both by file."""
     leads, quarantine = LeadTable(spark, f"{output}/leads"), Quarantine(spark, f"{output}/quarantine")
 
     def write(batch: DataFrame, run_id: str) -> None:

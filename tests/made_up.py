@@ -168,9 +168,8 @@ def tables(size: int, rate: float, copies: int = 0, seed: int = 1) -> dict[str,
         return START + timedelta(hours=12 * dice.randrange(5))
 
     stored, uploads = leads(size, 1000), _uploads(dice, leads(size // 2, 5000))
-    stored += [
-        lead | {"prospect_id": "catch-all"} for lead in leads(size // 10, 1000)
-    ] + stored[:5] + stored[:1] * copies
+    stored += [lead | {"prospect_id": "catch-all"} for lead in leads(size // 10, 1000)]
+    stored += stored[:5] + stored[:1] * copies
     outcomes = [
         {"lead_number": u["lead_number"], "converted": dice.choice([None, *OUTCOMES])} for u in uploads[::2] * 3
     ]
