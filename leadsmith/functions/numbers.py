@@ -23,17 +23,19 @@ def plain_integer(text: str) -> str:
 def whole_number(text: str, kind: str) -> str:
     """The whole number that a text spells, such as '12.0' or '1e1', if the integer type holds it.
 
-    The digits decide, not their nearest double, so long lead numbers stay exact.
+    The digits decide, not their nearest double, so long lead numbers stay exact. The rule for rare
+    spellings sits in a lambda: inlined, it makes Spark generate a method too long for the JVM to compile.
     """
-    before, after, exponent = (f"regexp_extract({text}, {_PARTS}, {group})" for group in (1, 2, 3))
+    before, after, exponent = (f"regexp_extract(_text, {_PARTS}, {group})" for group in (1, 2, 3))
     digits = f"length(trim(TRAILING '0' FROM concat({before}, {after})))"
     point = f"length({before}) + coalesce(try_cast({exponent} AS DOUBLE), 0D)"
-    return f"""CASE
-        WHEN {text} RLIKE {_INTEGER} THEN try_cast({text} AS {kind})
-        WHEN {decimal_number(text)} IS NULL THEN NULL
+    rare_spelling = f"""CASE
+        WHEN {decimal_number("_text")} IS NULL THEN NULL
         WHEN {digits} = 0 THEN CAST(0 AS {kind})
-        WHEN {digits} <= {point} THEN try_cast(try_cast(trim({text}) AS DECIMAL(38, 0)) AS {kind})
+        WHEN {digits} <= {point} THEN try_cast(try_cast(trim(_text) AS DECIMAL(38, 0)) AS {kind})
     END"""
+    otherwise = f"transform(array({text}), _text -> {rare_spelling})[0]"
+    return f"IF({text} RLIKE {_INTEGER}, try_cast({text} AS {kind}), {otherwise})"
 
 
 def parse_number(text: str, kind: str) -> str:

@@ -7,8 +7,9 @@ their headers and must be judged line by line, so records are split here by the
 from __future__ import annotations
 
 import string
+from collections.abc import Iterable
 
-from leadsmith.functions.sql import literal
+from leadsmith.functions.sql import array_of, literal
 from leadsmith.schema import ALIASES
 
 # Field values that stand for a gap.
@@ -37,7 +38,8 @@ def without_byte_order_mark(text: str) -> str:
 
 
 def unless_missing(field: str) -> str:
-    return f"IF({field} IN ({', '.join(map(literal, MISSING_TOKENS))}), NULL, {field})"
+    # With null in it, the list is long enough for Spark to use a hash set instead of a chain of comparisons.
+    return f"IF({field} IN ({', '.join(map(literal, (*MISSING_TOKENS, None)))}), NULL, {field})"
 
 
 def ascii_lower(text: str) -> str:
@@ -59,3 +61,11 @@ def stored_name(name: str) -> str:
     """The lead column that a lower-case name stands for."""
     aliases = " ".join(f"WHEN {literal(alias)} THEN {literal(column)}" for alias, column in ALIASES.items())
     return f"CASE {name} {aliases} ELSE {name} END"
+
+
+def positions_in(names: str, columns: Iterable[str]) -> str:
+    """Where each column first stands in an array of names, from 0; -1 if it does not.
+
+    The lookups are spelt out, because inside a lambda Spark would compute the names anew for each.
+    """
+    return array_of(f"int(array_position({names}, {literal(column)})) - 1" for column in columns)

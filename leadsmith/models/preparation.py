@@ -26,7 +26,7 @@ from leadsmith.sources.folders import read_json, require, write_json
 from leadsmith.sources.tables import conform
 
 _DONORS = "point array<double>, n bigint"
-_LEVELS = "column_name string, level string"
+_LEVELS = "column_name string, level string, n bigint"
 _FIGURES = """column_name string, role string, strategy string, lower_fence double, upper_fence double,
     scale_min double, scale_max double, level_count bigint"""
 

@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
-from itertools import combinations_with_replacement
+from collections.abc import Sequence
+from itertools import chain, combinations_with_replacement
 
 from pyspark.sql import DataFrame
 
@@ -14,28 +14,39 @@ from leadsmith.operators.ordering import rank_report
 from leadsmith.runtime import materialize
 
 
-def correlations(table: DataFrame, pairs: Iterable[tuple[str, str]]) -> DataFrame:
+def _paired_values(table: DataFrame, pairs: Sequence[tuple[str, str]], keep: Sequence[str] = ()) -> DataFrame:
+    """One row per row and ``pair`` (its position) of which the row has both values, ``a`` and ``b``."""
+    columns = list(dict.fromkeys(chain(*pairs)))
+    values = array_of(f"double({ident(column)})" for column in columns)
+    firsts, seconds = (literals(map(columns.index, side)) for side in zip(*pairs))
+    rows = table.selectExpr(*keep, f"{values} AS numbers").selectExpr("*", f"posexplode({firsts}) AS (pair, first)")
+    cells = rows.selectExpr(*keep, "pair", "numbers[first] AS a", f"numbers[{seconds}[pair]] AS b")
+    return cells.where("a IS NOT NULL AND b IS NOT NULL")
+
+
+def _pair_names(pairs: Sequence[tuple[str, str]]) -> list[str]:
+    return [f"{literals(side)}[pair] AS {name}" for side, name in zip(zip(*pairs), ("column_a", "column_b"))]
+
+
+def correlations(table: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame:
     """Pearson's coefficient of each pair over the rows that have both, in one scan.
 
     It is null where either column is constant among those rows.
     """
-    firsts, seconds = zip(*pairs)
-    values = array_of(f"struct(double({ident(a)}) AS a, double({ident(b)}) AS b)" for a, b in zip(firsts, seconds))
-    complete = table.selectExpr(f"posexplode({values}) AS (pair, cell)").select("pair", "cell.*").dropna()
-    every_pair = table.sparkSession.range(len(firsts), numPartitions=1).selectExpr("int(id) AS pair")
     pearson = "try_divide(covar_pop(a, b), stddev_pop(a) * stddev_pop(b))"
-    measured = aggregate(
-        complete.unionByName(every_pair, allowMissingColumns=True),
+    found = aggregate(
+        _paired_values(table, pairs),
         ["pair"],
-        "count(a) AS pair_count",
+        "count(1) AS pair_count",
         f"IF(min(a) < max(a) AND min(b) < max(b), IF(bool_and(a = b), 1D, {pearson}), NULL) AS correlation",
     )
-    names = f"{literals(firsts)}[pair] AS column_a", f"{literals(seconds)}[pair] AS column_b"
-    return measured.selectExpr(*names, "pair_count", "correlation")
+    every_pair = table.sparkSession.range(len(pairs), numPartitions=1).selectExpr("int(id) AS pair")
+    measured = every_pair.join(found, "pair", "left")
+    return measured.selectExpr(*_pair_names(pairs), "coalesce(pair_count, 0) AS pair_count", "correlation")
 
 
 def correlation_matrix(table: DataFrame, columns: Sequence[str]) -> DataFrame:
-    half = correlations(table, combinations_with_replacement(columns, 2))
+    half = correlations(table, list(combinations_with_replacement(columns, 2)))
     ways = "array_distinct(array(array(column_a, column_b), array(column_b, column_a)))"
     both = half.selectExpr(f"explode({ways}) AS names", "pair_count", "correlation")
     return both.selectExpr("names[0] AS column_a", "names[1] AS column_b", "pair_count", "correlation")

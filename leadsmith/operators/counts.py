@@ -6,9 +6,9 @@ value that fills a third of the table costs no more than a rare one. Gaps count
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from leadsmith.functions.sql import aggregate, array_of, assign, ident, idents, literals
 from leadsmith.functions.values import finite
@@ -23,17 +23,30 @@ def long_form(table: DataFrame, values: Mapping[str, str], name: str, keep: Sequ
     return wide.unpivot(idents(keep), idents(values), "column_name", name)
 
 
+def aggregate_cells(
+    table: DataFrame, values: Mapping[str, str], name: str, keys: Sequence[str], *aggregates: str
+) -> DataFrame:
+    """Aggregate per ``column_name`` and keys, over one cell per row and column that holds its value as ``name``."""
+    # Columns are told apart by position until they are aggregated, since that is cheaper to hash than a name.
+    kept = idents(key for key in keys if key != name)
+    cells = table.selectExpr(*kept, f"posexplode({array_of(values.values())}) AS (column_name, {name})")
+    found = aggregate(cells, ["column_name", *keys], *aggregates)
+    return assign(found, {"column_name": f"string({literals(values)}[column_name])"})
+
+
+def column_names(spark: SparkSession, columns: Iterable[str]) -> DataFrame:
+    return spark.range(1, numPartitions=1).selectExpr(f"explode({literals(columns)}) AS column_name")
+
+
 def count_values(table: DataFrame, values: Mapping[str, str], name: str, keys: Sequence[str] = ()) -> DataFrame:
-    """Rows ``n`` per key, column and value. Without keys, even an empty table lists every column."""
-    # Columns are told apart by position until they are counted, since that is cheaper to hash than a name.
-    cells = table.selectExpr(
-        *idents(keys), f"posexplode({array_of(values.values())}) AS (_position, {name})", "1L AS n"
-    )
-    if not keys:
-        every_column = table.sparkSession.range(len(values), numPartitions=1)
-        cells = cells.unionByName(every_column.selectExpr("int(id) AS _position", f"NULL AS {name}", "0L AS n"))
-    counts = aggregate(cells, [*keys, "_position", name], "sum(n) AS n")
-    return counts.selectExpr(*idents(keys), f"string({literals(values)}[_position]) AS column_name", name, "n")
+    """Rows ``n`` per key, column and value.
+
+    Without keys, each column has a further null with a count of 0, so that even an empty table lists it.
+    """
+    counts = aggregate_cells(table, values, name, [*keys, name], "count(1) AS n")
+    if keys:
+        return counts
+    return counts.unionByName(column_names(table.sparkSession, values).selectExpr("*", f"NULL AS {name}", "0L AS n"))
 
 
 def count_numbers(table: DataFrame, columns: Sequence[str], keys: Sequence[str] = ()) -> DataFrame:

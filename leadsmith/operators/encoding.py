@@ -7,7 +7,7 @@ from itertools import accumulate
 
 from pyspark.sql import DataFrame
 
-from leadsmith.functions.sql import aggregate, array_of, assign, ident, literal, without_nulls
+from leadsmith.functions.sql import aggregate, array_of, assign, ident, literal, literals, without_nulls
 from leadsmith.functions.values import rank_of
 from leadsmith.operators.counts import count_levels, figures_by_column, recount
 from leadsmith.operators.joins import lookup, per_column
@@ -24,6 +24,14 @@ def encode_ranks(table: DataFrame, ranked: Mapping[str, Sequence[str]]) -> DataF
     return assign(table, {column: rank_of(ident(column), levels) for column, levels in ranked.items()})
 
 
+def _code_of(text: str, counts: Mapping[str, int]) -> str:
+    """SQL for a text's position among the sorted levels. Spark tries them in turn, so frequent ones go first."""
+    if not counts:
+        return "int(NULL)"
+    codes, levels = zip(*sorted(enumerate(sorted(counts)), key=lambda coded: -counts[coded[1]]))
+    return f"get({literals([None, *codes])}, int(array_position({literals(levels)}, {text})))"
+
+
 class Vocabulary:
     """The levels of some columns, numbered within each column from 0 in code point order.
 
@@ -31,15 +39,15 @@ class Vocabulary:
     """
 
     def __init__(self, levels: DataFrame, columns: Sequence[str]):
-        """``levels`` has one row per column_name and level."""
+        """``levels`` has one row per column_name and level, with its count ``n``."""
         spark = levels.sparkSession
-        known = levels.where("level IS NOT NULL").select("column_name", "level")
+        known = levels.where("level IS NOT NULL").select("column_name", "level", "n")
         self.columns = list(columns)
         self.table, size = measure(known, bytes=total_bytes(known))
         self._inline = self._codes = None
-        if size["rows"] <= limit(spark, "inlineLevels") and size["bytes"] <= limit(spark, "broadcastBytes"):
-            pairs = self.table.collect()
-            self._inline = {c: sorted(level for column, level in pairs if column == c) for c in self.columns}
+        if size["rows"] <= limit(spark, "inlineLevels") and size["bytes"] <= limit(spark, "fetchBytes"):
+            counts = self.table.collect()
+            self._inline = {c: {level: n for column, level, n in counts if column == c} for c in self.columns}
             self.sizes = {column: len(found) for column, found in self._inline.items()}
         else:
             self._codes = materialize(self.numbered())
@@ -66,7 +74,7 @@ class Vocabulary:
     def encode(self, table: DataFrame) -> DataFrame:
         """Replace each level by its code. Gaps and unseen levels become null."""
         if self._inline is not None:
-            return encode_ranks(table, self._inline)
+            return assign(table, {column: _code_of(ident(column), counts) for column, counts in self._inline.items()})
         coded = table
         for column in self.columns:
             codes = self._codes.where(f"column_name = {literal(column)}").selectExpr(

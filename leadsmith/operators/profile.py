@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from leadsmith.functions.labels import LABEL
-from leadsmith.functions.sql import aggregate, array_of, assign, by_column, ident, literal
+from leadsmith.functions.sql import aggregate, assign, by_column, ident, literal
 from leadsmith.functions.values import FLOATING, present
-from leadsmith.operators.counts import count_values
+from leadsmith.operators.counts import aggregate_cells, column_names, count_values
 from leadsmith.operators.joins import lookup, per_column
 from leadsmith.operators.ordering import first_rows
 from leadsmith.runtime import materialize, measure, small_table
@@ -65,21 +65,11 @@ def column_roles(profile: DataFrame, roles: Roles = LEAD_ROLES) -> DataFrame:
 
 def approx_distinct_counts(table: DataFrame) -> DataFrame:
     """Per column, a HyperLogLog estimate of its distinct values (standard error under 1%), in one scan."""
-
-    def tally(column: str, value: str) -> str:
-        estimate = f"hll_sketch_estimate(hll_sketch_agg(IF({value} IS NULL, NULL, xxhash64({value})), 14))"
-        return f"struct({literal(column)} AS column_name, count({value}) AS present_count, {estimate} AS estimate)"
-
-    tallies = array_of(tally(column, value) for column, value in _present_values(table).items())
-    counted = table.selectExpr("count(1) AS row_count", f"{tallies} AS tallies")
-    columns = counted.selectExpr("row_count", "inline(tallies)")
-    bounded = assign(columns, {"distinct_estimate": "least(estimate, present_count)"})
-    return bounded.selectExpr(
-        "column_name",
-        "present_count",
-        "distinct_estimate",
-        f"distinct_estimate > {ID_LIKE_SHARE} * row_count AS id_like",
-    )
+    hashes = {c: f"IF({value} IS NULL, NULL, xxhash64({value}))" for c, value in _present_values(table).items()}
+    estimate = "least(hll_sketch_estimate(hll_sketch_agg(value, 14)), count(value)) AS distinct_estimate"
+    found = aggregate_cells(table, hashes, "value", [], "count(1) AS n", "count(value) AS present_count", estimate)
+    listed = column_names(table.sparkSession, hashes).join(found, "column_name", "left").fillna(0)
+    return assign(listed, {"id_like": f"distinct_estimate > {ID_LIKE_SHARE} * n"}).drop("n")
 
 
 def missingness_patterns(table: DataFrame) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from leadsmith.functions.numbers import decimal_number, plain_integer
 from leadsmith.functions.records import (
     light_name,
+    positions_in,
     snake_case,
     split_record,
     stored_name,
@@ -36,9 +37,9 @@ _SLOT = {column: slot for slot, column in enumerate(LEAD_TYPES)}
 _NUMBERS = [column for column, kind in INPUT_TYPES.items() if kind != "string"]
 
 
-def _header_fields(files: DataFrame) -> DataFrame:
-    text = files.selectExpr("file_id", f"nullif({without_byte_order_mark('header_line')}, '') AS header")
-    return text.selectExpr("file_id", f"{split_record('header')} AS raw_names")
+def _header_fields(files: DataFrame, key: str = "file_id") -> DataFrame:
+    text = files.selectExpr(key, f"nullif({without_byte_order_mark('header_line')}, '') AS header")
+    return text.selectExpr(key, f"{split_record('header')} AS raw_names")
 
 
 def header_names(files: DataFrame) -> DataFrame:
@@ -56,16 +57,20 @@ def header_names(files: DataFrame) -> DataFrame:
 
 
 def layouts(files: DataFrame) -> DataFrame:
-    """Per file: its ``width``, where each lead column is, and whether it has any other column."""
-    known = literals(LEAD_TYPES)
-    names = _header_fields(files).selectExpr("file_id", f"transform(raw_names, r -> {snake_case('r')}) AS names")
+    """Per file: its ``width``, where each lead column is, and whether it has any other column.
+
+    Most files share their header with many others, so each distinct header is read only once.
+    """
+    headers = _header_fields(files.select("header_line").distinct(), "header_line")
+    names = headers.selectExpr("header_line", f"transform(raw_names, r -> {snake_case('r')}) AS names")
     stored = assign(names, {"stored": f"transform(names, n -> {stored_name('n')})"})
-    return stored.selectExpr(
-        "file_id",
+    read = stored.selectExpr(
+        "header_line",
         "array_size(names) AS width",
-        f"transform({known}, c -> int(array_position(stored, c)) - 1) AS positions",
-        f"array_size(array_intersect(names, {known})) < array_size(names) AS has_unknown",
+        f"{positions_in('stored', LEAD_TYPES)} AS positions",
+        f"array_size(array_intersect(names, {literals(LEAD_TYPES)})) < array_size(names) AS has_unknown",
     )
+    return lookup(files.select("file_id", "header_line"), read, ["header_line"], "inner").drop("header_line")
 
 
 def _field(column: str) -> str:
