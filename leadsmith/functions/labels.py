@@ -12,6 +12,8 @@ POSITIVE_TOKENS = ("Yes", "True", "1", "1.0")
 # The label of a stored lead: 1 where the target is exactly 1, else 0.
 LABEL = f"IF({TARGET} = 1, 1, 0)"
 
+SCORE_BANDS = 10
+
 
 def token_label(text: str) -> str:
     """The loading rule: 1 for a positive token, 0 for anything else."""
@@ -38,3 +40,8 @@ def verdict(probability: str) -> str:
 
 def percentage(probability: str) -> str:
     return f"format_string('%.2f%%', 100 * {probability})"
+
+
+def score_band(probability: str) -> str:
+    """The tenth of the scale in which a probability lies, from 0 for the lowest."""
+    return f"least({SCORE_BANDS - 1}, int({probability} * {SCORE_BANDS}))"

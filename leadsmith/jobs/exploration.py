@@ -50,6 +50,7 @@ def explore(spark: SparkSession, data: str, output: str) -> DataFrame:
         ("missingness", "imputation_plan"): lambda: imputation_plan(numbers, levels),
         ("correlations", "correlation_matrix"): lambda: association.correlation_matrix(treated, NUMERIC),
         ("correlations", "target_correlation"): lambda: association.label_correlation(treated, NUMERIC),
+        ("correlations", "pair_histograms"): lambda: association.pair_histograms(treated, NUMERIC),
         ("association", "conversion_by_level"): lambda: conversions,
         ("association", "chi_square_tests"): lambda: association.label_association(conversions),
     }

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from itertools import chain, combinations_with_replacement
+from itertools import chain, combinations, combinations_with_replacement
 
 from pyspark.sql import DataFrame
 
@@ -11,6 +11,7 @@ from leadsmith.functions.sql import aggregate, array_of, assign, ident, literal,
 from leadsmith.functions.tails import chi_square_tail
 from leadsmith.operators.joins import per_column
 from leadsmith.operators.ordering import rank_report
+from leadsmith.operators.treatment import scale_to_range
 from leadsmith.runtime import materialize
 
 
@@ -59,6 +60,18 @@ def label_correlation(labelled: DataFrame, columns: Sequence[str]) -> DataFrame:
     return rank_report(report, "abs(correlation) DESC NULLS LAST, column_name")
 
 
+def pair_histograms(labelled: DataFrame, columns: Sequence[str], bins: int = 20) -> DataFrame:
+    """A pair plot of all rows: the leads and the sales in each occupied cell of a grid over every two columns.
+
+    Each column's range is cut into ``bins`` equal parts, numbered from 0.
+    """
+    pairs = list(combinations(columns, 2))
+    cells = _paired_values(scale_to_range(labelled, labelled, columns), pairs, ["label"])
+    binned = assign(cells, {f"bin_{side}": f"least({bins - 1}, int({side} * {bins} + 1e-9D))" for side in "ab"})
+    counted = aggregate(binned, ["pair", "bin_a", "bin_b"], "count(1) AS row_count", "sum(label) AS converted_count")
+    return counted.selectExpr(*_pair_names(pairs), "bin_a", "bin_b", "row_count", "converted_count")
+
+
 def conversion_by_level(levels: DataFrame) -> DataFrame:
     """From level counts by ``label``: each level's converted and unconverted rows. Gaps are left out."""
     sides = ("sum(n * label) AS converted_count", "sum(n * (1 - label)) AS unconverted_count")

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from leadsmith.functions.labels import predicted
+from leadsmith.functions.labels import predicted, score_band
 from leadsmith.functions.sql import aggregate, assign, idents
 from leadsmith.functions.values import ratio
 from leadsmith.operators.ordering import running_totals
@@ -118,3 +118,27 @@ def hot_lead_threshold(cases: DataFrame, keys: Sequence[str], score: str, goal_p
         "try_divide(hot_converted, hot_count) AS hot_rate",
         "IF(threshold IS NULL, NULL, try_divide(hot_converted, positives)) AS recall",
     )
+
+
+def lift_by_band(cases: DataFrame, keys: Sequence[str], score: str) -> DataFrame:
+    """Per band of scores: the chance that was claimed, the rate that came true, and its lift over all cases.
+
+    ``called_share`` and ``captured_share`` are the shares of all cases and of all sales that a team
+    reaches by working down to this band.
+    """
+    bands = aggregate(
+        assign(cases, {"band": score_band(score)}),
+        [*keys, "band"],
+        "count(1) AS case_count",
+        "sum(label) AS converted_count",
+        f"avg({score}) AS mean_score",
+        "avg(label) AS conversion_rate",
+    )
+    whole = f"PARTITION BY {', '.join(idents(keys))}" if keys else ""
+    all_cases, all_sales = (f"sum({count}) OVER ({whole})" for count in ("case_count", "converted_count"))
+    shares = {
+        "lift": f"try_divide(conversion_rate * {all_cases}, {all_sales})",
+        "called_share": f"sum(case_count) OVER ({whole} ORDER BY band DESC) / {all_cases}",
+        "captured_share": f"try_divide(sum(converted_count) OVER ({whole} ORDER BY band DESC), {all_sales})",
+    }
+    return assign(bands, shares)

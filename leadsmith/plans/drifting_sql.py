@@ -126,3 +126,14 @@ LEVEL_SHIFTS = f"""
         CASE WHEN r = 0 THEN 'new' WHEN c = 0 THEN 'vanished' ELSE 'shared' END AS status
     FROM ({_sides(levels("leads", UPLOAD_TEXT, "0 AS grp,"), levels("new_leads", UPLOAD_TEXT, "0 AS grp,"), "level")})
     WHERE level IS NOT NULL"""
+
+_EARLIER_SCORES = """SELECT days.grp, column_name, level
+    FROM days JOIN scores USING (column_name) WHERE scores.grp < days.grp"""
+
+DAILY_SCORE_DRIFT = f"""WITH
+    scores AS (
+        SELECT scored_at::DATE AS grp, model_version AS column_name, least(9, floor(score * 10)) AS level, score
+        FROM past_scores WHERE score BETWEEN 0 AND 1),
+    days AS (SELECT grp, column_name, avg(score) AS mean_score FROM scores GROUP BY ALL)
+    SELECT column_name AS model_version, grp AS scored_day, current_count AS score_count, mean_score, distance, drifted
+    FROM ({judged(jensen_shannon(_EARLIER_SCORES, "FROM scores"))}) JOIN days USING (grp, column_name)"""

@@ -28,3 +28,8 @@ def classification_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def hot_lead_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
     """The widest set of top-scored leads that still converts at 80%."""
     return metrics.hot_lead_threshold(_cases(spark, data_dir), _VERSION, "score")
+
+
+def score_band_lift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each tenth of the score scale: claimed and true conversion, lift, and the sales reached down to it."""
+    return metrics.lift_by_band(_cases(spark, data_dir), _VERSION, "score")

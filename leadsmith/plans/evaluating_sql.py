@@ -45,3 +45,13 @@ HOT_LEAD_THRESHOLDS = f"""WITH {CASES},
     SELECT model_version, count(*) AS case_count, avg(label) AS base_rate, threshold, coalesce(hot, 0) AS hot_count,
         coalesce(sold, 0)::BIGINT AS hot_converted, sold / hot AS hot_rate, sold / sum(label) AS recall
     FROM cases LEFT JOIN widest USING (model_version) GROUP BY model_version, threshold, hot, sold"""
+
+LIFT_BY_SCORE_BAND = f"""WITH {CASES},
+    banded AS (SELECT *, least(9, floor(score * 10))::INT AS own_band FROM cases),
+    bands AS (SELECT DISTINCT model_version, own_band AS band FROM banded)
+    SELECT model_version, band, count(*) FILTER (own_band = band) AS case_count,
+        count(*) FILTER (own_band = band AND label = 1) AS converted_count,
+        avg(score) FILTER (own_band = band) AS mean_score, converted_count / case_count AS conversion_rate,
+        conversion_rate / nullif(avg(label), 0) AS lift, avg((own_band >= band)::INT) AS called_share,
+        avg((own_band >= band)::INT) FILTER (label = 1) AS captured_share
+    FROM bands JOIN banded USING (model_version) GROUP BY model_version, band"""

@@ -131,3 +131,8 @@ def target_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
 def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The correlation of every pair of treated numeric columns."""
     return association.correlation_matrix(_treated(spark, data_dir), NUMERIC)
+
+
+def pair_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Leads and sales on a 20 by 20 grid for every two treated numeric columns: a pair plot without sampling."""
+    return association.pair_histograms(_treated(spark, data_dir), NUMERIC)

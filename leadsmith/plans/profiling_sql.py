@@ -114,3 +114,13 @@ CORRELATION_MATRIX = f"""WITH {TREATED_LEADS}
     SELECT a.column_name AS column_a, b.column_name AS column_b, count(a.value + b.value) AS pair_count,
         {finite("corr(a.value, b.value)")} AS correlation
     FROM treated a JOIN treated b USING (rid) GROUP BY ALL"""
+
+PAIR_HISTOGRAMS = f"""WITH {TREATED_LEADS},
+    binned AS (
+        SELECT rid, label, column_name, list_position({list(NUMERIC)}, column_name) AS place,
+            (value - min(value) OVER col) / nullif(max(value) OVER col - min(value) OVER col, 0) AS scaled,
+            least(19, floor(coalesce(scaled, 0) * 20 + 1e-9))::INT AS bin
+        FROM treated WHERE value IS NOT NULL WINDOW col AS (PARTITION BY column_name))
+    SELECT a.column_name AS column_a, b.column_name AS column_b, a.bin AS bin_a, b.bin AS bin_b,
+        count(*) AS row_count, sum(a.label)::BIGINT AS converted_count
+    FROM binned a JOIN binned b ON a.rid = b.rid AND a.place < b.place GROUP BY ALL"""
