@@ -121,11 +121,15 @@ class VersionedFolder:
     def versions(self) -> list[int]:
         return self._numbers("version=*")
 
+    def newest(self) -> int:
+        """The number of the last version, or 0 if there is none."""
+        return max(self.versions(), default=0)
+
     def latest(self, what: str) -> str:
-        versions = self.versions()
-        if not versions:
+        version = self.newest()
+        if not version:
             raise MissingInputError(f"No {what} at {self.location}.")
-        return self.path(versions[-1])
+        return self.path(version)
 
     def version_of(self, run_id: str | None) -> int | None:
         """The version that a run has committed, if any."""
@@ -139,7 +143,7 @@ class VersionedFolder:
                 write(f"{folder}/new")
                 if run_id:
                     write_text(self.spark, f"{folder}/new/{self._marker(run_id)}", run_id)
-                version = max(self.versions(), default=0) + 1
+                version = self.newest() + 1
                 _rename(self.spark, f"{folder}/new", self.path(version))
         return version
 

@@ -6,7 +6,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from leadsmith.functions.sql import aggregate, idents
+from leadsmith.functions.sql import aggregate, assign, idents
 from leadsmith.runtime import small_table
 from leadsmith.schema import LEAD_TYPES, LINE_KEY_TYPES, LINE_TYPES, ddl
 from leadsmith.sources.folders import VersionedFolder
@@ -25,27 +25,46 @@ class AppendOnlyTable:
         """Add rows by column name, with NaN as null. Repeating a ``run_id`` adds nothing."""
         return self.folder.commit(as_stored(rows, self.types).write.parquet, run_id)
 
-    def history(self) -> DataFrame:
-        """All rows, each with the ``version`` that added it."""
+    def history(self, since: int = 1) -> DataFrame:
+        """The rows from a version on, each with the ``version`` that added it."""
         schema = ddl({**self.types, "version": "int"})
-        if not self.folder.versions():
+        folders = [self.folder.path(version) for version in self.folder.versions() if version >= since]
+        if not folders:
             return small_table(self.spark, [], schema)
-        return self.spark.read.schema(schema).parquet(self.folder.location)
+        return self.spark.read.schema(schema).option("basePath", self.folder.location).parquet(*folders)
 
     def read(self) -> DataFrame:
         return self.history().drop("version")
 
 
 class KeyedTable(AppendOnlyTable):
-    """A table in which an appended row replaces earlier rows with its key, so a write costs only its rows."""
+    """A table in which an appended row replaces earlier rows with its key, so a write costs only its rows.
+
+    Every so many versions hold the whole table, so a read does not get dearer the longer a stream runs.
+    """
+
+    SNAPSHOT_EVERY = 32
 
     def __init__(self, spark: SparkSession, location: str, types: Mapping[str, str], key: Sequence[str]):
         super().__init__(spark, location, types)
         self.key = list(key)
 
+    def append(self, rows: DataFrame, run_id: str | None = None) -> int:
+        version = self.folder.newest() + 1
+        if version % self.SNAPSHOT_EVERY == 0:
+            changed = assign(as_stored(rows, self.types), {"version": str(version)})
+            rows = self._newest_rows(self._since_snapshot().unionByName(changed))
+        return super().append(rows, run_id)
+
     def read(self) -> DataFrame:
+        return self._newest_rows(self._since_snapshot())
+
+    def _since_snapshot(self) -> DataFrame:
+        return self.history(since=self.folder.newest() // self.SNAPSHOT_EVERY * self.SNAPSHOT_EVERY)
+
+    def _newest_rows(self, history: DataFrame) -> DataFrame:
         values = ", ".join(idents(column for column in self.types if column not in self.key))
-        newest = aggregate(self.history(), self.key, f"max_by(struct({values}), version) AS newest")
+        newest = aggregate(history, self.key, f"max_by(struct({values}), version) AS newest")
         return newest.select(*self.key, "newest.*").select(*self.types)
 
 

@@ -46,6 +46,16 @@ def test_a_keyed_table_shows_the_newest_row_of_each_key(spark, tmp_path):
     assert dict(stored.read().collect()) == {"a": None, "b": 2, None: 4}
 
 
+def test_a_keyed_table_is_read_from_its_last_snapshot(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(KeyedTable, "SNAPSHOT_EVERY", 2)
+    types = {"key": "string", "n": "int"}
+    stored = KeyedTable(spark, str(tmp_path), types, ["key"])
+    for run, key in [*enumerate("abcb"), (3, "b"), (4, "c")]:
+        stored.append(small_table(spark, [(key, run)], ddl(types)), f"run-{run}")
+    assert dict(stored.read().collect()) == {"a": 0, "b": 3, "c": 4}
+    assert {path.split("/")[-2] for path in stored.read().inputFiles()} == {"version=4", "version=5"}
+
+
 def test_output_is_replaced_only_by_a_run_that_succeeds(spark, tmp_path):
     (tmp_path / "other.txt").write_text("not ours")
     for text in ("old", "new"):
