@@ -19,6 +19,7 @@ from leadsmith.streaming.feeds import Pace
 
 COMMANDS: dict[str, Callable] = {
     "load-leads": ingestion.load_leads,
+    "land-csv-folder": ingestion.land_csv_folder,
     "load-csv-files": ingestion.load_csv_files,
     "validate-csv-lines": ingestion.validate_csv_lines,
     "append-labelled-uploads": ingestion.append_labelled_uploads,

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from leadsmith.functions.numbers import decimal_number, plain_integer
 from leadsmith.functions.records import (
@@ -23,9 +23,11 @@ from leadsmith.functions.records import (
 )
 from leadsmith.functions.sql import aggregate, assign, literal, literals
 from leadsmith.operators.joins import lookup
+from leadsmith.operators.ordering import running_totals
 from leadsmith.runtime import task_count
 from leadsmith.schema import INPUT_TYPES, LEAD_TYPES, LINE_KEY, TARGET
 from leadsmith.sources.csv_files import typed_field
+from leadsmith.sources.folders import require
 
 ACCEPTED = "status = 'accepted'"
 READABLE = "status IN ('unknown_column', 'bad_number', 'accepted')"
@@ -37,6 +39,24 @@ _SLOT = {column: slot for slot, column in enumerate(LEAD_TYPES)}
 _NUMBERS = [column for column, kind in INPUT_TYPES.items() if kind != "string"]
 
 
+def read_csv_folder(spark: SparkSession, location: str) -> tuple[DataFrame, DataFrame]:
+    """The ``files`` and ``lines`` of the CSV files in a folder. A file's id follows from its path and time.
+
+    Each line of text counts as a record, so a large file is read by many tasks and a stray quote
+    spoils one line only. A record with a line break inside a field therefore arrives in pieces.
+    """
+    text = spark.read.text(require(spark, location, "CSV folder")).selectExpr(
+        "xxhash64(_metadata.file_path, _metadata.file_modification_time) AS file_id",
+        "_metadata.file_name AS file_name",
+        "CAST(_metadata.file_modification_time AS timestamp_ntz) AS received_at",
+        "struct(_metadata.file_block_start, monotonically_increasing_id()) AS place",
+        "value AS line_text",
+    )
+    numbered = assign(running_totals(text, ["file_id"], "place", {"lines": "1"}), {"line_no": "int(lines_so_far - 1)"})
+    files = numbered.where("line_no = 0").selectExpr("file_id", "file_name", "received_at", "line_text AS header_line")
+    return files, numbered.where("line_no > 0").select(*LINE_KEY, "line_text")
+
+
 def _header_fields(files: DataFrame, key: str = "file_id") -> DataFrame:
     text = files.selectExpr(key, f"nullif({without_byte_order_mark('header_line')}, '') AS header")
     return text.selectExpr(key, f"{split_record('header')} AS raw_names")

@@ -83,14 +83,18 @@ def assert_same_table(found, expected) -> None:
 
 
 @contextmanager
-def limits(spark, **values):
+def settings(spark, values: dict):
     for name, value in values.items():
-        spark.conf.set(f"spark.leadsmith.{name}", str(value))
+        spark.conf.set(name, str(value))
     try:
         yield
     finally:
         for name in values:
-            spark.conf.unset(f"spark.leadsmith.{name}")
+            spark.conf.unset(name)
+
+
+def limits(spark, **values):
+    return settings(spark, {f"spark.leadsmith.{name}": value for name, value in values.items()})
 
 
 def pairwise_auc(labels, scores) -> float:

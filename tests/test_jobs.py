@@ -17,7 +17,7 @@ from leadsmith.plans.catalog import landed, location
 from leadsmith.schema import IDS
 from leadsmith.sources.folders import VersionedFolder
 from leadsmith.sources.stores import LeadTable, Quarantine
-from tests.support import assert_same_table, load, run_sql
+from tests.support import assert_same_table, limits, load, run_sql, settings
 
 
 def test_files_are_loaded_once_however_often_the_job_runs(spark, awkward_dir, tmp_path):
@@ -30,6 +30,23 @@ def test_files_are_loaded_once_however_often_the_job_runs(spark, awkward_dir, tm
     assert_same_table(Quarantine(spark, quarantine).read().toArrow(), run_sql(awkward_dir, refused))
 
 
+def test_a_folder_of_csv_files_is_landed_in_order_even_when_a_file_is_split(spark, tmp_path):
+    inbox, files, lines, leads = (tmp_path / name for name in ("inbox", "files", "lines", "leads"))
+    inbox.mkdir()
+    (inbox / "long.csv").write_text("Lead Number\n" + "".join(f"{number}\n" for number in range(1, 1001)))
+    # A made-up file whose first record opens a quote that is never closed.
+    (inbox / "other.csv").write_text('City,lead_number\r\n"Pune,1\r\nThane,2', newline="")
+    (inbox / "empty.csv").write_text("")
+    with limits(spark, rowsPerTask=100), settings(spark, {"spark.sql.files.maxPartitionBytes": 500}):
+        ingestion.land_csv_folder(spark, str(inbox), str(tmp_path))
+    ingestion.load_csv_files(spark, str(files), str(lines), str(leads), str(tmp_path / "quarantine"))
+
+    stored = LeadTable(spark, str(leads)).read().toPandas()
+    assert len(stored) == 1001 and (stored.line_no == stored.lead_number).all()
+    assert stored.city.dropna().tolist() == ["Thane"]
+    assert pd.read_parquet(tmp_path / "quarantine").line_text.tolist() == ['"Pune,1']
+
+
 def test_exploration_writes_the_tables_that_it_lists(spark, awkward_dir, tmp_path):
     listing = exploration.explore(spark, location(awkward_dir, "leads"), str(tmp_path)).collect()
     assert {row.table_name: row.row_count for row in listing} == {
