@@ -4,7 +4,16 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from leadsmith.plans.shared_sql import TREATED_LEADS, chi_square, decimal, levels, most_frequent, numbers, p_value, ranks
+from leadsmith.plans.shared_sql import (
+    TREATED_LEADS,
+    chi_square,
+    decimal,
+    levels,
+    most_frequent,
+    numbers,
+    p_value,
+    ranks,
+)
 from leadsmith.schema import NUMERIC, ORDINAL, TEXT_FEATURES, UPLOAD_TEXT
 
 DAYS = "(SELECT DISTINCT received_at::DATE AS grp FROM new_leads)"
@@ -24,8 +33,10 @@ def _sides(old: str, new: str, name: str) -> str:
 
 def _steps(old: str, new: str) -> str:
     return f"""SELECT *, lead(value) OVER upwards - value AS step,
-            abs(sum(r) OVER upwards / nullif(reference_count, 0) - sum(c) OVER upwards / nullif(current_count, 0)) AS gap
-        FROM ({_sides(old, new, "value")}) WINDOW upwards AS (PARTITION BY grp, column_name ORDER BY value NULLS FIRST)"""
+            abs(sum(r) OVER upwards / nullif(reference_count, 0)
+                - sum(c) OVER upwards / nullif(current_count, 0)) AS gap
+        FROM ({_sides(old, new, "value")})
+        WINDOW upwards AS (PARTITION BY grp, column_name ORDER BY value NULLS FIRST)"""
 
 
 _COUNTS = "reference_count::BIGINT AS reference_count, current_count::BIGINT AS current_count"
@@ -35,12 +46,14 @@ def wasserstein(old: str, new: str) -> str:
     return f"""SELECT grp, column_name, 'wasserstein' AS method, {_COUNTS},
             sum(gap * coalesce(step, 0)) / greatest(any_value(deviation), 0.001) AS distance
         FROM ({_steps(old, new)})
-        LEFT JOIN (SELECT grp, column_name, stddev_pop(value) AS deviation FROM ({old}) GROUP BY ALL) USING (grp, column_name)
+        LEFT JOIN (SELECT grp, column_name, stddev_pop(value) AS deviation FROM ({old}) GROUP BY ALL)
+            USING (grp, column_name)
         GROUP BY ALL"""
 
 
 def jensen_shannon(old: str, new: str) -> str:
-    terms = "CASE WHEN p > 0 THEN p * ln(2 * p / (p + q)) ELSE p END + CASE WHEN q > 0 THEN q * ln(2 * q / (p + q)) ELSE q END"
+    terms = """CASE WHEN p > 0 THEN p * ln(2 * p / (p + q)) ELSE p END
+        + CASE WHEN q > 0 THEN q * ln(2 * q / (p + q)) ELSE q END"""
     return f"""SELECT grp, column_name, 'jensen_shannon' AS method, {_COUNTS}, sqrt(abs(sum({terms})) / 2) AS distance
         FROM ({_sides(old, new, "level")}) GROUP BY ALL"""
 
@@ -84,7 +97,8 @@ DAILY_DRIFT = f"""
 
 
 def _refilled(cells: str, filler: str, name: str) -> str:
-    return f"SELECT grp, column_name, coalesce(value, {filler}) AS {name} FROM {cells} LEFT JOIN fillers USING (column_name)"
+    return f"""SELECT grp, column_name, coalesce(value, {filler}) AS {name}
+        FROM {cells} LEFT JOIN fillers USING (column_name)"""
 
 
 FILL_STRATEGY_DRIFT = f"""WITH {TREATED_LEADS},
@@ -110,15 +124,18 @@ def _ks_statistics(old: str, new: str) -> str:
 DAILY_KS_STATISTICS = f"SELECT * RENAME (grp AS received_day) FROM ({_ks_statistics(LEADS_EACH_DAY, BY_DAY)})"
 
 _KOLMOGOROV = """list_sum(list_transform(range(1, 2000), lambda k:
-    2 * (-1) ^ (k - 1) * exp(-2 * (k * statistic) ^ 2 * reference_count * current_count / (reference_count + current_count))))"""
+    2 * (-1) ^ (k - 1) * exp(-2 * (k * statistic) ^ 2
+        * reference_count * current_count / (reference_count + current_count))))"""
 
-KS_TESTS = f"""SELECT * EXCLUDE (grp), CASE WHEN statistic = 0 THEN 1 WHEN statistic > 0 THEN {p_value(_KOLMOGOROV)} END AS p_value,
+KS_TESTS = f"""SELECT * EXCLUDE (grp), CASE WHEN statistic = 0 THEN 1 WHEN statistic > 0
+    THEN {p_value(_KOLMOGOROV)} END AS p_value,
         coalesce(p_value < 0.05, false) AS drifted
     FROM ({_ks_statistics(_whole("baseline_leads"), _whole("leads"))})"""
 
 _BOTH = f"""{levels("leads", UPLOAD_TEXT, "0 AS side,")} UNION ALL {levels("new_leads", UPLOAD_TEXT, "1 AS side,")}"""
 
-LEVEL_MIX_TESTS = f"""SELECT column_name, level_count, level_count - 1 AS degrees, statistic, p_value, p_value < 0.05 AS drifted
+LEVEL_MIX_TESTS = f"""SELECT column_name, level_count, level_count - 1 AS degrees,
+    statistic, p_value, p_value < 0.05 AS drifted
     FROM ({chi_square(_BOTH)})"""
 
 LEVEL_SHIFTS = f"""

@@ -9,10 +9,12 @@ CASES = f"""cases AS MATERIALIZED (
     FROM past_scores JOIN (SELECT lead_number, max({LABEL}) AS label FROM leads GROUP BY ALL) USING (lead_number)
     WHERE score BETWEEN 0 AND 1)"""
 
-CONFUSION = """count(*) FILTER (label = 1 AND prediction = 1) AS tp, count(*) FILTER (label = 0 AND prediction = 1) AS fp,
+CONFUSION = """count(*) FILTER (label = 1 AND prediction = 1) AS tp,
+    count(*) FILTER (label = 0 AND prediction = 1) AS fp,
     count(*) FILTER (label = 1 AND prediction = 0) AS fn, count(*) FILTER (label = 0 AND prediction = 0) AS tn,
     avg((label = prediction)::INT) AS accuracy, coalesce(avg(label) FILTER (prediction = 1), 0) AS "precision",
-    coalesce(avg(prediction) FILTER (label = 1), 0) AS recall, coalesce(2 * tp / nullif(2 * tp + fp + fn, 0), 0) AS f1"""
+    coalesce(avg(prediction) FILTER (label = 1), 0) AS recall,
+        coalesce(2 * tp / nullif(2 * tp + fp + fn, 0), 0) AS f1"""
 
 METRICS_BY_VERSION = f"""WITH {CASES}
     SELECT * FROM (SELECT model_version, {CONFUSION} FROM cases GROUP BY model_version) LEFT JOIN (

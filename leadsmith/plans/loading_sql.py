@@ -27,14 +27,16 @@ def _typed(text: str, kind: str) -> str:
 CSV_HEADER_NAMES = f"""
     WITH split AS (
         SELECT file_id, {_fields("header")} AS names
-        FROM (SELECT file_id, IF(starts_with(header_line, chr(65279)), header_line[2:], header_line) AS header FROM csv_files)
+        FROM (SELECT file_id, IF(starts_with(header_line, chr(65279)), header_line[2:], header_line) AS header
+            FROM csv_files)
         WHERE header != ''),
     named AS (
         SELECT *, lower(trim(regexp_replace(regexp_replace(
             raw_name, '([a-z0-9])([A-Z])', '\\1_\\2', 'g'), '[^A-Za-z0-9]+', '_', 'g'), '_')) AS name
         FROM (SELECT file_id, generate_subscripts(names, 1) AS field_no, unnest(names) AS raw_name FROM split))
     SELECT file_id, field_no, raw_name,
-        name || coalesce('_' || nullif(row_number() OVER (PARTITION BY file_id, name ORDER BY field_no) - 1, 0), '') AS clean_name,
+        name || coalesce('_' || nullif(row_number() OVER (PARTITION BY file_id, name ORDER BY field_no) - 1, 0),
+            '') AS clean_name,
         translate(raw_name, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ ', 'abcdefghijklmnopqrstuvwxyz_') AS light_name
     FROM named"""
 
@@ -86,7 +88,8 @@ def _cell(column: str, kind: str) -> str:
     )
     if kind == "string":
         return text
-    return f"""CASE WHEN {text} IS NOT NULL THEN {_typed(text, kind)} WHEN {long} IS NOT NULL THEN try_cast({long} AS {kind})
+    return f"""CASE WHEN {text} IS NOT NULL THEN {_typed(text, kind)}
+        WHEN {long} IS NOT NULL THEN try_cast({long} AS {kind})
         WHEN {boolean} IS NOT NULL THEN {boolean}::INT ELSE {_fitted(f"({finite(double)})", kind)} END"""
 
 
@@ -94,7 +97,8 @@ WAREHOUSE_RECORDS = f"""
     SELECT statement_id, page_no, record_no, {", ".join(f"{_cell(c, kind)} AS {c}" for c, kind in LEAD_TYPES.items())}
     FROM (
         SELECT statement_id, page_no, generate_subscripts(records, 1) AS record_no, unnest(records) AS cells,
-            list_transform(column_metadata, lambda m: IF(lower(m.name) = 'totalvisits', 'total_visits', lower(m.name))) AS names
+            list_transform(column_metadata,
+                lambda m: IF(lower(m.name) = 'totalvisits', 'total_visits', lower(m.name))) AS names
         FROM (SELECT DISTINCT * FROM warehouse_pages))"""
 
 TARGET_VALUES = """
@@ -102,7 +106,8 @@ TARGET_VALUES = """
     FROM leads GROUP BY converted"""
 
 TRAINING_TABLE = f"""
-    SELECT * REPLACE ({each("IF(isfinite(@::DOUBLE), @, 0) AS @", ("lead_number", *NUMERIC))}, {LABEL} AS converted) FROM leads"""
+    SELECT * REPLACE ({each("IF(isfinite(@::DOUBLE), @, 0) AS @", ("lead_number", *NUMERIC))}, {LABEL} AS converted)
+    FROM leads"""
 
 LATEST_OUTCOMES = f"""
     SELECT lead_number, count(*) AS entry_count, first(meaning ORDER BY recorded_at DESC, meaning DESC) AS label,
@@ -121,7 +126,9 @@ GROWN_LEADS = f"""
         FROM new_leads JOIN ({LATEST_OUTCOMES}) USING (lead_number))"""
 
 LABEL_RULES = f"""
-    SELECT converted AS raw_text, row_count, {TOKEN_LABEL} AS token_label, coalesce(number = 1, false)::INT AS strict_label,
+    SELECT converted AS raw_text, row_count, {TOKEN_LABEL} AS token_label,
+        coalesce(number = 1, false)::INT AS strict_label,
         coalesce(try_cast(trunc(number) AS BIGINT), 0) AS truncated_label,
         token_label = strict_label AND strict_label = truncated_label AS agree
-    FROM (SELECT converted, count(*) AS row_count, {decimal("converted")} AS number FROM lead_outcomes GROUP BY converted)"""
+    FROM (SELECT converted, count(*) AS row_count, {decimal("converted")} AS number
+        FROM lead_outcomes GROUP BY converted)"""

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from leadsmith.plans.shared_sql import LABEL, TREATED_LEADS, chi_square, fences, finite, levels, numbers
-from leadsmith.schema import BINARY, LEAD_TYPES, ORDINAL, TEXT_FEATURES
+from leadsmith.schema import BINARY, LEAD_TYPES, NUMERIC, ORDINAL, TEXT_FEATURES
 
 _PRESENT = {column: finite(column) if kind == "double" else column for column, kind in LEAD_TYPES.items()}
 
@@ -20,7 +20,8 @@ TABLE_PROFILE = " UNION ALL ".join(
 COLUMN_ROLES = f"""
     SELECT column_name, distinct_count,
         CASE WHEN column_name = 'converted' THEN 'target' WHEN is_constant THEN 'constant'
-            WHEN column_name IN ('prospect_id', 'lead_number') OR (data_type = 'string' AND 2 * distinct_count > row_count) THEN 'id'
+            WHEN column_name IN ('prospect_id',
+                'lead_number') OR (data_type = 'string' AND 2 * distinct_count > row_count) THEN 'id'
             WHEN data_type != 'string' THEN 'numeric' WHEN column_name IN {tuple(ORDINAL)} THEN 'ordinal'
             WHEN column_name IN {BINARY} THEN 'binary' ELSE 'nominal' END AS role,
         role NOT IN ('target', 'constant', 'id') AS is_feature
@@ -34,11 +35,13 @@ CLASS_BALANCE = f"""
 MISSINGNESS_PATTERNS = f"""
     SELECT array_to_string(gaps, '') AS gap_pattern, list_sum(gaps)::INT AS missing_columns, count(*) AS row_count,
         count(*) / (SELECT count(*) FROM leads) AS share
-    FROM (SELECT [{", ".join(f"({value} IS NULL)::INT" for value in _PRESENT.values())}] AS gaps FROM leads) GROUP BY gaps"""
+    FROM (SELECT [{", ".join(f"({value} IS NULL)::INT" for value in _PRESENT.values())}] AS gaps FROM leads)
+    GROUP BY gaps"""
 
 LEVEL_EXAMPLES = f"""
     SELECT column_name, count(level) AS level_count,
-        coalesce(list(level ORDER BY level) FILTER (level IS NOT NULL), [])[:10] AS examples, level_count > 10 AS has_more
+        coalesce(list(level ORDER BY level) FILTER (level IS NOT NULL), [])[:10] AS examples,
+            level_count > 10 AS has_more
     FROM (SELECT DISTINCT * FROM ({levels("leads", ("prospect_id", *TEXT_FEATURES))})) GROUP BY column_name"""
 
 _TEXT = f"""SELECT * FROM ({levels("leads", TEXT_FEATURES, f"{LABEL} AS side,")}) WHERE level IS NOT NULL"""
@@ -56,7 +59,8 @@ CONVERSION_BY_LEVEL = f"""
 LABEL_ASSOCIATION = f"SELECT * FROM ({chi_square(_TEXT, 'true')}) WHERE level_count <= 9"
 
 REPEATED_PROSPECTS = f"""
-    SELECT prospect_id, sum(copies)::BIGINT AS row_count, count(*) AS distinct_rows, count(DISTINCT lead_number) AS lead_numbers,
+    SELECT prospect_id, sum(copies)::BIGINT AS row_count, count(*) AS distinct_rows,
+        count(DISTINCT lead_number) AS lead_numbers,
         count(DISTINCT {LABEL}) = 2 AS label_conflict
     FROM (SELECT *, count(*) AS copies FROM leads WHERE prospect_id IS NOT NULL GROUP BY ALL)
     GROUP BY prospect_id HAVING sum(copies) > 1"""
@@ -99,7 +103,8 @@ HISTOGRAMS = f"""WITH {_STAGED},
         SELECT column_name, stage, min(value) AS origin, (max(value) - min(value)) / 30 AS width
         FROM staged WHERE value IS NOT NULL GROUP BY ALL),
     counts AS (
-        SELECT column_name, stage, IF(width = 0, 0, least(29, floor((value - origin) / width + 1e-9))) AS bin_no, count(*) AS n
+        SELECT column_name, stage, IF(width = 0, 0, least(29, floor((value - origin) / width + 1e-9))) AS bin_no,
+            count(*) AS n
         FROM staged JOIN ranges USING (column_name, stage) WHERE value IS NOT NULL GROUP BY ALL)
     SELECT column_name, stage, bins.bin_no, origin + bins.bin_no * width AS bin_start,
         origin + (bins.bin_no + 1) * width AS bin_end, coalesce(n, 0) AS value_count
@@ -108,7 +113,8 @@ HISTOGRAMS = f"""WITH {_STAGED},
 
 LABEL_CORRELATION = f"""WITH {TREATED_LEADS}
     SELECT *, row_number() OVER (ORDER BY abs(correlation) DESC NULLS LAST, column_name) AS rank_no FROM (
-        SELECT column_name, count(value) AS pair_count, {finite("corr(value, label)")} AS correlation FROM treated GROUP BY ALL)"""
+        SELECT column_name, count(value) AS pair_count, {finite("corr(value, label)")} AS correlation
+        FROM treated GROUP BY ALL)"""
 
 CORRELATION_MATRIX = f"""WITH {TREATED_LEADS}
     SELECT a.column_name AS column_a, b.column_name AS column_b, count(a.value + b.value) AS pair_count,

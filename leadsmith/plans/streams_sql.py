@@ -13,8 +13,11 @@ LINES_BY_FILE = f"""WITH {JUDGED_LINES}
         count(*) FILTER (stored AND target IS NULL) AS unlabelled_rows, count(*) FILTER (NOT stored) AS refused_lines
     FROM (SELECT file_id, status = 'accepted' AS stored, {LOADED_TARGET} AS target FROM judged) GROUP BY ALL"""
 
+_STORED_LEVELS = levels(LEADS_EACH_DAY, UPLOAD_NOMINAL, "grp,")
+_UPLOADED_LEVELS = levels(BY_DAY, UPLOAD_NOMINAL, "grp,")
+
 DAILY_NOMINAL_DRIFT = f"""SELECT grp AS received_day, column_name, current_count, distance, drifted
-    FROM ({judged(jensen_shannon(levels(LEADS_EACH_DAY, UPLOAD_NOMINAL, "grp,"), levels(BY_DAY, UPLOAD_NOMINAL, "grp,")))})"""
+    FROM ({judged(jensen_shannon(_STORED_LEVELS, _UPLOADED_LEVELS))})"""
 
 
 def _tiers(table: str) -> str:
@@ -30,4 +33,5 @@ DAILY_MISSING_SHARES = f"""SELECT day.* RENAME (grp AS received_day), day.strate
 
 CURRENT_LABELS = f"SELECT * FROM ({LATEST_OUTCOMES}) WHERE lead_number IN (SELECT lead_number FROM new_leads)"
 
-DAILY_METRICS = f"WITH {CASES} SELECT scored_at::DATE AS scored_day, model_version, {CONFUSION} FROM cases GROUP BY 1, 2"
+DAILY_METRICS = f"""WITH {CASES}
+    SELECT scored_at::DATE AS scored_day, model_version, {CONFUSION} FROM cases GROUP BY 1, 2"""
