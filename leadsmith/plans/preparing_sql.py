@@ -21,7 +21,17 @@ from leadsmith.plans.shared_sql import (
     treated,
     wide,
 )
-from leadsmith.schema import BINARY, LEAD_ROLES, NOMINAL, NUMERIC, ORDINAL, SCORES, TEXT_FEATURES, UPLOAD_NUMBERS, UPLOAD_TEXT
+from leadsmith.schema import (
+    BINARY,
+    LEAD_ROLES,
+    NOMINAL,
+    NUMERIC,
+    ORDINAL,
+    SCORES,
+    TEXT_FEATURES,
+    UPLOAD_NUMBERS,
+    UPLOAD_TEXT,
+)
 
 _UPLOADS = "(SELECT *, NULL::VARCHAR AS specialization FROM new_leads)"
 _UPLOAD_KEEP = "rid, grp, upload_id, row_no,"
@@ -49,7 +59,8 @@ KNN_IMPUTATION = f"""WITH stored AS {numbered("leads")}, cells AS ({numbers("sto
 PER_UPLOAD_PREPROCESSING = f"""WITH uploads AS {numbered("new_leads", "upload_id")},
     cells AS ({numbers("uploads", keep=_UPLOAD_KEEP)}),
     whole AS MATERIALIZED ({filled("cells", "cells")})
-    SELECT upload_id, row_no, {wide(NUMERIC)}, {FLAGGED} FROM ({treated("whole", "grp, column_name")}) GROUP BY upload_id, row_no"""
+    SELECT upload_id, row_no, {wide(NUMERIC)}, {FLAGGED} FROM ({treated("whole", "grp, column_name")})
+    GROUP BY upload_id, row_no"""
 
 MEDIAN_AND_MODE_FILLED = f"""WITH stored AS {numbered(f"(SELECT * REPLACE ({ranks(ORDINAL)}) FROM leads)")},
     cells AS ({numbers("stored", (*NUMERIC, *ORDINAL), _LEAD_KEEP)}),
@@ -69,7 +80,8 @@ _SCALED = "(value - scale_min) / IF(scale_max = scale_min, 1, scale_max - scale_
 
 MIN_MAX_SCALED = f"""SELECT upload_id, row_no, {wide(NUMERIC, _SCALED)}
     FROM ({numbers("new_leads", keep="upload_id, row_no,")})
-    LEFT JOIN (SELECT column_name, min(value) AS scale_min, max(value) AS scale_max FROM ({numbers("leads")}) GROUP BY ALL)
+    LEFT JOIN (SELECT column_name, min(value) AS scale_min, max(value) AS scale_max
+        FROM ({numbers("leads")}) GROUP BY ALL)
         USING (column_name)
     GROUP BY ALL"""
 
@@ -83,10 +95,12 @@ RARE_LEVEL_GROUPS = f"""
 CODED_RANKS = f"SELECT lead_number, {ranks(LEAD_ROLES.ranked)} FROM leads"
 
 LABEL_CODES = f"""SELECT lead_number,
-    {each("IF(@ IS NULL, NULL, dense_rank() OVER (ORDER BY @ NULLS LAST) - 1) AS @", (*NOMINAL, *ORDINAL))} FROM leads"""
+    {each("IF(@ IS NULL, NULL, dense_rank() OVER (ORDER BY @ NULLS LAST) - 1) AS @", (*NOMINAL, *ORDINAL))}
+        FROM leads"""
 
 ONE_HOT_WITHOUT_FIRST = f"""SELECT lead_number,
-        list_filter([{each("CASE WHEN @ > min(@) OVER () THEN '@_' || @ END", NOMINAL)}], lambda name: name IS NOT NULL) AS active,
+        list_filter([{each("CASE WHEN @ > min(@) OVER () THEN '@_' || @ END", NOMINAL)}],
+            lambda name: name IS NOT NULL) AS active,
         (SELECT {each("greatest(count(DISTINCT @) - 1, 0)", NOMINAL, " + ")} FROM leads) AS width
     FROM leads"""
 
@@ -99,7 +113,8 @@ def _slot_numbers(cells: str) -> str:
 
 
 ONE_HOT_SLOTS = f"""WITH known AS ({_slot_numbers(f"({levels('leads', NOMINAL)})")})
-    SELECT upload_id, row_no, {_SLOTS}, count(cells.level) - count(slot) AS unseen_count, (SELECT count(*) FROM known) AS width
+    SELECT upload_id, row_no, {_SLOTS}, count(cells.level) - count(slot) AS unseen_count,
+        (SELECT count(*) FROM known) AS width
     FROM ({levels(_UPLOADS, NOMINAL, "upload_id, row_no,")}) cells LEFT JOIN known USING (column_name, level)
     GROUP BY upload_id, row_no"""
 
@@ -107,14 +122,16 @@ NARROWING_PLAN = each(
     """SELECT '@' AS column_name, count(*) FILTER (@ IS NULL OR isnan(@::DOUBLE)) AS missing_count,
         count(*) FILTER (@ = 0) AS zero_count, count(*) FILTER (@ = 1) AS one_count,
         count(*) - missing_count - zero_count - one_count AS other_count,
-        CASE WHEN other_count = 0 THEN 'boolean' WHEN typeof(min(@)) = 'DOUBLE' THEN 'double' ELSE 'int' END AS narrowed_type
+        CASE WHEN other_count = 0 THEN 'boolean' WHEN typeof(min(@)) = 'DOUBLE'
+            THEN 'double' ELSE 'int' END AS narrowed_type
     FROM new_leads""",
     UPLOAD_NUMBERS,
     " UNION ALL ",
 )
 
-_CODE = f"""CASE column_name {" ".join(f"WHEN '{c}' THEN {rank('level', known)}" for c, known in LEAD_ROLES.ranked.items())} END"""
-_ROLE = f"""CASE column_name {" ".join(f"WHEN '{c}' THEN '{LEAD_ROLES.role_of(c)}'" for c in LEAD_ROLES.features)} END"""
+_CODES = " ".join(f"WHEN '{column}' THEN {rank('level', known)}" for column, known in LEAD_ROLES.ranked.items())
+_ROLES = " ".join(f"WHEN '{column}' THEN '{LEAD_ROLES.role_of(column)}'" for column in LEAD_ROLES.features)
+_CODE, _ROLE = (f"CASE column_name {branches} END" for branches in (_CODES, _ROLES))
 
 
 def _filled_text(cells: str) -> str:
@@ -135,9 +152,11 @@ _FITTED = f"""stored AS {numbered("leads")},
 
 PREPARATION_FIGURES = f"""WITH {_FITTED}
     SELECT column_name, {_ROLE} AS role, strategy, lower_fence, upper_fence, scale_min, scale_max, level_count
-    FROM (SELECT column_name, strategy FROM ({number_tiers("cells")}) UNION ALL SELECT column_name, strategy FROM text_plan)
+    FROM (SELECT column_name, strategy FROM ({number_tiers("cells")}) UNION ALL SELECT column_name, strategy
+        FROM text_plan)
     LEFT JOIN caps USING (column_name) LEFT JOIN ranges USING (column_name)
-    LEFT JOIN (SELECT column_name, count(DISTINCT level) AS level_count FROM words WHERE column_name IN {NOMINAL} GROUP BY ALL)
+    LEFT JOIN (SELECT column_name, count(DISTINCT level) AS level_count FROM words
+        WHERE column_name IN {NOMINAL} GROUP BY ALL)
         USING (column_name)"""
 
 PREPARED_UPLOADS = f"""WITH {_FITTED}, uploads AS {numbered(_UPLOADS)},
@@ -153,7 +172,8 @@ PREPARED_UPLOADS = f"""WITH {_FITTED}, uploads AS {numbered(_UPLOADS)},
     FROM prepared JOIN ranges USING (column_name) GROUP BY upload_id, row_no"""
 
 CLEANED_LEADS = f"""WITH {TREATED_LEADS},
-    numeric AS (SELECT rid, label, {wide(NUMERIC)}, {FLAGGED} FROM ({filled("treated", "treated")}) GROUP BY rid, label),
+    numeric AS (SELECT rid, label, {wide(NUMERIC)}, {FLAGGED}
+        FROM ({filled("treated", "treated")}) GROUP BY rid, label),
     digits AS ({levels(f"(SELECT rid, {ranks(ORDINAL)} FROM stored)", ORDINAL, "rid,")}),
     ordinal AS (
         SELECT rid, {wide(ORDINAL, "coalesce(level, fill_text)")}

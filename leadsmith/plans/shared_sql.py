@@ -90,7 +90,8 @@ def number_tiers(cells: str, keys: str = "column_name") -> str:
 
 def most_frequent(cells: str, name: str) -> str:
     return f"""SELECT column_name, first({name} ORDER BY n DESC, {name}) AS commonest
-        FROM (SELECT column_name, {name}, count(*) AS n FROM {cells} WHERE {name} IS NOT NULL GROUP BY ALL) GROUP BY ALL"""
+        FROM (SELECT column_name, {name}, count(*) AS n FROM {cells} WHERE {name} IS NOT NULL GROUP BY ALL)
+        GROUP BY ALL"""
 
 
 def text_tiers(cells: str) -> str:
@@ -104,7 +105,8 @@ def filled(cells: str, fitted_on: str, tiers: str | None = None) -> str:
     """Cells (rid, grp, column_name, value) filled by tier, with ``zeroed``. Every donor meets every gap."""
 
     def points(source: str) -> str:
-        return f"""SELECT rid, grp, list(value ORDER BY column_name) AS point, list(column_name ORDER BY column_name) AS names
+        return f"""SELECT rid, grp, list(value ORDER BY column_name) AS point,
+            list(column_name ORDER BY column_name) AS names
             FROM {source} JOIN tiers USING (grp, column_name) WHERE strategy = 'neighbours' GROUP BY ALL"""
 
     return f"""WITH tiers AS MATERIALIZED ({tiers or number_tiers(fitted_on, "grp, column_name")}),
@@ -119,12 +121,14 @@ def filled(cells: str, fitted_on: str, tiers: str | None = None) -> str:
             SELECT grp, point, column_name, distance, sum(n) AS tied, sum(n * gift) / sum(n) AS gift
             FROM pairs WHERE gift IS NOT NULL AND distance IS NOT NULL GROUP BY grp, point, column_name, distance),
         placed AS (
-            SELECT *, least(tied, 3 - (sum(tied) OVER (PARTITION BY grp, point, column_name ORDER BY distance) - tied)) AS places
+            SELECT *, least(tied,
+                3 - (sum(tied) OVER (PARTITION BY grp, point, column_name ORDER BY distance) - tied)) AS places
             FROM shells),
         means AS (
             SELECT rid, column_name, sum(places * gift) / sum(places) AS near
             FROM placed JOIN askers USING (grp, point) WHERE places > 0 GROUP BY ALL)
-        SELECT c.* REPLACE (coalesce(value, near, fill_number) AS value), strategy = 'zero_flag' AND c.value IS NULL AS zeroed
+        SELECT c.* REPLACE (coalesce(value, near, fill_number) AS value),
+            strategy = 'zero_flag' AND c.value IS NULL AS zeroed
         FROM {cells} c JOIN tiers USING (grp, column_name) LEFT JOIN means USING (rid, column_name)"""
 
 
@@ -154,6 +158,8 @@ def chi_square(cells: str, corrected: str = "false") -> str:
                 ON o.column_name = l.column_name AND o.side = s.side AND o.level IS NOT DISTINCT FROM l.level),
         tests AS (
             SELECT column_name, level_count, row_count, degrees,
-                sum(greatest(abs(observed - expected) - IF({corrected} AND degrees = 1, 0.5, 0), 0) ^ 2 / expected) AS statistic
+                sum(greatest(abs(observed - expected) - IF({corrected} AND degrees = 1, 0.5, 0),
+                    0) ^ 2 / expected) AS statistic
             FROM grid GROUP BY ALL)
-        SELECT *, CASE WHEN statistic <= 0 OR degrees = 0 THEN 1 ELSE {p_value(f"(1 - {lower})")} END AS p_value FROM tests"""
+        SELECT *, CASE WHEN statistic <= 0 OR degrees = 0 THEN 1 ELSE {p_value(f"(1 - {lower})")} END AS p_value
+        FROM tests"""

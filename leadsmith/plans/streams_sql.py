@@ -24,11 +24,14 @@ def _tiers(table: str) -> str:
     return f"""SELECT grp, column_name, count(*) AS row_count, count(*) - count(value) - count(level) AS missing_count,
             missing_count / row_count AS missing_share,
             CASE WHEN column_name NOT IN {NUMERIC} THEN IF(missing_share < 0.5, 'mode', 'unknown')
-                WHEN missing_share < 0.05 THEN 'median' WHEN missing_share < 0.5 THEN 'neighbours' ELSE 'zero_flag' END AS strategy
-        FROM (({numbers(table, keep="grp,")}) UNION ALL BY NAME ({levels(table, UPLOAD_TEXT, "grp,")})) GROUP BY grp, column_name"""
+                WHEN missing_share < 0.05 THEN 'median' WHEN missing_share < 0.5
+                    THEN 'neighbours' ELSE 'zero_flag' END AS strategy
+        FROM (({numbers(table, keep="grp,")}) UNION ALL BY NAME ({levels(table, UPLOAD_TEXT, "grp,")}))
+        GROUP BY grp, column_name"""
 
 
-DAILY_MISSING_SHARES = f"""SELECT day.* RENAME (grp AS received_day), day.strategy != trained.strategy AS strategy_changed
+DAILY_MISSING_SHARES = f"""SELECT day.* RENAME (grp AS received_day),
+    day.strategy != trained.strategy AS strategy_changed
     FROM ({_tiers(BY_DAY)}) day JOIN ({_tiers("(SELECT 0 AS grp, * FROM leads)")}) trained USING (column_name)"""
 
 CURRENT_LABELS = f"SELECT * FROM ({LATEST_OUTCOMES}) WHERE lead_number IN (SELECT lead_number FROM new_leads)"
