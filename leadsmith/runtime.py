@@ -39,10 +39,12 @@ _SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.codegen.cache.maxEntries": "2000",
-    # The JVM only interprets longer methods, so Spark is told to split the code of wide stages instead.
-    "spark.sql.codegen.hugeMethodLimit": "8000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # The label stream has state for every lead, which must not have to fit on the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
 }
 # Halves the wait of a short Python task. On a cluster it also needs a socket folder with a short path.
 _LOCAL_SETTINGS = {"spark.python.unix.domain.socket.enabled": "true"}
@@ -59,6 +61,15 @@ def build_session(name: str = "leadsmith", master: str | None = None, **settings
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def split_long_methods(spark: SparkSession) -> None:
+    """Have Spark split the generated code of wide stages, unless the session has its own limit.
+
+    A projection over all lead columns can exceed the 8000 bytes up to which the JVM compiles a method.
+    """
+    if spark.conf.get("spark.sql.codegen.hugeMethodLimit", None) is None:
+        spark.conf.set("spark.sql.codegen.hugeMethodLimit", "8000")
+
+
 def limit(spark: SparkSession, name: str) -> int:
     return int(spark.conf.get(f"spark.leadsmith.{name}", str(LIMITS[name])))
 
@@ -77,9 +88,8 @@ def spread(frame: DataFrame, work: int, *keys: str) -> DataFrame:
     ``work`` is its number of rows, times any factor by which they are about to multiply. With
     ``keys`` a frame of any length is partitioned by them.
     """
-    tasks = task_count(frame.sparkSession, work)
-    short = 1 < tasks <= frame.sparkSession.sparkContext.defaultParallelism
-    return frame.repartition(tasks, *keys) if short or (keys and tasks > 1) else frame
+    tasks, short = task_count(frame.sparkSession, work), work <= limit(frame.sparkSession, "rowsPerTask")
+    return frame.repartition(tasks, *keys) if tasks > 1 and (short or keys) else frame
 
 
 def shared_folder(spark: SparkSession) -> str:

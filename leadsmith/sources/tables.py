@@ -11,6 +11,7 @@ from leadsmith.functions.labels import LABEL, strict_label
 from leadsmith.functions.numbers import parse_number
 from leadsmith.functions.sql import aggregate, assign, ident
 from leadsmith.functions.values import nan_to_null, present
+from leadsmith.runtime import split_long_methods
 from leadsmith.schema import ALIASES, LEAD_TYPES, TARGET
 from leadsmith.sources.csv_files import read_lead_csv
 from leadsmith.sources.database import is_database, read_database_table
@@ -19,6 +20,7 @@ from leadsmith.sources.folders import VersionedFolder, require
 
 def read_table(spark: SparkSession, location: str) -> DataFrame:
     """Read a Parquet table, a ``jdbc:`` location, or leads from one ending in ``.csv``, with lower-case names."""
+    split_long_methods(spark)
     if is_database(location):
         return lower_names(read_database_table(spark, location))
     require(spark, location, "table")

@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 
 from leadsmith.models import boosting
+from leadsmith.models.blocks import Blocks
 from leadsmith.models.boosting import BoostedTrees, Boosting
 from leadsmith.models.shapley import with_shapley_values
 from leadsmith.runtime import small_table
@@ -96,6 +97,19 @@ def test_a_model_depends_neither_on_partitions_nor_on_what_is_fitted_beside_it(s
     assert [model.to_json() for model in alone] == [models[SHORTER].to_json(), models[SAMPLED].to_json()]
 
 
+def test_a_fit_goes_on_from_its_checkpoints_when_cached_rows_are_lost(spark, models, monkeypatch):
+    findings = Blocks.findings
+
+    def after_losing_the_cache(blocks, requests):
+        blocks.passes_per_checkpoint = 4
+        blocks.table.unpersist(blocking=True)
+        return findings(blocks, requests)
+
+    monkeypatch.setattr(Blocks, "findings", after_losing_the_cache)
+    model = boosting.fit(as_rows(spark, *cases(400, 1)), OVERLAPPING, [CATEGORY])
+    assert model.to_json() == models[OVERLAPPING].to_json()
+
+
 def test_trees_keep_to_their_leaves_and_columns(models):
     assert ((models[LEAFWISE].splits > 0).sum(axis=1) == 4).all()
     sampled = models[SAMPLED]
