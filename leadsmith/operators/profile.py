@@ -95,8 +95,12 @@ def class_balance(labelled: DataFrame) -> DataFrame:
     """Rows per label, and the weights under which both labels would count alike."""
     labels, size = measure(aggregate(labelled, ["label"], "count(1) AS row_count"), total="sum(row_count)")
     total, classes = f"{size['total'] or 0}D", size["rows"]
-    shares = {"share_percent": f"100 * row_count / {total}", "class_weight": f"{total} / ({classes} * row_count)"}
-    return assign(labels, {**shares, "trainable": literal(classes == 2)})
+    figures = {
+        "share_percent": f"try_divide(100 * row_count, {total})",
+        "class_weight": f"try_divide({total}, {classes} * row_count)",
+        "trainable": literal(classes == 2),
+    }
+    return assign(labels, figures)
 
 
 def level_examples(levels: DataFrame, count: int = 10) -> DataFrame:
