@@ -1,0 +1,117 @@
+"""Penalised logistic regressions for many training sets at once, by Newton's method.
+
+MLlib takes dozens of passes over the rows for each fit. Here all fits share about eight: tasks sum
+each set's loss, gradient and curvature, and Spark adds those up. What is fetched grows with the
+square of the number of features, and not with the rows.
+"""
+
+from __future__ import annotations
+
+import logging
+from collections.abc import Iterable, Mapping
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+
+from leadsmith.errors import UnusableDataError
+from leadsmith.functions.sql import aggregate, literal
+
+_MAX_PASSES = 100
+# A fit has converged once a step promises to lower the loss per row by less than this.
+_TOLERANCE = 1e-10
+
+log = logging.getLogger(__name__)
+
+
+def _sums(rows: DataFrame, weights: Mapping[int, np.ndarray]) -> dict[int, np.ndarray]:
+    """One pass. Per training set: the log loss, its gradient and its curvature, end to end."""
+
+    def add_up(batches):
+        totals = {}
+        for batch in batches:
+            features = batch["features"].flatten().to_numpy().reshape(len(batch), -1)
+            inputs, labels = np.column_stack([np.ones(len(batch)), features]), batch["label"].to_numpy()
+            sets = batch["training_sets"]
+            keys, members = sets.flatten().to_numpy(), sets.value_parent_indices().to_numpy()
+            for key in weights.keys() & np.unique(keys).tolist():
+                x, y = inputs[members[keys == key]], labels[members[keys == key]]
+                margin = x @ weights[key]
+                chance = np.exp(-np.logaddexp(0, -margin))
+                loss = np.logaddexp(0, margin).sum() - y @ margin
+                parts = [loss], (chance - y) @ x, (x.T * (chance * (1 - chance)) @ x).ravel()
+                totals[key] = totals.get(key, 0) + np.concatenate(parts)
+        for key, total in totals.items():
+            yield pa.record_batch({"training_set": [key], "sums": [total]})
+
+    by_task = rows.select("training_sets", "label", "features").mapInArrow(
+        add_up, "training_set bigint, sums array<double>"
+    )
+    cells = by_task.selectExpr("training_set", "posexplode(sums) AS (place, part)")
+    summed = aggregate(cells, ["training_set", "place"], "sum(part) AS total").toArrow().to_pandas()
+    return {key: found.total.to_numpy() for key, found in summed.sort_values("place").groupby("training_set")}
+
+
+class _Descent:
+    """One regression while it is fitted. ``weights`` are the intercept, then one per feature."""
+
+    def __init__(self, width: int):
+        self.weights, self.step = np.zeros(width + 1), np.zeros(width + 1)
+        self.least_loss, self.converged = np.inf, False
+        self.rows = self.penalty = None
+
+    def _learn_scales(self, curvature: np.ndarray) -> None:
+        """At zero weights the curvature is a quarter of the features' summed products.
+
+        Penalising a weight by its feature's variance equals standardising the feature.
+        """
+        self.rows = 4 * curvature[0, 0]
+        means, squares = curvature[0] / curvature[0, 0], curvature.diagonal() / curvature[0, 0]
+        variances = squares - means**2
+        self.penalty = np.where(variances > 1e-12 * squares, variances, 0)
+
+    def advance(self, sums: np.ndarray) -> None:
+        """Take a Newton step, or take half of the last one back if it raised the loss."""
+        size = len(self.weights)
+        gradient, curvature = sums[1 : size + 1], sums[size + 1 :].reshape(size, size)
+        if self.penalty is None:
+            self._learn_scales(curvature)
+        loss = sums[0] + self.penalty @ self.weights**2 / 2
+        if loss > self.least_loss + _TOLERANCE * self.rows:
+            self.step /= 2
+            self.weights -= self.step
+            return
+        # Constant features keep a weight of zero.
+        free = np.r_[0, np.flatnonzero(self.penalty)]
+        slope = gradient + self.penalty * self.weights
+        self.step[free] = -np.linalg.solve((curvature + np.diag(self.penalty))[np.ix_(free, free)], slope[free])
+        self.weights += self.step
+        self.least_loss, self.converged = loss, -slope @ self.step < _TOLERANCE * self.rows
+
+
+def fit_regressions(rows: DataFrame, sets: Iterable[int], width: int) -> dict[int, np.ndarray]:
+    """Per training set, the weights that minimise summed log loss plus half the squared standardised weights.
+
+    ``rows`` have ``label``, ``width`` ``features`` without gaps, and the list of ``training_sets``
+    that they belong to. They are read in every pass, so they should be materialized.
+    """
+    fits = {key: _Descent(width) for key in sets}
+    for _ in range(_MAX_PASSES):
+        pending = {key: fit.weights for key, fit in fits.items() if not fit.converged}
+        if not pending:
+            break
+        sums = _sums(rows, pending)
+        if sums.keys() != pending.keys():
+            raise UnusableDataError("The training table has too few rows to leave a fold out.")
+        for key, found in sums.items():
+            fits[key].advance(found)
+    else:
+        log.warning("Logistic regression stopped at the limit of %d passes.", _MAX_PASSES)
+    return {key: fit.weights for key, fit in fits.items()}
+
+
+def regression_chance(weights: np.ndarray) -> str:
+    """SQL for the chance of label 1, from the column ``features``."""
+    intercept, *slopes = map(literal, weights.tolist())
+    margin = " + ".join([intercept, *(f"{slope} * features[{position}]" for position, slope in enumerate(slopes))])
+    return f"1 / (1 + exp(-({margin})))"

@@ -7,48 +7,66 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from leadsmith.errors import UnusableDataError
 from leadsmith.functions.sql import array_of, assign, literals
 from leadsmith.models.boosting import Boosting, feature_array, fit_many, probabilities
-from leadsmith.models.classifiers import logistic_regression, random_forest
+from leadsmith.models.classifiers import random_forest
+from leadsmith.models.regressions import fit_regressions, regression_chance
 from leadsmith.operators.sampling import FOLDS, inner_fold_of
-from leadsmith.runtime import in_parallel, materialize
+from leadsmith.runtime import in_parallel, materialize, measure, task_count
 
 BASE_COLUMNS = ("logistic_probability", "forest_probability", "boosting_probability")
 
+# Every task of a forest sends statistics for all its nodes, and the forests already run side by side.
+_ROWS_WORTH_A_FOREST_TASK = 100_000
+
+
+def with_nested_folds(rows: DataFrame, folds: int) -> DataFrame:
+    """Add the ``training_sets`` that a row belongs to, and per outer fold the one set that it is ``scored_by``.
+
+    Each outer fold has ``folds + 1`` sets in a row. The first holds all other rows and scores the
+    outer fold itself; each of the rest leaves out one inner fold, which it scores.
+    """
+    size = folds + 1
+    scored_by = array_of(
+        f"{(outer - 1) * size} + IF(fold = {outer}, 0, {inner_fold_of(str(outer), folds)})"
+        for outer in range(1, folds + 1)
+    )
+    member_of = array_of(
+        f"IF(fold = {k + 1}, array(), array_remove({literals(range(k * size, (k + 1) * size))}, scored_by[{k}]))"
+        for k in range(folds)
+    )
+    return assign(assign(rows, {"scored_by": scored_by}), {"training_sets": f"flatten({member_of})"})
+
 
 def cross_validate_stack(
     rows: DataFrame, base: Boosting = Boosting(), meta: Boosting = Boosting(), folds: int = FOLDS
 ) -> DataFrame:
     """Add the base models' chances and the meta model's ``probability``, each fitted without the row's fold.
 
-    ``rows`` come from `stratified_folds` and have ``features``. Base models exist for every outer
-    fold and every inner fold; inner fold 0 stands for the refit, which scores the outer fold itself.
+    ``rows`` come from `stratified_folds` and have ``features``. They are stored once, however many
+    training sets they belong to. All regressions share their passes, and so do all boosters.
     """
-    spark, outers = rows.sparkSession, range(1, folds + 1)
-    sets = [(outer, inner) for outer in outers for inner in range(folds + 1)]
-    nested = assign(rows, {"outer": f"explode({literals(outers)})"})
-    nested = materialize(assign(nested, {"inner": f"IF(fold = outer, 0, {inner_fold_of('outer', folds)})"}))
+    spark, sets = rows.sparkSession, range(folds * (folds + 1))
+    nested, size = measure(with_nested_folds(rows, folds), width="coalesce(max(size(features)), 0)")
+    regressions = fit_regressions(nested, sets, size["width"])
+    few_tasks = nested.coalesce(task_count(spark, size["rows"], _ROWS_WORTH_A_FOREST_TASK))
 
     def fit_boosters() -> dict:
-        others = f"filter({array_of(map(str, range(folds + 1)))}, i -> i != inner)"
-        members = assign(nested.where("inner > 0"), {"left_out": f"explode({others})"})
-        return fit_many(assign(members, {"training_set": f"outer * {folds + 1} + left_out"}), [base])
-
-    def score_with_others(outer: int, inner: int) -> DataFrame:
-        training = nested.where(f"outer = {outer} AND inner NOT IN (0, {inner})")
-        if training.isEmpty():
-            raise UnusableDataError("The training table has too few rows for folds within folds.")
-        held_out = nested.where(f"outer = {outer} AND inner = {inner}")
-        scored = logistic_regression(training).score(held_out, BASE_COLUMNS[0])
-        return materialize(random_forest(training).score(scored, BASE_COLUMNS[1]))
-
-    fits = [fit_boosters, *(partial(score_with_others, *pair) for pair in sets)]
+        return fit_many(assign(nested, {"training_set": "explode(training_sets)"}), [base])
+
+    def score_with_others(key: int) -> DataFrame:
+        forest = random_forest(few_tasks.where(f"array_contains(training_sets, {key})"))
+        held_out = few_tasks.where(f"array_contains(scored_by, {key})").drop("training_sets", "scored_by")
+        scored = assign(held_out, {"scorer": str(key), BASE_COLUMNS[0]: regression_chance(regressions[key])})
+        return materialize(forest.score(scored, BASE_COLUMNS[1]))
+
+    fits = [fit_boosters, *(partial(score_with_others, key) for key in sets)]
     boosters, *parts = in_parallel(spark, lambda fit: fit(), fits)
     scored = reduce(DataFrame.unionByName, parts)
-    scored = scored.withColumn(BASE_COLUMNS[2], probabilities(boosters, F.expr(f"outer * {folds + 1} + inner"))[0])
-    stacked = materialize(assign(scored, {"features": feature_array(BASE_COLUMNS), "training_set": "outer"}))
+    scored = scored.withColumn(BASE_COLUMNS[2], probabilities(boosters, F.col("scorer"))[0])
+    outer = {"training_set": f"int(scorer DIV {folds + 1})", "held_out": f"scorer % {folds + 1} = 0"}
+    stacked = materialize(assign(scored, {"features": feature_array(BASE_COLUMNS), **outer}))
 
-    metas = fit_many(stacked.where("inner > 0"), [meta])
-    final = stacked.where("inner = 0").withColumn("probability", probabilities(metas, F.col("outer"))[0])
-    return final.drop("features", "training_set", "outer", "inner")
+    metas = fit_many(stacked.where("NOT held_out"), [meta])
+    final = stacked.where("held_out").withColumn("probability", probabilities(metas, F.col("training_set"))[0])
+    return final.drop("features", "training_set", "scorer", "held_out")
