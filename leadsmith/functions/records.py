@@ -33,6 +33,16 @@ def split_record(text: str) -> str:
     END"""
 
 
+def opens_field(line: str) -> str:
+    """Whether a line is the start of a record that ends inside a quoted field."""
+    return f"""concat({line}, '"') RLIKE {_RECORD}"""
+
+
+def closes_field(line: str) -> str:
+    """Whether a line is the rest of a record that began inside a quoted field."""
+    return f"""concat('"', {line}) RLIKE {_RECORD}"""
+
+
 def without_byte_order_mark(text: str) -> str:
     return f"regexp_replace({text}, {_BYTE_ORDER_MARK}, '')"
 
