@@ -12,7 +12,17 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 
 from leadsmith.errors import LeadsmithError
-from leadsmith.jobs import cycles, experiments, exploration, features, ingestion, monitoring, scoring, training
+from leadsmith.jobs import (
+    cycles,
+    experiments,
+    exploration,
+    features,
+    ingestion,
+    monitoring,
+    promotion,
+    scoring,
+    training,
+)
 from leadsmith.runtime import build_session
 from leadsmith.streaming import monitors, rows
 from leadsmith.streaming.feeds import Pace
@@ -43,6 +53,9 @@ COMMANDS: dict[str, Callable] = {
     "train-tracked": training.train_tracked,
     "retrain": training.retrain,
     "retrain-from-warehouse": training.retrain_from_warehouse,
+    "promote": promotion.promote_if_better,
+    "restore-model": promotion.restore_model,
+    "list-runs": promotion.list_runs,
     "explain": training.explain_tuned,
     "rank-by-permutation": training.rank_by_permutation,
     "smoke-test": scoring.smoke_test,
@@ -72,7 +85,7 @@ def _add_options(command: argparse.ArgumentParser, job: Callable) -> None:
     for parameter in parameters:
         option, default = f"--{parameter.name.replace('_', '-')}", parameter.default
         if default is parameter.empty:
-            command.add_argument(option, required=True)
+            command.add_argument(option, required=True, type=int if parameter.annotation == "int" else str)
         elif default is None:
             command.add_argument(option)
         elif isinstance(default, int):

@@ -66,7 +66,8 @@ class ModelRegistry:
 
     def load(self, version: int | None = None) -> LeadModel:
         """The served model, or an earlier version."""
-        return LeadModel.load(self.spark, self.models.path(version) if version else self.models.latest("saved model"))
+        location = self.models.latest("saved model") if version is None else self.models.path(version)
+        return LeadModel.load(self.spark, location)
 
     def runs(self) -> DataFrame:
         return self.log.read()

@@ -8,8 +8,11 @@ from pyspark.sql import DataFrame
 
 from leadsmith.functions.labels import predicted, score_band
 from leadsmith.functions.sql import aggregate, assign, idents
+from leadsmith.functions.tails import chi_square_tail
 from leadsmith.functions.values import ratio
+from leadsmith.operators.joins import lookup
 from leadsmith.operators.ordering import running_totals
+from leadsmith.runtime import materialize
 
 CELLS = ("tp", "fp", "fn", "tn")
 RATES = {
@@ -59,6 +62,44 @@ def binary_metrics(cases: DataFrame, keys: Sequence[str] = (), score: str = "pro
     return assign(counted, RATES).select(*keys, *CELLS, *METRICS)
 
 
+def _with_placement(cases: DataFrame, score: str) -> DataFrame:
+    """Add ``<score>_placement``: the share of the other label's cases with which a case is in the right order."""
+    places = _ranked(cases, [], score).selectExpr(
+        f"score AS {score}",
+        "try_divide(negative_so_far - negative / 2, negative_total) AS _below",
+        "1 - try_divide(positive_so_far - positive / 2, positive_total) AS _above",
+    )
+    placed = assign(lookup(cases, places, [score]), {f"{score}_placement": "IF(label = 1, _below, _above)"})
+    return placed.drop("_below", "_above")
+
+
+def compare_aucs(cases: DataFrame, old: str, new: str) -> DataFrame:
+    """Test whether two scores of the same cases differ in ROC AUC (DeLong, DeLong and Clarke-Pearson, 1988).
+
+    An AUC is the mean placement of the positive cases, so the error of the gain follows from how
+    the placements change. The p-value is two-sided, and null if a label has under two cases.
+    """
+    placed = cases.select("label", old, new)
+    for score in (old, new):
+        placed = _with_placement(materialize(placed), score)
+    change = f"{new}_placement - {old}_placement"
+    variances = (f"try_divide(var_samp({change}) FILTER (WHERE label = {k}), count_if(label = {k}))" for k in (0, 1))
+    found = aggregate(
+        placed,
+        [],
+        "count(1) AS case_count",
+        "count_if(label = 1) AS positive_count",
+        *(f"avg({score}_placement) FILTER (WHERE label = 1) AS {score}_auc" for score in (old, new)),
+        f"avg({change}) FILTER (WHERE label = 1) AS auc_gain",
+        f"sqrt({' + '.join(variances)}) AS standard_error",
+    )
+    p_value = f"""CASE
+        WHEN standard_error > 0 THEN {chi_square_tail("pow(try_divide(auc_gain, standard_error), 2)", "1")}
+        WHEN standard_error = 0 THEN double(auc_gain = 0)
+    END"""
+    return assign(found, {"p_value": p_value})
+
+
 def mean_over_folds(by_fold: DataFrame) -> DataFrame:
     """Sum the confusion counts of the folds and average their metrics."""
     return aggregate(by_fold, [], *(f"sum({c}) AS {c}" for c in CELLS), *(f"avg({m}) AS {m}" for m in METRICS))

@@ -4,13 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from leadsmith.jobs import experiments, features, ingestion, scoring, training
+from leadsmith.jobs import experiments, features, ingestion, promotion, scoring, training
 from leadsmith.models.explain import forest_importance
 from leadsmith.models.preparation import Preparation
 from leadsmith.operators.sampling import random_split, with_fingerprint
 from leadsmith.operators.treatment import deskew_and_cap
 from leadsmith.plans.catalog import landed, location
-from leadsmith.runtime import materialize, work_folder
+from leadsmith.runtime import in_parallel, materialize, work_folder
 from leadsmith.schema import LEAD_TYPES, LOGGED, NUMERIC, UPLOAD_KEY
 from leadsmith.sources.tables import read_labelled_leads
 
@@ -22,10 +22,10 @@ def new_recipe(spark: SparkSession) -> str:
     return preparation
 
 
-def new_model(spark: SparkSession, data_dir: str) -> str:
-    """The location of a registry that serves the production model, fitted on the stored leads."""
+def new_model(spark: SparkSession, data_dir: str, leads: str = "leads") -> str:
+    """The location of a registry that serves the production model, fitted on a table of leads."""
     registry = work_folder(spark, "registry")
-    training.train(spark, location(data_dir, "leads"), new_recipe(spark), registry)
+    training.train(spark, location(data_dir, leads), new_recipe(spark), registry)
     return registry
 
 
@@ -62,6 +62,16 @@ def retrain_from_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def promote_better_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether a model of today's leads should replace that of the old snapshot, judged on uploads with outcomes."""
+    served, staged = in_parallel(spark, lambda leads: new_model(spark, data_dir, leads), ["baseline_leads", "leads"])
+    unseen = work_folder(spark, "leads")
+    ingestion.append_labelled_uploads(
+        spark, location(data_dir, "new_leads"), location(data_dir, "lead_outcomes"), unseen
+    )
+    return promotion.promote_if_better(spark, staged, served, unseen)
+
+
 def out_of_fold_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each lead's score from a production-style model that never saw it."""
     scores, _ = training.out_of_fold_scores(
