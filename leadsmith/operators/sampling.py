@@ -12,13 +12,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leadsmith.functions.sql import aggregate, assign, idents
+from leadsmith.operators.joins import lookup
+from leadsmith.operators.ordering import running_totals
 from leadsmith.runtime import limit, materialize, measure, task_count
 
 SEED = 42
 FOLDS = 5
 
-# Draws are uniform, so their leading bits cut any class into this many ranges of equal size.
-_RANGE_BITS = 14
+# Ranges are hashed onto tasks, so each task needs several for the loads to even out.
+_RANGES_PER_TASK = 8
 # Such rows are dealt over many tasks before their copies are made again.
 _OFTEN_COPIED = "_copies > 100"
 
@@ -33,12 +35,11 @@ def with_fingerprint(rows: DataFrame, columns: Sequence[str] | None = None) -> D
     return assign(rows, {"fingerprint": f"struct(xxhash64({content}) AS high, hash({content}) AS low)"})
 
 
-def with_draw(rows: DataFrame, seed: int = SEED) -> DataFrame:
-    """Replace ``fingerprint`` by ``draw``: a random 64-bit number, and a tie-breaker ``_tie``."""
+def _draw_and_count(rows: DataFrame, seed: int) -> tuple[DataFrame, int]:
     rows = with_fingerprint(rows)
     step = limit(rows.sparkSession, "rowsPerTask")
     distinct = aggregate(rows, rows.columns, "count(1) AS _copies")
-    distinct, size = measure(distinct, copied=f"sum(IF({_OFTEN_COPIED}, _copies, 0))")
+    distinct, size = measure(distinct, total="sum(_copies)", copied=f"sum(IF({_OFTEN_COPIED}, _copies, 0))")
     runs = assign(distinct, {"_start": f"explode(sequence(0L, _copies - 1, {step}L))"})
     if (size["copied"] or 0) > step:
         tasks = task_count(rows.sparkSession, size["copied"])
@@ -46,27 +47,32 @@ def with_draw(rows: DataFrame, seed: int = SEED) -> DataFrame:
         runs = runs.where(f"NOT {_OFTEN_COPIED}").unionByName(dealt)
     copies = assign(runs, {"_copy": f"explode(sequence(_start, least(_copies, _start + {step}) - 1))"})
     draws = {"draw": f"xxhash64({seed}, fingerprint, _copy)", "_tie": "struct(fingerprint, _copy)"}
-    return assign(copies, draws).drop("fingerprint", "_copies", "_start", "_copy")
+    return assign(copies, draws).drop("fingerprint", "_copies", "_start", "_copy"), size["total"] or 0
+
+
+def with_draw(rows: DataFrame, seed: int = SEED) -> DataFrame:
+    """Replace ``fingerprint`` by ``draw``: a random 64-bit number, and a tie-breaker ``_tie``."""
+    return _draw_and_count(rows, seed)[0]
 
 
-def with_position(drawn: DataFrame, strata: Sequence[str] = ("label",)) -> DataFrame:
+def with_position(drawn: DataFrame, count: int, strata: Sequence[str] = ("label",)) -> DataFrame:
     """Number the rows of each stratum from 0 by their draw: ``position`` out of ``stratum_rows``.
 
-    Strata must be few, like labels: the table of their ranges is broadcast.
+    Draws are uniform, so their leading bits cut a stratum into ranges of equal size, each of which
+    is sorted alone. The ``count`` of all rows decides how many ranges there are, never the result.
     """
-    ranged = assign(drawn, {"_range": f"shiftright(draw, {64 - _RANGE_BITS})"})
-    keys = [*strata, "_range"]
-    within = f"PARTITION BY {', '.join(strata)}" if strata else ""
-    starts = aggregate(ranged, keys, "count(1) AS n").selectExpr(
-        *keys, f"sum(n) OVER ({within} ORDER BY _range) - n AS _start", f"sum(n) OVER ({within}) AS stratum_rows"
-    )
+    bits = (_RANGES_PER_TASK * task_count(drawn.sparkSession, count)).bit_length()
+    ranged = assign(drawn, {"_draws": f"shiftright(draw, {64 - bits})"})
+    keys = [*strata, "_draws"]
+    sizes = running_totals(aggregate(ranged, keys, "count(1) AS n"), strata, "_draws", {"n": "n"})
+    starts = sizes.selectExpr(*keys, "n_so_far - n AS _start", "n_total AS stratum_rows")
     position = f"_start + row_number() OVER (PARTITION BY {', '.join(keys)} ORDER BY draw, _tie) - 1"
-    return assign(ranged.join(F.broadcast(starts), keys), {"position": position}).drop("_range", "_start", "_tie")
+    return assign(lookup(ranged, starts, keys, "inner"), {"position": position}).drop("_draws", "_start", "_tie")
 
 
 def shuffle_classes(labelled: DataFrame, seed: int = SEED) -> DataFrame:
     """Put each label's rows in a random order, from which splits and folds are read off."""
-    return with_position(with_draw(labelled, seed))
+    return with_position(*_draw_and_count(labelled, seed))
 
 
 def _test_rows(test_share: float) -> str:
