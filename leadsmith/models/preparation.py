@@ -79,20 +79,27 @@ class Preparation(Estimator):
         if not imputer.fills:
             raise UnusableDataError("The training table has too few rows to leave a fold out.")
         filled = imputer.filled_levels(levels)
-        code = by_column({column: rank_of("level", ranks) for column, ranks in roles.ranked.items()})
-        codes = aggregate(filled, ["column_name"], f"double(min({code})) AS least", f"double(max({code})) AS greatest")
-        ends = {
-            "least": clip("min_value", "lower_fence", "upper_fence"),
-            "greatest": clip("max_value", "lower_fence", "upper_fence"),
-        }
-        summary = summarise(logged_counts(imputer.filled_numbers(numbers), roles.logged))
-        spans = assign(summary, ends).unionByName(codes, allowMissingColumns=True)
-        figures = figures_by_column(spans, "lower_fence", "upper_fence", "least", "greatest")
-
-        nominal = filled.where(f"array_contains({literals([*roles.nominal, ''])}, column_name)")
-        fences = {column: figures[column][:2] for column in roles.numeric}
-        ranges = {column: figures.get(column, (None,) * 4)[2:] for column in (*roles.numeric, *roles.ranked)}
-        return PreparationModel(roles, imputer, fences, ranges, Vocabulary(nominal, roles.nominal))
+
+        def fences_and_ends() -> dict[str, tuple]:
+            summary = summarise(logged_counts(imputer.filled_numbers(numbers), roles.logged))
+            ends = (clip(end, "lower_fence", "upper_fence") for end in ("min_value", "max_value"))
+            return figures_by_column(summary, "lower_fence", "upper_fence", *ends)
+
+        def rank_ends() -> dict[str, tuple]:
+            code = by_column({column: rank_of("level", ranks) for column, ranks in roles.ranked.items()})
+            ends = (f"double(min({code})) AS least", f"double(max({code})) AS greatest")
+            return figures_by_column(aggregate(filled, ["column_name"], *ends), "least", "greatest")
+
+        def nominal_levels() -> Vocabulary:
+            is_nominal = f"array_contains({literals([*roles.nominal, ''])}, column_name)"
+            return Vocabulary(filled.where(is_nominal), roles.nominal)
+
+        steps = (fences_and_ends, rank_ends, nominal_levels)
+        spans, ranks, vocabulary = in_parallel(table.sparkSession, lambda step: step(), steps)
+        fences = {column: spans[column][:2] for column in roles.numeric}
+        ranges = {column: spans[column][2:] for column in roles.numeric}
+        ranges |= {column: ranks.get(column, (None, None)) for column in roles.ranked}
+        return PreparationModel(roles, imputer, fences, ranges, vocabulary)
 
 
 class PreparationModel(Model):

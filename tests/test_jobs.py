@@ -122,6 +122,8 @@ def test_jobs_say_what_is_wrong_with_their_input(spark, awkward_dir, empty_dir,
         features.fit_preparation(spark, location(empty_dir, "leads"), nowhere)
     with pytest.raises(UnusableDataError, match="no column converted"):
         monitoring.check_any_drift(spark, leads, uploads, nowhere)
+    with pytest.raises(UnusableDataError, match="no column in common"):
+        monitoring.check_dataset_drift(spark, leads, location(awkward_dir, "past_scores"), nowhere)
     assert not list(tmp_path.iterdir())
 
 
