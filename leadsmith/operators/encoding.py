@@ -11,12 +11,13 @@ from leadsmith.functions.sql import aggregate, array_of, assign, ident, literal,
 from leadsmith.functions.values import rank_of
 from leadsmith.operators.counts import count_levels, figures_by_column, recount
 from leadsmith.operators.joins import lookup, per_column
-from leadsmith.operators.ordering import running_totals
+from leadsmith.operators.ordering import first_rows, running_totals
 from leadsmith.runtime import limit, materialize, measure, total_bytes
 from leadsmith.schema import OTHER, PLACEHOLDER, UNKNOWN
 
-# A level keeps its name if it holds at least this share of the rows.
+# A level keeps its name if it holds at least this share of the rows, and is among this many most frequent.
 COMMON_SHARE = 0.3
+MOST_LEVELS = 3
 
 
 def encode_ranks(table: DataFrame, ranked: Mapping[str, Sequence[str]]) -> DataFrame:
@@ -109,22 +110,30 @@ def _answered(text: str) -> str:
     return f"coalesce(nullif({text}, '{PLACEHOLDER}'), '{UNKNOWN}')"
 
 
-def group_rare_levels(levels: DataFrame, common_share: float = COMMON_SHARE) -> DataFrame:
+def group_rare_levels(
+    levels: DataFrame, common_share: float = COMMON_SHARE, most_levels: int = MOST_LEVELS
+) -> DataFrame:
     """From level counts: each level's share, and 'Other' as its group if it is rare.
 
-    Gaps and the placeholder count as the level 'Unknown'.
+    Gaps and the placeholder count as the level 'Unknown'. If more than ``most_levels`` are common,
+    the most frequent keep their names, ties going to the lowest.
     """
     answers = materialize(recount(levels.where("n > 0"), "level", _answered("level")))
     shared = per_column(answers, aggregate(answers, ["column_name"], "sum(n) AS total"))
-    grouped = f"IF(n / total >= {common_share}D, level, '{OTHER}')"
-    return shared.selectExpr(
-        "column_name", "level", "n AS row_count", "n / total AS share", f"{grouped} AS grouped_level"
-    )
-
-
-def pool_rare_levels(table: DataFrame, columns: Sequence[str], common_share: float = COMMON_SHARE) -> DataFrame:
-    """Replace each value by its group. A column has at most 1 / ``common_share`` common levels."""
-    groups = group_rare_levels(count_levels(table, columns), common_share)
+    is_kept = f"n / total >= {literal(float(common_share))}"
+    if common_share * (most_levels + 1) <= 1:
+        top = first_rows(shared.where(is_kept), ["column_name"], "n DESC, level", most_levels)
+        shared = lookup(shared, top.select("column_name", "level", "rank_no"), ["column_name", "level"])
+        is_kept = "rank_no IS NOT NULL"
+    grouped = f"IF({is_kept}, level, '{OTHER}') AS grouped_level"
+    return shared.selectExpr("column_name", "level", "n AS row_count", "n / total AS share", grouped)
+
+
+def pool_rare_levels(
+    table: DataFrame, columns: Sequence[str], common_share: float = COMMON_SHARE, most_levels: int = MOST_LEVELS
+) -> DataFrame:
+    """Replace each value by its group, which leaves a column at most ``most_levels`` besides 'Other'."""
+    groups = group_rare_levels(count_levels(table, columns), common_share, most_levels)
     common = groups.where(f"grouped_level != '{OTHER}'").select("column_name", "level").collect()
 
     def pooled(column: str) -> str:
