@@ -25,6 +25,7 @@ LIMITS = {
     "rowsPerTask": 1_000_000,
     "broadcastBytes": 32 * 1024 * 1024,
     "fetchBytes": 8 * 1024 * 1024,
+    "wholeFileBytes": 1024 * 1024 * 1024,
     "inlineLevels": 2_000,
     "leafPoints": 128,
     "sumFanIn": 32,

@@ -6,9 +6,11 @@ import random
 
 import pytest
 
+from leadsmith.errors import UnusableDataError
 from leadsmith.sources import inbox
-from tests.made_up import csv_record
-from tests.support import TIGHT_LIMITS, limits, settings
+from leadsmith.sources.tables import read_table
+from tests.made_up import ODD_TEXT, csv_record
+from tests.support import TIGHT_LIMITS, assert_same_table, limits, settings
 
 
 def landed_records(spark, folder) -> dict[str, list[str]]:
@@ -43,3 +45,18 @@ def test_stray_quotes_spoil_only_their_own_lines(spark, tmp_path, monkeypatch):
     for name, records in written.items():
         (tmp_path / name).write_text("\n".join(records))
     assert landed_records(spark, tmp_path) == written
+
+
+def test_a_long_lead_file_read_in_pieces_equals_the_file_read_whole(spark, tmp_path):
+    folder = tmp_path / "leads.csv"
+    folder.mkdir()
+    records = [csv_record([number, text, "Yes", number / 4]) for number, text in enumerate(ODD_TEXT * 5)]
+    text = "\n".join(["Lead Number,Tags,Converted,TotalVisits", *records, "", "998,short", "999,a,No,1,surplus"])
+    (folder / "first.csv").write_text(text, encoding="utf-8")
+    whole = read_table(spark, str(folder)).toArrow()
+    with limits(spark, wholeFileBytes=100, rowsPerTask=40), settings(spark, {"spark.sql.files.maxPartitionBytes": 900}):
+        assert_same_table(read_table(spark, str(folder)).toArrow(), whole)
+        (folder / "second.csv").write_text("Tags,Lead Number\na,1")
+        with pytest.raises(UnusableDataError, match="differ in their headers"):
+            read_table(spark, str(folder))
+    assert whole.num_rows == len(records) + 2
