@@ -78,6 +78,14 @@ class TestQueries:
         assert (run.tp + run.fn, run.fp + run.tn) == (labels.sum(), len(labels) - labels.sum())
         assert run.roc_auc > GOOD_AUC
 
+    @for_queries(modelling.promote_better_model)
+    def test_promotion_follows_the_evidence_on_all_labelled_uploads(self, found, learnable, query):
+        (run,) = found.itertuples()
+        recorded = {outcome["lead_number"] for outcome in learnable["lead_outcomes"]} - {None}
+        assert run.case_count == sum(upload["lead_number"] in recorded for upload in learnable["new_leads"])
+        assert run.auc_gain == pytest.approx(run.staged_auc - run.served_auc)
+        assert run.promoted == (run.auc_gain > 0 and run.p_value < 0.05) and run.served_version == 1 + run.promoted
+
     @for_queries(drifting.daily_retrain_on_drift)
     def test_the_daily_cycle_retrains_once(self, found, labels, query):
         runs = found.sort_values("run_no")[["action", "training_rows", "registered_models"]]
