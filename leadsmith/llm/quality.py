@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from leadsmith.llm.learning import fit_logistic, matrix_of, rows_of, sigmoid, with_intercept
+from leadsmith.llm.learning import matrix_of, rows_of, sigmoid, with_intercept
 from leadsmith.llm.tables import ids_and_texts, scratch_tables
 from leadsmith.llm.text_signals import SIGNALS, text_signals
 from leadsmith.llm.texts import Batches, slices
@@ -24,9 +24,9 @@ from leadsmith.llm.texts import Batches, slices
 ACCEPTED_FROM = 0.7
 
 # In so many words, chance moves a signal about as much as styles of prose differ.
-_NOISY_WORDS = 60
+_NOISY_WORDS = 300
 # Distances from the typical trusted text, in standard deviations, at which a signal starts to count again.
-_KNOTS = (1.0, 3.0, 9.0)
+_KNOTS = (2.0, 5.0, 12.0)
 _PRIOR_BINS = 100
 
 
@@ -97,20 +97,18 @@ def _arrays(measured: pa.Table | pa.RecordBatch) -> tuple[np.ndarray, np.ndarray
     return matrix_of(measured["signals"], len(SIGNALS)), measured["n_words"].to_numpy()
 
 
-def _bin_scores(yardstick: Yardstick, weights: np.ndarray, edges: np.ndarray, batches: Batches) -> Batches:
+def _bin_scores(yardstick: Yardstick, edges: np.ndarray, batches: Batches) -> Batches:
     for batch in batches:
-        scores = with_intercept(yardstick.features(*_arrays(batch))) @ weights
+        scores = -yardstick.features(*_arrays(batch)).sum(axis=1)
         bins, counts = np.unique(np.searchsorted(edges, scores, "right"), return_counts=True)
         yield pa.record_batch({"bin": bins, "n": counts})
 
 
-def _estimate_prior(corpus: DataFrame, yardstick: Yardstick, positive: np.ndarray, unlabelled: np.ndarray) -> float:
-    """Above a score that only good texts reach, the corpus's share over the trusted texts' share is the prior."""
-    is_trusted = np.arange(len(positive) + len(unlabelled)) < len(positive)
-    weights = fit_logistic(np.vstack([positive, unlabelled]), is_trusted, ridge=0.05 * len(is_trusted), steps=8)
-    trusted_scores = with_intercept(positive) @ weights
+def _estimate_prior(corpus: DataFrame, yardstick: Yardstick, positive: np.ndarray) -> float:
+    """Among texts so typical that all are good, the corpus's share over the trusted texts' share is the prior."""
+    trusted_scores = -positive.sum(axis=1)
     edges = np.unique(np.quantile(trusted_scores, np.arange(_PRIOR_BINS) / _PRIOR_BINS, method="lower")) - 1e-9
-    binned = corpus.mapInArrow(partial(_bin_scores, yardstick, weights, edges), "bin long, n long")
+    binned = corpus.mapInArrow(partial(_bin_scores, yardstick, edges), "bin long, n long")
     totals = binned.groupBy("bin").agg(F.sum("n").alias("n")).toArrow()
     counts = np.bincount(totals["bin"].to_numpy(), totals["n"].to_numpy(), len(edges) + 1)
 
@@ -168,5 +166,5 @@ def fit_quality_model(
 
         yardstick = Yardstick.of(*trusted_sample)
         positive, unlabelled = yardstick.features(*trusted_sample), yardstick.features(*corpus_sample)
-        prior = prior or _estimate_prior(corpus, yardstick, positive, unlabelled)
+        prior = prior or _estimate_prior(corpus, yardstick, positive)
     return QualityModel(yardstick, minimise_pu_risk(positive, unlabelled, prior), prior)
