@@ -15,7 +15,7 @@ from leadsmith.llm.html_tree import HEADINGS, PARAGRAPHS, Element, PageTree
 
 # The share of a paragraph's points that goes to its parent, its grandparent and so on.
 _SHARES = (1, 1 / 2, 1 / 6, 1 / 9, 1 / 12)
-_SHORT_PARAGRAPH = 25
+_SHORT_PARAGRAPH, _FULL_PARAGRAPH = 25, 80
 _LIKELY_BONUS = 25
 _SUSPECT_DISCOUNT = 0.1
 _SIBLING_SHARE = 0.2
@@ -70,30 +70,35 @@ def _best_container(page: PageTree) -> Element:
 
 
 def _continues(sibling: Element, best: Element) -> bool:
-    if sibling.suspect is sibling or not sibling.chars or _link_density(sibling) >= 0.25:
-        return False
-    if sibling.tag in HEADINGS:
-        return sibling.tag == "h1"
     if sibling.tag in PARAGRAPHS:
-        return best.tag != "article" and sibling.chars >= 80
-    alike = sibling.tag == best.tag and sibling.likely == best.likely
-    return alike and _score(sibling) >= max(_SIBLING_SHARE * _score(best), 2)
+        return sibling.tag == "h1" or (not best.likely and not sibling.classes and sibling.chars >= _FULL_PARAGRAPH)
+    if (sibling.tag, sibling.classes, sibling.likely) != (best.tag, best.classes, best.likely):
+        return sibling.likely and _score(sibling) >= _SIBLING_SHARE * _score(best)
+    return bool(best.classes) or best.tag == "section" or _score(sibling) >= max(_SIBLING_SHARE * _score(best), 3)
+
+
+def _with_siblings(page: PageTree, best: Element) -> set[Element]:
+    """The best container, the siblings that continue it, and the headings and other parts between those."""
+    siblings = [
+        element
+        for element in page.elements
+        if element is best
+        or (element.parent is best.parent and element.suspect is not element and _link_density(element) < 0.25)
+    ]
+    places = [place for place, sibling in enumerate(siblings) if sibling is best or _continues(sibling, best)]
+    between = (sibling for sibling in siblings[places[0] : places[-1]] if sibling.tag in _PARTS)
+    return {*between, *(siblings[place] for place in places)}
 
 
 def main_text(html: str | None) -> str:
     page = PageTree(html or "")
     _award_points(page)
     best = _best_container(page)
-    kept = set()
+    kept = _with_siblings(page, best) if _link_density(best) < 0.9 else set()
     for element in page.elements:
-        if element.parent in kept:
-            link_list = element.tag not in PARAGRAPHS and _link_density(element) > 0.5
-            if element.suspect is not element and not link_list:
-                kept.add(element)
-        elif element is best or (element.parent is best.parent and _continues(element, best)):
+        link_list = _link_density(element) > 0.5 and element.tag not in PARAGRAPHS and element.tag not in ("td", "th")
+        if element.parent in kept and element.suspect is not element and not link_list:
             kept.add(element)
-    if _link_density(best) > 0.9:
-        return ""
     return "\n".join(block.text for block in page.blocks if block.element in kept)
 
 

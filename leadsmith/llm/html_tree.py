@@ -40,6 +40,8 @@ _IMPLIED_ENDS = {
     "a": ({"a"}, set()),
 }
 _NAME_WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+# Classes such as "has-sidebar" or "tag-social" do not say what the element itself is.
+_MODIFIERS = re.compile(r"(?<![a-z])(?:has|with|without|no|tag|category)[-_]\S*")
 _HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
@@ -49,6 +51,7 @@ class Element:
 
     tag: str
     parent: Element | None = None
+    classes: str = ""
     likely: bool = False
     suspect: Element | None = None
     chars: int = 0
@@ -63,9 +66,23 @@ class Block(NamedTuple):
 
 
 class _Open(NamedTuple):
+    """An element that has not ended. Of an article's own header, only the headings are visible."""
+
     tag: str
     element: Element
-    visible: bool
+    visible: bool = True
+    in_title: bool = False
+
+
+def _name_words(attributes: dict[str, str]) -> set[str]:
+    names = _MODIFIERS.sub("", f"{attributes.get('class', '')} {attributes.get('id', '')}")
+    return {word.lower() for word in _NAME_WORDS.findall(names)}
+
+
+def _is_left_out(tag: str, attributes: dict[str, str]) -> bool:
+    hidden = "hidden" in attributes or attributes.get("aria-hidden") == "true"
+    furniture = tag in _FURNITURE or attributes.get("role") in _FURNITURE_ROLES
+    return hidden or furniture or tag in _INVISIBLE or bool(_HIDDEN_STYLE.search(attributes.get("style", "")))
 
 
 class PageTree(HTMLParser):
@@ -74,11 +91,13 @@ class PageTree(HTMLParser):
     def __init__(self, html: str):
         super().__init__()
         self.elements, self.blocks = [Element("html")], []
-        self._open, self._open_tags = [_Open("", self.elements[0], True)], Counter()
+        self._open, self._open_tags = [_Open("", self.elements[0])], Counter()
         self._parts, self._link_chars, self._after_break = [], 0, False
         # Outside SVG and MathML a marked section is a comment; some versions of the parser reject it.
         self.feed(html.replace("<![", "<!-["))
-        self.close()
+        # A page that was cut off inside a tag or a comment must not have the stump taken for text.
+        if not self.rawdata.startswith("<"):
+            self.close()
         self._end_block()
 
     def _end_block(self) -> None:
@@ -112,21 +131,25 @@ class PageTree(HTMLParser):
             return
         if tag in _IMPLIED_ENDS:
             self._end_nearest(*_IMPLIED_ENDS[tag])
+        self._open.append(self._opened(tag, {name: value or "" for name, value in attrs}))
+        self._open_tags[tag] += 1
 
-        _, element, visible = self._open[-1]
-        attributes = {name: value or "" for name, value in attrs}
-        names = {word.lower() for word in _NAME_WORDS.findall(f"{attributes.get('class', '')} {attributes.get('id', '')}")}
-        furniture = tag in _FURNITURE or attributes.get("role") in _FURNITURE_ROLES
-        hidden = "hidden" in attributes or attributes.get("aria-hidden") == "true"
-        unlikely = tag == "form" or (tag not in ("html", "body", "main") and not _UNLIKELY.isdisjoint(names))
-        visible &= not (furniture or hidden or tag in _INVISIBLE or _HIDDEN_STYLE.search(attributes.get("style", "")))
+    def _opened(self, tag: str, attributes: dict[str, str]) -> _Open:
+        (_, element, visible, in_title), names = self._open[-1], _name_words(attributes)
+        in_article = self._open_tags["article"] > 0
+        # An article inside another is, by the HTML standard, a comment on it.
+        unlikely = tag == "form" or (tag == "article" and in_article)
+        unlikely |= tag not in ("html", "body", "main") and not _UNLIKELY.isdisjoint(names)
+        if visible and in_article and (tag == "header" or names & _UNLIKELY == {"header"}):
+            return _Open(tag, element, visible=tag in HEADINGS, in_title=True)
+        if _is_left_out(tag, attributes) or (unlikely and tag not in _BLOCKS):
+            return _Open(tag, element, visible=False)
         if tag in _BLOCKS:
             likely = tag in ("article", "main") or attributes.get("role") == "main" or not _LIKELY.isdisjoint(names)
-            element = Element(tag, element, likely, element.suspect)
+            element = Element(tag, element, attributes.get("class", ""), likely, element.suspect)
             element.suspect = element if unlikely else element.suspect
             self.elements.append(element)
-        self._open.append(_Open(tag, element, visible and (tag in _BLOCKS or not unlikely)))
-        self._open_tags[tag] += 1
+        return _Open(tag, element, visible or (in_title and tag in HEADINGS), in_title)
 
     def handle_endtag(self, tag: str) -> None:
         if tag in HEADINGS:
