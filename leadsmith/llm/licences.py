@@ -63,7 +63,7 @@ class Templates:
             seen.add(grams[last])
             if len(seen) > longest:
                 return
-            if known[last] and grams[last] not in seen_known:
+            if known[last]:
                 seen_known.add(grams[last])
                 for template, licence in self.candidates(len(seen), len(seen_known)):
                     if grams[start] in template and grams[last] in template:
