@@ -17,6 +17,14 @@ from leadsmith.llm.substring_dedup import remove_repeated_words
 from leadsmith.llm.suffix_dedup import remove_repeated_bytes
 from leadsmith.plans.catalog import table
 
+# What `exact_duplicate_groups` returns, as SQL for DuckDB.
+EXACT_DUPLICATE_GROUPS = r"""
+SELECT doc_id, min(doc_id) OVER copies AS keep_id, count(*) OVER copies AS group_size,
+    doc_id = min(doc_id) OVER copies AS kept, sha256(tidy) AS text_sha256
+FROM (SELECT doc_id, regexp_replace(coalesce(text, ''), '[\x20\x09-\x0D]+', ' ', 'g') AS tidy FROM documents)
+WINDOW copies AS (PARTITION BY tidy)
+"""
+
 
 def _held_out(folds: int, fold: int) -> Column:
     """Whether a document's label is kept for evaluation. A row without an id never is."""
