@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -25,22 +26,22 @@ def saved_preparation(spark: SparkSession, location: str) -> str:
 
 def declare_preparation(spark: SparkSession, preparation: str) -> int:
     """Save only the recipe for lead features. That is enough for training, which refits it per fold."""
-    return VersionedFolder(spark, preparation).commit(lambda folder: Preparation().save(spark, folder))
+    return VersionedFolder(spark, preparation).commit(partial(Preparation().write_to, spark))
 
 
 def fit_preparation(spark: SparkSession, data: str, preparation: str) -> DataFrame:
     """Fit the feature preparation on a lead table, save it in place of the last, and list its figures."""
     leads = read_table(spark, data)
     require_rows(leads, "lead table")
-    VersionedFolder(spark, preparation).commit(Preparation().fit(leads).save)
-    return PreparationModel.load(spark, saved_preparation(spark, preparation)).figures()
+    VersionedFolder(spark, preparation).commit(partial(Preparation().fit(leads).write_to, spark))
+    return PreparationModel.read_from(spark, saved_preparation(spark, preparation)).figures()
 
 
 def apply_preparation(
     spark: SparkSession, preparation: str, uploads: str, output: str, key: Sequence[str] = UPLOAD_KEY
 ) -> DataFrame:
     """Write the model-ready features of uploads to OUTPUT/features, and their names to OUTPUT/slots."""
-    fitted = PreparationModel.load(spark, saved_preparation(spark, preparation))
+    fitted = PreparationModel.read_from(spark, saved_preparation(spark, preparation))
     prepared = assign(fitted.transform(read_table(spark, uploads)), {"slots": fitted.vocabulary.slots()})
     with replacing(spark, output) as folder:
         prepared.select(*key, *fitted.ranges, "slots", "flagged").write.parquet(f"{folder}/features")

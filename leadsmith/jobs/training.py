@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+from pyspark.ml import Pipeline
 from pyspark.sql import DataFrame, SparkSession
 
 from leadsmith.functions.labels import predicted
@@ -13,7 +14,7 @@ from leadsmith.jobs.features import saved_preparation
 from leadsmith.jobs.reports import evaluate, publish, records
 from leadsmith.models.boosting import Boosting
 from leadsmith.models.explain import attribution_summary, permutation_importance, shapley_values
-from leadsmith.models.lead_model import PRODUCTION, LeadClassifier, LeadModel
+from leadsmith.models.lead_model import PRODUCTION, BoostedClassifier, LeadClassifier, LeadModel
 from leadsmith.models.preparation import Preparation
 from leadsmith.models.registry import ModelRegistry
 from leadsmith.models.selection import best_setting, cross_validate, fold_aucs, grid
@@ -23,7 +24,7 @@ from leadsmith.runtime import materialize, small_table, spread, store
 from leadsmith.schema import LEAD_ROLES, LEAD_TYPES, RECORD_KEY, Roles
 from leadsmith.sources.csv_files import read_export
 from leadsmith.sources.folders import replacing
-from leadsmith.sources.tables import read_labelled_leads, require_both_classes, with_label
+from leadsmith.sources.tables import read_labelled_leads, read_table, require_both_classes, with_label
 from leadsmith.sources.warehouse import RECORD_TYPES, decode_pages, read_pages
 
 TEST_SHARE = 0.2
@@ -36,7 +37,7 @@ _RETRAIN_SUMMARY = """model_version int, training_rows bigint, positive_rows big
 
 
 def load_recipe(spark: SparkSession, preparation: str) -> Preparation:
-    return Preparation.load(spark, saved_preparation(spark, preparation))
+    return Preparation.read_from(spark, saved_preparation(spark, preparation))
 
 
 def deal(
@@ -54,17 +55,30 @@ def out_of_fold_scores(leads: DataFrame, recipe: Preparation, keep: Sequence[str
     return assign(validation.held_out, _OUT_OF_FOLD), next(iter(validation.refitted), None)
 
 
-def train(spark: SparkSession, data: str, preparation: str, registry: str, run_id: str | None = None) -> dict:
-    """Fit the production model on all leads and register it, without the cost of cross-validation."""
-    recipe, leads = load_recipe(spark, preparation), read_labelled_leads(spark, data)
+def fit_production(leads: DataFrame, recipe: Preparation) -> tuple[LeadModel, dict[str, int]]:
+    """The production model of some labelled leads, and how many rows and positive rows they have."""
     rows, positives = require_both_classes(leads)
     # Production trees see every row, so a draw only has to spread the rows over the tasks.
     columns = leads.selectExpr("label", "xxhash64(monotonically_increasing_id()) AS draw", *recipe.roles.features)
-    model = LeadClassifier(recipe).fit(spread(columns, rows))
-    sizes = {"training_rows": rows, "positive_rows": positives}
+    return LeadClassifier(recipe).fit(spread(columns, rows)), {"training_rows": rows, "positive_rows": positives}
+
+
+def train(spark: SparkSession, data: str, preparation: str, registry: str, run_id: str | None = None) -> dict:
+    """Fit the production model on all leads and register it, without the cost of cross-validation."""
+    recipe = load_recipe(spark, preparation)
+    model, sizes = fit_production(read_labelled_leads(spark, data), recipe)
     return ModelRegistry(spark, registry).register(model, "train", sizes, run_id)
 
 
+def export_pipeline(spark: SparkSession, data: str, output: str) -> None:
+    """Fit preparation and production classifier as a standard MLlib pipeline, and save it to OUTPUT/pipeline."""
+    leads = read_table(spark, data)
+    rows, _ = require_both_classes(with_label(leads))
+    fitted = Pipeline(stages=[Preparation(), BoostedClassifier()]).fit(spread(leads, rows))
+    with replacing(spark, output) as folder:
+        fitted.save(f"{folder}/pipeline")
+
+
 def retrain_on(leads: DataFrame, recipe: Preparation, registry: ModelRegistry, run_id: str | None = None) -> dict:
     """Cross-validate, fit and register the production model, unless this run has done so already."""
     if run := registry.resume(run_id):

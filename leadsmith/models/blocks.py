@@ -1,174 +1,136 @@
-"""The training rows of a booster as a Spark table of binned blocks, and the passes over it."""
+"""The training rows of boosters as binned blocks spread over the cluster, and the passes over them."""
 
 from __future__ import annotations
 
-import math
 import sys
-from collections.abc import Callable, Iterable, Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark import StorageLevel, cloudpickle
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from leadsmith.functions.sql import literals
-from leadsmith.models.gradients import FINDING, Request, add_gradients, find_splits
-from leadsmith.models.trees import Bins, Router, feature_matrix
-from leadsmith.runtime import checkpoint, limit, task_count
+from leadsmith.models.gradients import Cells, Histogram, Request, add_histograms, find_splits, log_loss_gradients
+from leadsmith.models.trees import Bins, add_trees, feature_matrix
+from leadsmith.runtime import checkpoint, limit
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-Requests = Mapping[int, list[Request]]
-Batches = Iterable[pa.RecordBatch]
-# One array per training set and model.
-Arrays = dict[tuple[int, int], np.ndarray]
+# A model is named by its training set and the position of its settings.
+ModelKey = tuple[int, int]
+Trees = Mapping[ModelKey, list[np.ndarray]]
 
-# Below both of these, starting another task costs more than its share of a pass.
-_ROWS_WORTH_A_TASK = 25_000
-_ROWS_TIMES_MODELS_WORTH_A_TASK = 300_000
+_BYTES_PER_CELL = 24
 
-_BLOCK_ARRAYS = ("codes", "labels", "draws", "margins")
-_BLOCK = "training_set int, codes binary, labels binary, draws binary, margins binary"
-_PACKED = StructType().add("training_set", "integer").add("model", "integer").add("size", "long").add("data", "binary")
-
-
-def _block_batch(key: int, block: dict[str, np.ndarray]) -> pa.RecordBatch:
-    arrays = {name: [block[name].tobytes()] for name in _BLOCK_ARRAYS}
-    return pa.record_batch({"training_set": pa.array([key], pa.int32()), **arrays})
-
-
-def _read_blocks(batches: Batches, bins: Mapping[int, Bins]) -> Iterator[tuple[int, dict[str, np.ndarray]]]:
-    for batch in batches:
-        for position, key in enumerate(batch["training_set"].to_pylist()):
-            types = zip(_BLOCK_ARRAYS, (bins[key].dtype, np.uint8, np.uint32, np.float32))
-            block = {name: np.frombuffer(batch[name][position].as_buffer(), kind) for name, kind in types}
-            yield key, block | {name: block[name].reshape(-1, len(block["labels"])) for name in ("codes", "margins")}
-
-
-def _bin_rows(bins: Mapping[int, Bins], bases: Mapping[int, float], models: int, batches: Batches) -> Batches:
-    for batch in batches:
-        keys = batch["training_set"].to_numpy()
-        for key in np.unique(keys).tolist():
-            rows = batch.filter(keys == key)
-            block = {
-                "codes": bins[key].encode(feature_matrix(rows["features"])),
-                "labels": rows["label"].to_numpy().astype(np.uint8),
-                "draws": rows["draw"].to_numpy().astype(np.uint32),
-                "margins": np.full((models, len(rows)), bases[key], np.float32),
-            }
-            yield _block_batch(key, block)
-
-
-def _advance(bins: Mapping[int, Bins], requests: Requests, batches: Batches) -> Batches:
-    for key, block in _read_blocks(batches, bins):
-        router = Router(bins[key], block["codes"], *(request.splits for request in requests[key]))
-        margins = [router.add_trees(margin, r.splits, r.values) for margin, r in zip(block["margins"], requests[key])]
-        yield _block_batch(key, block | {"margins": np.stack(margins)})
 
+class TrainingSet(NamedTuple):
+    """How a set's features are binned, the log-odds that its models start from, and its size."""
 
-def _pack(arrays: Arrays) -> Batches:
-    if arrays:
-        keys, models = (pa.array(column, pa.int32()) for column in zip(*arrays))
-        sizes = [array.nbytes for array in arrays.values()]
-        data = [pa.compress(array.ravel().view(np.uint8), "lz4", asbytes=True) for array in arrays.values()]
-        yield pa.record_batch({"training_set": keys, "model": models, "size": sizes, "data": data})
+    bins: Bins
+    base: float
+    rows: int
 
 
-def _unpack(batches: Batches, kind: np.dtype) -> Iterator[tuple[tuple[int, int], np.ndarray]]:
-    for batch in batches:
-        for key, model, size, data in zip(*batch.to_pydict().values()):
-            yield (key, model), np.frombuffer(pa.decompress(data, size, "lz4"), kind)
+def _bin_rows(shared: Bins, keys: list[int], batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in filter(len, batches):
+        listed, members = batch["training_sets"], np.zeros((len(keys), len(batch)), bool)
+        members[np.searchsorted(keys, listed.flatten().to_numpy()), pc.list_parent_indices(listed).to_numpy()] = True
+        arrays = {
+            "codes": shared.encode(feature_matrix(batch["features"])),
+            "labels": batch["label"].to_numpy().astype(np.uint8),
+            "draws": batch["draw"].to_numpy().astype(np.uint32),
+            "members": members,
+        }
+        yield pa.record_batch({name: [array.tobytes()] for name, array in arrays.items()})
 
 
-def _sum_blocks(bins: Mapping[int, Bins], requests: Requests, batches: Batches) -> Arrays:
-    sums = {}
-    for key, block in _read_blocks(batches, bins):
-        if key not in sums:
-            sums[key] = [np.zeros(request.sum_count(bins[key]), complex) for request in requests[key]]
-        add_gradients(bins[key], block, requests[key], sums[key])
-    return {(key, model): total for key, group in sums.items() for model, total in enumerate(group) if total.size}
+def _set_rows(sets: Mapping[int, TrainingSet], shared: Bins, block: Row) -> Iterator[tuple]:
+    """For each set with rows in a block: its key, and those rows' own bins, labels and draws."""
+    labels, draws = np.frombuffer(block.labels, np.uint8), np.frombuffer(block.draws, np.uint32)
+    codes = np.frombuffer(block.codes, shared.dtype).reshape(-1, len(labels))
+    for key, member in zip(sorted(sets), np.frombuffer(block.members, bool).reshape(-1, len(labels))):
+        if member.any():
+            own = slice(None) if member.all() else np.flatnonzero(member)
+            yield key, sets[key].bins.recode(shared, codes[:, own]), labels[own], draws[own]
 
 
-def _merge_sums(batches: Batches) -> Arrays:
-    totals = {}
-    for owner, sums in _unpack(batches, np.dtype(complex)):
-        totals[owner] = totals[owner] + sums if owner in totals else sums
-    return totals
+def _with_margins(sets: Mapping[int, TrainingSet], shared: Bins, trees: Trees, block: Row) -> tuple[Row, dict]:
+    return block, {
+        model: add_trees(np.full(len(labels), sets[key].base, np.float32), trees[model], codes)
+        for key, codes, labels, _ in _set_rows(sets, shared, block)
+        for model in trees
+        if model[0] == key
+    }
 
 
-def _findings(bins: Mapping[int, Bins], requests: Requests, sums: Arrays) -> Arrays:
-    return {(key, model): find_splits(bins[key], requests[key][model], total) for (key, model), total in sums.items()}
+def _histograms(
+    sets: Mapping[int, TrainingSet], shared: Bins, newer: Trees, requests: Mapping[ModelKey, Request], stored: tuple
+) -> dict[ModelKey, Histogram]:
+    (block, margins), found = stored, {}
+    for key, codes, labels, draws in _set_rows(sets, shared, block):
+        cells = Cells(sets[key].bins, codes, draws)
+        for model, request in requests.items():
+            if model[0] == key:
+                margin = add_trees(margins[model], newer[model], codes)
+                found[model] = cells.histogram(request, log_loss_gradients(margin, labels))
+    return found
 
 
-def _per_task(frame: DataFrame, work: Callable[[Batches], Arrays]) -> DataFrame:
-    return frame.mapInArrow(lambda batches: _pack(work(batches)), _PACKED)
+def _add_by_model(some: dict, others: dict) -> dict:
+    return some | others | {model: add_histograms(some[model], others[model]) for model in some.keys() & others.keys()}
 
 
-class TrainingSet(NamedTuple):
-    """How a set's features are binned, the log-odds that its models start from, and its size."""
+class Blocks:
+    """Binned rows with the sets that each belongs to. They are checkpointed once and never shuffled again.
 
-    bins: Bins
-    base: float
-    rows: int
+    Each model's log-odds are cached beside them. Those follow from the checkpoint and the finished
+    trees, so a lost executor costs only its own blocks.
+    """
 
+    # Trees since the last caching are applied anew in every pass, while caching applies them all.
+    PASSES_PER_CACHING = 60
 
-class Blocks:
-    """Binned rows with each model's log-odds so far: checkpointed, and cached while in use."""
-
-    def __init__(self, rows: DataFrame, sets: Mapping[int, TrainingSet], models: int):
-        spark = rows.sparkSession
-        self.bins, self.models = {key: found.bins for key, found in sets.items()}, models
-        self.cores = spark.sparkContext.defaultParallelism
-        self.fan_in, self.fetch_bytes = limit(spark, "sumFanIn"), limit(spark, "fetchBytes")
-
-        row_count = sum(found.rows for found in sets.values())
-        worth_a_task = min(_ROWS_WORTH_A_TASK, math.ceil(_ROWS_TIMES_MODELS_WORTH_A_TASK / models))
-        tasks = task_count(spark, row_count, worth_a_task)
-        self.tasks_per_set = math.ceil(tasks / len(sets))
-        # A checkpoint costs a job, while every tree since the last is applied again in each pass.
-        self.passes_per_checkpoint = int(np.clip(9_000 / np.sqrt(row_count * models / tasks), 12, 60))
-
-        # Each set is dealt at random over its own run of tasks, so a task has few histograms to send.
-        within_set = f"pmod(draw, {tasks})" if self.tasks_per_set > 1 else "0"
-        task = f"int(((array_position({literals(sets)}, training_set) - 1) * {tasks} + {within_set}) DIV {len(sets)})"
-        dealt = rows.select("training_set", "label", "draw", "features").repartitionById(tasks, F.expr(task))
-        bases = {key: found.base for key, found in sets.items()}
-        self.table = checkpoint(dealt.mapInArrow(partial(_bin_rows, self.bins, bases, models), _BLOCK)).persist()
+    def __init__(self, rows: DataFrame, sets: Mapping[int, TrainingSet], tasks: int):
+        self.sets, self.shared = sets, Bins.refining(found.bins for found in sets.values())
+        self.tasks, self.fetch_bytes = tasks, limit(rows.sparkSession, "fetchBytes")
+        dealt = rows.select("training_sets", "label", "draw", "features").repartitionById(
+            tasks, F.expr(f"int(pmod(draw, {tasks}))")
+        )
+        schema = "codes binary, labels binary, draws binary, members binary"
+        self.binned = checkpoint(dealt.mapInArrow(partial(_bin_rows, self.shared, sorted(sets)), schema)).rdd
+        self.cached, self.cached_trees, self.passes = self.binned, {}, 0
 
     def __enter__(self) -> Blocks:
         return self
 
     def __exit__(self, *_) -> None:
-        self.table.unpersist()
-
-    def advance(self, requests: Requests) -> None:
-        """Add the finished trees of the requests to the stored log-odds."""
-        advanced = checkpoint(self.table.mapInArrow(partial(_advance, self.bins, requests), _BLOCK))
-        self.table.unpersist()
-        self.table = advanced.persist()
+        self.cached.unpersist()
 
-    def findings(self, requests: Requests) -> Arrays:
-        """One pass, which ends in the best split of every waiting node.
+    def findings(self, trees: Trees, requests: Mapping[ModelKey, Request]) -> dict[ModelKey, np.ndarray]:
+        """One pass under the finished ``trees``, which ends in the best split of every waiting node.
 
-        The tasks' sums are merged by model in a tree of shuffles, whose last tasks search them for
-        splits. Only sums that are known to be small skip those shuffles and are searched here.
+        Spark sums the blocks' histograms by model, and they are searched where they are summed.
+        Only histograms that are known to be small are fetched instead, which saves a shuffle.
         """
-        search = partial(_findings, self.bins, requests)
-        sums = sum(request.sum_count(self.bins[key]) for key, group in requests.items() for request in group)
-        fetchable = min(self.fan_in, self.fetch_bytes // (sums * np.dtype(complex).itemsize))
-
-        frame, add_up, copies = self.table, partial(_sum_blocks, self.bins, requests), self.tasks_per_set
-        while copies > 1:
-            if copies <= fetchable:
-                return search(_merge_sums(_per_task(frame, add_up).toArrow().to_batches()))
-            copies = math.ceil(copies / self.fan_in)
-            task = F.expr(f"(training_set * {self.models} + model) * {copies} + pmod(spark_partition_id(), {copies})")
-            sent = _per_task(frame, add_up).withColumn("task", task)
-            tasks = min(self.cores, copies * self.models * len(self.bins))
-            frame, add_up = sent.repartitionById(tasks, "task").drop("task"), _merge_sums
-        found = _per_task(frame, lambda batches: search(add_up(batches)))
-        return dict(_unpack(found.toArrow().to_batches(), FINDING))
+        if self.passes % self.PASSES_PER_CACHING == 0:
+            self.cached.unpersist()
+            self.cached_trees = {model: list(trees[model]) for model in requests}
+            with_margins = self.binned.map(partial(_with_margins, self.sets, self.shared, self.cached_trees))
+            self.cached = with_margins.persist(StorageLevel.MEMORY_AND_DISK)
+        self.passes += 1
+        sets, newer = self.sets, {model: trees[model][len(self.cached_trees[model]) :] for model in requests}
+        histograms = self.cached.map(partial(_histograms, sets, self.shared, newer, requests))
+
+        def search(summed: tuple[ModelKey, Histogram]) -> tuple[ModelKey, np.ndarray]:
+            model, histogram = summed
+            return model, find_splits(sets[model[0]].bins, requests[model], histogram)
+
+        cells = sum(len(request.waiting) * sets[key].bins.size for (key, _), request in requests.items())
+        if cells * _BYTES_PER_CELL <= self.fetch_bytes:
+            return dict(map(search, histograms.treeReduce(_add_by_model).items()))
+        summed = histograms.flatMap(dict.items).reduceByKey(add_histograms, min(self.tasks, len(requests)))
+        return summed.map(search).collectAsMap()

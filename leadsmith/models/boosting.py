@@ -1,17 +1,15 @@
 """Gradient-boosted trees for many training sets and settings at once.
 
-MLlib's booster runs one Spark job per level of every tree of every model, and offers neither a
-limit on leaves nor column sampling per tree. A search over 72 settings and five folds would cost
-it 180,000 passes over the data. Here the same search takes about 200:
-
-* Rows are binned once and stay spread over the cluster. In a pass, each task sums the gradients
-  of its rows by node and bin, for all models together. These histograms are shuffled by model,
-  merged and searched for splits, so the rows themselves never move again.
-* Trees overlap: each pass starts a tree and deepens every unfinished one by a level. Upper splits
-  are thus chosen a few trees early, while leaf values always use the current gradients.
-* A setting with fewer trees is a prefix of the same setting with more, and is not fitted again.
+MLlib's booster runs its own Spark jobs for every model, and offers neither a limit on leaves nor
+column sampling per tree. Here every tree is fitted to the residuals of all trees before it, as
+there, but a whole search shares its passes over the data:
 
-Every few passes the rows' log-odds are checkpointed, so a lost executor costs one task.
+* Rows are binned once and stay spread over the cluster, however many sets they belong to. In a
+  pass each task sums the gradients of its rows by node and bin, for one level of every model.
+  Only these histograms are shuffled.
+* A setting with fewer trees is a prefix of the same setting with more, and is not fitted again.
+* Sets too small to be worth a second task need no exchange between passes, so there the models are
+  spread over the tasks instead. Sums are exact, and both plans give the very same trees.
 """
 
 from __future__ import annotations
@@ -28,64 +26,38 @@ from pyspark.sql import functions as F
 
 from leadsmith.errors import UnusableDataError
 from leadsmith.functions.sql import aggregate, array_of, assign, literals
-from leadsmith.models.blocks import Blocks, TrainingSet
-from leadsmith.models.gradients import L2_PENALTY, MIN_LEAF_WEIGHT, Request
-from leadsmith.models.trees import Axis, Bins, Router, feature_matrix, sigmoid
+from leadsmith.models.blocks import Blocks, TrainingSet, Trees
+from leadsmith.models.gradients import Cells, find_splits, log_loss_gradients
+from leadsmith.models.growth import Boosting, Growth
+from leadsmith.models.trees import NODE, Axis, Bins, add_trees, feature_matrix, sigmoid
 from leadsmith.operators.ordering import running_totals
-from leadsmith.operators.sampling import SEED
-
-# Bins of a numeric feature. A category with more levels than MAX_LEVELS has one bin for all rare ones.
-MAX_BINS = 32
-MAX_LEVELS = 1_000
-
+from leadsmith.runtime import limit, task_count
 
-@dataclass(frozen=True)
-class Boosting:
-    """The settings of one model. Without ``overlap`` a tree starts only when the last is finished."""
-
-    trees: int = 100
-    max_depth: int = 3
-    learning_rate: float = 0.1
-    max_leaves: int | None = None
-    row_share: float = 1.0
-    column_share: float = 1.0
-    seed: int = SEED
-    overlap: bool = True
-
-    @classmethod
-    def leafwise(cls, max_leaves: int = 31, **settings) -> Boosting:
-        """Trees that spend their leaves on the best splits, down to eight levels."""
-        return cls(max_depth=8, max_leaves=max_leaves, **settings)
+# Below this, starting another task costs more than its share of a pass.
+_ROWS_WORTH_A_TASK = 25_000
 
 
 @dataclass(frozen=True)
 class BoostedTrees:
-    """A fitted model: the starting log-odds and one row of ``splits`` and ``values`` per tree."""
+    """A fitted model: the starting log-odds, and the trees that add to them."""
 
     settings: Boosting
     bins: Bins
     base: float
-    splits: np.ndarray
-    values: np.ndarray
-
-    def first(self, trees: int) -> BoostedTrees:
-        return BoostedTrees(
-            replace(self.settings, trees=trees), self.bins, self.base, self.splits[:trees], self.values[:trees]
-        )
+    trees: list[np.ndarray]
 
     def to_json(self) -> dict:
-        arrays = {"splits": self.splits.tolist(), "values": self.values.tolist()}
-        return {"settings": asdict(self.settings), "axes": self.bins.axes, "base": self.base, **arrays}
+        trees = [tree.tolist() for tree in self.trees]
+        return {"settings": asdict(self.settings), "axes": self.bins.axes, "base": self.base, "trees": trees}
 
     @classmethod
     def from_json(cls, saved: dict) -> BoostedTrees:
-        bins = Bins([Axis(*axis) for axis in saved["axes"]])
-        splits, values = np.array(saved["splits"], np.uint16), np.array(saved["values"], np.float32)
-        return cls(Boosting(**saved["settings"]), bins, saved["base"], splits, values)
+        trees = [np.array(list(map(tuple, tree)), NODE) for tree in saved["trees"]]
+        return cls(Boosting(**saved["settings"]), Bins([Axis(*axis) for axis in saved["axes"]]), saved["base"], trees)
 
-    def probability(self) -> Column:
-        """The chance of label 1, from the column ``features``."""
-        return probabilities({0: [self]}, F.lit(0))[0]
+    def probability(self, features: Column | None = None) -> Column:
+        """The chance of label 1, by default from the column ``features``."""
+        return probabilities({0: [self]}, F.lit(0), features)[0]
 
 
 def feature_array(expressions: Sequence[str]) -> str:
@@ -93,167 +65,125 @@ def feature_array(expressions: Sequence[str]) -> str:
     return array_of(f"double({sql})" for sql in expressions)
 
 
-def probabilities(models: Mapping[int, Sequence[BoostedTrees]], training_set: Column) -> Column:
+def probabilities(
+    models: Mapping[int, Sequence[BoostedTrees]], training_set: Column, features: Column | None = None
+) -> Column:
     """For each row, an array with the chance of label 1 under each model of its training set."""
-    fitted = {key: (found[0].bins, [(m.base, m.splits, m.values) for m in found]) for key, found in models.items()}
+    fitted = {key: (found[0].bins, [(model.base, model.trees) for model in found]) for key, found in models.items()}
     width = len(next(iter(models.values())))
 
     @F.arrow_udf("array<double>")
-    def predict(sets: pa.Array, features: pa.Array) -> pa.Array:
+    def predict(sets: pa.Array, values: pa.Array) -> pa.Array:
         keys, chances = sets.to_numpy(), np.empty((len(sets), width))
         for key in np.unique(keys):
-            bins, trees = fitted[key]
-            rows = np.flatnonzero(keys == key)
-            router = Router(bins, bins.encode(feature_matrix(features.take(rows))), *(splits for _, splits, _ in trees))
-            for position, (base, splits, values) in enumerate(trees):
-                chances[rows, position] = sigmoid(router.add_trees(np.float32(base), splits, values))
+            (bins, found), rows = fitted[key], np.flatnonzero(keys == key)
+            codes = bins.encode(feature_matrix(values.take(rows)))
+            for position, (base, trees) in enumerate(found):
+                chances[rows, position] = sigmoid(add_trees(np.float32(base), trees, codes))
         return pa.ListArray.from_arrays(np.arange(0, chances.size + 1, width, np.int32), chances.ravel())
 
-    return predict(training_set, F.col("features"))
-
-
-class _Growth:
-    """One model while it is fitted: says what it needs from a pass, and grows from the answer."""
-
-    def __init__(self, settings: Boosting, bins: Bins, base: float):
-        self.settings, self.bins, self.base = settings, bins, base
-        heap = 2**settings.max_depth
-        self.splits = np.zeros((settings.trees, heap), np.uint16)
-        self.values = np.zeros((settings.trees, 2 * heap), np.float32)
-        self.merits = np.zeros((settings.trees, heap))
-        self.merits[:, 0] = np.inf
-        # Whether a node weighs enough to be split; lighter ones need no histogram.
-        self.heavy = np.zeros((settings.trees, heap), bool)
-        self.heavy[:, 1] = True
-        self.stride = 1 if settings.overlap else settings.max_depth
-        self.passes = (settings.trees - 1) * self.stride + settings.max_depth
-        self.stored = 0
-
-        rows, columns = (np.random.default_rng([settings.seed, stream]) for stream in range(2))
-        self.lotteries = (rows.integers(2**32, size=settings.trees) | 1).astype(np.uint32)
-        seen = max(1, round(settings.column_share * len(bins.axes)))
-        self.visible = columns.random((settings.trees, len(bins.axes))).argsort(axis=1) < seen
-
-    def finished(self, step: int) -> int:
-        return min(self.settings.trees, max(0, (step - self.settings.max_depth) // self.stride + 1))
-
-    def _growing(self, step: int) -> tuple[slice, np.ndarray]:
-        """The unfinished trees at a step, and the level that each has reached."""
-        trees = slice(self.finished(step), min(self.settings.trees, step // self.stride + 1))
-        return trees, step - np.arange(trees.start, trees.stop) * self.stride
-
-    def request(self, step: int) -> Request:
-        growing, levels = self._growing(step)
-        nodes = np.arange(self.splits.shape[1])
-        waiting = (nodes >> levels[:, None] == 1) & self.heavy[growing]
-        waiting[:, 2:] &= self.splits[growing][:, nodes[2:] // 2] > 0
-        fresh = slice(self.stored, growing.start)
-        return Request(
-            splits=self.splits[fresh],
-            values=self.values[fresh],
-            sprouts=self.splits[growing],
-            waiting=waiting,
-            visible=self.visible[growing],
-            lotteries=self.lotteries[growing],
-            row_share=self.settings.row_share,
-        )
-
-    def absorb(self, step: int, waiting: np.ndarray, findings: np.ndarray) -> None:
-        """Give the waiting nodes their questions, and the oldest tree its values if it is complete."""
-        (growing, levels), heap = self._growing(step), self.splits.shape[1]
-        findings = findings.reshape(waiting.shape)
-        sprouts, nodes = np.nonzero(waiting)
-        trees, found = growing.start + sprouts, findings[sprouts, nodes]
-        self.splits[trees, nodes] = found["question"]
-        self.merits[trees, nodes] = np.minimum(found["gain"], self.merits[trees, nodes // 2])
-        if self.settings.max_leaves:
-            # Best first: a split ranks by the least gain on its path, so none outranks its parent.
-            ranking = np.argsort(-self.merits[growing], axis=1, kind="stable")
-            np.put_along_axis(self.splits[growing], ranking[:, self.settings.max_leaves :], 0, axis=1)
-
-        children = np.zeros((len(findings), 2 * heap), complex)
-        children[sprouts, 2 * nodes], children[sprouts, 2 * nodes + 1] = found["left"], found["total"] - found["left"]
-        self.heavy[growing] |= children.imag[:, :heap] >= 2 * MIN_LEAF_WEIGHT
-        if levels[0] == self.settings.max_depth - 1:
-            self._set_values(growing.start, np.concatenate([findings["total"][0], children[0, heap:]]))
-
-    def _set_values(self, tree: int, sums: np.ndarray) -> None:
-        """A Newton step for every node. A split that was given up leaves its children's rows to it."""
-        for level in range(self.settings.max_depth - 1, 0, -1):
-            sums[2 ** (level - 1) : 2**level] += sums[2**level : 2 ** (level + 1)].reshape(-1, 2).sum(axis=1)
-        sums[0] = 0
-        self.values[tree] = -self.settings.learning_rate * sums.real / (sums.imag + L2_PENALTY)
-
-    def model(self) -> BoostedTrees:
-        return BoostedTrees(self.settings, self.bins, self.base, self.splits, self.values)
-
-
-def _describe_sets(rows: DataFrame, categorical: Sequence[int]) -> dict[int, TrainingSet]:
+    return predict(training_set, F.col("features") if features is None else features)
+
+
+def _describe_sets(rows: DataFrame, categorical: Sequence[int], max_bins: int) -> dict[int, TrainingSet]:
     """Per training set: bins cut at exact quantiles, the log-odds of its labels, and its size."""
-    keys = ["training_set", "feature"]
-    cells = rows.selectExpr("training_set", "label", "posexplode(features) AS (feature, value)")
-    counts = aggregate(cells, [*keys, "value"], "count(1) AS n", "sum(label) AS positives")
+    keys, is_categorical = ["training_set", "feature"], f"array_contains({literals([-1, *categorical])}, feature)"
+    cells = rows.selectExpr("training_sets", "label", "posexplode(features) AS (feature, given)")
+    cells = assign(cells, {"training_set": "explode(training_sets)", "value": f"IF({is_categorical}, NULL, given)"})
+    counts = aggregate(cells, [*keys, "value"], "count(1) AS n", "sum(label) AS positives", "max(given) AS highest")
     weights = {"filled": "IF(value IS NULL, 0, n)", "kinds": "int(value IS NOT NULL)"}
-    is_categorical = f"array_contains({literals([-1, *categorical])}, feature)"
     edge = f"""CASE
-        WHEN {is_categorical} THEN kinds_total <= {MAX_LEVELS} OR filled * {MAX_LEVELS} >= filled_total
         WHEN filled_so_far = filled_total THEN false
-        WHEN kinds_total <= {MAX_BINS} THEN true
-        ELSE filled_so_far * {MAX_BINS} DIV filled_total > (filled_so_far - filled) * {MAX_BINS} DIV filled_total
+        WHEN kinds_total <= {max_bins} THEN true
+        ELSE filled_so_far * {max_bins} DIV filled_total > (filled_so_far - filled) * {max_bins} DIV filled_total
     END"""
     found = aggregate(
         running_totals(counts, keys, "value", weights),
         keys,
         f"sort_array(collect_list(IF({edge}, value, NULL))) AS edges",
-        "bool_or(value IS NULL) AS has_gaps",
-        "max(struct(n, value)).value AS commonest",
+        f"IF({is_categorical}, int(coalesce(max(highest), -1)) + 1, NULL) AS levels",
         "(sum(positives) + 0.5D) / (sum(n - positives) + 0.5D) AS odds",
         "sum(n) AS rows",
     )
     sets = {}
     for key, group in groupby(sorted(found.collect(), key=lambda row: row[:2]), lambda row: row.training_set):
         features = list(group)
-        bins = Bins([Axis(f.edges, f.feature in categorical, f.has_gaps, f.commonest) for f in features])
+        bins = Bins([Axis(feature.edges, feature.levels) for feature in features])
         sets[key] = TrainingSet(bins, float(np.float32(math.log(features[0].odds))), features[0].rows)
     return sets
 
 
+def _grow_by_passes(rows: DataFrame, sets: Mapping[int, TrainingSet], settings: Sequence[Boosting]) -> Trees:
+    growths = {
+        (key, position): Growth(setting, len(found.bins.axes))
+        for key, found in sets.items()
+        for position, setting in enumerate(settings)
+    }
+    trees = {model: growth.trees for model, growth in growths.items()}
+    work = sum(found.rows for found in sets.values())
+    with Blocks(rows, sets, task_count(rows.sparkSession, work, math.ceil(_ROWS_WORTH_A_TASK / len(settings)))) as data:
+        while requests := {model: growth.request for model, growth in growths.items() if growth.request}:
+            for model, findings in data.findings(trees, requests).items():
+                growths[model].absorb(findings)
+    return trees
+
+
+def _grow_side_by_side(rows: DataFrame, sets: Mapping[int, TrainingSet], settings: Sequence[Boosting]) -> Trees:
+    keys = sorted(sets)
+    shares = min(len(settings), math.ceil(3 * rows.sparkSession.sparkContext.defaultParallelism / len(sets)))
+
+    def grow(batches):
+        table = pa.Table.from_batches(batches)
+        place, share = divmod(table["task"][0].as_py(), shares)
+        bins, base, _ = sets[keys[place]]
+        codes, labels = bins.encode(feature_matrix(table["features"].combine_chunks())), table["label"].to_numpy()
+        cells = Cells(bins, codes, table["draw"].to_numpy().astype(np.uint32))
+        for position in range(share, len(settings), shares):
+            growth, margin = Growth(settings[position], len(codes)), np.full(len(labels), base, np.float32)
+            while growth.request:
+                gradients, finished = log_loss_gradients(margin, labels.astype(np.uint8)), len(growth.trees)
+                while len(growth.trees) == finished:
+                    growth.absorb(find_splits(bins, growth.request, cells.histogram(growth.request, gradients)))
+                margin = add_trees(margin, growth.trees[finished:], codes)
+            trees = [tree.tobytes() for tree in growth.trees]
+            yield pa.record_batch({"key": [keys[place]], "position": [position], "trees": [trees]})
+
+    members = assign(rows.select("training_sets", "label", "draw", "features"), {"key": "explode(training_sets)"})
+    first_task = f"int(array_position({literals(keys)}, key) - 1) * {shares}"
+    dealt = assign(members, {"task": f"explode(sequence({first_task}, {first_task} + {shares - 1}))"})
+    grown = dealt.repartitionById(len(keys) * shares, "task").mapInArrow(grow, "key long, position long, trees array<binary>")
+    return {(key, position): [np.frombuffer(tree, NODE) for tree in trees] for key, position, trees in grown.collect()}
+
+
 def fit_many(
     rows: DataFrame, settings: Sequence[Boosting], categorical: Sequence[int] = ()
 ) -> dict[int, list[BoostedTrees]]:
     """Fit every setting on every training set, and return each set's models in the order of ``settings``.
 
-    ``rows`` have ``training_set``, ``label``, a random 64-bit ``draw`` and ``features``. At the
-    positions ``categorical`` the features are level codes, which are split like one-hot indicators.
-    The rows are read twice, so anything costly about them should be materialized.
+    ``rows`` have the ``training_sets`` that they belong to, ``label``, a random 64-bit ``draw`` and
+    ``features``. At the positions ``categorical`` the features are level codes from 0, which are split
+    like one-hot indicators. The rows are read twice, so anything costly about them should be materialized.
     """
-    sets = _describe_sets(rows, categorical)
+    if len({setting.max_bins for setting in settings}) != 1:
+        raise ValueError("Settings that are fitted together must have the same max_bins.")
+    sets = _describe_sets(rows, categorical, settings[0].max_bins)
     if not sets:
         raise UnusableDataError("The training table is empty.")
     longest: dict[Boosting, int] = {}
     for setting in settings:
         shape = replace(setting, trees=0)
         longest[shape] = max(setting.trees, longest.get(shape, 0))
-    grown = [replace(shape, trees=trees) for shape, trees in longest.items()]
-    growths = {key: [_Growth(setting, found.bins, found.base) for setting in grown] for key, found in sets.items()}
-    everyone = [growth for group in growths.values() for growth in group]
-
-    with Blocks(rows, sets, len(grown)) as data:
-        for step in range(max(growth.passes for growth in everyone)):
-            if step and step % data.passes_per_checkpoint == 0:
-                data.advance({key: [growth.request(step) for growth in group] for key, group in growths.items()})
-                for growth in everyone:
-                    growth.stored = growth.finished(step)
-            requests = {key: [growth.request(step) for growth in group] for key, group in growths.items()}
-            for (key, position), findings in data.findings(requests).items():
-                growths[key][position].absorb(step, requests[key][position].waiting, findings)
 
+    small = max(found.rows for found in sets.values()) <= min(_ROWS_WORTH_A_TASK, limit(rows.sparkSession, "rowsPerTask"))
+    grow = _grow_side_by_side if small else _grow_by_passes
+    trees = grow(rows, sets, [replace(shape, trees=count) for shape, count in longest.items()])
     positions = [list(longest).index(replace(setting, trees=0)) for setting in settings]
     return {
-        key: [group[p].model().first(s.trees) for p, s in zip(positions, settings)] for key, group in growths.items()
+        key: [BoostedTrees(s, found.bins, found.base, trees[key, p][: s.trees]) for p, s in zip(positions, settings)]
+        for key, found in sets.items()
     }
 
 
 def fit(rows: DataFrame, settings: Boosting, categorical: Sequence[int] = ()) -> BoostedTrees:
     """Fit one model on rows with ``label``, ``draw`` and ``features``."""
-    return fit_many(assign(rows, {"training_set": "0"}), [settings], categorical)[0][0]
+    return fit_many(assign(rows, {"training_sets": "array(0)"}), [settings], categorical)[0][0]

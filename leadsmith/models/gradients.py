@@ -1,6 +1,6 @@
 """What tasks do in a pass of boosting: sum gradients by node and bin, and find each node's best split.
 
-A gradient and its hessian travel as one complex number. Splits follow the second-order rule of
+A gradient and its hessian are summed as one complex number. Splits follow the second-order rule of
 Chen and Guestrin (2016).
 """
 
@@ -12,7 +12,7 @@ from typing import NamedTuple
 import numpy as np
 from pyspark import cloudpickle
 
-from leadsmith.models.trees import Bins, Router, sigmoid
+from leadsmith.models.trees import Bins, leaves_of, sigmoid
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -20,125 +20,110 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 L2_PENALTY = 1.0
 MIN_LEAF_WEIGHT = 1.0
 
-# What a pass learns about a node: its sums, its best question (0 if none gains), and the sums that go left.
-FINDING = np.dtype([("total", complex), ("question", np.intp), ("gain", float), ("left", complex)])
+# What a pass learns about a node: its sums, its best split with the gain (0 if none), and the sums that go left.
+FINDING = np.dtype([("total", complex), ("gain", float), ("feature", int), ("low", int), ("high", int), ("left", complex)])
+
+# Only the cells that hold rows: their ascending numbers (waiting node, then bin) and their sums.
+Histogram = tuple[np.ndarray, np.ndarray]
 
 # Gradients are multiples of this step. Their sums are then exact, whatever the order of the rows.
 _GRADIENT_STEP = 2.0**-20
 
 
 class Request(NamedTuple):
-    """What one model needs from a pass.
+    """What one model needs from a pass: histograms for the ``waiting`` leaves of its unfinished tree.
 
-    ``splits`` and ``values`` are its trees since the stored log-odds. ``sprouts`` are its unfinished
-    trees. For each of these, ``waiting`` marks the nodes that await a question, ``visible`` the
-    features that it may ask about, and ``lotteries`` decides which rows it sees.
+    ``visible`` marks the features that the tree may ask about, and ``lottery`` decides which rows it sees.
     """
 
-    splits: np.ndarray
-    values: np.ndarray
-    sprouts: np.ndarray
-    waiting: np.ndarray
+    sprout: np.ndarray
+    waiting: list[int]
     visible: np.ndarray
-    lotteries: np.ndarray
+    lottery: np.uint32
     row_share: float
 
-    def sum_count(self, bins: Bins) -> int:
-        return self.waiting.size + np.count_nonzero(self.waiting) * bins.size
-
-    def parts(self, sums: np.ndarray, bins: Bins) -> tuple[np.ndarray, np.ndarray]:
-        """Views of the sums: a total per sprout and node, then a histogram per waiting node."""
-        return sums[: self.waiting.size].reshape(self.waiting.shape), sums[self.waiting.size :].reshape(-1, bins.size)
-
 
-def _log_loss_gradients(margin: np.ndarray, labels: np.ndarray) -> np.ndarray:
+def log_loss_gradients(margin: np.ndarray, labels: np.ndarray) -> np.ndarray:
     chance = sigmoid(margin)
     parts = np.stack([chance - labels, chance * (1 - chance)], axis=1)
     return (np.rint(parts / _GRADIENT_STEP) * _GRADIENT_STEP).astype(float).view(complex)[:, 0]
 
 
-def _bundles(sizes: np.ndarray, capacity: int) -> list[list[int]]:
-    """Group the positions of the sizes above 1, so that a group's product stays within the capacity."""
-    bundles: list[list[int]] = []
-    for position in np.flatnonzero(sizes > 1):
-        bundle = next((b for b in bundles if sizes[b].prod() * sizes[position] <= capacity), None)
-        if bundle is None:
-            bundles.append([position])
-        else:
-            bundle.append(position)
-    return bundles
-
-
-class _Cells:
-    """The bins that a block's rows lie in. Each feature's commonest is left out: it follows from the total."""
-
-    def __init__(self, bins: Bins, codes: np.ndarray):
-        places = np.flatnonzero(codes != bins.commonest[:, None])
-        self.width, self.rows, self.bins = bins.size, places % codes.shape[1], codes.take(places).astype(np.intp)
-        self._weights, self._targets = np.empty(len(places), complex), np.empty(len(places), np.intp)
-
-    def add_to(self, histograms: np.ndarray, gradients: np.ndarray, nodes: np.ndarray, waiting: np.ndarray) -> None:
-        """Add each row's gradient to the histogram of its node, in every tree where that node is waiting.
-
-        Trees with few waiting nodes are tallied in one cross table, whose margins are their histograms.
-        """
-        slots = waiting.cumsum(axis=1) * waiting
-        sizes = slots.max(axis=1) + 1
-        by_tree = np.split(histograms, np.cumsum(sizes - 1))
-        gradients.take(self.rows, out=self._weights, mode="wrap")
-        for bundle in _bundles(sizes, len(self.rows) // (3 * self.width)):
-            table = np.zeros((*sizes[bundle], self.width), complex)
-            steps = np.array(table.strides) // table.itemsize
-            starts = sum((slots[tree] * step).take(nodes[tree]) for tree, step in zip(bundle, steps))
-            starts.take(self.rows, out=self._targets, mode="wrap")
-            self._targets += self.bins
-            np.add.at(table.ravel(), self._targets, self._weights)
-            for tree in bundle:
-                by_tree[tree] += table.reshape(len(table), -1, self.width)[1:].sum(axis=1)
-                table = table.sum(axis=0)
-
-
-def add_gradients(bins: Bins, block: dict[str, np.ndarray], requests: list[Request], sums: list[np.ndarray]) -> None:
-    """Add one block of rows to each model's sums."""
-    router = Router(bins, block["codes"], *(trees for r in requests for trees in (r.splits, r.sprouts)))
-    cells = _Cells(bins, block["codes"])
-    for request, margin, total in zip(requests, block["margins"], sums):
-        if not len(request.sprouts):
-            continue
-        gradients = _log_loss_gradients(router.add_trees(margin, request.splits, request.values), block["labels"])
-        nodes = np.array(list(router.nodes(request.sprouts)), np.intp)
+class Cells:
+    """The bins that a block's rows lie in. One common bin of each feature is left out: it follows from the total."""
+
+    def __init__(self, bins: Bins, codes: np.ndarray, draws: np.ndarray):
+        self.size, self.codes, self.draws = bins.size, codes, draws
+        some = np.sort(codes[:, :63], axis=1)
+        common = some[:, some.shape[1] // 2]
+        rows = [np.flatnonzero(column != skipped) for column, skipped in zip(codes, common)]
+        listed = [bins.starts + common, *(column.take(own) + start for column, own, start in zip(codes, rows, bins.starts))]
+        self.rows, listed = np.concatenate(rows), np.concatenate(listed)
+        # A category may have far more levels than a block has rows.
+        self.bins, columns = np.unique(listed, return_inverse=True) if bins.size > len(listed) else (np.arange(bins.size), listed)
+        self.common, self.columns = columns[: len(codes)], columns[len(codes) :]
+        self.firsts = np.searchsorted(self.bins, bins.starts)
+
+    def histogram(self, request: Request, gradients: np.ndarray) -> Histogram:
+        idle, width = len(request.waiting), len(self.bins)
+        slots = np.full(len(request.sprout), idle)
+        slots[request.waiting] = np.arange(idle)
+        slots = slots.take(leaves_of(request.sprout, self.codes))
         if request.row_share < 1:
-            # Rows outside a tree's sample go to node 0, which is no part of the tree.
-            nodes *= block["draws"] * request.lotteries[:, None] < int(request.row_share * 2**32)
-        by_node, histograms = request.parts(total, bins)
-        for totals, reached in zip(by_node, nodes):
-            np.add.at(totals, reached, gradients)
-        cells.add_to(histograms, gradients, nodes, request.waiting)
+            slots[self.draws * request.lottery >= int(request.row_share * 2**32)] = idle
+
+        table, totals = np.zeros((idle + 1, width), complex), np.zeros(idle + 1, complex)
+        np.add.at(totals, slots, gradients)
+        np.add.at(table.ravel(), (slots * width).take(self.rows) + self.columns, gradients.take(self.rows))
+        table[:, self.common] = totals[:, None] - np.add.reduceat(table, self.firsts, axis=1)
+        filled = np.flatnonzero(table[:idle] != 0)
+        nodes, columns = np.divmod(filled, width)
+        return nodes * self.size + self.bins[columns], table.take(filled)
+
+
+def add_histograms(one: Histogram, other: Histogram) -> Histogram:
+    cells, sums = map(np.concatenate, zip(one, other))
+    order = np.argsort(cells, kind="stable")
+    firsts = np.flatnonzero(np.diff(cells[order], prepend=-1))
+    return cells[order[firsts]], np.add.reduceat(sums[order], firsts)
 
 
 def _score(sums: np.ndarray) -> np.ndarray:
     return sums.real**2 / (sums.imag + L2_PENALTY)
 
 
-def find_splits(bins: Bins, request: Request, sums: np.ndarray) -> np.ndarray:
-    """From the sums over all rows: a `FINDING` per sprout and node."""
-    by_node, histograms = request.parts(sums, bins)
-    sprouts, nodes = np.nonzero(request.waiting)
-    totals = by_node[sprouts, nodes, None]
-    running = np.zeros((len(histograms), bins.size + 2), complex)
-    running[:, 1:-1] = histograms
-    running[:, bins.commonest.astype(np.intp) + 1] = totals - np.add.reduceat(histograms, bins.starts, axis=1)
-    running = running.cumsum(axis=1)
-
-    left = running.take(bins.low + bins.span + 1, axis=1) - running.take(bins.low, axis=1)
-    left[:, 0] = 0
-    right = totals - left
-    allowed = (np.minimum(left.imag, right.imag) >= MIN_LEAF_WEIGHT) & request.visible[:, bins.feature][sprouts]
-    gains = (_score(left) + _score(right) - _score(totals)) * allowed
-    best = (np.arange(len(gains)), gains.argmax(axis=1))
-
-    findings = np.zeros(by_node.shape, FINDING)
-    findings["total"] = by_node
-    for name, found in (("question", best[1]), ("gain", gains[best]), ("left", left[best])):
-        findings[name][sprouts, nodes] = found
+def _gains(left: np.ndarray, total: np.ndarray) -> np.ndarray:
+    right = total - left
+    return (_score(left) + _score(right) - _score(total)) * (np.minimum(left.imag, right.imag) >= MIN_LEAF_WEIGHT)
+
+
+def find_splits(bins: Bins, request: Request, histogram: Histogram) -> np.ndarray:
+    """From the sums over all rows: a `FINDING` per waiting node.
+
+    A category sends one level left. A number sends left its bins up to one, with or without the gaps.
+    """
+    (cells, sums), findings = histogram, np.zeros(len(request.waiting), FINDING)
+    if not len(cells):
+        return findings
+    nodes, places = np.divmod(cells, bins.size)
+    features = np.searchsorted(bins.starts, places, "right") - 1
+    high, categorical = places - bins.starts[features], bins.categorical[features]
+    firsts = np.flatnonzero(np.diff(cells - high, prepend=-1))
+    sizes, running = np.diff(firsts, append=len(cells)), sums.cumsum()
+    totals = np.repeat(np.add.reduceat(sums, firsts), sizes)
+
+    low, left = high * categorical, np.where(categorical, sums, running - np.repeat((running - sums)[firsts], sizes))
+    gains = _gains(left, totals)
+    gaps = np.repeat(sums[firsts] * ((high == 0) & ~categorical)[firsts], sizes)
+    gapped = np.flatnonzero(gaps != 0)
+    without = _gains(left[gapped] - gaps[gapped], totals[gapped])
+    better = gapped[without > gains[gapped]]
+    gains[gapped], low[better], left[better] = np.maximum(gains[gapped], without), 1, left[better] - gaps[better]
+    gains *= request.visible[features]
+
+    starts = np.flatnonzero(np.diff(nodes, prepend=-1))
+    winners = np.flatnonzero(gains == np.repeat(np.maximum.reduceat(gains, starts), np.diff(starts, append=len(cells))))
+    best = winners[np.searchsorted(winners, starts)]
+    for name, found in zip(FINDING.names, (totals, gains, features, low, high, left)):
+        findings[name][nodes[best]] = found[best]
     return findings

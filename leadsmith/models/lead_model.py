@@ -1,21 +1,78 @@
-"""The model that scores raw leads: a fitted preparation and boosted trees, kept as one unit."""
+"""The classifier of leads: as a pipeline stage on prepared columns, and as one unit with its preparation."""
 
 from __future__ import annotations
 
+from dataclasses import asdict
+
 from pyspark.ml import Estimator, Model
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from leadsmith.models import boosting
 from leadsmith.models.boosting import BoostedTrees, Boosting
-from leadsmith.models.preparation import Preparation, PreparationModel
+from leadsmith.models.preparation import Preparation, PreparationModel, categorical_positions, prepared_features
+from leadsmith.models.saving import SavableStage
 from leadsmith.operators.sampling import with_draw
 from leadsmith.runtime import materialize
+from leadsmith.schema import LEAD_ROLES, Roles
 from leadsmith.sources.folders import read_json, require, write_json
+from leadsmith.sources.tables import with_label
 
 PRODUCTION = Boosting(trees=100, max_depth=3, learning_rate=0.1)
 
 
-class LeadClassifier(Estimator):
+def _read_settings(spark: SparkSession, location: str) -> Boosting:
+    return Boosting(**read_json(spark, require(spark, f"{location}/settings.json", "saved classifier")))
+
+
+def _read_trees(spark: SparkSession, location: str) -> BoostedTrees:
+    return BoostedTrees.from_json(read_json(spark, require(spark, f"{location}/trees.json", "saved model")))
+
+
+class BoostedClassifier(Estimator, SavableStage):
+    """The stage that follows a `Preparation` of the same roles. It learns ``label``, or without one the target."""
+
+    def __init__(self, roles: Roles = LEAD_ROLES, settings: Boosting = PRODUCTION):
+        super().__init__()
+        self.roles, self.settings = roles, settings
+
+    def _fit(self, dataset: DataFrame) -> BoostedModel:
+        labelled = dataset if "label" in dataset.columns else with_label(dataset)
+        rows = labelled.withColumn("features", F.expr(prepared_features(self.roles)))
+        if "draw" not in rows.columns:
+            rows = with_draw(rows.select("label", "features"), self.settings.seed)
+        rows = materialize(rows.select("label", "draw", "features"))
+        return BoostedModel(self.roles, boosting.fit(rows, self.settings, categorical_positions(self.roles)))
+
+    def write_to(self, spark: SparkSession, location: str) -> None:
+        Preparation(self.roles).write_to(spark, location)
+        write_json(spark, f"{location}/settings.json", asdict(self.settings))
+
+    @classmethod
+    def read_from(cls, spark: SparkSession, location: str) -> BoostedClassifier:
+        return cls(Preparation.read_from(spark, location).roles, _read_settings(spark, location))
+
+
+class BoostedModel(Model, SavableStage):
+    """`transform` adds ``probability`` to prepared leads."""
+
+    def __init__(self, roles: Roles, trees: BoostedTrees):
+        super().__init__()
+        self.roles, self.trees = roles, trees
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        return dataset.withColumn("probability", self.trees.probability(F.expr(prepared_features(self.roles))))
+
+    def write_to(self, spark: SparkSession, location: str) -> None:
+        Preparation(self.roles).write_to(spark, location)
+        write_json(spark, f"{location}/trees.json", self.trees.to_json())
+
+    @classmethod
+    def read_from(cls, spark: SparkSession, location: str) -> BoostedModel:
+        return cls(Preparation.read_from(spark, location).roles, _read_trees(spark, location))
+
+
+class LeadClassifier(Estimator, SavableStage):
     """Fits a `LeadModel` on raw leads with a ``label``."""
 
     def __init__(self, preparation: Preparation | None = None, settings: Boosting = PRODUCTION):
@@ -23,13 +80,18 @@ class LeadClassifier(Estimator):
         self.preparation, self.settings = preparation or Preparation(), settings
 
     def _fit(self, dataset: DataFrame) -> LeadModel:
-        rows = dataset if "draw" in dataset.columns else with_draw(dataset, self.settings.seed)
-        prepared = self.preparation.fit(rows)
-        features = materialize(prepared.features(rows, ["label", "draw"]))
-        return LeadModel(prepared, boosting.fit(features, self.settings, prepared.categorical))
+        prepared = self.preparation.fit(dataset)
+        return LeadModel(prepared, BoostedClassifier(prepared.roles, self.settings).fit(prepared.transform(dataset)).trees)
+
+    def write_to(self, spark: SparkSession, location: str) -> None:
+        BoostedClassifier(self.preparation.roles, self.settings).write_to(spark, location)
+
+    @classmethod
+    def read_from(cls, spark: SparkSession, location: str) -> LeadClassifier:
+        return cls(Preparation.read_from(spark, location), _read_settings(spark, location))
 
 
-class LeadModel(Model):
+class LeadModel(Model, SavableStage):
     """`transform` adds ``probability`` to raw leads, and changes nothing else."""
 
     def __init__(self, preparation: PreparationModel, trees: BoostedTrees):
@@ -40,11 +102,11 @@ class LeadModel(Model):
         prepared = self.preparation.features(dataset, dataset.columns)
         return prepared.withColumn("probability", self.trees.probability()).drop("features")
 
-    def save(self, location: str) -> None:
-        self.preparation.save(f"{location}/preparation")
-        write_json(self.preparation.vocabulary.table.sparkSession, f"{location}/trees.json", self.trees.to_json())
+    def write_to(self, spark: SparkSession, location: str) -> None:
+        self.preparation.write_to(spark, f"{location}/preparation")
+        write_json(spark, f"{location}/trees.json", self.trees.to_json())
 
     @classmethod
-    def load(cls, spark: SparkSession, location: str) -> LeadModel:
-        trees = BoostedTrees.from_json(read_json(spark, require(spark, f"{location}/trees.json", "saved model")))
-        return cls(PreparationModel.load(spark, f"{location}/preparation"), trees)
+    def read_from(cls, spark: SparkSession, location: str) -> LeadModel:
+        trees = _read_trees(spark, location)
+        return cls(PreparationModel.read_from(spark, f"{location}/preparation"), trees)

@@ -16,6 +16,7 @@ from leadsmith.errors import UnusableDataError
 from leadsmith.functions.sql import aggregate, assign, by_column, ident, literals
 from leadsmith.functions.values import clip, rank_of, rescale
 from leadsmith.models.boosting import feature_array
+from leadsmith.models.saving import SavableStage
 from leadsmith.operators.counts import count_levels, count_numbers, figures_by_column, recount, summarise
 from leadsmith.operators.encoding import Vocabulary, encode_ranks
 from leadsmith.operators.imputation import Fill, Imputer, was_flagged
@@ -35,21 +36,31 @@ def _feature_columns(table: DataFrame, roles: Roles) -> DataFrame:
     """The table with every feature in its type. An absent feature counts as missing in all rows."""
     found = dict(table.dtypes)
     types = {**dict.fromkeys(roles.numeric, "double"), **dict.fromkeys(roles.text, "string")}
-    return assign(table, {c: conform(c, found, kind) for c, kind in types.items() if found.get(c) != kind})
+    differing = {column: kind for column, kind in types.items() if found.get(column) != kind}
+    return assign(table, {column: conform(column, found, kind, roles.binary) for column, kind in differing.items()})
 
 
-class Preparation(Estimator):
+def prepared_features(roles: Roles) -> str:
+    """SQL over prepared columns for the array that a booster reads."""
+    return feature_array([*map(ident, roles.features), *map(was_flagged, roles.numeric)])
+
+
+def categorical_positions(roles: Roles) -> list[int]:
+    return [position for position, column in enumerate(roles.features) if column in roles.nominal]
+
+
+class Preparation(Estimator, SavableStage):
     """The recipe: which columns are features, and in which role."""
 
     def __init__(self, roles: Roles = LEAD_ROLES):
         super().__init__()
         self.roles = roles
 
-    def save(self, spark: SparkSession, location: str) -> None:
+    def write_to(self, spark: SparkSession, location: str) -> None:
         write_json(spark, f"{location}/roles.json", asdict(self.roles))
 
     @classmethod
-    def load(cls, spark: SparkSession, location: str) -> Preparation:
+    def read_from(cls, spark: SparkSession, location: str) -> Preparation:
         """Read the recipe of a saved preparation, fitted or not."""
         return cls(Roles.from_json(read_json(spark, require(spark, f"{location}/roles.json", "saved preparation"))))
 
@@ -102,7 +113,7 @@ class Preparation(Estimator):
         return PreparationModel(roles, imputer, fences, ranges, vocabulary)
 
 
-class PreparationModel(Model):
+class PreparationModel(Model, SavableStage):
     """A fitted preparation.
 
     `transform` turns numeric, binary and ordinal features into scaled doubles and nominal ones into
@@ -125,16 +136,11 @@ class PreparationModel(Model):
         """The column behind each entry of ``features``. Missing flags come last."""
         return (*self.roles.features, *self.roles.numeric)
 
-    @property
-    def categorical(self) -> list[int]:
-        return [position for position, column in enumerate(self.roles.features) if column in self.roles.nominal]
-
     def features(self, table: DataFrame, keep: Sequence[str]) -> DataFrame:
         """The columns ``keep``, unchanged, and the array ``features`` that a booster reads."""
         present = [column for column in self.roles.features if column in table.columns]
         kept = table.selectExpr(f"struct({', '.join(map(ident, keep))}) AS _kept", *present)
-        values = [*map(ident, self.roles.features), *map(was_flagged, self.roles.numeric)]
-        return self.transform(kept).selectExpr("_kept.*", f"{feature_array(values)} AS features")
+        return self.transform(kept).selectExpr("_kept.*", f"{prepared_features(self.roles)} AS features")
 
     def figures(self) -> DataFrame:
         """One row per feature with what was learnt about it."""
@@ -150,9 +156,8 @@ class PreparationModel(Model):
         offset = by_column({column: str(start) for column, start in self.vocabulary.offsets.items()})
         return self.vocabulary.numbered().selectExpr(f"code + {offset} AS slot", "column_name", "level")
 
-    def save(self, location: str) -> None:
-        spark = self.vocabulary.table.sparkSession
-        Preparation(self.roles).save(spark, location)
+    def write_to(self, spark: SparkSession, location: str) -> None:
+        Preparation(self.roles).write_to(spark, location)
         figures = {"fills": self.imputer.fills, "fences": self.fences, "ranges": self.ranges}
         write_json(spark, f"{location}/figures.json", figures)
         self.vocabulary.table.write.parquet(f"{location}/levels")
@@ -160,8 +165,8 @@ class PreparationModel(Model):
             self.imputer.donors.write.parquet(f"{location}/donors")
 
     @classmethod
-    def load(cls, spark: SparkSession, location: str) -> PreparationModel:
-        roles = Preparation.load(spark, location).roles
+    def read_from(cls, spark: SparkSession, location: str) -> PreparationModel:
+        roles = Preparation.read_from(spark, location).roles
         saved = read_json(spark, require(spark, f"{location}/figures.json", "fitted preparation"))
         fills = {column: Fill(*fill) for column, fill in saved["fills"].items()}
         has_donors = any(fill.strategy == "neighbours" for fill in fills.values())

@@ -46,7 +46,7 @@ class ModelRegistry:
         }
 
         def write(folder: str) -> None:
-            model.save(folder)
+            model.write_to(self.spark, folder)
             write_json(self.spark, f"{folder}/run.json", run)
 
         self.models.commit(write, run["run_id"])
@@ -67,7 +67,7 @@ class ModelRegistry:
     def load(self, version: int | None = None) -> LeadModel:
         """The served model, or an earlier version."""
         location = self.models.latest("saved model") if version is None else self.models.path(version)
-        return LeadModel.load(self.spark, location)
+        return LeadModel.read_from(self.spark, location)
 
     def runs(self) -> DataFrame:
         return self.log.read()

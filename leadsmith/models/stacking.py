@@ -9,15 +9,15 @@ from pyspark.sql import functions as F
 
 from leadsmith.functions.sql import array_of, assign, literals
 from leadsmith.models.boosting import Boosting, feature_array, fit_many, probabilities
-from leadsmith.models.classifiers import random_forest
-from leadsmith.models.regressions import fit_regressions, regression_chance
+from leadsmith.models.classifiers import logistic_regression
+from leadsmith.models.forests import fit_forest
 from leadsmith.operators.sampling import FOLDS, inner_fold_of
 from leadsmith.runtime import in_parallel, materialize, measure, task_count
 
 BASE_COLUMNS = ("logistic_probability", "forest_probability", "boosting_probability")
 
-# Every task of a forest sends statistics for all its nodes, and the forests already run side by side.
-_ROWS_WORTH_A_FOREST_TASK = 100_000
+# The sets are fitted side by side, so each needs few tasks of its own.
+_ROWS_WORTH_A_TASK = 100_000
 
 
 def with_nested_folds(rows: DataFrame, folds: int) -> DataFrame:
@@ -44,23 +44,19 @@ def cross_validate_stack(
     """Add the base models' chances and the meta model's ``probability``, each fitted without the row's fold.
 
     ``rows`` come from `stratified_folds` and have ``features``. They are stored once, however many
-    training sets they belong to. All regressions share their passes, and so do all boosters.
+    training sets they belong to, and all boosters share their passes over them.
     """
     spark, sets = rows.sparkSession, range(folds * (folds + 1))
-    nested, size = measure(with_nested_folds(rows, folds), width="coalesce(max(size(features)), 0)")
-    regressions = fit_regressions(nested, sets, size["width"])
-    few_tasks = nested.coalesce(task_count(spark, size["rows"], _ROWS_WORTH_A_FOREST_TASK))
-
-    def fit_boosters() -> dict:
-        return fit_many(assign(nested, {"training_set": "explode(training_sets)"}), [base])
+    nested, size = measure(with_nested_folds(rows, folds))
+    few_tasks = nested.coalesce(task_count(spark, size["rows"], _ROWS_WORTH_A_TASK))
 
     def score_with_others(key: int) -> DataFrame:
-        forest = random_forest(few_tasks.where(f"array_contains(training_sets, {key})"))
+        training = few_tasks.where(f"array_contains(training_sets, {key})")
         held_out = few_tasks.where(f"array_contains(scored_by, {key})").drop("training_sets", "scored_by")
-        scored = assign(held_out, {"scorer": str(key), BASE_COLUMNS[0]: regression_chance(regressions[key])})
-        return materialize(forest.score(scored, BASE_COLUMNS[1]))
+        scored = logistic_regression(training).score(assign(held_out, {"scorer": str(key)}), BASE_COLUMNS[0])
+        return materialize(fit_forest(training).score(scored, BASE_COLUMNS[1]))
 
-    fits = [fit_boosters, *(partial(score_with_others, key) for key in sets)]
+    fits = [partial(fit_many, nested, [base]), *(partial(score_with_others, key) for key in sets)]
     boosters, *parts = in_parallel(spark, lambda fit: fit(), fits)
     scored = reduce(DataFrame.unionByName, parts)
     scored = scored.withColumn(BASE_COLUMNS[2], probabilities(boosters, F.col("scorer"))[0])

@@ -1,14 +1,14 @@
 """Binning a block of rows, and routing it through boosted trees.
 
-A tree is two arrays in heap order, where node 1 is the root and node ``i`` has the children
-``2i`` and ``2i + 1``: ``split`` numbers each node's question (0 for a leaf), and ``value`` is what
-a leaf adds to the log-odds.
+A tree is a list of nodes with the root first. A node sends a row to the child ``left`` if the row's
+bin of ``feature`` lies from ``low`` to ``high``, and otherwise to the node after that child. In a
+leaf ``left`` is 0, and ``value`` is what the leaf adds to the log-odds.
 """
 
 from __future__ import annotations
 
 import sys
-from collections.abc import Iterator
+from collections.abc import Iterable, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -17,94 +17,79 @@ from pyspark import cloudpickle
 # Executors get these functions with each task, so they need no copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# Trees are routed in groups of about this many nodes, whose bitmaps fit the processor's cache.
-_NODES_AT_ONCE = 256
+NODE = np.dtype([("feature", "<i4"), ("low", "<i4"), ("high", "<i4"), ("left", "<i4"), ("value", "<f4")])
 
 
 class Axis(NamedTuple):
-    """How a feature is binned: by upper ``edges``, or if ``categorical`` with a bin for each code in them."""
+    """How a feature is binned: a number by its upper ``edges``, a category with a bin for each of its ``levels``.
+
+    Bin 0 holds the gaps and the levels that training did not see.
+    """
 
     edges: list[float]
-    categorical: bool
-    has_gaps: bool
-    commonest: float | None
+    levels: int | None = None
+
+    @property
+    def size(self) -> int:
+        return len(self.edges) + 2 if self.levels is None else self.levels + 1
+
+    def encode(self, values: np.ndarray) -> np.ndarray:
+        if self.levels is None:
+            return np.where(np.isnan(values), 0, np.searchsorted(self.edges, values) + 1)
+        return np.where((values >= 0) & (values < self.levels), values + 1, 0)
 
 
 class Bins:
-    """The bins of all features, numbered through, and the questions that a tree may ask of them.
+    """The bins of all features. ``starts`` numbers them through, for histograms."""
 
-    A question sends a row left if its bin lies from ``low`` to ``low + span``. Gaps have the first
-    bin of their feature, and may be sent either way.
-    """
+    def __init__(self, axes: Sequence[Axis]):
+        self.axes = list(axes)
+        sizes = np.array([axis.size for axis in axes])
+        self.starts, self.size, self.dtype = sizes.cumsum() - sizes, int(sizes.sum()), np.min_scalar_type(sizes.max())
+        self.categorical = np.array([axis.levels is not None for axis in axes])
+
+    @classmethod
+    def refining(cls, several: Iterable[Bins]) -> Bins:
+        """Bins with the edges of all the given ones, in which rows can be stored once for all."""
+
+        def merged(*axes: Axis) -> Axis:
+            levels = None if axes[0].levels is None else max(axis.levels for axis in axes)
+            return Axis(sorted({edge for axis in axes for edge in axis.edges}), levels)
 
-    def __init__(self, axes: list[Axis]):
-        self.axes = axes
-        self.starts = np.zeros(len(axes), np.intp)
-        self.size = 0
-        questions = []
-        for feature, axis in enumerate(axes):
-            start = self.starts[feature] = self.size
-            if not axis.categorical:
-                self.size += axis.has_gaps + len(axis.edges) + 1
-                lows = (start, start + 1) if axis.has_gaps else (start,)
-                questions += [(feature, low, high - low) for low in lows for high in range(low, self.size - 1)]
-            else:
-                self.size += len(axis.edges) + 1
-                questions += [(feature, low, 0) for low in range(start, self.size)]
-        self.feature, self.low, self.span = np.array([(0, 0, self.size), *questions]).T
-        self.dtype = np.min_scalar_type(self.size)
-        self.bounds = np.array([self.low, self.span], self.dtype)
-        self.commonest = self.encode(np.array([[axis.commonest for axis in axes]], float))[:, 0]
+        return cls(list(map(merged, *(bins.axes for bins in several))))
 
     def encode(self, values: np.ndarray) -> np.ndarray:
         """Turn rows x features of values, with NaN for gaps, into features x rows of bins."""
-        codes = np.empty(values.shape[::-1], self.dtype)
-        for feature, (axis, column) in enumerate(zip(self.axes, values.T)):
-            place = np.searchsorted(axis.edges, column)
-            if axis.categorical:
-                found = np.where(np.append(axis.edges, np.nan).take(place) == column, place + 1, 0)
-            else:
-                found = np.where(np.isnan(column), 0, place + axis.has_gaps)
-            codes[feature] = self.starts[feature] + found
-        return codes
-
-    def add_trees(self, codes: np.ndarray, margin: np.ndarray, splits: np.ndarray, values: np.ndarray) -> np.ndarray:
-        """The log-odds of the rows after some more trees."""
-        return Router(self, codes, splits).add_trees(margin, splits, values)
-
-
-class Router:
-    """A block's answers to the questions of some trees, as bitmaps, so that each is asked only once."""
-
-    def __init__(self, bins: Bins, codes: np.ndarray, *splits: np.ndarray):
-        is_asked = np.zeros(len(bins.feature), bool)
-        for questions in (0, *splits):
-            is_asked[questions] = True
-        low, span = bins.bounds[:, is_asked, None]
-        # Bins are unsigned, so those below ``low`` wrap around and exceed the span too.
-        right = np.packbits(codes[bins.feature[is_asked]] - low > span, axis=1)
-        self.rows, self.place, self.sides = codes.shape[1], is_asked.cumsum() - 1, np.stack([~right, right], axis=1)
-        # A leaf sends no row either way.
-        self.sides[0] = 0
-
-    def nodes(self, splits: np.ndarray) -> Iterator[np.ndarray]:
-        """For each tree, the node at which each row stops."""
-        group_size = max(1, _NODES_AT_ONCE // splits.shape[1])
-        for start in range(0, len(splits), group_size):
-            trees = splits[start : start + group_size]
-            reached = np.full((len(trees), 1, self.sides.shape[2]), 255, np.uint8)
-            node = np.ones((len(trees), self.rows), np.min_scalar_type(2 * splits.shape[1] - 1))
-            while (level := trees[:, reached.shape[1] : 2 * reached.shape[1]]).any():
-                sides = reached[:, :, None] & self.sides[self.place[level]]
-                turns = np.unpackbits(np.bitwise_or.reduce(sides, axis=1), axis=2, count=self.rows)
-                node += node * (turns[:, 0] | turns[:, 1]) + turns[:, 1]
-                reached = sides.reshape(len(trees), -1, sides.shape[3])
-            yield from node
-
-    def add_trees(self, margin: np.ndarray, splits: np.ndarray, values: np.ndarray) -> np.ndarray:
-        for value, node in zip(values, self.nodes(splits)):
-            margin = margin + value.take(node)
-        return margin
+        return np.array([axis.encode(column) for axis, column in zip(self.axes, values.T)], self.dtype)
+
+    def recode(self, finer: Bins, codes: np.ndarray) -> np.ndarray:
+        """These bins of rows that are stored in `refining` ones."""
+        recoded = np.empty(codes.shape, self.dtype)
+        for feature, (own, fine) in enumerate(zip(self.axes, finer.axes)):
+            same = own.edges == fine.edges
+            recoded[feature] = codes[feature] if same else own.encode(np.r_[np.nan, fine.edges, np.inf])[codes[feature]]
+        return recoded
+
+
+def goes_right(codes: np.ndarray, feature: int, low: int, high: int) -> np.ndarray:
+    # Bins are unsigned, so those below ``low`` wrap around and exceed the span too.
+    return codes[feature] - low > high - low
+
+
+def leaves_of(tree: np.ndarray, codes: np.ndarray) -> np.ndarray:
+    """The node at which each row stops."""
+    nodes = np.zeros(codes.shape[1], np.min_scalar_type(len(tree)))
+    for node, (feature, low, high, left, _) in enumerate(tree.tolist()):
+        if left:
+            nodes += (nodes == node) * (goes_right(codes, feature, low, high) + nodes.dtype.type(left - node))
+    return nodes
+
+
+def add_trees(margin: np.ndarray | np.float32, trees: Iterable[np.ndarray], codes: np.ndarray) -> np.ndarray:
+    """The log-odds of the rows after some more trees."""
+    for tree in trees:
+        margin = margin + tree["value"].take(leaves_of(tree, codes))
+    return margin
 
 
 def sigmoid(margin: np.ndarray) -> np.ndarray:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Collection, Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,8 +11,7 @@ from leadsmith.functions.labels import LABEL, strict_label
 from leadsmith.functions.numbers import parse_number
 from leadsmith.functions.sql import aggregate, assign, ident
 from leadsmith.functions.values import nan_to_null, present
-from leadsmith.runtime import split_long_methods
-from leadsmith.schema import ALIASES, LEAD_TYPES, TARGET
+from leadsmith.schema import ALIASES, BINARY, BINARY_LEVELS, LEAD_TYPES, TARGET
 from leadsmith.sources.csv_files import read_lead_csv
 from leadsmith.sources.database import is_database, read_database_table
 from leadsmith.sources.folders import VersionedFolder, require
@@ -20,7 +19,6 @@ from leadsmith.sources.folders import VersionedFolder, require
 
 def read_table(spark: SparkSession, location: str) -> DataFrame:
     """Read a Parquet table, a ``jdbc:`` location, or leads from one ending in ``.csv``, with lower-case names."""
-    split_long_methods(spark)
     if is_database(location):
         return lower_names(read_database_table(spark, location))
     require(spark, location, "table")
@@ -37,14 +35,20 @@ def lower_names(table: DataFrame) -> DataFrame:
     return table if names == table.columns else table.toDF(*names)
 
 
-def conform(column: str, found: Mapping[str, str], kind: str) -> str:
-    """SQL for a column in the wanted type: null if absent, and null for values that do not fit."""
+def conform(column: str, found: Mapping[str, str], kind: str, binary: Collection[str] = BINARY) -> str:
+    """SQL for a column in the wanted type: null if absent, and null for values that do not fit.
+
+    A ``binary`` column that comes as numbers or booleans says Yes by 1 or true, and No by 0 or false.
+    """
     if column not in found:
         return f"CAST(NULL AS {kind})"
     if found[column] == kind:
         return ident(column)
     if found[column] == "string" and kind in ("int", "bigint", "double"):
         return parse_number(ident(column), kind)
+    if column in binary and kind == "string":
+        no, yes = BINARY_LEVELS
+        return f"CASE try_cast({ident(column)} AS double) WHEN 0 THEN '{no}' WHEN 1 THEN '{yes}' END"
     return f"try_cast({ident(column)} AS {kind})"
 
 

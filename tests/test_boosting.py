@@ -13,16 +13,17 @@ from leadsmith.models import boosting
 from leadsmith.models.blocks import Blocks
 from leadsmith.models.boosting import BoostedTrees, Boosting
 from leadsmith.models.shapley import with_shapley_values
+from leadsmith.models.trees import add_trees, goes_right
 from leadsmith.runtime import small_table
 from tests.support import TIGHT_LIMITS, limits, pairwise_auc
 
 CATEGORY = 2
-ONE_BY_ONE = Boosting(trees=4, max_depth=3, learning_rate=0.3, overlap=False)
-OVERLAPPING = Boosting(trees=10, max_depth=3, learning_rate=0.3)
+DEFAULT = Boosting()
+LONGER = Boosting(trees=10, max_depth=3, learning_rate=0.3)
 SHORTER = Boosting(trees=4, max_depth=3, learning_rate=0.3)
 SAMPLED = Boosting(trees=10, max_depth=3, learning_rate=0.3, row_share=0.8, column_share=0.5)
 LEAFWISE = Boosting.leafwise(max_leaves=5, trees=5)
-SETTINGS = [ONE_BY_ONE, OVERLAPPING, SHORTER, SAMPLED, LEAFWISE]
+SETTINGS = [DEFAULT, LONGER, SHORTER, SAMPLED, LEAFWISE]
 
 
 def cases(count: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
@@ -34,122 +35,158 @@ def cases(count: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
     return x, (random.logistic(size=count) < odds).astype(int)
 
 
-def as_rows(spark, x: np.ndarray, labels: np.ndarray, training_set: int = 0):
+def as_rows(spark, x: np.ndarray, labels: np.ndarray, training_sets: tuple[int, ...] = (0,)):
     draws = np.random.default_rng(0).integers(-(2**62), 2**62, len(x)).tolist()
     features = np.where(np.isnan(x), None, x).tolist()
-    rows = zip([training_set] * len(x), labels.tolist(), draws, features)
-    return small_table(spark, rows, "training_set int, label int, draw bigint, features array<double>")
+    rows = zip([training_sets] * len(x), labels.tolist(), draws, features)
+    return small_table(spark, rows, "training_sets array<int>, label int, draw bigint, features array<double>")
 
 
 def log_odds(model: BoostedTrees, x: np.ndarray) -> np.ndarray:
-    return model.bins.add_trees(model.bins.encode(x), model.base, model.splits, model.values)
+    return add_trees(model.base, model.trees, model.bins.encode(x))
+
+
+def depth_of(tree: np.ndarray, node: int = 0) -> int:
+    left = tree["left"][node]
+    return left and 1 + max(depth_of(tree, left), depth_of(tree, left + 1))
 
 
 @pytest.fixture(scope="module")
 def models(spark) -> dict[Boosting, BoostedTrees]:
-    rows = as_rows(spark, *cases(400, 1)).unionByName(as_rows(spark, *cases(90, 2), training_set=1))
+    rows = as_rows(spark, *cases(400, 1)).unionByName(as_rows(spark, *cases(90, 2), training_sets=(1,)))
     return dict(zip(SETTINGS, boosting.fit_many(rows, SETTINGS, [CATEGORY])[0]))
 
 
 def plain_booster(x: np.ndarray, labels: np.ndarray, settings: Boosting) -> np.ndarray:
-    """The training rows' log-odds under textbook second-order boosting with exhaustive splits."""
+    """The training rows' log-odds under textbook second-order boosting: exhaustive splits, the best leaf first."""
     questions = [x[:, CATEGORY] == level for level in np.unique(x[:, CATEGORY])]
     for column in np.delete(x, CATEGORY, axis=1).T:
         below = [column <= cut for cut in (-np.inf, *np.unique(column))]
         questions += [*below, *(side | np.isnan(column) for side in below)]
 
-    def grow(rows: np.ndarray, chance: np.ndarray, depth: int) -> np.ndarray:
+    def grow(chance: np.ndarray) -> np.ndarray:
         gradient, hessian = chance - labels, chance * (1 - chance)
 
         def score(*parts: np.ndarray) -> float:
             return sum(gradient[part].sum() ** 2 / (hessian[part].sum() + 1) for part in parts)
 
-        halves = [(rows & question, rows & ~question) for question in questions]
-        allowed = [pair for pair in halves if depth and min(hessian[half].sum() for half in pair) >= 1]
-        best = max([(rows,), *allowed], key=lambda parts: score(*parts))
-        if len(best) == 1:
-            return rows * -gradient[rows].sum() / (hessian[rows].sum() + 1)
-        return sum(grow(half, chance, depth - 1) for half in best)
+        def leaf(rows: np.ndarray, depth: int) -> tuple:
+            halves = [(rows & question, rows & ~question) for question in questions if depth != settings.max_depth]
+            allowed = [pair for pair in halves if min(hessian[half].sum() for half in pair) >= 1]
+            best = max([(rows,), *allowed], key=lambda parts: score(*parts))
+            return score(*best) - score(rows), rows, best, depth
+
+        leaves = [leaf(np.ones(len(x), bool), 0)]
+        while len(leaves) != settings.max_leaves and leaves[-1][0] > 0:
+            _, _, halves, depth = leaves.pop()
+            leaves = sorted([*leaves, *(leaf(half, depth + 1) for half in halves)], key=lambda found: found[0])
+        return sum(rows * -gradient[rows].sum() / (hessian[rows].sum() + 1) for _, rows, _, _ in leaves)
 
     margin = np.full(len(x), math.log((labels.sum() + 0.5) / (len(x) - labels.sum() + 0.5)))
     for _ in range(settings.trees):
-        margin += settings.learning_rate * grow(np.ones(len(x), bool), 1 / (1 + np.exp(-margin)), settings.max_depth)
+        margin += settings.learning_rate * grow(1 / (1 + np.exp(-margin)))
     return margin
 
 
-def test_trees_grown_one_by_one_are_those_of_textbook_boosting(models):
+@pytest.mark.parametrize("settings", [DEFAULT, SHORTER, LEAFWISE], ids=["default", "shorter", "leafwise"])
+def test_trees_are_those_of_textbook_boosting(models, settings):
     x, labels = cases(400, 1)
-    assert log_odds(models[ONE_BY_ONE], x) == pytest.approx(plain_booster(x, labels, ONE_BY_ONE), abs=1e-4)
+    assert log_odds(models[settings], x) == pytest.approx(plain_booster(x, labels, settings), abs=1e-4)
+
+
+def test_a_leafwise_tree_goes_as_deep_as_its_best_splits_lead(spark):
+    (x, _), random = cases(6000, 5), np.random.default_rng(6)
+    x[:, CATEGORY] = random.integers(40, size=len(x))
+    labels = (random.random(len(x)) < random.random(40)[x[:, CATEGORY].astype(int)]).astype(int)
+    settings = Boosting.leafwise(max_leaves=31, trees=2)
+    model = boosting.fit(as_rows(spark, x, labels), settings, [CATEGORY])
+    assert all(len(tree) == 2 * 31 - 1 and depth_of(tree) > 8 for tree in model.trees)
+    assert log_odds(model, x) == pytest.approx(plain_booster(x, labels, settings), abs=1e-4)
 
 
-def test_overlapping_trees_predict_new_rows_as_well_as_textbook_ones(spark):
-    settings = [Boosting(trees=20), Boosting(trees=20, overlap=False)]
+def test_new_rows_are_predicted_well(spark):
     x, labels = cases(3000, 3)
-    fitted = boosting.fit_many(as_rows(spark, *cases(2000, 1)), settings, [CATEGORY])[0]
-    overlapping, one_by_one = (pairwise_auc(labels, log_odds(model, x)) for model in fitted)
-    assert overlapping > max(0.85, one_by_one - 0.005)
+    model = boosting.fit(as_rows(spark, *cases(2000, 1)), Boosting(trees=20), [CATEGORY])
+    assert pairwise_auc(labels, log_odds(model, x)) > 0.85
 
 
 @pytest.mark.parametrize("lowered", [TIGHT_LIMITS, {"rowsPerTask": 100}], ids=["sums shuffled", "sums fetched"])
 def test_a_model_depends_neither_on_partitions_nor_on_what_is_fitted_beside_it(spark, models, lowered):
+    some = [SHORTER, SAMPLED, LEAFWISE]
     with limits(spark, **lowered):
-        alone = boosting.fit_many(as_rows(spark, *cases(400, 1)).repartition(7), [SHORTER, SAMPLED], [CATEGORY])[0]
-    assert [model.to_json() for model in alone] == [models[SHORTER].to_json(), models[SAMPLED].to_json()]
+        alone = boosting.fit_many(as_rows(spark, *cases(400, 1)).repartition(7), some, [CATEGORY])[0]
+    assert [model.to_json() for model in alone] == [models[settings].to_json() for settings in some]
 
 
-def test_a_fit_goes_on_from_its_checkpoints_when_cached_rows_are_lost(spark, models, monkeypatch):
+def test_sets_that_share_stored_rows_keep_their_own_bins(spark):
+    (x, labels), settings = cases(600, 7), [Boosting(trees=3, max_bins=16)]
+    x[:, 0] += np.random.default_rng(8).random(len(x))
+    parts = [as_rows(spark, x[k::3], labels[k::3], sets) for k, sets in enumerate([(1,), (1, 2), (2,)])]
+    with limits(spark, rowsPerTask=200):
+        together = boosting.fit_many(parts[0].union(parts[1]).union(parts[2]), settings, [CATEGORY])
+    assert together[1][0].to_json() == boosting.fit(parts[0].union(parts[1]), *settings, [CATEGORY]).to_json()
+    assert len(together[1][0].bins.axes[0].edges) == 15 and together[1][0].bins.axes != together[2][0].bins.axes
+
+
+def test_a_fit_goes_on_from_its_checkpoint_when_cached_rows_are_lost(spark, models, monkeypatch):
     findings = Blocks.findings
 
-    def after_losing_the_cache(blocks, requests):
-        blocks.passes_per_checkpoint = 4
-        blocks.table.unpersist(blocking=True)
-        return findings(blocks, requests)
+    def after_losing_the_cache(blocks, *arguments):
+        blocks.cached.unpersist(blocking=True)
+        return findings(blocks, *arguments)
 
     monkeypatch.setattr(Blocks, "findings", after_losing_the_cache)
-    model = boosting.fit(as_rows(spark, *cases(400, 1)), OVERLAPPING, [CATEGORY])
-    assert model.to_json() == models[OVERLAPPING].to_json()
+    monkeypatch.setattr(Blocks, "PASSES_PER_CACHING", 4)
+    with limits(spark, rowsPerTask=200):
+        model = boosting.fit(as_rows(spark, *cases(400, 1)), LONGER, [CATEGORY])
+    assert model.to_json() == models[LONGER].to_json()
 
 
 def test_trees_keep_to_their_leaves_and_columns(models):
-    assert ((models[LEAFWISE].splits > 0).sum(axis=1) == 4).all()
-    sampled = models[SAMPLED]
-    used = [set(sampled.bins.feature[tree[tree > 0]]) for tree in sampled.splits]
+    assert {len(tree) for tree in models[LEAFWISE].trees} == {9}
+    used = [set(tree["feature"][tree["left"] > 0]) for tree in models[SAMPLED].trees]
     assert max(map(len, used)) <= 2 < len(set.union(*used))
 
 
 def test_a_saved_model_scores_the_same(spark, models):
     x, labels = cases(50, 4)
     x[0] = [np.nan, 1e9, 77, -5, np.nan]
-    loaded = BoostedTrees.from_json(json.loads(json.dumps(models[OVERLAPPING].to_json())))
+    loaded = BoostedTrees.from_json(json.loads(json.dumps(models[LONGER].to_json())))
     chances = [row[0] for row in as_rows(spark, x, labels).select(loaded.probability()).collect()]
-    assert chances == pytest.approx(1 / (1 + np.exp(-log_odds(models[OVERLAPPING], x))), abs=1e-6)
+    assert chances == pytest.approx(1 / (1 + np.exp(-log_odds(models[LONGER], x))), abs=1e-6)
+
+
+def test_every_level_of_a_long_category_can_be_learnt(spark):
+    codes = np.repeat(np.arange(1001.0), 200)[:, None]
+    labels = np.isin(codes[:, 0], [0, 100, 255, 256, 500, 900, 999, 1000]).astype(int)
+    model = boosting.fit(as_rows(spark, codes, labels), Boosting.leafwise(max_leaves=9, trees=1), categorical=[0])
+    margins = log_odds(model, codes)
+    assert model.bins.axes[0].levels == 1001 and margins[labels == 1].min() > margins[labels == 0].max()
 
 
-def test_an_id_like_category_keeps_bins_only_for_its_common_levels(spark):
-    codes = np.concatenate([np.arange(3000), np.full(300, 1500)]).astype(float)[:, None]
-    labels = (codes[:, 0] == 1500).astype(int)
+def test_an_id_like_category_needs_cells_only_for_the_levels_in_a_block(spark):
+    codes = np.concatenate([np.arange(3000) * 1000, np.full(300, 1_500_000)]).astype(float)[:, None]
+    labels = (codes[:, 0] == 1_500_000).astype(int)
     model = boosting.fit(as_rows(spark, codes, labels), Boosting(trees=2, max_depth=1), categorical=[0])
-    assert model.bins.size == 2
     assert pairwise_auc(labels, log_odds(model, codes)) == 1
 
 
 def test_shapley_values_are_those_of_all_coalitions(spark, models):
-    model, (x, labels), player_of = models[OVERLAPPING], cases(400, 1), [0, 1, 2, 3, 1]
-    bins, codes = model.bins, model.bins.encode(x)
-
-    def expected(tree: int, node: int, reaching: np.ndarray, row: int, known: tuple) -> float:
-        question = model.splits[tree, node] if node < model.splits.shape[1] else 0
-        if not question:
-            return float(model.values[tree, node])
-        asked = codes[bins.feature[question]]
-        right = (asked < bins.low[question]) | (asked > bins.low[question] + bins.span[question])
-        share = float(right[row]) if player_of[bins.feature[question]] in known else right[reaching].mean()
-        sides = (expected(tree, 2 * node + side, reaching & (right == side), row, known) for side in (0, 1))
+    model, (x, labels), player_of = models[LONGER], cases(400, 1), [0, 1, 2, 3, 1]
+    codes = model.bins.encode(x)
+
+    def expected(tree: np.ndarray, node: int, reaching: np.ndarray, row: int, known: tuple) -> float:
+        feature, low, high, left, value = tree[node].tolist()
+        if not left:
+            return value
+        right = goes_right(codes, feature, low, high)
+        share = float(right[row]) if player_of[feature] in known else right[reaching].mean()
+        sides = (expected(tree, left + side, reaching & (right == side), row, known) for side in (0, 1))
         return np.dot([1 - share, share], list(sides))
 
     def worth(row: int, known: tuple) -> float:
         everyone = np.ones(len(x), bool)
-        return model.base + sum(expected(tree, 1, everyone, row, known) for tree in range(len(model.splits)))
+        return model.base + sum(expected(tree, 0, everyone, row, known) for tree in model.trees)
 
     found = with_shapley_values(as_rows(spark, x[:4], labels[:4]), model, as_rows(spark, x, labels), player_of)
     for row, explained in enumerate(found.collect()):

@@ -1,46 +1,9 @@
-"""The parts of the stack: regressions that share their passes, and folds within folds that leak nothing."""
+"""The folds within folds of the stack leak nothing."""
 
 from __future__ import annotations
 
-import numpy as np
-import pytest
-
-from leadsmith.errors import UnusableDataError
-from leadsmith.models.classifiers import logistic_regression
-from leadsmith.models.regressions import fit_regressions, regression_chance
 from leadsmith.models.stacking import with_nested_folds
 from leadsmith.operators.sampling import stratified_folds
-from leadsmith.runtime import materialize, small_table
-
-EVERY_ROW, SEPARABLE, ONE_CLASS = range(3)
-
-
-@pytest.fixture(scope="module")
-def rows(spark):
-    """Features on very different scales, one of them repeated and one constant."""
-    random = np.random.default_rng(0)
-    small, large = random.normal(size=300), random.normal(5000, 800, size=300)
-    labels = (random.logistic(size=300) < 2 * small + (large - 5000) / 800).astype(int)
-    records = [
-        ([EVERY_ROW, *[SEPARABLE] * (label == (x > 0)), *[ONE_CLASS] * label], label, [x, y, x, 0.1])
-        for x, y, label in zip(small.tolist(), large.tolist(), labels.tolist())
-    ]
-    table = small_table(spark, records, "training_sets array<int>, label int, features array<double>")
-    return materialize(table)
-
-
-def test_regressions_fitted_together_are_those_of_mllib(rows):
-    weights = fit_regressions(rows.repartition(3), [EVERY_ROW, SEPARABLE, ONE_CLASS], width=4)
-    for key in (EVERY_ROW, SEPARABLE):
-        alone = logistic_regression(rows.where(f"array_contains(training_sets, {key})"), tolerance=1e-12)
-        expected, found = zip(*alone.score(rows).selectExpr("probability", regression_chance(weights[key])).collect())
-        assert found == pytest.approx(expected, abs=1e-5) and weights[key][-1] == 0
-    assert rows.selectExpr(f"min({regression_chance(weights[ONE_CLASS])})").first()[0] == pytest.approx(1)
-
-
-def test_a_training_set_without_rows_is_refused(rows):
-    with pytest.raises(UnusableDataError, match="too few rows"):
-        fit_regressions(rows, [EVERY_ROW, 99], width=4)
 
 
 def test_no_model_of_a_stack_sees_the_rows_that_it_scores(spark):
