@@ -43,6 +43,11 @@ def closes_field(line: str) -> str:
     return f"""concat('"', {line}) RLIKE {_RECORD}"""
 
 
+def stays_in_field(line: str) -> str:
+    """Whether a line that begins inside a quoted field is well formed and also ends inside one."""
+    return f"""(NOT contains({line}, '"') OR concat('"', {line}, '"') RLIKE {_RECORD})"""
+
+
 def without_byte_order_mark(text: str) -> str:
     return f"regexp_replace({text}, {_BYTE_ORDER_MARK}, '')"
 

@@ -10,13 +10,14 @@ from leadsmith.functions.labels import percentage, predicted, verdict
 from leadsmith.functions.sql import assign, ident, literal
 from leadsmith.functions.values import nan_to_null
 from leadsmith.jobs.reports import evaluate, four_decimals
+from leadsmith.models.lead_model import LeadModel
 from leadsmith.models.registry import ModelRegistry
 from leadsmith.operators.profile import top_of_each
 from leadsmith.operators.sampling import sample_rows
 from leadsmith.runtime import limit, materialize
 from leadsmith.schema import LINE_KEY, UPLOAD_KEY
 from leadsmith.sources.folders import replacing
-from leadsmith.sources.landed import READABLE, aligned_uploads, parse_lines, refused_lines, write_annotated_files
+from leadsmith.sources.landed import READABLE, judge_lines, refused_lines, write_annotated_files
 from leadsmith.sources.tables import read_labelled_leads, read_table, with_day
 
 log = logging.getLogger(__name__)
@@ -38,17 +39,19 @@ def score_csv_files(spark: SparkSession, registry: str, files: str, lines: str,
     Lines that cannot be read go to OUTPUT/unreadable with the reason.
     """
     model, headers = ModelRegistry(spark, registry).load(), read_table(spark, files)
-    parsed = parse_lines(headers, read_table(spark, lines))
-    aligned = materialize(
-        aligned_uploads(assign(parsed, {"lacking": "width - size(fields)"}), [*LINE_KEY, "line_text", "lacking"])
-    )
-    scored = assign(model.transform(aligned), {"prediction": verdict("probability")})
+    return score_judged(model, headers, judge_lines(headers, read_table(spark, lines)), output)
+
+
+def score_judged(model: LeadModel, headers: DataFrame, judged: DataFrame, output: str) -> DataFrame:
+    """`score_csv_files` for lines that come from `judge_lines`."""
+    spark = judged.sparkSession
+    scored = assign(model.transform(judged.where(READABLE)), {"prediction": verdict("probability")})
     scored = materialize(scored.select(*LINE_KEY, "line_text", "lacking", "lead_number", "probability", "prediction"))
     with replacing(spark, output) as folder:
         write_annotated_files(
             headers, scored, "prediction", "Prediction", f"{folder}/scored", limit(spark, "rowsPerTask")
         )
-        refused_lines(parsed, kept=READABLE).write.parquet(f"{folder}/unreadable")
+        refused_lines(judged, kept=READABLE).write.parquet(f"{folder}/unreadable")
     if unreadable := spark.read.parquet(f"{output}/unreadable").count():
         log.warning("%d lines could not be read; see %s/unreadable.", unreadable, output)
     return scored.drop("line_text", "lacking")

@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame
 from leadsmith.functions.labels import LABEL, strict_label, token_label, truncated_label
 from leadsmith.functions.sql import aggregate, assign
 from leadsmith.operators.joins import LookupTable, lookup
-from leadsmith.schema import TARGET
+from leadsmith.operators.ordering import first_rows
+from leadsmith.schema import TARGET, UPLOAD_KEY
 
 
 def latest_outcomes(outcomes: DataFrame) -> DataFrame:
@@ -32,6 +33,19 @@ def attach_outcomes(uploads: DataFrame, outcomes: DataFrame) -> DataFrame:
     return assign(attached, {"entry_count": "coalesce(entry_count, 0)"})
 
 
+def labelled_uploads(uploads: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """The upload rows whose outcome is known, with that outcome as target."""
+    return attach_outcomes(uploads.drop(TARGET), outcomes).where("label IS NOT NULL").withColumnRenamed("label", TARGET)
+
+
+def unseen_cases(labelled: DataFrame, *trained_on: DataFrame) -> DataFrame:
+    """Of `labelled_uploads` the first row of each lead that is in no training table, so that cases are independent."""
+    cases = first_rows(labelled, ["lead_number"], ", ".join(["received_at", *UPLOAD_KEY]), 1).drop("rank_no")
+    for table in trained_on:
+        cases = cases.join(table.select("lead_number").distinct(), "lead_number", "left_anti")
+    return cases
+
+
 def lead_labels(leads: DataFrame) -> LookupTable:
     """Per lead number: 1 if any of its stored rows converted."""
     labels = aggregate(leads.where("lead_number IS NOT NULL"), ["lead_number"], f"max({LABEL}) AS label")

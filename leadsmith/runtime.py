@@ -25,10 +25,8 @@ LIMITS = {
     "rowsPerTask": 1_000_000,
     "broadcastBytes": 32 * 1024 * 1024,
     "fetchBytes": 8 * 1024 * 1024,
-    "wholeFileBytes": 1024 * 1024 * 1024,
     "inlineLevels": 2_000,
     "leafPoints": 128,
-    "sumFanIn": 32,
     "connections": 32,
 }
 
@@ -40,6 +38,8 @@ _SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # A projection over all lead columns can exceed the 8000 bytes up to which the JVM compiles a method.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # The label stream has state for every lead, which must not have to fit on the heap.
@@ -62,15 +62,6 @@ def build_session(name: str = "leadsmith", master: str | None = None, **settings
     return (builder.master(master) if master else builder).getOrCreate()
 
 
-def split_long_methods(spark: SparkSession) -> None:
-    """Have Spark split the generated code of wide stages, unless the session has its own limit.
-
-    A projection over all lead columns can exceed the 8000 bytes up to which the JVM compiles a method.
-    """
-    if spark.conf.get("spark.sql.codegen.hugeMethodLimit", None) is None:
-        spark.conf.set("spark.sql.codegen.hugeMethodLimit", "8000")
-
-
 def limit(spark: SparkSession, name: str) -> int:
     return int(spark.conf.get(f"spark.leadsmith.{name}", str(LIMITS[name])))
 

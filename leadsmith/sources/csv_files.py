@@ -5,14 +5,13 @@ from __future__ import annotations
 from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from leadsmith.errors import UnusableDataError
 from leadsmith.functions.labels import token_label
 from leadsmith.functions.numbers import parse_number
-from leadsmith.functions.records import snake_case, stored_name, unless_missing, without_byte_order_mark
-from leadsmith.functions.sql import ident, literals
-from leadsmith.runtime import limit
+from leadsmith.functions.records import snake_case, split_record, stored_name, unless_missing, without_byte_order_mark
+from leadsmith.functions.sql import ident
+from leadsmith.runtime import measure
 from leadsmith.schema import LEAD_TYPES, TARGET, ddl
 from leadsmith.sources.folders import require
 from leadsmith.sources.inbox import read_csv_folder
@@ -40,39 +39,29 @@ def typed_field(field: str, column: str) -> str:
     return unless_missing(field) if kind == "string" else parse_number(field, kind)
 
 
-def _has_long_file(spark: SparkSession, location: str) -> bool:
-    lengths = spark.read.format("binaryFile").load(location).select("length")
-    return not lengths.where(f"length > {limit(spark, 'wholeFileBytes')}").isEmpty()
-
-
-def _read_in_pieces(spark: SparkSession, location: str, schema: str) -> DataFrame:
-    files, lines = read_csv_folder(spark, location)
-    if files.selectExpr(without_byte_order_mark("header_line")).distinct().count() > 1:
-        raise UnusableDataError(f"The files at {location} differ in their headers, so they must be landed first.")
-    fields = F.from_csv("line_text", schema, _RFC_4180).alias("fields")
-    return lines.where("line_text != ''").select(fields).select("fields.*")
-
-
 def read_lead_csv(spark: SparkSession, location: str) -> DataFrame:
     """Read a CSV file, or a folder of files with one header, under snake-case names and lead types.
 
-    Fields may hold line breaks. Spark then reads each file in one task, so long files are cut up first.
+    Fields may hold line breaks, and blank lines are skipped. A malformed record, or one with more
+    fields than the header, is an error: such files must be landed, which sets bad lines aside.
     """
-    reader = spark.read.options(multiLine=True, **_RFC_4180)
-    first = reader.csv(location).first()
-    if first is None:
+    files, lines = read_csv_folder(spark, location)
+    fields = split_record(without_byte_order_mark("header_line"))
+    headers = files.selectExpr(f"transform({fields}, h -> {stored_name(snake_case('h'))})").distinct().take(2)
+    if not headers:
         return spark.createDataFrame([], ddl(LEAD_TYPES))
-    header = [name or "" for name in first]
-    cleaned = spark.sql(f"SELECT transform({literals(header)}, h -> {stored_name(snake_case('h'))})").first()[0]
-    # Spark can hold each file's header against the schema only if the names in it are distinct.
-    fields = unique_names(name or "unnamed" for name in header)
-    schema = ", ".join(f"{ident(field)} string" for field in fields)
-    if _has_long_file(spark, location):
-        text = _read_in_pieces(spark, location, schema)
-    else:
-        text = reader.csv(location, schema=schema, header=True, enforceSchema=fields != header)
-    names = unique_names(name or "unnamed" for name in cleaned)
-    return text.selectExpr(*(f"{typed_field(ident(f), n)} AS {ident(n)}" for f, n in zip(fields, names)))
+    if len(headers) > 1:
+        raise UnusableDataError(f"The files at {location} differ in their headers, so they must be landed first.")
+    if headers[0][0] is None:
+        raise UnusableDataError(f"The header at {location} is malformed.")
+
+    names = unique_names(name or "unnamed" for name in headers[0][0])
+    records = lines.where("trim(line_text) != ''").selectExpr("line_no", f"{split_record('line_text')} AS fields")
+    is_bad = f"fields IS NULL OR size(fields) > {len(names)}"
+    records, bad = measure(records, count=f"count_if({is_bad})", first=f"min(IF({is_bad}, line_no + 1, NULL))")
+    if bad["count"]:
+        raise UnusableDataError(f"{location} has {bad['count']} malformed records, from line {bad['first']} on.")
+    return records.selectExpr(*(f"{typed_field(f'get(fields, {i})', n)} AS {ident(n)}" for i, n in enumerate(names)))
 
 
 def write_export(table: DataFrame, location: str) -> None:

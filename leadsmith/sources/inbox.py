@@ -1,83 +1,91 @@
 """Cutting a folder of CSV files into headers and records.
 
 Spark's reader for records that span lines gives each file to a single task, and lets one stray
-quote swallow the rest of it. Here files are read as lines by any number of tasks, and only the
-lines of a record that is both opened and closed properly are put together again.
+quote swallow the rest of it. Here files of every size are read as lines by any number of tasks.
+From the next unread line on, a record is the well-formed text up to a line end outside quotes, or
+failing that this one line. So every line belongs to exactly one record.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from leadsmith.functions.records import closes_field, opens_field, without_byte_order_mark
+from leadsmith.functions.records import closes_field, opens_field, stays_in_field, without_byte_order_mark
 from leadsmith.functions.sql import aggregate, assign
-from leadsmith.operators.joins import LookupTable
+from leadsmith.operators.joins import LookupTable, lookup
 from leadsmith.operators.ordering import running_totals
 from leadsmith.runtime import materialize
 from leadsmith.schema import LINE_KEY
 from leadsmith.sources.folders import require
 
-# Two quotes with more bytes than this between their lines are taken for strays, and the lines for records.
-LONGEST_RECORD = 16 * 1024 * 1024
+# A line keeps the carriage return of its end, which inside a quoted field is part of the value.
+_WITHOUT_END = "IF(endswith(text, char(13)), left(text, length(text) - 1), text)"
 
-_FILE = ["file_id", "file_name", "received_at"]
 
+def _numbered_lines(spark: SparkSession, location: str, header_may_wrap: bool) -> DataFrame:
+    """Each line's ``text`` with its ``line_no`` from 0, whether it ``opens`` or ``closes`` a field, and the ``turns``.
 
-def _numbered_lines(spark: SparkSession, location: str) -> DataFrame:
-    """Each line of text with its ``line_no`` from 0, and running totals of bytes and ``turns``.
-
-    A turn is a line with an odd number of quotes. No other line can enter or leave a quoted field.
+    A turn is a line that cannot stand in the middle of a record of several lines.
     """
-    text = spark.read.text(require(spark, location, "CSV folder")).selectExpr(
-        "xxhash64(_metadata.file_path, _metadata.file_modification_time) AS file_id",
-        "_metadata.file_name AS file_name",
+    read = spark.read.text(require(spark, location, "CSV folder"), lineSep="\n", recursiveFileLookup=True)
+    text = read.selectExpr(
+        "_metadata.file_path",
         "CAST(_metadata.file_modification_time AS timestamp_ntz) AS received_at",
         "struct(_metadata.file_block_start, monotonically_increasing_id()) AS place",
-        "value AS line_text",
+        "value AS text",
+    )
+    weights = {"lines": "1", "turns": f"int(NOT {stays_in_field('text')})"}
+    counted = running_totals(assign(text, {"file": "xxhash64(file_path)"}), ["file"], "place", weights)
+    start = f"IF(lines_so_far = 1, {without_byte_order_mark('text')}, text)"
+    return materialize(
+        counted.selectExpr(
+            "file",
+            "IF(lines_so_far = 1, struct(file_path, received_at), NULL) AS origin",
+            "int(lines_so_far - 1) AS line_no",
+            "text",
+            "turns",
+            "turns_so_far",
+            f"turns = 1 AND ({header_may_wrap} OR lines_so_far > 1) AND {opens_field(start)} AS opens",
+            f"turns = 1 AND {closes_field(_WITHOUT_END)} AS closes",
+        )
     )
-    quotes = """octet_length(line_text) - octet_length(replace(line_text, '"'))"""
-    weights = {"lines": "1", "bytes": "octet_length(line_text) + 1", "turns": f"({quotes}) % 2"}
-    counted = running_totals(text, ["file_id"], "place", weights)
-    kept = ("line_text", "bytes_so_far", "turns", "turns_so_far")
-    return materialize(counted.selectExpr(*_FILE, "int(lines_so_far - 1) AS line_no", *kept))
 
 
 def _spans(lines: DataFrame) -> DataFrame:
     """The records of several lines, each by the ``turn`` that opens it and the number of its ``first_line``."""
-    turns = lines.where("turns = 1").selectExpr(
-        "file_id",
-        "turns_so_far AS turn",
-        "line_no AS first_line",
-        "bytes_so_far",
-        f"{opens_field(without_byte_order_mark('line_text'))} AS opens",
-        f"{closes_field('line_text')} AS closes",
-    )
-    # A turn that could do either, like a lone quote, does the opposite of the turn before it.
-    runs = running_totals(turns, ["file_id"], "turn", {"clear": "int(NOT (opens AND closes))"})
-    turns = running_totals(runs, ["file_id", "clear_so_far"], "turn", {"openers": "int(opens)"})
-    ends = turns.where("closes").selectExpr("file_id", "turn - 1 AS turn", "bytes_so_far AS last_byte")
-    spans = turns.where("openers_so_far % 2 = 1").join(ends, ["file_id", "turn"])
-    return spans.where(f"last_byte - bytes_so_far <= {LONGEST_RECORD}").select("file_id", "turn", "first_line")
+    starts = lines.where("opens").selectExpr("file", "turns_so_far AS turn", "line_no AS first_line")
+    ends = lines.where("closes").selectExpr("file", "turns_so_far - 1 AS turn")
+    possible = running_totals(starts.join(ends, ["file", "turn"]), ["file"], "turn", {"spans": "1"})
+    # A turn that ends one record cannot start the next, so of an unbroken run of spans every other one is real.
+    runs = running_totals(assign(possible, {"run": "turn - spans_so_far"}), ["file", "run"], "turn", {"links": "1"})
+    return runs.where("links_so_far % 2 = 1").select("file", "turn", "first_line")
 
 
 def _records(lines: DataFrame) -> DataFrame:
     # Turns and the stretches between them are numbered alternately, so a record covers three in a row.
     covered = assign(_spans(lines), {"stretch": "explode(sequence(2 * turn - 1, 2 * turn + 1))"})
-    stretches, columns = LookupTable(covered.drop("turn"), ["file_id", "stretch"]), [*_FILE, "line_no", "line_text"]
+    stretches, columns = LookupTable(covered.drop("turn"), ["file", "stretch"]), ["file", "line_no", "text"]
     if stretches.is_empty:
         return lines.select(*columns)
     placed = stretches.attach(assign(lines, {"stretch": "2 * turns_so_far - turns"}))
-    text = "array_join(sort_array(collect_list(struct(line_no, line_text))).line_text, char(10)) AS line_text"
-    joined = aggregate(placed.where("first_line IS NOT NULL"), [*_FILE, "first_line"], text)
-    whole = placed.where("first_line IS NULL").select(*columns)
-    return whole.unionByName(joined.withColumnRenamed("first_line", "line_no"))
+    text = "array_join(sort_array(collect_list(struct(line_no, text))).text, char(10)) AS text"
+    joined = materialize(aggregate(placed.where("first_line IS NOT NULL"), ["file", "first_line"], text))
+    return placed.where("first_line IS NULL").select(*columns).union(joined)
 
 
-def read_csv_folder(spark: SparkSession, location: str) -> tuple[DataFrame, DataFrame]:
-    """The ``files`` and ``lines`` of the CSV files in a folder. A file's id follows from its path and time.
+def read_csv_folder(spark: SparkSession, location: str, header_may_wrap: bool = True) -> tuple[DataFrame, DataFrame]:
+    """The ``files`` and ``lines`` of the CSV files in a folder and below it.
 
-    A record of several lines has the number of its first, and a line feed for each break.
+    A record has the number of its first line, and its text unchanged but for the final line end. A
+    file's id follows from its path and first two lines: it stays when lines are added, and changes
+    when another file takes the name. Unless ``header_may_wrap``, a header is the first line alone.
     """
-    records = _records(_numbered_lines(spark, location))
-    files = records.where("line_no = 0").selectExpr(*_FILE, "line_text AS header_line")
-    return files, records.where("line_no > 0").select(*LINE_KEY, "line_text")
+    lines = _numbered_lines(spark, location, header_may_wrap)
+    identity = "bit_xor(xxhash64(file, line_no, text)) AS file_id", "max(origin) AS origin"
+    known = materialize(aggregate(assign(lines.where("line_no < 2"), {"text": _WITHOUT_END}), ["file"], *identity))
+    records = _records(lines).selectExpr("file", "line_no", f"{_WITHOUT_END} AS line_text")
+    files = known.join(records.where("line_no = 0"), "file").selectExpr(
+        "file_id", "substring_index(origin.file_path, '/', -1) AS file_name", "origin.*", "line_text AS header_line"
+    )
+    numbered = lookup(records.where("line_no > 0"), known.select("file", "file_id"), ["file"])
+    return files, numbered.select(*LINE_KEY, "line_text")

@@ -23,7 +23,7 @@ from leadsmith.functions.records import (
 )
 from leadsmith.functions.sql import aggregate, assign, literal, literals
 from leadsmith.operators.joins import lookup
-from leadsmith.runtime import task_count
+from leadsmith.runtime import store, task_count
 from leadsmith.schema import INPUT_TYPES, LEAD_TYPES, LINE_KEY, TARGET
 from leadsmith.sources.csv_files import typed_field
 
@@ -106,8 +106,17 @@ def lead_values(parsed: DataFrame, columns: Iterable[str], keep: Iterable[str] =
     return parsed.selectExpr(*keep, *(f"{value(column)} AS {column}" for column in columns))
 
 
-def accepted_leads(parsed: DataFrame) -> DataFrame:
-    return lead_values(parsed.where(ACCEPTED), LEAD_TYPES)
+def judge_lines(files: DataFrame, lines: DataFrame) -> DataFrame:
+    """Parse lines once for all outputs: each with its text, ``status``, lead columns and the fields it is ``lacking``."""
+    keep = [*LINE_KEY, "line_text", "status", "width - size(fields) AS lacking"]
+    return store(lead_values(parse_lines(files, lines), LEAD_TYPES, keep))
+
+
+def of_same_files(table: DataFrame, lines: DataFrame) -> DataFrame:
+    """The rows of a growing table that belong to the files of some lines. Row groups of other ids are not read."""
+    low, high = lines.selectExpr("min(file_id)", "max(file_id)").first()
+    within = table.where(f"file_id BETWEEN {literal(low)} AND {literal(high)}")
+    return lookup(within, lines.select("file_id").distinct(), ["file_id"], "left_semi")
 
 
 def refused_lines(parsed: DataFrame, kept: str = ACCEPTED) -> DataFrame:

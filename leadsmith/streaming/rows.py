@@ -8,7 +8,7 @@ from leadsmith.functions.labels import predicted
 from leadsmith.functions.sql import aggregate, assign
 from leadsmith.models.registry import ModelRegistry
 from leadsmith.schema import LINE_TYPES, TARGET, UPLOAD_KEY_TYPES, UPLOAD_TYPES
-from leadsmith.sources.landed import accepted_leads, parse_lines, refused_lines
+from leadsmith.sources.landed import ACCEPTED, judge_lines, of_same_files, refused_lines
 from leadsmith.sources.stores import AppendOnlyTable, LeadTable, Quarantine
 from leadsmith.sources.tables import read_table
 from leadsmith.streaming.feeds import Pace, arrivals, consume
@@ -32,10 +32,10 @@ def stream_csv_lines(spark: SparkSession, files: str, lines: str, output: str, p
     leads, quarantine = LeadTable(spark, f"{output}/leads"), Quarantine(spark, f"{output}/quarantine")
 
     def write(batch: DataFrame, run_id: str) -> None:
-        # Headers are read anew for each batch, so files may keep landing while the job runs.
-        parsed = parse_lines(read_table(batch.sparkSession, files), batch)
-        quarantine.append(refused_lines(parsed), run_id)
-        leads.append(accepted_leads(parsed), run_id)
+        # Each batch reads its own headers, so files may keep landing while the job runs.
+        judged = judge_lines(of_same_files(read_table(batch.sparkSession, files), batch), batch)
+        quarantine.append(refused_lines(judged), run_id)
+        leads.append(judged.where(ACCEPTED), run_id)
 
     consume(arrivals(spark, lines, LINE_TYPES, pace), output, pace, write)
     stored = leads.read().selectExpr("file_id", TARGET, "true AS stored")

@@ -84,7 +84,7 @@ def damaged(dice: random.Random, lead: dict, rate: float) -> dict:
 
 def csv_record(values) -> str:
     texts = ("" if value is None else str(value) for value in values)
-    return ",".join('"' + t.replace('"', '""') + '"' if set(t) & set(',"\n') else t for t in texts)
+    return ",".join('"' + t.replace('"', '""') + '"' if set(t) & set(',"\r\n') else t for t in texts)
 
 
 def _landed(dice: random.Random, leads: list[dict]) -> dict[str, list[dict]]:

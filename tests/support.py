@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import re
 from contextlib import contextmanager
 from pathlib import Path
 
@@ -28,7 +29,6 @@ TIGHT_LIMITS = {
     "fetchBytes": 0,
     "inlineLevels": 0,
     "leafPoints": 6,
-    "sumFanIn": 2,
 }
 
 
@@ -97,6 +97,17 @@ def limits(spark, **values):
     return settings(spark, {f"spark.leadsmith.{name}": value for name, value in values.items()})
 
 
+def plain_records(text: str) -> dict[int, str]:
+    """The header and records of a file's text by the numbers of their first lines, read one after the other."""
+    field = r'(?:"(?:[^"]|"")*+"|[^",\r\n]*+)'
+    record, line = re.compile(rf"({field}(?:,{field})*)\r?\n"), re.compile(r"([^\n]*?)\r?\n")
+    records, place, number = {}, 0, 1
+    while place < len(text):
+        found = (place and record.match(text, place)) or line.match(text, place)
+        records[number], place, number = found[1], found.end(), number + found[0].count("\n")
+    return records
+
+
 def pairwise_auc(labels, scores) -> float:
     """ROC AUC straight from its definition."""
     labels, scores = np.asarray(labels), np.asarray(scores, float)

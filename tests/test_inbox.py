@@ -7,14 +7,15 @@ import random
 import pytest
 
 from leadsmith.errors import UnusableDataError
+from leadsmith.functions.records import MISSING_TOKENS
 from leadsmith.sources import inbox
 from leadsmith.sources.tables import read_table
 from tests.made_up import ODD_TEXT, csv_record
-from tests.support import TIGHT_LIMITS, assert_same_table, limits, settings
+from tests.support import TIGHT_LIMITS, limits, plain_records, settings
 
 
-def landed_records(spark, folder) -> dict[str, list[str]]:
-    files, lines = inbox.read_csv_folder(spark, str(folder))
+def landed_records(spark, folder, **options) -> dict[str, list[str]]:
+    files, lines = inbox.read_csv_folder(spark, str(folder), **options)
     rows = sorted(lines.collect())
     return {
         file.file_name: [file.header_line, *(row.line_text for row in rows if row.file_id == file.file_id)]
@@ -27,7 +28,7 @@ def test_any_well_formed_file_comes_back_as_its_records(spark, tmp_path, lowered
     dice = random.Random(1)
 
     def record() -> str:
-        return csv_record("".join(dice.choices('a",\né', k=dice.randrange(5))) for _ in range(3))
+        return csv_record("".join(dice.choices('a",\né\r', k=dice.randrange(5))) for _ in range(3))
 
     written = {name: [record() for _ in range(150)] for name in ("one.csv", "two.csv")}
     for name, records in written.items():
@@ -36,27 +37,42 @@ def test_any_well_formed_file_comes_back_as_its_records(spark, tmp_path, lowered
         assert landed_records(spark, tmp_path) == written
 
 
-def test_stray_quotes_spoil_only_their_own_lines(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(inbox, "LONGEST_RECORD", 50)
+def test_any_text_at_all_is_cut_as_a_reader_going_line_by_line_would(spark, tmp_path):
+    dice = random.Random(2)
+    parts = ["a", ",", '"', '"', '""', ',"', '",', "\n", "\n", "\r\n", "\r"]
+    written = {f"{number}.csv": "".join(dice.choices(parts, k=400)) + "\n" for number in range(12)}
+    for name, text in written.items():
+        (tmp_path / name).write_text(text, newline="")
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": 300}):
+        found = landed_records(spark, tmp_path, header_may_wrap=False)
+    assert found == {name: list(plain_records(text).values()) for name, text in written.items()}
+
+
+def test_stray_quotes_spoil_only_their_own_lines_and_no_record_is_too_long(spark, tmp_path):
     written = {
         "strays.csv": ["id,note", '1,"cut short', "2,fine", '3,"two\nlines"', '4,5" disk', '5,6"', '6,"never closed'],
-        "distant.csv": ["id,note", '1,"cut short', *["2,fine"] * 20, '3,6"'],
+        "long.csv": ["id,note", '1,"' + f"2,{'x' * 1000}\n" * 17_000 + '"', "3,fine"],
     }
     for name, records in written.items():
         (tmp_path / name).write_text("\n".join(records))
     assert landed_records(spark, tmp_path) == written
 
 
-def test_a_long_lead_file_read_in_pieces_equals_the_file_read_whole(spark, tmp_path):
+def test_a_lead_file_gives_all_its_records_however_it_is_split(spark, tmp_path):
     folder = tmp_path / "leads.csv"
     folder.mkdir()
     records = [csv_record([number, text, "Yes", number / 4]) for number, text in enumerate(ODD_TEXT * 5)]
-    text = "\n".join(["Lead Number,Tags,Converted,TotalVisits", *records, "", "998,short", "999,a,No,1,surplus"])
+    text = "\n".join(["Lead Number,Tags,Converted,TotalVisits", *records, "", "998,short"])
     (folder / "first.csv").write_text(text, encoding="utf-8")
-    whole = read_table(spark, str(folder)).toArrow()
-    with limits(spark, wholeFileBytes=100, rowsPerTask=40), settings(spark, {"spark.sql.files.maxPartitionBytes": 900}):
-        assert_same_table(read_table(spark, str(folder)).toArrow(), whole)
-        (folder / "second.csv").write_text("Tags,Lead Number\na,1")
-        with pytest.raises(UnusableDataError, match="differ in their headers"):
-            read_table(spark, str(folder))
-    assert whole.num_rows == len(records) + 2
+    leads = [(n, None if tags in MISSING_TOKENS else tags, 1, n / 4) for n, tags in enumerate(ODD_TEXT * 5)]
+    with limits(spark, rowsPerTask=40), settings(spark, {"spark.sql.files.maxPartitionBytes": 900}):
+        assert sorted(read_table(spark, str(folder)).collect()) == [*leads, (998, "short", 0, None)]
+    (folder / "second.csv").write_text("Tags,Lead Number\na,1")
+    with pytest.raises(UnusableDataError, match="differ in their headers"):
+        read_table(spark, str(folder))
+
+
+def test_a_lead_file_with_bad_records_is_refused_rather_than_shortened(spark, tmp_path):
+    (tmp_path / "leads.csv").write_text('Lead Number,City\n1,Pune\n2,"Thane\n3,Goa\n4,Agra,surplus\n')
+    with pytest.raises(UnusableDataError, match="2 malformed records, from line 3 on"):
+        read_table(spark, str(tmp_path / "leads.csv"))

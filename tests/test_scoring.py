@@ -9,13 +9,14 @@ import pandas as pd
 import pytest
 
 from leadsmith.errors import MissingInputError
-from leadsmith.jobs import scoring
+from leadsmith.jobs import intake, scoring
 from leadsmith.models.boosting import Boosting
 from leadsmith.models.lead_model import LeadClassifier
 from leadsmith.models.registry import ModelRegistry
 from leadsmith.plans.catalog import landed, location, table
 from leadsmith.plans.loading_sql import ALIGNED_UPLOADS
 from leadsmith.schema import LINE_KEY, UPLOAD_KEY
+from leadsmith.sources.stores import LeadTable
 from leadsmith.sources.tables import read_labelled_leads
 from leadsmith.streaming.feeds import Pace
 from leadsmith.streaming.rows import stream_scores
@@ -88,6 +89,27 @@ def test_csv_files_come_back_with_a_verdict(spark, model, registry, awkward_dir,
     assert len(unreadable) + scored.num_rows == table(spark, awkward_dir, "csv_lines").count()
 
 
+def test_a_folder_that_grows_between_runs_loses_and_repeats_no_line(spark, registry, tmp_path):
+    inbox, leads, output = (tmp_path / name for name in ("inbox", "leads", "output"))
+    inbox.mkdir()
+
+    def run(text: str, mode: str) -> list[int]:
+        with (inbox / "today.csv").open(mode, newline="") as file:
+            file.write(text)
+        records = intake.load_and_score_folder(spark, str(inbox), str(leads), registry, str(output)).toPandas()
+        assert records.probability.notna().tolist() == (records.status == "accepted").tolist()
+        return sorted(row.lead_number for row in LeadTable(spark, str(leads)).read().collect())
+
+    # A made-up file with a stray quote, whose last record is only half written at first.
+    assert run('Lead Number,City\n1,Pune\n2,5" disk\n3,"New\r\n', "w") == [1]
+    assert run('Delhi"\n4,Goa\n', "a") == [1, 3, 4]
+    assert run("Lead Number,City\n5,Agra\n", "w") == [1, 3, 4, 5]
+    assert "New\r\nDelhi" in set(pd.read_parquet(leads).city)
+    assert sorted(pd.read_parquet(output / "quarantine").line_text) == ['2,5" disk', '3,"New']
+    with pytest.raises(MissingInputError, match="No CSV folder"):
+        intake.load_and_score_folder(spark, str(tmp_path / "none"), str(leads), registry, str(output))
+
+
 def test_hot_leads_are_each_days_best(spark, registry, scores, awkward_dir):
     found = scoring.hot_leads(spark, registry, location(awkward_dir, "new_leads"), count=7).toPandas()
     ranked = scores.to_pandas().sort_values(["probability", *UPLOAD_KEY], ascending=[False, True, True])

@@ -85,6 +85,12 @@ def test_a_csv_file_is_read_under_clean_names_and_lead_types(spark, tmp_path):
     assert leads.collect() == [(7, None, 1, 'a, "b"', "x"), (8, 2.5, 0, None, None)]
 
 
+def test_a_read_changes_no_setting_of_the_session(spark, sample_dir):
+    before = dict(spark.conf.getAll)
+    read_table(spark, f"{sample_dir}/leads.parquet")
+    assert dict(spark.conf.getAll) == before
+
+
 def test_aligning_types_text_adds_absent_columns_and_drops_others(spark):
     rows = small_table(spark, [("1e1", 1), ("1.5", 2), ("9007199254740993.0", 3)], "n string, extra int")
     aligned = align(rows, {"city": "string", "n": "bigint"})
