@@ -10,9 +10,9 @@ from pyspark.sql import DataFrame
 from leadsmith.functions.sql import aggregate, array_of, assign, ident, literal, literals, without_nulls
 from leadsmith.functions.values import rank_of
 from leadsmith.operators.counts import count_levels, figures_by_column, recount
-from leadsmith.operators.joins import lookup, per_column
+from leadsmith.operators.joins import LookupTable, lookup, per_column
 from leadsmith.operators.ordering import first_rows, running_totals
-from leadsmith.runtime import limit, materialize, measure, total_bytes
+from leadsmith.runtime import limit, materialize, measure, store, total_bytes
 from leadsmith.schema import OTHER, PLACEHOLDER, UNKNOWN
 
 # A level keeps its name if it holds at least this share of the rows, and is among this many most frequent.
@@ -36,7 +36,7 @@ def _code_of(text: str, counts: Mapping[str, int]) -> str:
 class Vocabulary:
     """The levels of some columns, numbered within each column from 0 in code point order.
 
-    A small vocabulary is applied as constants, in the scan. A large one stays a table and is joined.
+    A column with few levels is coded by constants, in the scan. Any other's levels stay a table and are joined.
     """
 
     def __init__(self, levels: DataFrame, columns: Sequence[str]):
@@ -45,15 +45,20 @@ class Vocabulary:
         known = levels.where("level IS NOT NULL").select("column_name", "level", "n")
         self.columns = list(columns)
         self.table, size = measure(known, bytes=total_bytes(known))
-        self._inline = self._codes = None
-        if size["rows"] <= limit(spark, "inlineLevels") and size["bytes"] <= limit(spark, "fetchBytes"):
-            counts = self.table.collect()
-            self._inline = {c: {level: n for column, level, n in counts if column == c} for c in self.columns}
-            self.sizes = {column: len(found) for column, found in self._inline.items()}
-        else:
-            self._codes = materialize(self.numbered())
-            sizes = figures_by_column(aggregate(self.table, ["column_name"], "count(1) AS size"), "size")
-            self.sizes = {column: sizes.get(column, (0,))[0] for column in self.columns}
+        rows_left, bytes_left, inline = limit(spark, "inlineLevels"), limit(spark, "fetchBytes"), self.columns
+        self.sizes, self._joined = {}, {}
+        if size["rows"] > rows_left or size["bytes"] > bytes_left:
+            measured = aggregate(self.table, ["column_name"], "count(1) AS size", f"{total_bytes(known)} AS bytes")
+            sizes, codes = figures_by_column(measured, "size", "bytes"), materialize(self.numbered())
+            for column, (count, length) in sorted(sizes.items(), key=lambda sized: sized[1]):
+                rows_left, bytes_left, self.sizes[column] = rows_left - count, bytes_left - length, count
+                if min(rows_left, bytes_left) < 0:
+                    own = codes.where(f"column_name = {literal(column)}").select("level", "code")
+                    self._joined[column] = LookupTable(own.toDF(column, "_code"), [column])
+            inline = [column for column in self.columns if column not in self._joined]
+        counts = self.table.where(self.table.column_name.isin(inline)).collect()
+        self._inline = {c: {level: n for column, level, n in counts if column == c} for c in inline}
+        self.sizes = {c: len(self._inline[c]) if c in inline else self.sizes[c] for c in self.columns}
 
     @classmethod
     def of(cls, table: DataFrame, columns: Sequence[str]) -> Vocabulary:
@@ -74,14 +79,12 @@ class Vocabulary:
 
     def encode(self, table: DataFrame) -> DataFrame:
         """Replace each level by its code. Gaps and unseen levels become null."""
-        if self._inline is not None:
-            return assign(table, {column: _code_of(ident(column), counts) for column, counts in self._inline.items()})
-        coded = table
-        for column in self.columns:
-            codes = self._codes.where(f"column_name = {literal(column)}").selectExpr(
-                f"level AS {ident(column)}", "code AS _code"
-            )
-            coded = materialize(assign(lookup(coded, codes, [column]), {column: "_code"}).drop("_code"))
+        coded = assign(table, {column: _code_of(ident(column), counts) for column, counts in self._inline.items()})
+        if not all(codes.is_small for codes in self._joined.values()):
+            # A shuffled join reads its rows twice, first to find frequent levels.
+            coded = store(coded)
+        for column, codes in self._joined.items():
+            coded = assign(codes.attach(coded), {column: "_code"}).drop("_code")
         return coded.select(*map(ident, table.columns))
 
     def slots(self) -> str:

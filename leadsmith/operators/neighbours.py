@@ -47,6 +47,15 @@ def _present_bits(width: int) -> str:
     return " + ".join(f"IF(point[{i}] IS NULL, 0L, {2**i}L)" for i in range(width))
 
 
+def _donor(width: int, *more: str) -> str:
+    return f"struct({', '.join(['point', f'bit_count({_present_bits(width)}) AS shared', *more])})"
+
+
+def _distances(donors: str, width: int) -> str:
+    squares = " + ".join(f"coalesce(pow(point[{i}] - d.point[{i}], 2), 0D)" for i in range(width))
+    return f"transform({donors}, d -> rint(({squares}) / d.shared * {_UNITS_PER_DISTANCE}))"
+
+
 class _Questions:
     """The receivers: one per distinct point and ``target``, the position of a gap to fill.
 
@@ -82,9 +91,9 @@ class _Questions:
 
 
 def _splits(members: DataFrame, width: int) -> DataFrame:
-    """For each crowded cell, the axis along which it is widest and where to cut that axis.
+    """For each crowded cell, the axis along which it is widest, where to cut that axis, and three of its donors.
 
-    Both are read off some of the cell's ``members``. That bears on how even the leaves are, but
+    All are read off some of the cell's ``members``. That bears on how even the leaves are, but
     never on which donors are found.
     """
     drawn = members.where(f"pmod(xxhash64(path, point), size) < {_POINTS_PER_SPLIT}")
@@ -95,15 +104,16 @@ def _splits(members: DataFrame, width: int) -> DataFrame:
         return f"IF({divisible}, nanvl(stddev_pop({x}), 0D) * sqrt(count({x})), -1D)"
 
     extents = array_of(extent(f"point[{i}]") for i in range(width))
-    cells = aggregate(drawn, [*_CELL, "size", "common"], f"{columns} AS columns", f"{extents} AS extents")
+    witnesses = f"slice(sort_array(collect_list({_donor(width)})), 1, {NEIGHBOURS}) AS witnesses"
+    cells = aggregate(drawn, [*_CELL, "size", "common"], f"{columns} AS columns", f"{extents} AS extents", witnesses)
     widest = "int(array_position(extents, array_max(extents)) - 1)"
     # Children are planned three quarters full, so that few of them turn out crowded again.
     parts = f"int(least({_FAN_OUT}, ceil(size / {0.75 * limit(members.sparkSession, 'leafPoints')}D)))"
     cells = assign(cells.where("array_max(extents) >= 0"), {"axis": widest, "xs": f"columns[{widest}]", "parts": parts})
     quantiles = "transform(sequence(1, parts - 1), part -> xs[int(part * size(xs) / parts)])"
     cells = assign(cells, {"cuts": f"array_distinct(filter({quantiles}, cut -> cut < element_at(xs, -1)))"})
-    split = "struct(axis, bit_get(common, axis) = 0 AS has_gaps, IF(size(cuts) > 0, cuts, array(xs[0])) AS cuts)"
-    return cells.selectExpr(*_CELL, f"{split} AS split")
+    split = "axis, bit_get(common, axis) = 0 AS has_gaps, IF(size(cuts) > 0, cuts, array(xs[0])) AS cuts, witnesses"
+    return cells.selectExpr(*_CELL, f"struct({split}) AS split")
 
 
 def _child(coordinate: str) -> str:
@@ -132,9 +142,18 @@ class _Leaves:
             child = f"coalesce({_child('point[split.axis]')}, -1)"
             moved = assign(judged.where("split IS NOT NULL"), {"path": f"concat(path, '/', {child})"})
             pending, size = measure(moved.drop("split"))
-        leaf = f"collect_list(struct(point, bit_count({_present_bits(width)}) AS shared, gift)) AS leaf"
+        leaf = f"collect_list({_donor(width, 'gift')}) AS leaf"
         self.leaves = LookupTable(aggregate(reduce(DataFrame.unionByName, settled, pending), _CELL, leaf), _CELL)
 
+    def with_fallback(self, receivers: DataFrame) -> DataFrame:
+        """Add ``fallback``: a distance within which a cell above each receiver's leaf has three donors."""
+        placed = assign(receivers, {"path": "''", "fallback": "double('inf')"})
+        third = f"get(sort_array({_distances('split.witnesses', self.width)}), {NEIGHBOURS - 1})"
+        step = {"fallback": f"least(fallback, {third})", "path": f"concat(path, '/', {_child('point[split.axis]')})"}
+        for splits in self.levels:
+            placed = assign(splits.attach(placed), step).drop("split")
+        return placed.drop("path")
+
     def visit(self, receivers: DataFrame) -> DataFrame:
         """Each receiver with the nearest donors, ties included, of every leaf within its ``reach``."""
         visits = assign(receivers, {"path": "''"})
@@ -144,9 +163,7 @@ class _Leaves:
             descended = assign(splits.attach(visits), {"child": children})
             visits = assign(descended, {"path": "concat_ws('/', path, string(child))"}).drop("split", "child")
 
-        squares = " + ".join(f"coalesce(pow(point[{i}] - d.point[{i}], 2), 0D)" for i in range(self.width))
-        distances = f"transform(leaf, d -> rint(({squares}) / d.shared * {_UNITS_PER_DISTANCE}))"
-        met = assign(self.leaves.attach(visits, "inner"), {"distances": distances})
+        met = assign(self.leaves.attach(visits, "inner"), {"distances": _distances("leaf", self.width)})
         met = assign(met, {"cutoff": f"sort_array(distances)[least(size(distances), {NEIGHBOURS}) - 1]"})
         found = met.selectExpr(*_RECEIVER, "leaf", "cutoff", "posexplode(distances) AS (place, distance)")
         nearest = found.where("distance <= cutoff").selectExpr(*_RECEIVER, "distance", "leaf[place] AS donor")
@@ -164,9 +181,10 @@ def _candidates(questions: _Questions, donors: DataFrame, slack: float = 1.0) ->
         at_home = leaves.visit(assign(receivers, {"reach": "0D"}))
         bounds = first_rows(at_home, _RECEIVER, "distance", NEIGHBOURS).where(f"rank_no = {NEIGHBOURS}")
         # One column alone may carry the whole squared difference. The margins cover rounding.
-        reach = f"sqrt((distance + 1) / {_UNITS_PER_DISTANCE} * bit_count(space.measured) / {literal(slack)})"
-        bounded = receivers.join(bounds.select(*_RECEIVER, "distance"), _RECEIVER, "left")
-        bounded = bounded.selectExpr(*_RECEIVER, f"coalesce({reach} * 1.000001D, double('inf')) AS reach")
+        farthest = f"coalesce((distance + 1) / {literal(slack)}, fallback + 1)"
+        reach = f"sqrt({farthest} / {_UNITS_PER_DISTANCE} * bit_count(space.measured)) * 1.000001D AS reach"
+        bounded = leaves.with_fallback(receivers).join(bounds.select(*_RECEIVER, "distance"), _RECEIVER, "left")
+        bounded = bounded.selectExpr(*_RECEIVER, reach)
         bounded, size = measure(bounded)
         receivers = spread(bounded, size["rows"] * _FAN_OUT, "spot")
     return leaves.visit(receivers)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from leadsmith.functions.sql import aggregate, assign, ident, literals
 from leadsmith.functions.values import present
@@ -96,9 +97,12 @@ def stream_labels(spark: SparkSession, uploads: str, outcomes: str, output: str,
     labels = KeyedTable(spark, f"{output}/labels", _LABEL_TYPES, ["lead_number"])
 
     def write(changed: DataFrame, run_id: str) -> None:
-        labels.append(uploaded.attach(with_day(changed, "recorded"), "left_semi"), run_id)
+        labels.append(with_day(changed, "recorded"), run_id)
 
-    consume(latest_outcomes(arrivals(spark, outcomes, OUTCOME_TYPES, pace)), output, pace, write)
+    # Outcomes of unknown leads are dropped before they can become state.
+    known = F.broadcast(uploaded.table) if uploaded.is_small else uploaded.table
+    entries = arrivals(spark, outcomes, OUTCOME_TYPES, pace).join(known, "lead_number", "left_semi")
+    consume(latest_outcomes(entries), output, pace, write)
     return labels.read()
 
 
