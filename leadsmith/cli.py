@@ -13,11 +13,13 @@ from pyspark.sql import DataFrame
 
 from leadsmith.errors import LeadsmithError
 from leadsmith.jobs import (
+    backtest,
     cycles,
     experiments,
     exploration,
     features,
     ingestion,
+    intake,
     monitoring,
     promotion,
     scoring,
@@ -31,6 +33,7 @@ COMMANDS: dict[str, Callable] = {
     "load-leads": ingestion.load_leads,
     "land-csv-folder": ingestion.land_csv_folder,
     "load-csv-files": ingestion.load_csv_files,
+    "load-and-score-folder": intake.load_and_score_folder,
     "validate-csv-lines": ingestion.validate_csv_lines,
     "append-labelled-uploads": ingestion.append_labelled_uploads,
     "check-lead-table": ingestion.check_lead_table,
@@ -53,6 +56,8 @@ COMMANDS: dict[str, Callable] = {
     "train-tracked": training.train_tracked,
     "retrain": training.retrain,
     "retrain-from-warehouse": training.retrain_from_warehouse,
+    "export-pipeline": training.export_pipeline,
+    "backtest-retraining": backtest.backtest_retraining,
     "promote": promotion.promote_if_better,
     "restore-model": promotion.restore_model,
     "list-runs": promotion.list_runs,

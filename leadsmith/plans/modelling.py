@@ -4,14 +4,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from leadsmith.jobs import experiments, features, ingestion, promotion, scoring, training
+from leadsmith.jobs import backtest, experiments, features, ingestion, promotion, scoring, training
 from leadsmith.models.explain import forest_importance
 from leadsmith.models.preparation import Preparation
+from leadsmith.operators.outcomes import labelled_uploads, unseen_cases
 from leadsmith.operators.sampling import random_split, with_fingerprint
 from leadsmith.operators.treatment import deskew_and_cap
-from leadsmith.plans.catalog import landed, location
+from leadsmith.plans.catalog import landed, location, table
 from leadsmith.runtime import in_parallel, materialize, work_folder
 from leadsmith.schema import LEAD_TYPES, LOGGED, NUMERIC, UPLOAD_KEY
+from leadsmith.sources.stores import LeadTable
 from leadsmith.sources.tables import read_labelled_leads
 
 
@@ -63,15 +65,20 @@ def retrain_from_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def promote_better_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether a model of today's leads should replace that of the old snapshot, judged on uploads with outcomes."""
-    served, staged = in_parallel(spark, lambda leads: new_model(spark, data_dir, leads), ["baseline_leads", "leads"])
-    unseen = work_folder(spark, "leads")
-    ingestion.append_labelled_uploads(
-        spark, location(data_dir, "new_leads"), location(data_dir, "lead_outcomes"), unseen
-    )
+    """Whether a model of today's leads should replace that of the old snapshot, judged on leads that neither saw."""
+    trained_on, unseen = ("baseline_leads", "leads"), work_folder(spark, "leads")
+    served, staged = in_parallel(spark, lambda leads: new_model(spark, data_dir, leads), trained_on)
+    labelled = labelled_uploads(table(spark, data_dir, "new_leads"), table(spark, data_dir, "lead_outcomes"))
+    LeadTable(spark, unseen).append(unseen_cases(labelled, *(table(spark, data_dir, name) for name in trained_on)))
     return promotion.promote_if_better(spark, staged, served, unseen)
 
 
+def retraining_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each upload's score from a model retrained that Monday and from one never retrained, with both weekly AUCs."""
+    tables = (location(data_dir, name) for name in ("leads", "new_leads", "lead_outcomes"))
+    return backtest.backtest_retraining(spark, *tables, new_recipe(spark))
+
+
 def out_of_fold_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each lead's score from a production-style model that never saw it."""
     scores, _ = training.out_of_fold_scores(

@@ -79,10 +79,11 @@ class TestQueries:
         assert run.roc_auc > GOOD_AUC
 
     @for_queries(modelling.promote_better_model)
-    def test_promotion_follows_the_evidence_on_all_labelled_uploads(self, found, learnable, query):
+    def test_promotion_follows_the_evidence_on_each_unseen_lead_once(self, found, learnable, query):
         (run,) = found.itertuples()
         recorded = {outcome["lead_number"] for outcome in learnable["lead_outcomes"]} - {None}
-        assert run.case_count == sum(upload["lead_number"] in recorded for upload in learnable["new_leads"])
+        trained = {lead["lead_number"] for name in ("leads", "baseline_leads") for lead in learnable[name]}
+        assert run.case_count == len({upload["lead_number"] for upload in learnable["new_leads"]} & recorded - trained)
         assert run.auc_gain == pytest.approx(run.staged_auc - run.served_auc)
         assert run.promoted == (run.auc_gain > 0 and run.p_value < 0.05) and run.served_version == 1 + run.promoted
 

@@ -14,6 +14,7 @@ from leadsmith.models.lead_model import LeadClassifier
 from leadsmith.models.preparation import Preparation
 from leadsmith.models.registry import ModelRegistry
 from leadsmith.operators.metrics import compare_aucs
+from leadsmith.operators.outcomes import unseen_cases
 from leadsmith.plans.catalog import location
 from leadsmith.runtime import in_parallel, small_table
 from leadsmith.schema import Roles
@@ -83,3 +84,11 @@ def test_only_a_better_model_is_promoted_and_an_earlier_one_can_return(spark, le
     assert "No saved model" in capsys.readouterr().err and columns_served() == columns[served]
     runs = promotion.list_runs(spark, served).select("model_version", "job").collect()
     assert runs == [(3, "restore"), (2, "promote"), (1, "test")]
+
+
+def test_neither_a_training_lead_nor_an_upload_sent_again_adds_a_case(spark):
+    rows = [(1, 1, 10), (1, 2, 11), (1, 3, 12), (1, 4, 13), (2, 1, 10)]
+    uploads = small_table(spark, rows, "upload_id long, row_no int, lead_number long")
+    trained_on = (small_table(spark, [(number,), (number,), (None,)], "lead_number long") for number in (11, 12))
+    cases = unseen_cases(uploads.withColumn("received_at", uploads.upload_id), *trained_on)
+    assert sorted(cases.select(*uploads.columns).collect()) == [(1, 1, 10), (1, 4, 13)]
