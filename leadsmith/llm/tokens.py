@@ -2,38 +2,58 @@
 
 from __future__ import annotations
 
+import codecs
 import json
 import os
+import re
+from array import array
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
-from leadsmith.llm.texts import bounds_of, cut_bytes, flat_bytes
+from leadsmith.llm.texts import cut_bytes, flat_bytes
 
 _REMEMBERED_BYTES = 64 * 1024 * 1024
 _BYTES_PER_ENTRY = 160
-_LETTER_OR_DIGIT = np.array([b < 128 and chr(b).isalnum() for b in range(256)])
+_BETWEEN, _BEFORE = 1, 2
+# Latin, Greek or Cyrillic letters after at most one space: byte-level BPE takes these as one unit.
+_PLAIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ɏΑ-ΡΣ-ϵЀ-ҁ]+")
+# Byte-level vocabularies spell the unprintable bytes, in order, by the characters from U+0100 on.
+_UNPRINTABLE = [*range(33), *range(127, 161), 173]
+_SPELLING = "".join(chr(256 + _UNPRINTABLE.index(byte) if byte in _UNPRINTABLE else byte) for byte in range(256))
 
 
 def default_tokenizer() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
-def _encodes_words_alone(settings: dict) -> bool:
-    """Whether this is plain byte-level BPE, in which no token reaches over the space before a word."""
+def _is_plain_byte_level(settings: dict) -> bool:
     splitter = settings.get("pre_tokenizer") or {}
     plain = splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True) and not splitter["add_prefix_space"]
-    reaching = (
-        " " in token["content"] or token["content"][0].isalnum() or token["lstrip"] or token["rstrip"]
-        for token in settings.get("added_tokens", [])
+    meddling = (
+        token["lstrip"] or token["rstrip"] or token["single_word"] or _PLAIN_WORD.fullmatch(token["content"])
+        for token in settings["added_tokens"]
     )
-    return plain and not settings.get("normalizer") and not any(reaching)
+    return plain and not settings.get("normalizer") and not any(meddling)
+
+
+def _safe_cuts(added_tokens: list[dict]) -> np.ndarray:
+    """By second and first of two bytes in a row: whether plain byte-level BPE always cuts between or before them.
+
+    No token reaches past the end of a word, or back over the white space before one.
+    """
+    safe, contents = np.zeros((256, 256), np.uint8), [token["content"].encode() for token in added_tokens]
+    in_words = {byte for byte in range(128) if chr(byte).isalnum()}
+    others = set(range(128)) - in_words - set(b"".join(contents))
+    safe[np.ix_(list(others), list(in_words))] = _BETWEEN
+    safe[np.ix_(list(in_words - {content[0] for content in contents}), list(others & set(b" \n")))] = _BEFORE
+    return safe
 
 
 class TextEncoder:
-    """Gives the ids that the tokenizer gives for whole texts, as little-endian 32-bit numbers.
+    """Gives the ids that the tokenizer gives for whole texts.
 
     Where that cannot change them, texts are cut into words first, and a task has each distinct
     word encoded only once. The file is read when the encoder is made; executors do not need it.
@@ -41,7 +61,9 @@ class TextEncoder:
 
     def __init__(self, tokenizer_file: str):
         self.definition = Path(tokenizer_file).read_text(encoding="utf-8")
-        self.by_words = _encodes_words_alone(json.loads(self.definition))
+        settings = json.loads(self.definition)
+        self.by_words = _is_plain_byte_level(settings)
+        self.safe_cuts = _safe_cuts(settings["added_tokens"]).ravel() * self.by_words
         self.tokenizer, self.known, self.known_bytes = None, {}, 0
 
     def _learn(self, parts: list[bytes]) -> None:
@@ -49,19 +71,21 @@ class TextEncoder:
             self.tokenizer = Tokenizer.from_str(self.definition)
             self.tokenizer.no_truncation()
             self.tokenizer.no_padding()
-        texts = [part.decode(errors="replace") for part in parts]
-        encoded = self.tokenizer.encode(texts, is_pretokenized=True, add_special_tokens=False)
-        counts = np.bincount(np.array(encoded.word_ids, np.int64), minlength=len(parts))
-        self.known.update(zip(parts, cut_bytes(np.array(encoded.ids, "<u4"), 4 * bounds_of(counts)).to_pylist()))
-        self.known_bytes += _BYTES_PER_ENTRY * len(parts) + sum(map(len, parts)) + 4 * len(encoded)
+        merge = self.tokenizer.model.tokenize
+        for part in parts:
+            text = part.decode(errors="replace")
+            if self.by_words and _PLAIN_WORD.fullmatch(text):
+                ids = [token.id for token in merge(codecs.charmap_decode(part, "strict", _SPELLING)[0])]
+            else:
+                ids = self.tokenizer.encode(text, add_special_tokens=False).ids
+            self.known[part] = array("I", ids).tobytes()
+            self.known_bytes += _BYTES_PER_ENTRY + len(part) + 4 * len(ids)
 
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts end to end, and the offsets between which each text's lie."""
+        """The ids of all texts end to end, as little-endian 32-bit numbers, and the offsets of each text's."""
         data, bounds = flat_bytes(texts)
-        values, is_cut = np.frombuffer(data, np.uint8), np.zeros(len(data) + 1, bool)
-        if self.by_words:
-            spaces = np.flatnonzero(values[1:-1] == 32) + 1
-            is_cut[spaces] = _LETTER_OR_DIGIT[values[spaces - 1]] | _LETTER_OR_DIGIT[values[spaces + 1]]
+        kinds = self.safe_cuts[np.ndarray(len(data) + 2, "<u2", b" " + data + b"  ", strides=1)]
+        is_cut = (kinds[:-1] == _BETWEEN) | (kinds[1:] == _BEFORE)
         is_cut[bounds] = True
         cuts = np.flatnonzero(is_cut)
         coded = cut_bytes(data, cuts).dictionary_encode()
@@ -69,7 +93,6 @@ class TextEncoder:
         parts = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
         if self.known_bytes > _REMEMBERED_BYTES:
             self.known, self.known_bytes = {}, 0
-        if unknown := [part for part in parts if part not in self.known]:
-            self._learn(unknown)
+        self._learn([part for part in parts if part not in self.known])
         ids, offsets = flat_bytes(pa.array(map(self.known.get, parts), pa.large_binary()).take(coded.indices))
-        return np.frombuffer(ids, "<u4"), offsets[np.searchsorted(cuts, bounds)] // 4
+        return np.frombuffer(ids, np.uint32).astype("<u4", copy=False), offsets[np.searchsorted(cuts, bounds)] // 4

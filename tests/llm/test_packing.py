@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import zlib
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +19,7 @@ from leadsmith.llm.tokens import TextEncoder, default_tokenizer
 from tests.llm import brute_force
 from tests.llm.corpora import bag
 
-AWKWARD_PARTS = [" ", " ", "  ", "\n", "\t", " ", " ", "a", "The", "'s", "7", ".", "é", "ßж", "×", "😀", "<|endoftext|>"]
+AWKWARD_PARTS = [*"  \n\t\u00a0\u2003a7.éßж×😀", "  ", "The", "'s", "<|endoftext|>"]
 many_examples = settings(max_examples=300, deadline=None, database=None, derandomize=True)
 
 
@@ -56,14 +57,14 @@ def test_the_segment_tree_finds_the_tightest_bin(case):
 
 def test_odd_rows_come_back_whole_from_their_sequences(odd_documents, odd_rows, ids_of):
     packed = pack(token_pieces(odd_documents, capacity=256).selectExpr("*", "1 AS row", "2 AS offset"), 256, 1000)
-    sequences = {row.sequence_id: np.frombuffer(row.ids, "<u4").tolist() for row in assemble_sequences(packed).collect()}
+    sequences = {s.sequence_id: np.frombuffer(s.ids, "<u4").tolist() for s in assemble_sequences(packed).collect()}
     found = [(p.doc_id, p.piece, p.start, sequences[p.sequence_id][p.offset :][: p.length]) for p in packed.collect()]
 
     expected = []
     for doc_id, text in odd_rows:
         ids = ids_of(text)
         starts = [0, *range((len(ids) - 1) % 256 + 1, len(ids) + 1, 256)]
-        expected += [(doc_id, piece, start, ids[start:stop]) for piece, (start, stop) in enumerate(zip(starts, starts[1:]))]
+        expected += [(doc_id, piece, start, ids[start:stop]) for piece, (start, stop) in enumerate(pairwise(starts))]
     assert bag(found) == bag(expected)
     tokens = sum(len(row[3]) for row in expected)
     assert max(map(len, sequences.values())) == 256 and sum(map(len, sequences.values())) == tokens
