@@ -7,16 +7,19 @@ those of its siblings that score nearly as well or read like its paragraphs.
 
 from __future__ import annotations
 
+from collections import Counter
+
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from leadsmith.llm.html_tree import HEADINGS, PARAGRAPHS, Element, PageTree
+from leadsmith.llm.html_tree import PARAGRAPHS, Element, PageTree
 
 # The share of a paragraph's points that goes to its parent, its grandparent and so on.
 _SHARES = (1, 1 / 2, 1 / 6, 1 / 9, 1 / 12)
 _SHORT_PARAGRAPH, _FULL_PARAGRAPH = 25, 80
-_LIKELY_BONUS = 25
+# How much more a container counts if it is an article element, is named like one, or goes with the main heading.
+_ARTICLE_WEIGHT, _LIKELY_WEIGHT, _TITLED_WEIGHT = 8, 3, 4
 _SUSPECT_DISCOUNT = 0.1
 _SIBLING_SHARE = 0.2
 # Containers that only ever hold a part of an article.
@@ -27,6 +30,28 @@ def _link_density(element: Element) -> float:
     return element.link_chars / element.chars if element.chars else 0.0
 
 
+def _find_paragraphs(page: PageTree) -> None:
+    """A plain ``div`` with one block of text and nothing else is a paragraph."""
+    blocks, parents = Counter(block.element for block in page.blocks), {element.parent for element in page.elements}
+    for element, text, link_chars in page.blocks:
+        alone = blocks[element] == 1 and element not in parents
+        if element.tag == "div" and alone and not element.likely and 2 * link_chars <= len(text):
+            element.tag = "p"
+
+
+def _titled(page: PageTree) -> set[Element]:
+    """The elements that hold a main heading, and those that come right after one."""
+    titled, after_heading = set(), set()
+    for element in page.elements:
+        if element.parent in after_heading and element.chars:
+            titled.add(element)
+            after_heading.remove(element.parent)
+        if element.tag == "h1" and element.chars:
+            titled.add(element.parent)
+            after_heading.add(element.parent)
+    return titled
+
+
 def _award_points(page: PageTree) -> None:
     for element, text, link_chars in page.blocks:
         element.chars += len(text)
@@ -38,6 +63,7 @@ def _award_points(page: PageTree) -> None:
             if ancestor is None or ancestor.suspect is not element.suspect:
                 break
             ancestor.points += points * share
+            ancestor.own_points += points * (share == 1)
             ancestor = ancestor.parent
     for element in reversed(page.elements[1:]):
         if element.suspect is not element:
@@ -50,13 +76,15 @@ def _score(element: Element) -> float:
 
 
 def _best_container(page: PageTree) -> Element:
-    """Names break the tie between an article and other long text, such as a thread of comments."""
-    scored = [element for element in page.elements if element.points]
+    """Names and the heading decide between an article and other long text, such as a thread of comments."""
+    scored, titled = [element for element in page.elements if element.points], _titled(page)
     named = any(element.likely and not element.suspect and _link_density(element) < 0.5 for element in scored)
 
     def standing(element: Element) -> float:
-        bonus = _LIKELY_BONUS * min(element.points, 1) * (1 - _link_density(element)) if element.likely else 0
-        return (_score(element) + bonus) * (1 if not element.suspect else 0 if named else _SUSPECT_DISCOUNT)
+        weight = _ARTICLE_WEIGHT if element.tag == "article" else _LIKELY_WEIGHT if element.likely else 1
+        if element.suspect:
+            weight *= 0 if named else _SUSPECT_DISCOUNT
+        return _score(element) * weight * (_TITLED_WEIGHT if element in titled else 1)
 
     best = max(reversed(scored), key=standing, default=page.elements[0])
     ancestor = best
@@ -71,10 +99,11 @@ def _best_container(page: PageTree) -> Element:
 
 def _continues(sibling: Element, best: Element) -> bool:
     if sibling.tag in PARAGRAPHS:
-        return sibling.tag == "h1" or (not best.likely and not sibling.classes and sibling.chars >= _FULL_PARAGRAPH)
+        loose = best.parent.tag not in ("html", "body") and not (best.likely or sibling.classes)
+        return sibling.tag == "h1" or (loose and sibling.chars >= _FULL_PARAGRAPH)
     if (sibling.tag, sibling.classes, sibling.likely) != (best.tag, best.classes, best.likely):
         return sibling.likely and _score(sibling) >= _SIBLING_SHARE * _score(best)
-    return bool(best.classes) or best.tag == "section" or _score(sibling) >= max(_SIBLING_SHARE * _score(best), 3)
+    return bool(best.classes) or best.tag == "section" or sibling.own_points >= max(_SIBLING_SHARE * _score(best), 3)
 
 
 def _with_siblings(page: PageTree, best: Element) -> set[Element]:
@@ -92,6 +121,7 @@ def _with_siblings(page: PageTree, best: Element) -> set[Element]:
 
 def main_text(html: str | None) -> str:
     page = PageTree(html or "")
+    _find_paragraphs(page)
     _award_points(page)
     best = _best_container(page)
     kept = _with_siblings(page, best) if _link_density(best) < 0.9 else set()

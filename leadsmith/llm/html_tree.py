@@ -23,10 +23,11 @@ _FURNITURE = set("nav header footer aside menu dialog".split())
 _FURNITURE_ROLES = set("navigation banner contentinfo complementary search dialog alertdialog alert menu form".split())
 # Words in a class or id that mark what surrounds an article, and words that mark the article.
 _UNLIKELY = set(
-    "ad ads adsbygoogle advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments "
-    "consent cookie cookies disqus footer gdpr header masthead menu modal nav navbar navigation newsletter notice "
-    "pager pagination popup promo related replies reply share sharing sidebar signup social sponsor sponsored "
-    "subscribe toolbar widget".split()
+    "ad ads adsbygoogle advert adverts advertisement advertising alert announcement aside banner breadcrumb "
+    "breadcrumbs comment comments consent cookie cookies copyright disclaimer discussion disqus foot footer gdpr "
+    "header login masthead menu modal nav navbar navigation newsletter notice pager pagination popup promo rail "
+    "recommended related replies reply respond responses share sharing side sidebar signup social sponsor sponsored "
+    "subscribe teaser toolbar topbar widget".split()
 )
 _LIKELY = set("article blog body content entry main post story text".split())
 # Opening the key ends an open element of the first set, unless one of the second set is nearer.
@@ -47,7 +48,10 @@ _HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGN
 
 @dataclass(eq=False, slots=True)
 class Element:
-    """``suspect`` is the nearest element, this one included, that its name marks as no part of an article."""
+    """A block element. Of its ``points``, the ``own_points`` come from paragraphs directly inside it.
+
+    ``suspect`` is the nearest element, this one included, that its name marks as no part of an article.
+    """
 
     tag: str
     parent: Element | None = None
@@ -57,6 +61,7 @@ class Element:
     chars: int = 0
     link_chars: int = 0
     points: float = 0.0
+    own_points: float = 0.0
 
 
 class Block(NamedTuple):

@@ -15,24 +15,32 @@ from leadsmith.runtime import small_table
 from tests.llm.corpora import bag, prose
 
 FIRST, SECOND, THIRD, CHATTER = (" ".join(prose(random.Random(seed), 60).split()) for seed in range(4))
-LINKS = "<ul>" + "".join(f"<li><a href='/{n}'>Another story, number {n}, that you may like</a>" for n in range(9)) + "</ul>"
+LINKS = "<ul>" + "<li><a href='/other'>Another story, quite long, that you may like</a>" * 9 + "</ul>"
 BODY = f"<h1>Title</h1><p>{FIRST}<p>Short.<p>{SECOND}</p>"
 ARTICLE = f"Title\n{FIRST}\nShort.\n{SECOND}"
 
 LAYOUTS = {
-    "semantic": f"<header>Site</header><nav>{LINKS}</nav><main><article>{BODY}</article></main><footer>{CHATTER}</footer>",
+    "semantic": (
+        f"<header>Site</header><nav>{LINKS}</nav><main><article>{BODY}</article></main><footer>{CHATTER}</footer>"
+    ),
     "named": f"<div id=menu>{LINKS}</div><div class='post-body'>{BODY}</div><div class=sidebar><p>{CHATTER}</div>",
     "nameless": f"<div>{LINKS}</div><div><div>{BODY}</div></div><div><p>Copyright, of course.</p></div>",
     "table": f"<table><tr><td>{LINKS}<td>{BODY}<tr><td colspan=2>Imprint</table>",
     "long comments": f"<div>{BODY}</div><div id=comments>{f'<div class=text><p>{CHATTER}</div>' * 30}</div>",
+    "meaningless names": (
+        f"<div class=a>{CHATTER}</div><div class=b><div class=c>{BODY}</div>"
+        f"<div class=d>{f'<div class=e><b>Guest</b><p>{CHATTER}</div>' * 9}</div></div><div class=f>{CHATTER}</div>"
+    ),
+    "divisions as paragraphs": f"<div><h1>Title</h1><div>{FIRST}</div><div>Short.</div><div>{SECOND}</div></div>",
     "comments as articles": f"<article>{BODY}<section>{f'<article><p>{CHATTER}</article>' * 4}</section></article>",
     "wrapped in a form": f"<form action=/><div>{LINKS}</div><div>{BODY}</div></form>",
-    "misleading wrapper": f"<div class='page has-sidebar'><div class=content>{BODY}</div><aside>{CHATTER}</aside></div>",
+    "odd wrapper": f"<div class='page has-sidebar'><div class=content>{BODY}</div><aside>{CHATTER}</aside></div>",
     "clutter inside": (
         f"<article><h1>Title</h1><p>{FIRST}</p><div class=adSlot>{CHATTER}</div><script>x='<p>no</p>'</script>"
-        f"<p>Short.<!-- no --></p><form><label>Mail</label><input></form><p hidden>no</p><p>{SECOND}</p>{LINKS}</article>"
+        f"<p>Short.<!-- no --></p><form><label>Mail</label><input></form><p hidden>no</p>"
+        f"<p>{SECOND}</p>{LINKS}</article>"
     ),
-    "heading in the article's header": f"<article><header><h1>Title</h1></header><p>{FIRST}<p>Short.<p>{SECOND}</article>",
+    "own header": f"<article><header><h1>Title</h1></header><p>{FIRST}<p>Short.<p>{SECOND}</article>",
     "unclosed": f"<html><head><title>Site</title><body><article><h1>Title</h2><p><b>{FIRST}<br><p>Short.<p><i>{SECOND}",
 }
 
@@ -51,8 +59,8 @@ def test_blocks_references_and_white_space():
     page = """<article><h2> A&nbsp;&amp; B &#8211; &#x43; </h2>loose <em>te</em>xt<p>one<br>two \n\t three
         <ul><li>x &lt;b&gt;<li><a href=/>y</a> and more</ul><blockquote><p>quote</blockquote><pre>a\n  b</pre>
         <table><tr><th>k<td>v</table>last<br><br>lines</article>"""
-    blocks = ["A & B – C", "loose text", "one two three", "x <b>", "y and more", "quote", "a b", "k", "v", "last", "lines"]
-    assert main_text(page).split("\n") == blocks
+    blocks = "A & B – C|loose text|one two three|x <b>|y and more|quote|a b|k|v|last|lines"
+    assert main_text(page).split("\n") == blocks.split("|")
 
 
 @pytest.mark.parametrize("page", [None, "", " ", f"<nav>{LINKS}</nav>", LINKS, "<script>unclosed", "<![if x]><!-- -"])
