@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from bisect import bisect_left, bisect_right
+import math
+from bisect import bisect_right
 from collections.abc import Iterable, Iterator
 from functools import partial
 from typing import NamedTuple
@@ -14,14 +15,12 @@ from pyspark.sql import DataFrame
 
 from leadsmith.llm.licence_templates import TEMPLATES
 from leadsmith.llm.tables import ids_and_texts
-from leadsmith.llm.texts import AT_PUNCTUATION_LOWERED, Batches, gram_hashes, owners, slices, split_words
+from leadsmith.llm.texts import AT_PUNCTUATION_LOWERED, Batches, gram_hashes, owners, run_starts, slices, split_words
 
 _MATCH = pa.struct({"start": pa.int32(), "stop": pa.int32(), "licence": pa.string(), "dice": pa.float64()})
 _MATCHES = "array<struct<start: int, stop: int, licence: string, dice: double>>"
 # The no-break space, the copyright sign, and typographic spaces, dashes and quotes.
 _TYPOGRAPHY = r"[\x{A0}\x{A9}\x{2000}-\x{206F}]"
-# A passage ends where this many bigrams in a row are in no template.
-_LONGEST_GAP = 12
 
 
 class Match(NamedTuple):
@@ -33,8 +32,8 @@ class Match(NamedTuple):
 
 def _bigrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The hash, row and position of each word bigram. Case, punctuation and the spelling of licence do not count."""
-    texts = pc.replace_substring(pc.ascii_lower(pc.replace_substring_regex(texts, _TYPOGRAPHY, " ")), "licenc", "licens")
-    words = split_words(texts, AT_PUNCTUATION_LOWERED)
+    lowered = pc.ascii_lower(pc.replace_substring_regex(texts, _TYPOGRAPHY, " "))
+    words = split_words(pc.replace_substring(lowered, "licenc", "licens"), AT_PUNCTUATION_LOWERED)
     rows = owners(words.bounds)
     within = np.flatnonzero(rows[1:] == rows[:-1])
     return gram_hashes(words.hashes(), 2)[within], rows[within], within - words.bounds[rows[within]]
@@ -49,39 +48,48 @@ class Templates:
         sets = ((frozenset(hashes[rows == row].tolist()), licence) for row, (licence, _) in enumerate(templates))
         self.sets = sorted(((grams, licence) for grams, licence in sets if grams), key=lambda entry: len(entry[0]))
         self.sizes, self.known, self.threshold = [len(grams) for grams, _ in self.sets], np.unique(hashes), threshold
-
-    def candidates(self, size: int, known: int) -> list[tuple[frozenset, str]]:
-        """The templates whose size lets them reach the threshold with ``size`` bigrams, ``known`` of them in any."""
-        least, most = size * self.threshold / (2 - self.threshold), 2 * known / self.threshold - size
-        return self.sets[bisect_left(self.sizes, least - 1e-9) : bisect_right(self.sizes, most + 1e-9)]
-
-    def _best_from(self, grams: list[int], known: list[bool], start: int) -> Iterator[Match]:
-        """Each passage from ``start`` that reaches the threshold with a template holding its first bigram."""
-        reach = max(len(template) for template, _ in self.sets if grams[start] in template)
-        longest, seen, seen_known = int(reach * (2 - self.threshold) / self.threshold) + 1, set(), set()
-        for last in range(start, min(start + 2 * longest, len(grams))):
-            seen.add(grams[last])
-            if len(seen) > longest:
-                return
-            if known[last]:
-                seen_known.add(grams[last])
-                for template, licence in self.candidates(len(seen), len(seen_known)):
-                    if grams[start] in template and grams[last] in template:
-                        dice = 2 * len(seen_known & template) / (len(seen) + len(template))
-                        if dice >= self.threshold:
-                            yield Match(start, last + 2, licence, dice)
-
-    def matches(self, grams: list[int], known: list[bool]) -> list[Match]:
-        """The best passages of a stretch of bigrams that do not overlap. Longer agreement wins, then a closer one."""
-        # A passage can only gain from one more bigram of its template, so it starts where that is not on offer.
-        starts = (
-            start
+        self.least_share = threshold / (2 - threshold) - 1e-9
+
+    def candidates(self, present: set[int]) -> list[tuple[frozenset, str]]:
+        """The templates that a passage with only these bigrams could match.
+
+        Sets that reach the threshold share at least ``least_share`` of either. That bounds a template's
+        size before any of its bigrams is looked at.
+        """
+        small_enough = self.sets[: bisect_right(self.sizes, len(present) / self.least_share)]
+        return [(grams, name) for grams, name in small_enough if len(grams & present) >= self.least_share * len(grams)]
+
+    def _passages(self, grams: list[int], start: int, template: frozenset, licence: str) -> Iterator[tuple]:
+        """The passages from ``start`` that reach the threshold before they outgrow the template, after their weight.
+
+        In a weight closeness counts most, yet a whole licence outweighs a statement inside it.
+        """
+        shared, foreign = set(), set()
+        for last in range(start, min(start + 2 * math.ceil(len(template) / self.least_share), len(grams))):
+            if grams[last] in template:
+                shared.add(grams[last])
+                dice = 2 * len(shared) / (len(shared) + len(foreign) + len(template))
+                if dice >= self.threshold:
+                    yield (dice**8 * len(shared), last - start), Match(start, last + 2, licence, dice)
+            else:
+                foreign.add(grams[last])
+                if len(template) + len(foreign) > len(template) / self.least_share:
+                    return
+
+    def matches(self, stretch: np.ndarray, present: set[int]) -> list[Match]:
+        """The best passages of a stretch of bigrams that do not overlap. ``present`` are those that templates have."""
+        candidates = self.candidates(present)
+        grams = stretch.tolist() if candidates else []
+        # One more bigram of its template never harms a passage, so it starts only after a foreign one.
+        found = [
+            weighed
+            for template, licence in candidates
             for start, gram in enumerate(grams)
-            if known[start] and any(gram in one and (not start or grams[start - 1] not in one) for one, _ in self.sets)
-        )
-        found = [match for start in starts for match in self._best_from(grams, known, start)]
+            if gram in template and not (start and grams[start - 1] in template)
+            for weighed in self._passages(grams, start, template, licence)
+        ]
         chosen, taken = [], np.zeros(len(grams) + 1, bool)
-        for match in sorted(found, key=lambda m: (-(m.dice**8) * (m.stop - m.start), m.licence, m.start)):
+        for _, match in sorted(found, key=lambda weighed: weighed[0], reverse=True):
             if not taken[match.start : match.stop].any():
                 taken[match.start : match.stop] = True
                 chosen.append(match)
@@ -89,17 +97,17 @@ class Templates:
 
 
 def _scan(templates: Templates, batches: Batches) -> Batches:
-    fewest = min(templates.sizes, default=1) * templates.threshold / (2 - templates.threshold)
+    fewest = min(templates.sizes, default=1) * templates.least_share
     for batch in slices(batches):
         grams, rows, places = _bigrams(batch["text"])
         known = pc.is_in(grams, pa.array(templates.known)).to_numpy(zero_copy_only=False)
         hits = np.flatnonzero(known)
-        firsts = np.flatnonzero((np.diff(hits, prepend=-1) > _LONGEST_GAP) | (np.diff(rows[hits], prepend=-1) != 0))
-        counts = np.diff(firsts, append=len(hits))
-        found = [[] for _ in range(len(batch))]
-        for first, last in zip(hits[firsts[counts >= fewest]], hits[(firsts + counts - 1)[counts >= fewest]]):
-            shift = int(places[first])
-            for match in templates.matches(grams[first : last + 1].tolist(), known[first : last + 1].tolist()):
+        firsts = run_starts(rows[hits])
+        counts, found = np.diff(firsts, append=len(hits)), [[] for _ in range(len(batch))]
+        for begin, count in zip(firsts[counts >= fewest].tolist(), counts[counts >= fewest].tolist()):
+            own = hits[begin : begin + count]
+            first, shift = own[0], int(places[own[0]])
+            for match in templates.matches(grams[first : own[-1] + 1], set(grams[own].tolist())):
                 found[rows[first]].append(match._replace(start=match.start + shift, stop=match.stop + shift))
         yield pa.record_batch({"doc_id": batch["doc_id"], "matches": pa.array(found, pa.list_(_MATCH))})
 
@@ -121,4 +129,5 @@ def scan_licences(
     texts = ids_and_texts(documents).selectExpr("doc_id", "make_valid_utf8(text) AS text")
     scanned = texts.mapInArrow(partial(_scan, Templates(templates, threshold)), f"doc_id long, matches {_MATCHES}")
     best = "array_min(transform(matches, m -> struct(-m.dice, m.start - m.stop, m.licence AS licence)))"
-    return scanned.selectExpr("doc_id", f"{best}.licence AS licence", "coalesce(array_max(matches.dice), 0) AS dice", "matches")
+    dice = "coalesce(array_max(matches.dice), 0) AS dice"
+    return scanned.selectExpr("doc_id", f"{best}.licence AS licence", dice, "matches")

@@ -26,16 +26,17 @@ def dice_of(one: list[str], other: list[str]) -> float:
 
 def test_every_template_is_found_inside_other_text(spark):
     dice = random.Random(1)
-    rows = [(number, f"{prose(dice, 30)} {text.upper()} {prose(dice, 30)}") for number, (_, text) in enumerate(TEMPLATES)]
+    rows = [(n, f"{prose(dice, 30)} {text.upper()} {prose(dice, 30)}") for n, (_, text) in enumerate(TEMPLATES)]
     found = sorted(scan_licences(documents(spark, rows)).collect())
     assert [row.matches for row in found] == [[(30, 30 + len(words(text)), name, 1)] for name, text in TEMPLATES]
 
 
 def test_reworded_and_several_licences(spark):
     changed = edited(random.Random(2), MIT_TEXT, 9)
-    texts = [changed, "“Released under the MIT Licence”. All rights reserved.", "Under the bridge, rights are reserved."]
+    texts = [changed, "“Released under the MIT Licence”. All rights reserved.", "Under the law, rights are reserved."]
     reworded, several, none = sorted(scan_licences(documents(spark, list(enumerate(texts)))).collect())
-    assert reworded.licence == "MIT" and reworded.dice == pytest.approx(dice_of(words(changed), words(MIT_TEXT)), abs=0.01)
+    assert reworded.licence == "MIT"
+    assert reworded.dice == pytest.approx(dice_of(words(changed), words(MIT_TEXT)), abs=0.01)
     assert [match.licence for match in several.matches] == ["MIT", "LicenseRef-All-Rights-Reserved"]
     assert several.licence == "MIT" and none == (2, None, 0, [])
 
@@ -44,10 +45,8 @@ def test_pruning_loses_no_text_that_has_a_matching_passage(spark):
     dice = random.Random(3)
     vocabulary = [f"w{number}" for number in range(40)]
     templates = [(f"made-up-{size}", " ".join(dice.sample(vocabulary, size))) for size in (4, 7, 12, 20, 30)]
-    texts = [
-        f"{prose(dice, 3)} {edited(dice, dice.choice(templates)[1], dice.randrange(6))} {' '.join(dice.sample(vocabulary, 4))}"
-        for _ in range(150)
-    ]
+    reworded = (edited(dice, dice.choice(templates)[1], dice.randrange(6)) for _ in range(150))
+    texts = [" ".join([prose(dice, 3), text, *dice.sample(vocabulary, 4)]) for text in reworded]
     found = sorted(scan_licences(documents(spark, list(enumerate(texts))), templates, 0.75).collect())
     assert 30 < sum(bool(row.matches) for row in found) < 130
     for row, own in zip(found, map(words, texts)):
@@ -59,11 +58,15 @@ def test_pruning_loses_no_text_that_has_a_matching_passage(spark):
 
 
 def test_size_bounds_leave_few_templates():
-    assert {licence for _, licence in Templates(TEMPLATES, 0.9).candidates(size=150, known=150)} <= {
-        "MIT",
-        "BSD-2-Clause",
-        "BSD-3-Clause",
-    }
+    templates = Templates(TEMPLATES, 0.8)
+    for grams, licence in (templates.sets[0], templates.sets[-1]):
+        candidates = templates.candidates(set(grams))
+        assert (grams, licence) in candidates and len(candidates) <= 2
+
+
+def test_every_licence_of_a_very_long_list_is_found(spark):
+    found = scan_licences(documents(spark, [(1, f"Part of the bundle. {MIT_TEXT}\n" * 500)])).first()
+    assert [(match.licence, match.dice) for match in found.matches] == [("MIT", 1)] * 500
 
 
 def test_odd_rows_have_no_licence(odd_documents, odd_rows, no_documents):
