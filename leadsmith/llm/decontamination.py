@@ -19,8 +19,8 @@ _SEPARATORS = r"\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F"
 
 
 def _words(text: Column) -> Column:
-    ascii_only = F.length(text) == F.octet_length(text)
-    lowered = F.when(ascii_only, F.lower(text)).otherwise(F.translate(text, string.ascii_uppercase, string.ascii_lowercase))
+    letter_by_letter = F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+    lowered = F.when(F.length(text) == F.octet_length(text), F.lower(text)).otherwise(letter_by_letter)
     return F.regexp_extract_all(lowered, F.lit(f"[^{_SEPARATORS}]+"), 0)
 
 
@@ -30,7 +30,8 @@ def _windows(worded: DataFrame, sizes: list[int]) -> DataFrame:
     sized = placed.withColumn("size", F.explode(F.lit(sizes)) if len(sizes) > 1 else F.lit(sizes[0]))
     hashes = (f"WHEN {size} THEN xxhash64({', '.join(f'words[start + {i}]' for i in range(size))})" for size in sizes)
     key = f"if(start + size <= size(words), CASE size {' '.join(hashes)} END, NULL)"
-    return sized.selectExpr("*", f"{key} AS key", "concat_ws(' ', slice(words, start + 1, size)) AS gram").drop("words", "word")
+    gram = "concat_ws(' ', slice(words, start + 1, size))"
+    return sized.selectExpr("*", f"{key} AS key", f"{gram} AS gram").drop("words", "word")
 
 
 def _benchmark_grams(benchmark: DataFrame, window: int) -> tuple[DataFrame, list[int]]:
@@ -55,7 +56,8 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, window: int =
     any other. Other columns are ignored; no documents give no rows, and no items no hits.
     """
     grams, sizes = _benchmark_grams(benchmark, window)
-    worded = ids_and_texts(documents, row_key().alias("row_key")).select("row_key", _words(F.col("text")).alias("words"))
+    texts = ids_and_texts(documents, row_key().alias("row_key"))
+    worded = texts.select("row_key", _words(F.col("text")).alias("words"))
     windows = _windows(worded.withColumn("n_words", F.size("words").cast("long")), sizes)
     # The first window of a row always goes on, so that clean documents are reported from the same scan.
     windows = windows.withColumn("opens", F.expr(f"coalesce(start, 0) = 0 AND size = {sizes[0]}"))

@@ -118,9 +118,10 @@ def exact_duplicates(
             collided = later_links.attach(contested, "inner").select("first", "link").distinct()
             rows = lookup(rows, collided, ["first"]).fillna(0, "link")
 
+    groups = links.selectExpr("bucket", "key", "link", "entry.first.row AS keeper", "entry.copies")
     return (
         directory.locate(rows)
-        .join(links.selectExpr("bucket", "key", "link", "entry.first.row AS keeper", "entry.copies"), ["bucket", "key", "link"])
+        .join(groups, ["bucket", "key", "link"])
         .selectExpr(
             "first.row.doc_id",
             "keeper.doc_id AS keep_id",

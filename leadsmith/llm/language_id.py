@@ -82,7 +82,7 @@ def _margins(weights: np.ndarray, texts: pa.Array) -> np.ndarray:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """``weights`` (slot by bit) and ``biases`` give the bits' log-odds; ``trust`` (language by bit) weighs their losses."""
+    """``weights`` (slot by bit) and ``biases`` give the bits' log-odds; ``trust`` (language by bit) weighs them."""
 
     languages: list[str]
     code: np.ndarray

@@ -117,8 +117,8 @@ def pack(pieces: DataFrame, capacity: int = 2048, shard_pieces: int = 200_000) -
     row = unused_name(pieces, "row")
     fitting = F.col("length").between(1, capacity)
     length = F.when(fitting, F.col("length")).otherwise(F.raise_error(f"A piece must have 1 to {capacity} tokens."))
-    numbered = pieces.drop("sequence_id", "offset").withColumns({"length": length, row: F.monotonically_increasing_id()})
-    numbered = save(numbered)
+    unplaced = pieces.drop("sequence_id", "offset")
+    numbered = save(unplaced.withColumns({"length": length, row: F.monotonically_increasing_id()}))
 
     shard_count = math.ceil(max(numbered.count(), 1) / shard_pieces)
     shards = numbered.selectExpr(f"{row} AS row", "doc_id", "length", f"pmod(xxhash64({row}), {shard_count}) AS shard")

@@ -28,6 +28,8 @@ _NOISY_WORDS = 300
 # Distances from the typical trusted text, in standard deviations, at which a signal starts to count again.
 _KNOTS = (2.0, 5.0, 12.0)
 _PRIOR_BINS = 100
+_LEARNING_RATE, _WEIGHT_DECAY = 0.05, 1e-4
+_MEASURED = "doc_id long, draw long, signals array<double>, n_words long"
 
 
 @dataclass(frozen=True)
@@ -119,9 +121,7 @@ def _estimate_prior(corpus: DataFrame, yardstick: Yardstick, positive: np.ndarra
     return float(np.clip(corpus_above[best] / trusted_above[best], 0.01, 0.99))
 
 
-def minimise_pu_risk(
-    positive: np.ndarray, unlabelled: np.ndarray, prior: float, steps: int = 400, rate: float = 0.05, decay: float = 1e-4
-) -> np.ndarray:
+def minimise_pu_risk(positive: np.ndarray, unlabelled: np.ndarray, prior: float, steps: int = 400) -> np.ndarray:
     """Weights that minimise the non-negative risk under the sigmoid loss, by Adam. The intercept comes last.
 
     No feature may raise the score: being unlike trusted text is never a merit.
@@ -133,10 +133,10 @@ def minimise_pu_risk(
         positive_slope = (on_positive * (1 - on_positive)) @ positive / len(positive)
         negative_slope = (on_unlabelled * (1 - on_unlabelled)) @ unlabelled / len(unlabelled) - prior * positive_slope
         negative_risk = on_unlabelled.mean() - prior * on_positive.mean()
-        slope = negative_slope * (negative_risk > 0) - prior * positive_slope + decay * weights
+        slope = negative_slope * (negative_risk > 0) - prior * positive_slope + _WEIGHT_DECAY * weights
 
         momentum, scale = 0.9 * momentum + 0.1 * slope, 0.99 * scale + 0.01 * slope**2
-        weights -= rate * momentum / (1 - 0.9**step) / (np.sqrt(scale / (1 - 0.99**step)) + 1e-8)
+        weights -= _LEARNING_RATE * momentum / (1 - 0.9**step) / (np.sqrt(scale / (1 - 0.99**step)) + 1e-8)
         weights[:-1] = np.minimum(weights[:-1], 0)
     return weights
 
@@ -155,10 +155,10 @@ def fit_quality_model(
     """
     texts = ids_and_texts(documents, F.xxhash64("text").alias("draw"))
     with scratch_tables(documents.sparkSession) as scratch:
-        measured = scratch.save(texts.mapInArrow(_measure, "doc_id long, draw long, signals array<double>, n_words long"))
-        corpus = measured.drop("doc_id").distinct()
+        measured = scratch.save(texts.mapInArrow(_measure, _MEASURED))
         trusted = measured.join(trusted_ids.select(F.col("doc_id").cast("long")), "doc_id", "left_semi")
-        samples = (rows.orderBy("draw").limit(sample_rows).toArrow() for rows in (trusted.drop("doc_id").distinct(), corpus))
+        trusted, corpus = (rows.drop("doc_id").distinct() for rows in (trusted, measured))
+        samples = (rows.orderBy("draw").limit(sample_rows).toArrow() for rows in (trusted, corpus))
         trusted_sample, corpus_sample = (_arrays(sample.sort_by("draw")) for sample in samples)
         if not len(trusted_sample[0]):
             weights = np.append(np.zeros(2 * len(_KNOTS) * len(SIGNALS)), 5.0)

@@ -54,7 +54,7 @@ def text_signals(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """One row of `SIGNALS` for each whole text, and each text's number of words."""
     count = len(texts)
     data, bounds = flat_bytes(texts)
-    cells = np.repeat(np.arange(count) * len(_KINDS), np.diff(bounds)) + np.frombuffer(data.translate(_KIND_OF), np.uint8)
+    cells = owners(bounds) * len(_KINDS) + np.frombuffer(data.translate(_KIND_OF), np.uint8)
     tally = np.bincount(cells, minlength=count * len(_KINDS)).reshape(count, len(_KINDS))
     share = dict(zip(_KINDS, tally.T / np.maximum(np.diff(bounds), 1)))
 

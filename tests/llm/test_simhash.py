@@ -62,14 +62,15 @@ def test_components_of_a_path_and_a_hub(spark):
 
 
 def test_odd_rows_are_grouped_as_by_all_pairs(odd_documents, odd_rows):
-    found = near_duplicates(odd_documents).selectExpr("doc_id", "lower(lpad(hex(fingerprint), 16, '0'))", "component_id")
+    found = near_duplicates(odd_documents).selectExpr("doc_id", "printf('%016x', fingerprint)", "component_id")
     assert bag(found) == bag(brute_force.near_duplicates(odd_rows))
 
 
 def test_one_row_of_each_group_stays_with_its_columns(odd_documents, odd_rows):
     kept = drop_near_duplicates(odd_documents)
     assert kept.columns == odd_documents.columns
-    assert Counter(row.doc_id for row in kept.collect()) == Counter({r[2] for r in brute_force.near_duplicates(odd_rows)})
+    leaders = {leader for _, _, leader in brute_force.near_duplicates(odd_rows)}
+    assert Counter(row.doc_id for row in kept.collect()) == Counter(leaders)
 
 
 def test_an_empty_table_gives_no_rows(no_documents):
