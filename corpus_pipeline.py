@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from leadsmith.llm.decontamination import drop_contaminated
@@ -10,6 +12,7 @@ from leadsmith.llm.queries import packing_plan, quality_model
 from leadsmith.llm.simhash import drop_near_duplicates
 from leadsmith.llm.tables import save
 from leadsmith.plans.catalog import table
+from leadsmith.runtime import build_session
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -55,3 +58,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = save(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("--data", required=True, help="folder with the Parquet tables documents, labels and benchmark")
+    parser.add_argument("--output", required=True, help="new folder for the packed pieces")
+    arguments = parser.parse_args()
+    run(build_session("corpus pipeline"), arguments.data).write.parquet(arguments.output)
+
+
+if __name__ == "__main__":
+    main()
