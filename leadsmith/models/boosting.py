@@ -151,7 +151,8 @@ def _grow_side_by_side(rows: DataFrame, sets: Mapping[int, TrainingSet], setting
     members = assign(rows.select("training_sets", "label", "draw", "features"), {"key": "explode(training_sets)"})
     first_task = f"int(array_position({literals(keys)}, key) - 1) * {shares}"
     dealt = assign(members, {"task": f"explode(sequence({first_task}, {first_task} + {shares - 1}))"})
-    grown = dealt.repartitionById(len(keys) * shares, "task").mapInArrow(grow, "key long, position long, trees array<binary>")
+    dealt = dealt.repartitionById(len(keys) * shares, "task")
+    grown = dealt.mapInArrow(grow, "key long, position long, trees array<binary>")
     return {(key, position): [np.frombuffer(tree, NODE) for tree in trees] for key, position, trees in grown.collect()}
 
 
@@ -174,8 +175,8 @@ def fit_many(
         shape = replace(setting, trees=0)
         longest[shape] = max(setting.trees, longest.get(shape, 0))
 
-    small = max(found.rows for found in sets.values()) <= min(_ROWS_WORTH_A_TASK, limit(rows.sparkSession, "rowsPerTask"))
-    grow = _grow_side_by_side if small else _grow_by_passes
+    one_task = min(_ROWS_WORTH_A_TASK, limit(rows.sparkSession, "rowsPerTask"))
+    grow = _grow_side_by_side if all(found.rows <= one_task for found in sets.values()) else _grow_by_passes
     trees = grow(rows, sets, [replace(shape, trees=count) for shape, count in longest.items()])
     positions = [list(longest).index(replace(setting, trees=0)) for setting in settings]
     return {

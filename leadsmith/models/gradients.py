@@ -21,7 +21,9 @@ L2_PENALTY = 1.0
 MIN_LEAF_WEIGHT = 1.0
 
 # What a pass learns about a node: its sums, its best split with the gain (0 if none), and the sums that go left.
-FINDING = np.dtype([("total", complex), ("gain", float), ("feature", int), ("low", int), ("high", int), ("left", complex)])
+FINDING = np.dtype(
+    [("total", complex), ("gain", float), ("feature", int), ("low", int), ("high", int), ("left", complex)]
+)
 
 # Only the cells that hold rows: their ascending numbers (waiting node, then bin) and their sums.
 Histogram = tuple[np.ndarray, np.ndarray]
@@ -57,10 +59,13 @@ class Cells:
         some = np.sort(codes[:, :63], axis=1)
         common = some[:, some.shape[1] // 2]
         rows = [np.flatnonzero(column != skipped) for column, skipped in zip(codes, common)]
-        listed = [bins.starts + common, *(column.take(own) + start for column, own, start in zip(codes, rows, bins.starts))]
-        self.rows, listed = np.concatenate(rows), np.concatenate(listed)
+        others = (column.take(own) + start for column, own, start in zip(codes, rows, bins.starts))
+        self.rows, columns = np.concatenate(rows), np.concatenate([bins.starts + common, *others])
         # A category may have far more levels than a block has rows.
-        self.bins, columns = np.unique(listed, return_inverse=True) if bins.size > len(listed) else (np.arange(bins.size), listed)
+        if bins.size > len(columns):
+            self.bins, columns = np.unique(columns, return_inverse=True)
+        else:
+            self.bins = np.arange(bins.size)
         self.common, self.columns = columns[: len(codes)], columns[len(codes) :]
         self.firsts = np.searchsorted(self.bins, bins.starts)
 

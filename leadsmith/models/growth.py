@@ -70,7 +70,7 @@ class Growth:
         return _Node(depth, sums, 0.0 if final else None)
 
     def _best_first(self) -> tuple[list[_Node], dict[int, int], list[int]]:
-        """The tree that best-first growth gives on what is known: its nodes, their left children, and who must be asked.
+        """Best-first growth on what is known so far: the nodes, their left children, and those not yet searched.
 
         A node that has not been searched could change every later choice. Once there is none, the tree is final.
         """
@@ -96,7 +96,8 @@ class Growth:
         steps = (-self.settings.learning_rate * node.sums.real / (node.sums.imag + L2_PENALTY) for node in nodes)
         rows = [(*nodes[n].question, lefts[n], 0) if n in lefts else (0, 0, 0, 0, step) for n, step in enumerate(steps)]
         tree, self._waiting = np.array(rows, NODE), [nodes[number] for number in waiting]
-        self.request = Request(tree, waiting, self._visible[position], self._lotteries[position], self.settings.row_share)
+        sampling = self._visible[position], self._lotteries[position], self.settings.row_share
+        self.request = Request(tree, waiting, *sampling)
         if not waiting:
             self.trees.append(tree)
             self._root = _Node(depth=0)

@@ -81,7 +81,8 @@ class LeadClassifier(Estimator, SavableStage):
 
     def _fit(self, dataset: DataFrame) -> LeadModel:
         prepared = self.preparation.fit(dataset)
-        return LeadModel(prepared, BoostedClassifier(prepared.roles, self.settings).fit(prepared.transform(dataset)).trees)
+        classifier = BoostedClassifier(prepared.roles, self.settings)
+        return LeadModel(prepared, classifier.fit(prepared.transform(dataset)).trees)
 
     def write_to(self, spark: SparkSession, location: str) -> None:
         BoostedClassifier(self.preparation.roles, self.settings).write_to(spark, location)

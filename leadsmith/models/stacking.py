@@ -63,6 +63,6 @@ def cross_validate_stack(
     outer = {"training_set": f"int(scorer DIV {folds + 1})", "held_out": f"scorer % {folds + 1} = 0"}
     stacked = materialize(assign(scored, {"features": feature_array(BASE_COLUMNS), **outer}))
 
-    metas = fit_many(stacked.where("NOT held_out"), [meta])
+    metas = fit_many(assign(stacked.where("NOT held_out"), {"training_sets": "array(training_set)"}), [meta])
     final = stacked.where("held_out").withColumn("probability", probabilities(metas, F.col("training_set"))[0])
     return final.drop("features", "training_set", "scorer", "held_out")

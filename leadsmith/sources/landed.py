@@ -107,7 +107,7 @@ def lead_values(parsed: DataFrame, columns: Iterable[str], keep: Iterable[str] =
 
 
 def judge_lines(files: DataFrame, lines: DataFrame) -> DataFrame:
-    """Parse lines once for all outputs: each with its text, ``status``, lead columns and the fields it is ``lacking``."""
+    """Parse lines once for all outputs: each with its text, ``status``, lead columns and ``lacking`` fields."""
     keep = [*LINE_KEY, "line_text", "status", "width - size(fields) AS lacking"]
     return store(lead_values(parse_lines(files, lines), LEAD_TYPES, keep))
 

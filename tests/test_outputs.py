@@ -20,18 +20,20 @@ from tests.support import load
 def test_the_narrowed_table_has_booleans_and_keeps_its_gaps(spark, sample_dir, tmp_path):
     features.narrow_binary_columns(spark, location(sample_dir, "new_leads"), str(tmp_path))
     narrowed = spark.read.parquet(str(tmp_path / "narrowed"))
-    assert dict(narrowed.select("callback_asked", "quoted_fee").dtypes) == {"callback_asked": "boolean", "quoted_fee": "double"}
-    before, after = (rows.select(*UPLOAD_KEY, "callback_asked") for rows in (table(spark, sample_dir, "new_leads"), narrowed))
+    assert [kind for _, kind in narrowed.select("callback_asked", "quoted_fee").dtypes] == ["boolean", "double"]
+    uploads = table(spark, sample_dir, "new_leads")
+    before, after = (rows.select(*UPLOAD_KEY, "callback_asked") for rows in (uploads, narrowed))
     assert set(after.collect()) == set(before.collect())
 
 
 def test_slot_names_decode_the_prepared_slots(spark, sample_dir, tmp_path):
-    features.fit_preparation(spark, location(sample_dir, "leads"), str(tmp_path / "fitted"))
-    prepared = features.apply_preparation(spark, str(tmp_path / "fitted"), location(sample_dir, "new_leads"), str(tmp_path))
+    fitted = str(tmp_path / "fitted")
+    features.fit_preparation(spark, location(sample_dir, "leads"), fitted)
+    prepared = features.apply_preparation(spark, fitted, location(sample_dir, "new_leads"), str(tmp_path))
     names = pd.read_parquet(tmp_path / "slots")
     assert sorted(names.slot) == list(range(len(names)))
-    active = prepared.selectExpr(*UPLOAD_KEY, "explode(slots) AS slot").toPandas().merge(names[names.column_name == "city"])
-    cities = active.merge(load(sample_dir, "new_leads")).dropna(subset="city")
+    active = prepared.selectExpr(*UPLOAD_KEY, "explode(slots) AS slot").toPandas().merge(names)
+    cities = active[active.column_name == "city"].merge(load(sample_dir, "new_leads")).dropna(subset="city")
     assert len(cities) > 100 and cities.level.tolist() == cities.city.tolist()
 
 

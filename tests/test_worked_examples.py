@@ -73,7 +73,7 @@ def test_daily_drift_costs_the_baseline_plus_the_days_not_their_product(spark, m
 
 
 def test_header_cleaning(spark):
-    header = '﻿TotalVisits," Lead  ID ",leadID2X,Lead-ID,"A, ""b""",Größe'
+    header = '\ufeffTotalVisits," Lead  ID ",leadID2X,Lead-ID,"A, ""b""",Größe'
     found = header_names(small_table(spark, [(1, header)], "file_id long, header_line string")).orderBy("field_no")
     names = ["total_visits", "lead_id", "lead_id2_x", "lead_id_1", "a_b", "gr_e"]
     assert [row.clean_name for row in found.collect()] == names
