@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -71,11 +71,14 @@ def donors_of(table: DataFrame, columns: Sequence[str]) -> DataFrame:
     return materialize(weighted_points(table.selectExpr(f"{point_of(columns)} AS _point")))
 
 
-def fill_from_neighbours(table: DataFrame, donors: DataFrame, fallbacks: Mapping[str, float | None]) -> DataFrame:
+def fill_from_neighbours(
+    table: DataFrame, donors: DataFrame, fallbacks: Mapping[str, float | None], searches: list | None = None
+) -> DataFrame:
     """Fill the columns of ``fallbacks`` from the nearest donors, or without any from the fallback."""
     columns = list(fallbacks)
     wanted = without_nulls(f"IF({finite(ident(c))} IS NULL, {i}, NULL)" for i, c in enumerate(columns))
-    found = with_neighbour_means(assign(table, {"_point": point_of(columns), "_wanted": wanted}), donors, len(columns))
+    asking = assign(table, {"_point": point_of(columns), "_wanted": wanted})
+    found = with_neighbour_means(asking, donors, len(columns), searches=searches)
     fills = {
         c: f"coalesce(_point[{i}], try_element_at(_means, {i}), {literal(fallbacks[c])})" for i, c in enumerate(columns)
     }
@@ -100,6 +103,7 @@ class Imputer:
 
     fills: dict[str, Fill]
     donors: DataFrame | None
+    searches: list = field(default_factory=list, compare=False, repr=False)
 
     @classmethod
     def fit(cls, table: DataFrame, numbers: DataFrame, levels: DataFrame) -> Imputer:
@@ -119,7 +123,7 @@ class Imputer:
         fills |= {c: f"coalesce({ident(c)}, {literal(filler)})" for c, filler in text.items() if c in table.columns}
         flagged = _flagged({c: f"{finite(ident(c))} IS NULL" for c in self.tier("zero_flag")})
         if self.donors is not None:
-            table = fill_from_neighbours(table, self.donors, self.tier("neighbours"))
+            table = fill_from_neighbours(table, self.donors, self.tier("neighbours"), self.searches)
         return assign(table, {**fills, "flagged": flagged})
 
     def filled_levels(self, levels: DataFrame) -> DataFrame:
@@ -132,7 +136,8 @@ class Imputer:
         filler = by_column({column: literal(value) for column, value in self.tier("median", "zero_flag").items()})
         if near := self.tier("neighbours"):
             points = self.donors.selectExpr("n AS _n", *(f"point[{i}] AS {ident(c)}" for i, c in enumerate(near)))
-            filled = fill_from_neighbours(points, self.donors, near).unpivot("_n", idents(near), "column_name", "value")
+            filled = fill_from_neighbours(points, self.donors, near, self.searches)
+            filled = filled.unpivot("_n", idents(near), "column_name", "value")
             others = numbers.where(f"NOT array_contains({literals(near)}, column_name)")
             numbers = others.unionByName(filled.withColumnRenamed("_n", "n"))
         return recount(numbers, "value", f"coalesce(value, {filler})")

@@ -69,7 +69,8 @@ class _Questions:
         gaps = assign(points.distinct(), {"target": "explode(wanted)", "measured": _present_bits(width)})
         asked = {"asked": "collect_set(struct(space.target, space.measured))"} if not keys else {}
         receivers, size = measure(self._placed(gaps).select(*_RECEIVER), **asked)
-        self.receivers, self._asked = spread(receivers, size["rows"] * _FAN_OUT, "spot"), size.get("asked")
+        self.receivers = spread(receivers, size["rows"] * _FAN_OUT, "spot")
+        self.asked = frozenset((space["target"], space["measured"]) for space in size.get("asked", ()))
 
     def _placed(self, points: DataFrame) -> DataFrame:
         keys = idents(self.keys)
@@ -83,7 +84,7 @@ class _Questions:
             asked = aggregate(spaces, self.keys, "collect_list(struct(target, measured)) AS asked")
             donors = lookup(donors, asked, self.keys, "inner")
         else:
-            pairs = array_of(f"struct({q['target']}, {q['measured']}L)" for q in self._asked)
+            pairs = array_of(f"struct({target}, {measured}L)" for target, measured in sorted(self.asked))
             donors = assign(donors, {"asked": f"CAST({pairs} AS array<struct<target: int, measured: bigint>>)"})
         seen = array_of(f"IF(bit_get(measured, {i}) = 1, point[{i}], NULL)" for i in range(self.width))
         offers = assign(donors.selectExpr("*", "inline(asked)"), {"value": "point[target]", "point": seen})
@@ -170,13 +171,12 @@ class _Leaves:
         return nearest.select(*_RECEIVER, "distance", "donor.gift.*")
 
 
-def _candidates(questions: _Questions, donors: DataFrame, slack: float = 1.0) -> DataFrame:
+def _candidates(receivers: DataFrame, leaves: _Leaves, slack: float = 1.0) -> DataFrame:
     """For each receiver, the ``distance`` and ``gift`` fields of a few donors that include the nearest.
 
     With ``slack`` above 1 fewer leaves are visited, and the third distance found is at most
     ``slack`` times the true one.
     """
-    receivers, leaves = questions.receivers, _Leaves(donors, questions.width)
     if leaves.levels:
         at_home = leaves.visit(assign(receivers, {"reach": "0D"}))
         bounds = first_rows(at_home, _RECEIVER, "distance", NEIGHBOURS).where(f"rank_no = {NEIGHBOURS}")
@@ -190,17 +190,26 @@ def _candidates(questions: _Questions, donors: DataFrame, slack: float = 1.0) ->
     return leaves.visit(receivers)
 
 
-def with_neighbour_means(rows: DataFrame, donors: DataFrame, width: int, keys: Sequence[str] = ()) -> DataFrame:
+def with_neighbour_means(
+    rows: DataFrame, donors: DataFrame, width: int, keys: Sequence[str] = (), searches: list | None = None
+) -> DataFrame:
     """Add ``_means``, which maps each position in ``_wanted`` to its mean among the nearest donors.
 
     ``rows`` carry ``_point`` and ``_wanted``; ``donors`` come from `weighted_points`. Donors tied at
     the last distance share the remaining places equally. A gap without donors has no entry.
+    Calls with the same ungrouped donors may share a list of ``searches``, so that each is set up once.
     """
     askers = rows.where("size(_wanted) > 0").selectExpr(*idents(keys), "_point AS point", "_wanted AS wanted")
     questions = _Questions(askers, keys, width)
-    offers = aggregate(questions.offers(donors), _RECEIVER, "struct(sum(n) AS n, sum(n * value) AS total) AS gift")
-
-    shells = aggregate(_candidates(questions, offers), [*_RECEIVER, "distance"], "sum(n) AS n", "sum(total) AS total")
+    searches = [] if searches is None else searches
+    leaves = next((leaves for asked, leaves in searches if questions.asked <= asked), None)
+    if leaves is None:
+        gift = "struct(sum(n) AS n, sum(n * value) AS total) AS gift"
+        leaves = _Leaves(aggregate(questions.offers(donors), _RECEIVER, gift), width)
+        searches.append((questions.asked, leaves))
+
+    candidates = _candidates(questions.receivers, leaves)
+    shells = aggregate(candidates, [*_RECEIVER, "distance"], "sum(n) AS n", "sum(total) AS total")
     nearer = f"sum(n) OVER (PARTITION BY {', '.join(_RECEIVER)} ORDER BY distance) - n"
     placed = assign(shells, {"places": f"least(n, {NEIGHBOURS} - ({nearer}))"}).where("places > 0")
     means = aggregate(placed, _RECEIVER, "sum(places * (total / n)) / sum(places) AS mean")
@@ -223,7 +232,8 @@ def nearby_donors(table: DataFrame, key: Sequence[str], columns: Sequence[str],
     # Three rows stand for all that lie on the same point.
     donors = first_rows(assign(rows, {"spot": "xxhash64(point)"}), ["spot", "point"], "id", NEIGHBOURS)
     offers = first_rows(questions.offers(spread(donors, found["rows"])), _RECEIVER, "id", NEIGHBOURS)
-    candidates = _candidates(questions, assign(offers, {"gift": "struct(id, value)"}), slack)
+    leaves = _Leaves(assign(offers, {"gift": "struct(id, value)"}), len(columns))
+    candidates = _candidates(questions.receivers, leaves, slack)
 
     nearest = first_rows(candidates, _RECEIVER, "distance, id", NEIGHBOURS)
     answers = aggregate(nearest, _RECEIVER, "sort_array(collect_list(id)) AS donors", "avg(value) AS mean")

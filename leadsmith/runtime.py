@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import atexit
 import json
 import math
+import shutil
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Sequence
@@ -87,7 +89,7 @@ def spread(frame: DataFrame, work: int, *keys: str) -> DataFrame:
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by spark.checkpoint.dir, which outlives any executor.
 
-    Only a session on a single machine may fall back on a temporary folder.
+    Only a session on a single machine may fall back on a temporary folder, which goes when the program ends.
     """
     context = spark.sparkContext
     in_use = context.getCheckpointDir()
@@ -96,6 +98,7 @@ def shared_folder(spark: SparkSession) -> str:
         if not _is_local(context.master):
             raise LeadsmithError("Set spark.checkpoint.dir to a folder that all executors share.")
         folder = tempfile.mkdtemp(prefix="leadsmith-")
+        atexit.register(shutil.rmtree, folder, ignore_errors=True)
     if not in_use:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
