@@ -13,13 +13,18 @@ from leadsmith.llm.texts import bounds_of
 SPANS = "array<struct<start: int, stop: int>>"
 
 
-def merge_spans(spans: DataFrame) -> DataFrame:
-    """Join the rows (``doc_id``, ``start``, ``stop``) of a document that overlap or touch."""
+def with_runs(spans: DataFrame) -> DataFrame:
+    """Give the rows (``doc_id``, ``start``, ``stop``) of a document that overlap or touch the same ``run``."""
     in_order = Window.partitionBy("doc_id").orderBy("start")
     reached = F.max("stop").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    marked = spans.withColumn("opens", F.coalesce(F.col("start") > reached, F.lit(True)))
-    numbered = marked.withColumn("run", F.count_if("opens").over(in_order.rowsBetween(Window.unboundedPreceding, 0)))
-    return numbered.groupBy("doc_id", "run").agg(F.min("start").alias("start"), F.max("stop").alias("stop")).drop("run")
+    marked = spans.withColumn("run", F.coalesce(F.col("start") > reached, F.lit(True)))
+    return marked.withColumn("run", F.count_if("run").over(in_order.rowsBetween(Window.unboundedPreceding, 0)))
+
+
+def merge_spans(spans: DataFrame) -> DataFrame:
+    """One span for each run."""
+    ends = F.min("start").alias("start"), F.max("stop").alias("stop")
+    return with_runs(spans).groupBy("doc_id", "run").agg(*ends).drop("run")
 
 
 def with_spans(texts: DataFrame, merged: DataFrame) -> DataFrame:
@@ -32,7 +37,7 @@ def outside_spans(spans: pa.Array, bounds: np.ndarray) -> tuple[np.ndarray, np.n
     """Which elements of a flat array lie in none of their row's spans, and the rows' bounds among those."""
     lengths, flat = np.diff(bounds), spans.flatten()
     rows = np.repeat(np.arange(len(spans)), pc.list_value_length(spans).to_numpy())
-    starts, stops = (np.minimum(flat.field(edge).to_numpy(), lengths[rows]) + bounds[rows] for edge in ("start", "stop"))
+    starts, stops = (np.minimum(edge.to_numpy(), lengths[rows]) + bounds[rows] for edge in flat.flatten())
     edges = np.concatenate([[0], np.column_stack([starts, stops]).ravel(), bounds[-1:]])
     outside = np.repeat(np.arange(len(edges) - 1) % 2 == 0, np.diff(edges))
     return outside, bounds_of(lengths - np.bincount(rows, stops - starts, len(lengths)).astype(np.int64))

@@ -10,6 +10,7 @@ repeat. That fixes repeats to within a sampling gap; a last check of their edges
 
 from __future__ import annotations
 
+import math
 from functools import partial, reduce
 from typing import NamedTuple
 
@@ -19,7 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from leadsmith.llm.spans import SPANS, merge_spans, outside_spans, with_spans
+from leadsmith.llm.spans import SPANS, merge_spans, outside_spans, with_runs, with_spans
 from leadsmith.llm.tables import Scratch, ids_and_texts, save, scratch_tables
 from leadsmith.llm.texts import (
     SPREAD,
@@ -32,12 +33,21 @@ from leadsmith.llm.texts import (
     slices,
     sliding_minima,
 )
+from leadsmith.operators.joins import LookupTable
 
 _BLOCK = 1 << 16
 _PLACE_BITS = np.uint64((1 << 24) - 1)
 
-_SAMPLE = "doc_id long, start int, seed long, hop int, first int, stop int, n_windows int"
-_WINDOW = "doc_id long, start int, seed long, name long, open boolean"
+# Most samples are unique and travel only to be discarded, so their places are packed into one number.
+_UNPACKED = (
+    "int(place >> 32) AS start",
+    "int(place >> 24 & 255) AS hop",
+    "int((place >> 32) - (place >> 16 & 255)) AS first",
+    "int(place >> 8 & 255) AS gaps",
+    "int(place & 255) AS windows",
+)
+_SAMPLE = "doc_id long, seed long, place long"
+_PASSAGE = "doc_id long, first int, seed long, windows int, passage binary"
 
 
 class _Sampling(NamedTuple):
@@ -56,7 +66,7 @@ class _Sampling(NamedTuple):
     def of(cls, threshold: int) -> _Sampling:
         if threshold < 10:
             raise ValueError("A repeat must have at least 10 bytes.")
-        return cls(threshold, gap=threshold // 5, gram=min(threshold // 10, 8), seed=threshold * 2 // 5)
+        return cls(threshold, min(threshold // 4, 160), min(threshold // 10, 8), min(threshold * 2 // 5, 255))
 
     def samples(self, data: bytes) -> tuple[np.ndarray, np.ndarray]:
         """The samples in order, and for each the first position whose gap it wins."""
@@ -78,21 +88,29 @@ def _sample_suffixes(sampling: _Sampling, batches: Batches) -> Batches:
     for batch in slices(batches):
         data, bounds = flat_bytes(batch["text"])
         samples, firsts = sampling.samples(data)
-        rows = np.searchsorted(bounds, samples, "right") - 1
-        begins, stops = bounds[rows], np.append(firsts[1:], len(data))
         # The partner wins the last gap that lies wholly inside the seed, so equal seeds hop equally far.
-        partners = samples[np.searchsorted(firsts, samples + sampling.seed - sampling.gap - sampling.gram + 1, "right") - 1]
-        whole = (stops > begins) & (samples + sampling.seed <= bounds[rows + 1])
-        places = {
-            "start": samples - begins,
-            "hop": partners - samples,
-            "first": np.maximum(firsts - begins, 0),
-            "stop": stops - begins,
-            "n_windows": bounds[rows + 1] - begins - sampling.threshold + 1,
-        }
-        columns = {name: values[whole].astype(np.int32) for name, values in places.items()}
+        last_gaps = samples + sampling.seed - sampling.gap - sampling.gram + 1
+        hops = samples[np.searchsorted(firsts, last_gaps, "right") - 1] - samples
+        rows = np.searchsorted(bounds, samples, "right") - 1
+        stops, firsts = np.append(firsts[1:], samples[-1] + 1), np.maximum(firsts, bounds[rows])
+        windows = np.clip(bounds[rows + 1] - sampling.threshold + 1, firsts, stops) - firsts
+        starts = samples - bounds[rows]
+        places = starts << 32 | hops << 24 | (samples - firsts) << 16 | (stops - firsts) << 8 | windows
+
+        whole = (stops > firsts) & (samples + sampling.seed <= bounds[rows + 1])
         seeds = hash_ranges(data, samples[whole], samples[whole] + sampling.seed).view(np.int64)
-        yield pa.record_batch({"doc_id": batch["doc_id"].take(rows[whole]), "start": columns.pop("start"), "seed": seeds, **columns})
+        yield pa.record_batch({"doc_id": batch["doc_id"].take(rows[whole]), "seed": seeds, "place": places[whole]})
+
+
+def _tied_samples(texts: DataFrame, sampling: _Sampling, scratch: Scratch) -> DataFrame:
+    """The samples whose ``seed`` is not unique.
+
+    Each is at ``start``, and wins so many ``gaps`` and owns so many ``windows`` from position ``first`` on.
+    """
+    with scratch_tables(texts.sparkSession) as passing:
+        samples = passing.save(texts.mapInArrow(partial(_sample_suffixes, sampling), _SAMPLE))
+        tied = samples.join(passing.repeated(samples, "seed"), "seed", "left_semi")
+        return scratch.save(tied.selectExpr("doc_id", "seed", *_UNPACKED))
 
 
 def _double_prefixes(tied: DataFrame, sampling: _Sampling, scratch: Scratch) -> DataFrame:
@@ -101,75 +119,102 @@ def _double_prefixes(tied: DataFrame, sampling: _Sampling, scratch: Scratch) ->
     Suffixes of equal ``rank`` agree in ``length`` bytes, and each finds its partner ``hop`` bytes on.
     """
     suffixes = tied.selectExpr("doc_id", "start", "seed AS rank", "hop", f"{sampling.seed} AS length")
-    repeats = [tied.select("doc_id", "start", "stop").limit(0)]
+    repeats = [tied.selectExpr("doc_id", "start", "start AS stop").limit(0)]
     while not (short := suffixes.where(F.col("length") < sampling.threshold)).isEmpty():
         partners = suffixes.toDF("doc_id", "target", "next_rank", "next_hop", "next_length")
         paired = short.withColumn("target", F.expr("start + hop")).join(partners, ["doc_id", "target"])
-        pairs = scratch.save(
-            paired.selectExpr("doc_id", "start", "rank", "next_rank", "hop + next_hop AS hop", "hop + next_length AS length")
-        )
+        doubled = "hop + next_hop AS hop", "hop + next_length AS length"
+        pairs = scratch.save(paired.selectExpr("doc_id", "start", "rank", "next_rank", *doubled))
         in_order = pairs.groupBy("rank", "next_rank").count().where("count > 1").orderBy("rank", "next_rank")
         ranks = scratch.save(in_order.select("rank", "next_rank", F.monotonically_increasing_id().alias("new_rank")))
         reranked = pairs.join(ranks, ["rank", "next_rank"])
         suffixes = scratch.save(reranked.selectExpr("doc_id", "start", "new_rank AS rank", "hop", "length"))
         past = suffixes.where(F.col("length") >= sampling.threshold)
         repeats.append(past.selectExpr("doc_id", "start", "start + length AS stop"))
-    return scratch.save(merge_spans(reduce(DataFrame.union, repeats)))
+    return reduce(DataFrame.union, repeats)
+
+
+def _edge_samples(tied: DataFrame, known: DataFrame, sampling: _Sampling, scratch: Scratch) -> DataFrame:
+    """The samples with windows that may be repeats outside the ``known`` spans, and all that share their seeds."""
+    # A window can only be a repeat if all seeds inside it are tied, so the last of a tied stretch are not.
+    overhang = sampling.threshold - sampling.seed - sampling.gap + 1
+    stretches = with_runs(tied.selectExpr("doc_id", "seed", "windows", "first AS start", "first + gaps AS stop"))
+    windows = f"least(windows, max(stop) OVER (PARTITION BY doc_id, run) - {overhang} - start) AS windows"
+    possible = stretches.selectExpr("doc_id", "start AS first", "seed", windows).where("windows > 0")
+
+    settled = known.selectExpr("doc_id AS id", "start AS low", f"stop - {sampling.threshold - 1} AS high")
+    marked = possible.join(settled, F.expr("doc_id = id AND first >= low AND first + windows <= high"), "left")
+    samples = scratch.save(marked.select(*possible.columns, F.isnull("id").alias("open")))
+    return samples.join(scratch.save(samples.where("open").select("seed").distinct()), "seed", "left_semi")
 
 
-def _name_windows(threshold: int, batches: Batches) -> Batches:
+def _cut_passages(threshold: int, batches: Batches) -> Batches:
     for batch in slices(batches):
         data, bounds = flat_bytes(batch["text"])
-        samples = batch["samples"].flatten()
-        first, stop, seed, is_open = (column.to_numpy(zero_copy_only=False) for column in samples.flatten())
-        of_sample = np.repeat(np.arange(len(samples)), stop - first)
-        rows = np.repeat(np.arange(len(batch)), pc.list_value_length(batch["samples"]).to_numpy())[of_sample]
-        starts = ranges(first, stop - first)
-        names = hash_ranges(data, bounds[rows] + starts, bounds[rows] + starts + threshold).view(np.int64)
-        # Settled windows only bear witness for open ones, and one witness of a kind is enough.
-        witnesses, needed = np.flatnonzero(~is_open[of_sample]), is_open[of_sample]
-        needed[witnesses[np.unique(names[witnesses], return_index=True)[1]]] = True
-        windows = {
-            "doc_id": batch["doc_id"].take(rows),
-            "start": starts.astype(np.int32),
-            "seed": seed[of_sample],
-            "name": names,
-            "open": is_open[of_sample],
+        samples = pa.RecordBatch.from_struct_array(batch["samples"].flatten())
+        rows = np.repeat(np.arange(len(batch)), pc.list_value_length(batch["samples"]).to_numpy())
+        starts = bounds[rows] + samples["first"].to_numpy()
+        stops = starts + samples["windows"].to_numpy() + threshold - 1
+        passages = pa.array([data[start:stop] for start, stop in zip(starts.tolist(), stops.tolist())], pa.binary())
+        yield samples.add_column(0, "doc_id", batch["doc_id"].take(rows)).append_column("passage", passages)
+
+
+def _compare_windows(threshold: int, shard: pa.Table) -> pa.Table:
+    """The runs of windows of each distinct passage whose bytes occur twice in the shard, copies included."""
+    (data, bounds), counts = flat_bytes(shard["passage"].combine_chunks()), shard["windows"].to_numpy()
+    rows, starts = np.repeat(np.arange(len(shard)), counts), ranges(bounds[:-1], counts)
+    windows = np.lib.stride_tricks.sliding_window_view(np.frombuffer(data, np.uint8), threshold)[starts]
+    kinds = cut_bytes(windows, threshold * np.arange(len(starts) + 1)).dictionary_encode().indices.to_numpy()
+    repeated = np.bincount(kinds, shard["copies"].to_numpy()[rows])[kinds] > 1
+    rows, starts = rows[repeated], starts[repeated]
+    firsts = run_starts(starts - np.arange(len(starts)))
+    return pa.table(
+        {
+            **{name: shard[name].take(rows[firsts]) for name in ("seed", "digest")},
+            "shift": (starts[firsts] - bounds[rows[firsts]]).astype(np.int32),
+            "run": np.diff(firsts, append=len(starts)).astype(np.int32),
         }
-        yield pa.record_batch(windows).filter(needed)
-
-
-def _check_edges(texts: DataFrame, tied: DataFrame, known: DataFrame, sampling: _Sampling, scratch: Scratch) -> DataFrame:
-    """The repeated windows that stick out of the ``known`` spans."""
-    threshold = sampling.threshold
-    # A window can only be a repeat if all seeds inside it are tied, so the last of a tied stretch are not.
-    overhang = threshold - sampling.seed - sampling.gap + 1
-    stretches = merge_spans(tied.selectExpr("doc_id", "first AS start", "stop"))
-    possible = stretches.selectExpr("doc_id AS id", "start AS low", f"stop - {overhang} AS high").where("low < high")
-    settled = known.selectExpr("doc_id AS id", "start AS low", f"stop - {threshold - 1} AS high")
-
-    samples = tied.selectExpr("doc_id", "first", "least(stop, n_windows) AS stop", "seed").where("first < stop")
-    samples = samples.join(possible, F.expr("doc_id = id AND first >= low AND first < high"))
-    samples = samples.selectExpr("doc_id", "first", "least(stop, high) AS stop", "seed")
-    samples = samples.join(settled, F.expr("doc_id = id AND first >= low AND stop <= high"), "left")
-    samples = scratch.save(samples.selectExpr("doc_id", "first", "stop", "seed", "id IS NULL AS open"))
-
-    asked = samples.join(scratch.save(samples.where("open").select("seed").distinct()), "seed", "left_semi")
-    listed = asked.groupBy("doc_id").agg(F.collect_list(F.struct("first", "stop", "seed", "open")).alias("samples"))
-    windows = scratch.save(texts.join(listed, "doc_id").mapInArrow(partial(_name_windows, threshold), _WINDOW))
-    repeated = windows.where("open").join(scratch.repeated(windows, "seed", "name"), ["seed", "name"], "left_semi")
-    return repeated.selectExpr("doc_id", "start", f"start + {threshold} AS stop")
-
-
-def repeated_byte_spans(documents: DataFrame, threshold: int = 400) -> DataFrame:
-    """The maximal runs of bytes (``doc_id``, ``start``, ``stop``) covered by repeats of ``threshold`` bytes."""
+    )
+
+
+def _check_edges(texts: DataFrame, samples: DataFrame, threshold: int, shard_bytes: int, scratch: Scratch) -> DataFrame:
+    """The spans of the samples' windows that are repeats. A sample's *passage* is the text of all its windows."""
+    listed = samples.groupBy("doc_id").agg(F.collect_list(F.struct("first", "seed", "windows")).alias("samples"))
+    passages = texts.join(scratch.save(listed), "doc_id").mapInArrow(partial(_cut_passages, threshold), _PASSAGE)
+    passages = scratch.save(passages.withColumn("digest", F.xxhash64("passage")))
+    distinct = scratch.save(passages.groupBy("seed", "digest", "windows", "passage").agg(F.count("*").alias("copies")))
+
+    loads = distinct.groupBy("seed").agg((F.sum("windows") * threshold).alias("bytes"))
+    crowded = LookupTable(loads.where(F.col("bytes") > shard_bytes / 2).select("seed"), ["seed"])
+    shard_count = math.ceil((loads.agg(F.sum("bytes")).first()[0] or 1) / shard_bytes)
+    shards = crowded.attach(distinct, "left_anti").withColumn("shard", F.pmod("seed", F.lit(shard_count)))
+    runs = shards.groupBy("shard").applyInArrow(
+        lambda shard: _compare_windows(threshold, shard), "seed long, digest long, shift int, run int"
+    )
+    if not crowded.is_empty:
+        # No task could hold all passages of such a seed, so their windows are counted one by one.
+        windows = crowded.attach(distinct, "inner").withColumn("shift", F.expr("explode(sequence(0, windows - 1))"))
+        name = f"xxhash64(substring(passage, shift + 1, {threshold})) AS name"
+        windows = scratch.save(windows.selectExpr("seed", "digest", "shift", "copies", name))
+        twice = scratch.save(windows.groupBy("seed", "name").agg(F.sum("copies").alias("n")).where("n > 1"))
+        runs = runs.union(windows.join(twice, ["seed", "name"]).selectExpr("seed", "digest", "shift", "1"))
+    found = passages.join(scratch.save(runs), ["seed", "digest"])
+    return found.selectExpr("doc_id", "first + shift AS start", f"first + shift + run + {threshold - 1} AS stop")
+
+
+def repeated_byte_spans(documents: DataFrame, threshold: int = 400, shard_bytes: int = 16 << 20) -> DataFrame:
+    """The maximal runs of bytes (``doc_id``, ``start``, ``stop``) covered by repeats of ``threshold`` bytes.
+
+    ``shard_bytes`` is how much a task compares at once in the check of the edges. It never changes the result.
+    """
     sampling = _Sampling.of(threshold)
     texts = ids_and_texts(documents).where(f"doc_id IS NOT NULL AND octet_length(text) >= {threshold}")
     with scratch_tables(documents.sparkSession) as scratch:
-        samples = scratch.save(texts.mapInArrow(partial(_sample_suffixes, sampling), _SAMPLE))
-        tied = scratch.save(samples.join(scratch.repeated(samples, "seed"), "seed", "left_semi"))
-        known = _double_prefixes(tied, sampling, scratch)
-        return save(merge_spans(known.union(_check_edges(texts, tied, known, sampling, scratch))))
+        tied = _tied_samples(texts, sampling, scratch)
+        with scratch_tables(documents.sparkSession) as passing:
+            known = scratch.save(merge_spans(_double_prefixes(tied, sampling, passing)))
+        edges = _check_edges(texts, _edge_samples(tied, known, sampling, scratch), threshold, shard_bytes, scratch)
+        return save(merge_spans(known.union(edges)))
 
 
 def _cut_out(batches: Batches) -> Batches:
@@ -187,7 +232,7 @@ def _cut_out(batches: Batches) -> Batches:
         )
 
 
-def remove_repeated_bytes(documents: DataFrame, threshold: int = 400) -> DataFrame:
+def remove_repeated_bytes(documents: DataFrame, threshold: int = 400, shard_bytes: int = 16 << 20) -> DataFrame:
     """Remove every UTF-8 byte inside a string of ``threshold`` bytes that also starts anywhere else.
 
     All occurrences go, also those within one document. Gives per input row ``doc_id``, ``kept``
@@ -197,5 +242,5 @@ def remove_repeated_bytes(documents: DataFrame, threshold: int = 400) -> DataFra
     a repeated row repeats its text, so both lose it. A row without an id takes no part and comes
     back whole. Other columns are ignored, and an empty table gives no rows.
     """
-    marked = with_spans(ids_and_texts(documents), repeated_byte_spans(documents, threshold))
+    marked = with_spans(ids_and_texts(documents), repeated_byte_spans(documents, threshold, shard_bytes))
     return marked.mapInArrow(_cut_out, f"doc_id long, kept binary, n_bytes long, n_removed long, spans {SPANS}")
