@@ -50,6 +50,14 @@ def by_column(cases: Mapping[str, str], otherwise: str = "NULL") -> str:
     return f"CASE column_name {branches} ELSE {otherwise} END" if cases else otherwise
 
 
+def unused_name(frame: DataFrame, name: str) -> str:
+    """A name for a helper column that none of the frame's own has."""
+    taken = {column.lower() for column in frame.columns}
+    while name in taken:
+        name = f"_{name}"
+    return name
+
+
 def assign(frame: DataFrame, expressions: Mapping[str, str]) -> DataFrame:
     """Replace or add columns, all in one projection."""
     return frame.withColumns({name: F.expr(sql) for name, sql in expressions.items()})

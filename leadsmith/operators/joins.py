@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from leadsmith.functions.sql import aggregate, assign, idents
+from leadsmith.functions.sql import aggregate, assign, idents, unused_name
 from leadsmith.runtime import limit, measure, total_bytes
 
 # Bounds the list of salted keys. A key that misses the list holds under a ten-thousandth of the rows.
@@ -39,14 +39,16 @@ class LookupTable:
         if size["rows"] == 0:
             return rows.join(self.table.hint("shuffle_merge"), self.keys, how)
 
-        def salted(side: DataFrame, salt: str) -> DataFrame:
-            marked = assign(side, {"_key": key}).join(F.broadcast(hot), "_key", "left")
-            return assign(marked, {"_salt": salt}).drop("_key", "_salts")
+        hot_key, ways, salt = (unused_name(rows, name) for name in ("_key", "_salts", "_salt"))
+
+        def salted(side: DataFrame, choice: str) -> DataFrame:
+            marked = assign(side, {hot_key: key}).join(F.broadcast(hot.toDF(hot_key, ways)), hot_key, "left")
+            return assign(marked, {salt: choice}).drop(hot_key, ways)
 
         # Salting by input partition also separates rows that are exact copies of each other.
-        dealt = salted(rows, "pmod(spark_partition_id(), coalesce(_salts, 1))")
-        copied = salted(self.table, "explode(sequence(0, coalesce(_salts, 1) - 1))")
-        return dealt.join(copied.hint("shuffle_merge"), [*self.keys, "_salt"], how).drop("_salt")
+        dealt = salted(rows, f"pmod(spark_partition_id(), coalesce({ways}, 1))")
+        copied = salted(self.table, f"explode(sequence(0, coalesce({ways}, 1) - 1))")
+        return dealt.join(copied.hint("shuffle_merge"), [*self.keys, salt], how).drop(salt)
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
