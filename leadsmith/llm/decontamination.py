@@ -11,7 +11,8 @@ import string
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from leadsmith.llm.tables import ids_and_texts, row_key, save, unused_name, without_rows
+from leadsmith.functions.sql import unused_name
+from leadsmith.llm.tables import ids_and_texts, row_key, save, without_rows
 from leadsmith.operators.joins import lookup
 
 # ASCII other than letters and digits separates words.

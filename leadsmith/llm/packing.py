@@ -10,7 +10,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from leadsmith.llm.tables import ids_and_texts, save, unused_name
+from leadsmith.functions.sql import unused_name
+from leadsmith.llm.tables import ids_and_texts, save
 from leadsmith.llm.texts import Batches, bounds_of, cut_bytes, ranges, slices
 from leadsmith.llm.tokens import TextEncoder, default_tokenizer
 

@@ -8,6 +8,7 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from leadsmith.functions.sql import unused_name
 from leadsmith.operators.joins import LookupTable
 from leadsmith.runtime import shared_folder, work_folder
 from leadsmith.sources.folders import staging
@@ -25,13 +26,6 @@ def ids_and_texts(documents: DataFrame, *more: Column) -> DataFrame:
     return documents.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"), *more)
 
 
-def unused_name(frame: DataFrame, name: str) -> str:
-    taken = {column.lower() for column in frame.columns}
-    while name in taken:
-        name = f"_{name}"
-    return name
-
-
 def save(frame: DataFrame, location: str | None = None) -> DataFrame:
     """Write a step's result to the shared folder and read it back, so that no lost executor undoes it.
 

@@ -67,7 +67,7 @@ def odd_rows() -> list[tuple]:
         "spam " * 500,
         "spam " * 30 + prose(dice, 20),
         "x" * 3000,
-        *(None, None, "", " \n", "one", "no\u00a0break here", "\0 nul", "😀 " * 40, "12345 ?!"),
+        *(None, None, "", " \n", "one", "no\u00a0break\u2003here", "\0 nul", "😀 " * 40, "12345 ?!"),
     ]
     rows = list(zip(dice.sample(range(-50, 1000), len(texts)), texts))
     repeated = (2000, prose(dice, 100))

@@ -42,6 +42,12 @@ def test_one_row_of_each_group_stays_unchanged(odd_documents, odd_rows):
     assert Counter(row.doc_id for row in kept) == Counter(keepers.values())
 
 
+def test_a_row_repeated_very_often_stays_once_with_its_columns_when_nothing_is_broadcast(spark):
+    table = documents(spark, [(1, "same")] * 200 + [(2, "same"), (3, "other")])
+    with limits(spark, **TIGHT_LIMITS):
+        assert bag(drop_exact_duplicates(table)) == bag(table.where("doc_id != 2").distinct())
+
+
 def test_an_empty_table_gives_no_rows(no_documents):
     assert exact_duplicates(no_documents).collect() == []
 

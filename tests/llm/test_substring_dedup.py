@@ -21,7 +21,7 @@ many_examples = settings(max_examples=150, deadline=None, database=None, derando
 
 
 @many_examples
-@given(st.lists(st.none() | st.text(" \t\n\v\f\rab é\0", max_size=12), min_size=2, max_size=6))
+@given(st.lists(st.none() | st.text(" \t\n\v\f\rab\u00a0é\0", max_size=12), min_size=2, max_size=6))
 def test_words_are_cut_at_ascii_white_space_only(texts):
     words = split_words(pa.array(texts, pa.string()).slice(1))
     flat = [word.decode()[:-1] for word in words.array().to_pylist()]
