@@ -8,6 +8,7 @@ how a model would overfit (Kiryo et al. 2017).
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 
@@ -29,6 +30,7 @@ _NOISY_WORDS = 300
 _KNOTS = (2.0, 5.0, 12.0)
 _PRIOR_BINS = 100
 _LEARNING_RATE, _WEIGHT_DECAY = 0.05, 1e-4
+_STEPS, _STEPS_PER_PASS = 400, 50
 _MEASURED = "doc_id long, draw long, signals array<double>, n_words long"
 
 
@@ -121,19 +123,42 @@ def _estimate_prior(corpus: DataFrame, yardstick: Yardstick, positive: np.ndarra
     return float(np.clip(corpus_above[best] / trusted_above[best], 0.01, 0.99))
 
 
-def minimise_pu_risk(positive: np.ndarray, unlabelled: np.ndarray, prior: float, steps: int = 400) -> np.ndarray:
+def _loss_sums(features: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """The summed sigmoid loss of calling these texts bad, followed by its gradient."""
+    losses = sigmoid(features @ weights[:-1] + weights[-1])
+    slopes = losses * (1 - losses)
+    return np.r_[losses.sum(), slopes @ features, slopes.sum()]
+
+
+def _corpus_loss(corpus: DataFrame, yardstick: Yardstick, weights: np.ndarray) -> np.ndarray:
+    """The mean of `_loss_sums` over all texts."""
+
+    def add_up(batches: Batches) -> Batches:
+        for batch in batches:
+            sums = np.append(len(batch), _loss_sums(yardstick.features(*_arrays(batch)), weights))
+            yield pa.record_batch({"term": np.arange(len(sums)), "part": sums})
+
+    summed = corpus.mapInArrow(add_up, "term long, part double").groupBy("term").sum("part")
+    count, *sums = (total for _, total in sorted(summed.collect()))
+    return np.array(sums) / count
+
+
+def minimise_pu_risk(
+    positive: np.ndarray, unlabelled: np.ndarray, prior: float, corpus_loss: Callable[[np.ndarray], np.ndarray]
+) -> np.ndarray:
     """Weights that minimise the non-negative risk under the sigmoid loss, by Adam. The intercept comes last.
 
-    No feature may raise the score: being unlike trusted text is never a merit.
+    The unlabelled risk is that of the whole corpus. Between passes over it, the ``unlabelled`` sample
+    tells how that risk changes (Johnson and Zhang 2013). No feature may raise the score: being unlike
+    trusted text is never a merit.
     """
-    positive, unlabelled = with_intercept(positive), with_intercept(unlabelled)
-    weights, momentum, scale = np.zeros((3, positive.shape[1]))
-    for step in range(1, steps + 1):
-        on_positive, on_unlabelled = sigmoid(positive @ weights), sigmoid(unlabelled @ weights)
-        positive_slope = (on_positive * (1 - on_positive)) @ positive / len(positive)
-        negative_slope = (on_unlabelled * (1 - on_unlabelled)) @ unlabelled / len(unlabelled) - prior * positive_slope
-        negative_risk = on_unlabelled.mean() - prior * on_positive.mean()
-        slope = negative_slope * (negative_risk > 0) - prior * positive_slope + _WEIGHT_DECAY * weights
+    weights, momentum, scale = np.zeros((3, positive.shape[1] + 1))
+    for step in range(1, _STEPS + 1):
+        on_positive, on_sample = (_loss_sums(rows, weights) / len(rows) for rows in (positive, unlabelled))
+        if step % _STEPS_PER_PASS == 1:
+            sampling_error = on_sample - corpus_loss(weights)
+        on_negative = on_sample - sampling_error - prior * on_positive
+        slope = on_negative[1:] * (on_negative[0] > 0) - prior * on_positive[1:] + _WEIGHT_DECAY * weights
 
         momentum, scale = 0.9 * momentum + 0.1 * slope, 0.99 * scale + 0.01 * slope**2
         weights -= _LEARNING_RATE * momentum / (1 - 0.9**step) / (np.sqrt(scale / (1 - 0.99**step)) + 1e-8)
@@ -146,8 +171,8 @@ def fit_quality_model(
 ) -> QualityModel:
     """Learn from the documents listed in ``trusted_ids`` (``doc_id``) as positives, and all documents as unlabelled.
 
-    The weights are fitted on at most ``sample_rows`` texts of either kind, drawn by their hash. The
-    ``prior``, unless given, is estimated over all documents. Copies of a text count once, so that no
+    At most ``sample_rows`` trusted texts are used, drawn by their hash. The unlabelled risk and, unless
+    it is given, the ``prior`` are taken over all documents. Copies of a text count once, so that no
     large group of them can pass for the norm.
 
     Texts without a word and null ids teach nothing, and other columns are ignored. Without any trusted
@@ -157,7 +182,7 @@ def fit_quality_model(
     with scratch_tables(documents.sparkSession) as scratch:
         measured = scratch.save(texts.mapInArrow(_measure, _MEASURED))
         trusted = measured.join(trusted_ids.select(F.col("doc_id").cast("long")), "doc_id", "left_semi")
-        trusted, corpus = (rows.drop("doc_id").distinct() for rows in (trusted, measured))
+        trusted, corpus = trusted.drop("doc_id").distinct(), scratch.save(measured.drop("doc_id").distinct())
         samples = (rows.orderBy("draw").limit(sample_rows).toArrow() for rows in (trusted, corpus))
         trusted_sample, corpus_sample = (_arrays(sample.sort_by("draw")) for sample in samples)
         if not len(trusted_sample[0]):
@@ -167,4 +192,5 @@ def fit_quality_model(
         yardstick = Yardstick.of(*trusted_sample)
         positive, unlabelled = yardstick.features(*trusted_sample), yardstick.features(*corpus_sample)
         prior = prior or _estimate_prior(corpus, yardstick, positive)
-    return QualityModel(yardstick, minimise_pu_risk(positive, unlabelled, prior), prior)
+        weights = minimise_pu_risk(positive, unlabelled, prior, partial(_corpus_loss, corpus, yardstick))
+    return QualityModel(yardstick, weights, prior)
