@@ -47,7 +47,9 @@ _UNPACKED = (
     "int(place & 255) AS windows",
 )
 _SAMPLE = "doc_id long, seed long, place long"
+_PAIR = "doc_id long, start int, rank long, next_rank long, hop int, length int"
 _PASSAGE = "doc_id long, first int, seed long, windows int, passage binary"
+_RUN = "seed long, digest long, shift int, run int"
 
 
 class _Sampling(NamedTuple):
@@ -113,6 +115,18 @@ def _tied_samples(texts: DataFrame, sampling: _Sampling, scratch: Scratch) -> Da
         return scratch.save(tied.selectExpr("doc_id", "seed", *_UNPACKED))
 
 
+def _pair_ranks(threshold: int, batches: Batches) -> Batches:
+    """From each document's ``suffixes`` in order: those short of the threshold whose partner is still tied."""
+    for batch in batches:
+        start, rank, hop, length = (field.to_numpy() for field in batch["suffixes"].flatten().flatten())
+        rows = np.repeat(np.arange(len(batch)), pc.list_value_length(batch["suffixes"]).to_numpy())
+        places = rows << 32 | start
+        partners = np.minimum(np.searchsorted(places, places + hop), len(places) - 1)
+        pairs = {"doc_id": batch["doc_id"].take(rows), "start": start, "rank": rank, "next_rank": rank[partners]}
+        doubled = {"hop": hop + hop[partners], "length": hop + length[partners]}
+        yield pa.record_batch(pairs | doubled).filter((places[partners] == places + hop) & (length < threshold))
+
+
 def _double_prefixes(tied: DataFrame, sampling: _Sampling, scratch: Scratch) -> DataFrame:
     """Spans that are known to be repeats, because their suffixes are still tied past the threshold.
 
@@ -120,11 +134,10 @@ def _double_prefixes(tied: DataFrame, sampling: _Sampling, scratch: Scratch) ->
     """
     suffixes = tied.selectExpr("doc_id", "start", "seed AS rank", "hop", f"{sampling.seed} AS length")
     repeats = [tied.selectExpr("doc_id", "start", "start AS stop").limit(0)]
-    while not (short := suffixes.where(F.col("length") < sampling.threshold)).isEmpty():
-        partners = suffixes.toDF("doc_id", "target", "next_rank", "next_hop", "next_length")
-        paired = short.withColumn("target", F.expr("start + hop")).join(partners, ["doc_id", "target"])
-        doubled = "hop + next_hop AS hop", "hop + next_length AS length"
-        pairs = scratch.save(paired.selectExpr("doc_id", "start", "rank", "next_rank", *doubled))
+    while not suffixes.where(F.col("length") < sampling.threshold).isEmpty():
+        listed = F.sort_array(F.collect_list(F.struct("start", "rank", "hop", "length"))).alias("suffixes")
+        pairs = suffixes.groupBy("doc_id").agg(listed).mapInArrow(partial(_pair_ranks, sampling.threshold), _PAIR)
+        pairs = scratch.save(pairs)
         in_order = pairs.groupBy("rank", "next_rank").count().where("count > 1").orderBy("rank", "next_rank")
         ranks = scratch.save(in_order.select("rank", "next_rank", F.monotonically_increasing_id().alias("new_rank")))
         reranked = pairs.join(ranks, ["rank", "next_rank"])
@@ -135,7 +148,7 @@ def _double_prefixes(tied: DataFrame, sampling: _Sampling, scratch: Scratch) ->
 
 
 def _edge_samples(tied: DataFrame, known: DataFrame, sampling: _Sampling, scratch: Scratch) -> DataFrame:
-    """The samples with windows that may be repeats outside the ``known`` spans, and all that share their seeds."""
+    """Per document the ``samples`` that may have repeats outside the ``known`` spans, or share a seed with one."""
     # A window can only be a repeat if all seeds inside it are tied, so the last of a tied stretch are not.
     overhang = sampling.threshold - sampling.seed - sampling.gap + 1
     stretches = with_runs(tied.selectExpr("doc_id", "seed", "windows", "first AS start", "first + gaps AS stop"))
@@ -145,7 +158,8 @@ def _edge_samples(tied: DataFrame, known: DataFrame, sampling: _Sampling, scratc
     settled = known.selectExpr("doc_id AS id", "start AS low", f"stop - {sampling.threshold - 1} AS high")
     marked = possible.join(settled, F.expr("doc_id = id AND first >= low AND first + windows <= high"), "left")
     samples = scratch.save(marked.select(*possible.columns, F.isnull("id").alias("open")))
-    return samples.join(scratch.save(samples.where("open").select("seed").distinct()), "seed", "left_semi")
+    asked = samples.join(scratch.save(samples.where("open").select("seed").distinct()), "seed", "left_semi")
+    return asked.groupBy("doc_id").agg(F.collect_list(F.struct("first", "seed", "windows")).alias("samples"))
 
 
 def _cut_passages(threshold: int, batches: Batches) -> Batches:
@@ -179,8 +193,7 @@ def _compare_windows(threshold: int, shard: pa.Table) -> pa.Table:
 
 def _check_edges(texts: DataFrame, samples: DataFrame, threshold: int, shard_bytes: int, scratch: Scratch) -> DataFrame:
     """The spans of the samples' windows that are repeats. A sample's *passage* is the text of all its windows."""
-    listed = samples.groupBy("doc_id").agg(F.collect_list(F.struct("first", "seed", "windows")).alias("samples"))
-    passages = texts.join(scratch.save(listed), "doc_id").mapInArrow(partial(_cut_passages, threshold), _PASSAGE)
+    passages = texts.join(samples, "doc_id").mapInArrow(partial(_cut_passages, threshold), _PASSAGE)
     passages = scratch.save(passages.withColumn("digest", F.xxhash64("passage")))
     distinct = scratch.save(passages.groupBy("seed", "digest", "windows", "passage").agg(F.count("*").alias("copies")))
 
@@ -188,17 +201,16 @@ def _check_edges(texts: DataFrame, samples: DataFrame, threshold: int, shard_byt
     crowded = LookupTable(loads.where(F.col("bytes") > shard_bytes / 2).select("seed"), ["seed"])
     shard_count = math.ceil((loads.agg(F.sum("bytes")).first()[0] or 1) / shard_bytes)
     shards = crowded.attach(distinct, "left_anti").withColumn("shard", F.pmod("seed", F.lit(shard_count)))
-    runs = shards.groupBy("shard").applyInArrow(
-        lambda shard: _compare_windows(threshold, shard), "seed long, digest long, shift int, run int"
-    )
+    runs = scratch.save(shards.groupBy("shard").applyInArrow(lambda shard: _compare_windows(threshold, shard), _RUN))
     if not crowded.is_empty:
         # No task could hold all passages of such a seed, so their windows are counted one by one.
         windows = crowded.attach(distinct, "inner").withColumn("shift", F.expr("explode(sequence(0, windows - 1))"))
         name = f"xxhash64(substring(passage, shift + 1, {threshold})) AS name"
         windows = scratch.save(windows.selectExpr("seed", "digest", "shift", "copies", name))
         twice = scratch.save(windows.groupBy("seed", "name").agg(F.sum("copies").alias("n")).where("n > 1"))
-        runs = runs.union(windows.join(twice, ["seed", "name"]).selectExpr("seed", "digest", "shift", "1"))
-    found = passages.join(scratch.save(runs), ["seed", "digest"])
+        singly = windows.join(twice, ["seed", "name"]).selectExpr("seed", "digest", "shift", "1 AS run")
+        runs = runs.union(scratch.save(singly))
+    found = passages.join(runs, ["seed", "digest"])
     return found.selectExpr("doc_id", "first + shift AS start", f"first + shift + run + {threshold - 1} AS stop")
 
 
@@ -210,11 +222,11 @@ def repeated_byte_spans(documents: DataFrame, threshold: int = 400, shard_bytes:
     sampling = _Sampling.of(threshold)
     texts = ids_and_texts(documents).where(f"doc_id IS NOT NULL AND octet_length(text) >= {threshold}")
     with scratch_tables(documents.sparkSession) as scratch:
-        tied = _tied_samples(texts, sampling, scratch)
         with scratch_tables(documents.sparkSession) as passing:
+            tied = _tied_samples(texts, sampling, passing)
             known = scratch.save(merge_spans(_double_prefixes(tied, sampling, passing)))
-        edges = _check_edges(texts, _edge_samples(tied, known, sampling, scratch), threshold, shard_bytes, scratch)
-        return save(merge_spans(known.union(edges)))
+            edges = scratch.save(_edge_samples(tied, known, sampling, passing))
+        return save(merge_spans(known.union(_check_edges(texts, edges, threshold, shard_bytes, scratch))))
 
 
 def _cut_out(batches: Batches) -> Batches:
