@@ -2,7 +2,7 @@
 
 A text's key is its hash. The leading bits of a key pick a slot of the directory, and the slot names
 a bucket, so every bucket is a range of keys. The task that owns a bucket compares the bytes of texts
-with equal keys and chains those that differ. A text whose key is its own is never shuffled.
+with equal keys and chains those that differ. A text whose key is its own is not sent there.
 """
 
 from __future__ import annotations
