@@ -33,24 +33,25 @@ class WaveletTree:
 
         bits, self.middles, sizes, self.children = map(np.concatenate, zip(*levels))
         self.bits = np.packbits(np.pad(bits, (0, 64 - len(bits) % 64)), bitorder="little").view("<u8")
-        self.ones = bounds_of(np.bitwise_count(self.bits)).astype(np.uint32)
+        self.ones = np.cumsum(np.bitwise_count(self.bits), dtype=np.uint32)
         self.starts = bounds_of(sizes)[:-1]
         self.ones_at_start = self._ones_before(self.starts)
 
     def _ones_before(self, places: np.ndarray) -> np.ndarray:
-        words, below = places >> 6, (np.uint64(1) << (places & 63).astype(np.uint64)) - np.uint64(1)
-        return self.ones[words].astype(np.int64) + np.bitwise_count(self.bits[words] & below)
+        words = places >> 6
+        return self.ones.take(words) - np.bitwise_count(self.bits.take(words) >> (places & 63).view(np.uint64))
 
     def rank(self, symbols: np.ndarray, places: np.ndarray) -> np.ndarray:
-        """How often each symbol stands before the place given with it."""
-        counts, waiting, node = np.empty_like(places), np.arange(len(places)), np.zeros(len(places), np.int64)
+        """How often each symbol stands before the places given with it, which lie along the last axis."""
+        counts, waiting, node = np.empty_like(places), np.arange(len(symbols)), np.zeros(len(symbols), np.int64)
         while len(waiting):
-            ones = self._ones_before(self.starts[node] + places) - self.ones_at_start[node]
-            right = symbols >= self.middles[node]
-            places, node = np.where(right, ones, places - ones), self.children[2 * node + right]
-            counts[waiting] = places
-            inner = np.flatnonzero(node >= 0)
-            waiting, symbols, places, node = waiting[inner], symbols[inner], places[inner], node[inner]
+            ones = self._ones_before(self.starts.take(node) + places) - self.ones_at_start.take(node)
+            zeros, right = places - ones, symbols >= self.middles.take(node)
+            places, node = zeros + right * (ones - zeros), self.children.take(2 * node + right)
+            if len(arrived := np.flatnonzero(node < 0)):
+                counts[..., waiting.take(arrived)] = places.take(arrived, axis=-1)
+                inner = np.flatnonzero(node >= 0)
+                waiting, symbols, places, node = (x.take(inner, axis=-1) for x in (waiting, symbols, places, node))
         return counts
 
 
@@ -110,8 +111,8 @@ class FmIndex:
         while len(waiting):
             wanted = symbols[stops[waiting] - lengths[waiting] - 1] + 1
             known = wanted < len(self.transform.smaller) - 1
-            twice = np.tile(wanted * known, 2)
-            low, high = np.split(self.transform.smaller[twice] + self.transform.rank(twice, np.append(low, high)), 2)
+            wanted *= known
+            low, high = self.transform.smaller[wanted] + self.transform.rank(wanted, np.stack([low, high]))
             matched = known & self.oldest.any_below(low, high, limits[waiting])
             lengths[waiting] += matched
             matched &= lengths[waiting] < stops[waiting] - starts[waiting]
