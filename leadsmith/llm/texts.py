@@ -23,6 +23,10 @@ SPREAD = np.uint64(0x9E3779B97F4A7C15)
 # The seed of Spark's own xxhash64.
 HASH_SEED = 42
 
+# Masks for the first 0 to 8 bytes of a little-endian number.
+_FIRST_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
+_LONG_WORD = 48
+
 
 def slices(batches: Batches, column: str = "text", size: int = 1 << 20) -> Iterator[pa.RecordBatch]:
     """Cut batches into runs of whole rows with about ``size`` bytes of text, which bounds working memory."""
@@ -75,6 +79,13 @@ def hash_ranges(data: bytes, starts: np.ndarray, stops: np.ndarray) -> np.ndarra
     return np.fromiter(map(xxhash.xxh64_intdigest, parts, repeat(HASH_SEED)), np.uint64, len(starts))
 
 
+def _mixed(values: np.ndarray) -> np.ndarray:
+    """A one-to-one scrambling in which every bit bears on every other."""
+    for _ in range(2):
+        values = (values ^ values >> np.uint64(32)) * SPREAD
+    return values ^ values >> np.uint64(32)
+
+
 def gram_hashes(hashes: np.ndarray, size: int) -> np.ndarray:
     """One hash for every ``size`` consecutive hashes."""
     count = max(len(hashes) - size + 1, 0)
@@ -108,9 +119,16 @@ class Words(NamedTuple):
         return self.array().dictionary_encode().indices.to_numpy()
 
     def hashes(self) -> np.ndarray:
-        coded = self.array().dictionary_encode()
-        data, offsets = flat_bytes(coded.dictionary)
-        return hash_ranges(data, offsets[:-1], offsets[1:])[coded.indices.to_numpy()]
+        """A 64-bit hash of each word. All words advance together, eight bytes at a time; only long ones go singly."""
+        starts, lengths = self.offsets[:-1], np.diff(self.offsets)
+        eights = np.ndarray(len(self.data), "<u8", self.data + bytes(8), strides=1)
+        hashes, longer = _mixed(eights[starts] & _FIRST_BYTES.take(lengths, mode="clip")), np.flatnonzero(lengths > 8)
+        for done in range(8, _LONG_WORD, 8):
+            left = lengths[longer] - done
+            following = eights[starts[longer] + done] & _FIRST_BYTES.take(left, mode="clip")
+            hashes[longer], longer = _mixed(hashes[longer] ^ following), longer[left > 8]
+        hashes[longer] = hash_ranges(self.data, starts[longer], self.offsets[longer + 1])
+        return hashes
 
 
 def split_words(texts: pa.Array, table: bytes = AT_WHITE_SPACE) -> Words:

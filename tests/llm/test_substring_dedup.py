@@ -28,6 +28,14 @@ def test_words_are_cut_at_ascii_white_space_only(texts):
     assert [flat[a:b] for a, b in zip(words.bounds, words.bounds[1:])] == list(map(brute_force.words, texts[1:]))
 
 
+def test_words_of_any_length_hash_alike_wherever_they_stand_and_differently_if_one_byte_differs():
+    shapes = [(before, length - before) for length in range(70) for before in range(length + 1)]
+    words = [f"{'a' * before}{odd}{'a' * after}" for before, after in shapes for odd in "b\0"]
+    hashes = split_words(pa.array([" ".join(words), None, "\n\t".join(reversed(words))])).hashes().tolist()
+    assert hashes == hashes[::-1] and len(set(hashes)) == len(words)
+    assert split_words(pa.array([None, " "])).hashes().tolist() == []
+
+
 @many_examples
 @given(st.lists(st.integers(0, 40), min_size=1, max_size=150))
 def test_a_wavelet_tree_counts_any_symbol_in_any_prefix(sequence):
