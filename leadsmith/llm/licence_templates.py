@@ -2,34 +2,55 @@
 
 from __future__ import annotations
 
-# The names by which a statement may call each licence, by SPDX identifier.
+# The Creative Commons licences: each set of terms, with its spellings, exists in each version.
+_CC_TERMS = {
+    "BY": ("Attribution",),
+    "BY-NC": ("Attribution-NonCommercial",),
+    "BY-NC-ND": ("Attribution-NonCommercial-NoDerivatives", "Attribution-NonCommercial-NoDerivs"),
+    "BY-NC-SA": ("Attribution-NonCommercial-ShareAlike",),
+    "BY-ND": ("Attribution-NoDerivatives", "Attribution-NoDerivs"),
+    "BY-SA": ("Attribution-ShareAlike",),
+}
+_CC_VERSIONS = {"2.0": "Generic", "2.5": "Generic", "3.0": "Unported", "4.0": "International"}
+_CC_LICENCES = {f"CC-{code}-{version}": (code, version) for code in _CC_TERMS for version in _CC_VERSIONS}
+
+
+def _creative_commons(code: str, version: str) -> tuple[str, ...]:
+    in_full = (f"a [[Creative Commons {terms} {version}]] {_CC_VERSIONS[version]} License" for terms in _CC_TERMS[code])
+    return f"[[CC {code} {version}]]", *in_full
+
+
+def _versioned(name: str, version: str) -> tuple[str, ...]:
+    return tuple(f"the [[{name} {prefix}{version}]]" for prefix in ("version ", "v", ""))
+
+
+# The names by which a statement may call each licence, by SPDX identifier. Words in double brackets must be there.
 _NAMES = {
-    "AGPL-3.0": ("the GNU Affero General Public License, version 3",),
-    "Apache-2.0": ("the Apache License, Version 2.0", "the Apache 2.0 License"),
-    "BSD-2-Clause": ("the BSD 2-Clause License",),
-    "BSD-3-Clause": ("the BSD 3-Clause License",),
-    "CC-BY-4.0": ("CC BY 4.0", "a Creative Commons Attribution 4.0 International License"),
-    "CC-BY-NC-4.0": ("CC BY-NC 4.0", "a Creative Commons Attribution-NonCommercial 4.0 International License"),
-    "CC-BY-NC-ND-4.0": (
-        "CC BY-NC-ND 4.0",
-        "a Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 International License",
-    ),
-    "CC-BY-NC-SA-4.0": (
-        "CC BY-NC-SA 4.0",
-        "a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License",
-    ),
-    "CC-BY-ND-4.0": ("CC BY-ND 4.0", "a Creative Commons Attribution-NoDerivatives 4.0 International License"),
-    "CC-BY-SA-4.0": ("CC BY-SA 4.0", "a Creative Commons Attribution-ShareAlike 4.0 International License"),
-    "CC0-1.0": ("CC0 1.0 Universal",),
-    "GPL-2.0": ("the GNU General Public License, version 2",),
-    "GPL-3.0": ("the GNU General Public License, version 3",),
-    "ISC": ("the ISC License",),
-    "LGPL-2.1": ("the GNU Lesser General Public License, version 2.1",),
-    "LGPL-3.0": ("the GNU Lesser General Public License, version 3",),
-    "MIT": ("the MIT License",),
-    "MPL-2.0": ("the Mozilla Public License, version 2.0",),
+    "AGPL-3.0": _versioned("GNU Affero General Public License", "3"),
+    "Apache-2.0": (*_versioned("Apache License", "2.0"), "the [[Apache 2.0]] License"),
+    "BSD-2-Clause": ("the [[BSD 2-Clause]] License",),
+    "BSD-3-Clause": ("the [[BSD 3-Clause]] License",),
+    "BSL-1.0": _versioned("Boost Software License", "1.0"),
+    **{licence: _creative_commons(*parts) for licence, parts in _CC_LICENCES.items()},
+    "CC0-1.0": ("[[CC0 1.0]] Universal",),
+    "EPL-2.0": _versioned("Eclipse Public License", "2.0"),
+    "GFDL-1.3": _versioned("GNU Free Documentation License", "1.3"),
+    "GPL-2.0": _versioned("GNU General Public License", "2"),
+    "GPL-3.0": _versioned("GNU General Public License", "3"),
+    "ISC": ("the [[ISC License]]",),
+    "LGPL-2.1": _versioned("GNU Lesser General Public License", "2.1"),
+    "LGPL-3.0": _versioned("GNU Lesser General Public License", "3"),
+    "MIT": ("the [[MIT License]]",),
+    "MPL-2.0": _versioned("Mozilla Public License", "2.0"),
+    "Zlib": ("the [[zlib License]]",),
 }
-_STATEMENTS = ("Licensed under {}", "Released under {}", "Distributed under {}", "This work is licensed under {}")
+_STATEMENTS = (
+    "Licensed under {}",
+    "Released under {}",
+    "Distributed under {}",
+    "Licensed under the terms of {}",
+    "This work is licensed under {}",
+)
 
 _GNU_HEADER = """This program is free software: you can redistribute it and/or modify it under the terms of the
     {name} as published by the Free Software Foundation, either version {version} of the License, or (at your
@@ -78,11 +99,13 @@ _BSD_THIRD_CLAUSE = """3. Neither the name of the copyright holder nor the names
 # Pairs of a licence and one of its wordings.
 TEMPLATES = (
     *((licence, form.format(name)) for licence, names in _NAMES.items() for name in names for form in _STATEMENTS),
-    *((licence, f"SPDX-License-Identifier: {licence}") for licence in _NAMES),
+    *((licence, f"SPDX-License-[[Identifier: {licence}]]") for licence in _NAMES),
+    *((licence, f"creativecommons.org/[[licenses/{'/'.join(parts)}]]") for licence, parts in _CC_LICENCES.items()),
     ("AGPL-3.0", _GNU_HEADER.format(name="GNU Affero General Public License", version=3)),
     ("Apache-2.0", _APACHE_HEADER),
     ("BSD-2-Clause", _BSD_TEXT.format(third_clause="")),
     ("BSD-3-Clause", _BSD_TEXT.format(third_clause=_BSD_THIRD_CLAUSE)),
+    ("CC0-1.0", "creativecommons.org/[[publicdomain/zero]]/1.0"),
     ("GPL-2.0", _GNU_HEADER.format(name="GNU General Public License", version=2)),
     ("GPL-3.0", _GNU_HEADER.format(name="GNU General Public License", version=3)),
     ("ISC", _ISC_TEXT),
@@ -90,5 +113,6 @@ TEMPLATES = (
     ("LGPL-3.0", _GNU_HEADER.format(name="GNU Lesser General Public License", version=3)),
     ("MIT", _MIT_TEXT),
     ("MPL-2.0", _MPL_HEADER),
+    ("Unlicense", "This is free and unencumbered software released into the [[public domain]]"),
     ("LicenseRef-All-Rights-Reserved", "All rights reserved"),
 )

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import math
+import re
 from bisect import bisect_right
 from collections.abc import Iterable, Iterator
 from functools import partial
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -21,6 +23,7 @@ _MATCH = pa.struct({"start": pa.int32(), "stop": pa.int32(), "licence": pa.strin
 _MATCHES = "array<struct<start: int, stop: int, licence: string, dice: double>>"
 # The no-break space, the copyright sign, and typographic spaces, dashes and quotes.
 _TYPOGRAPHY = r"[\x{A0}\x{A9}\x{2000}-\x{206F}]"
+_REQUIRED = re.compile(r"\[\[(.*?)]]", re.DOTALL)
 
 
 class Match(NamedTuple):
@@ -39,16 +42,24 @@ def _bigrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return gram_hashes(words.hashes(), 2)[within], rows[within], within - words.bounds[rows[within]]
 
 
+def _bigram_sets(texts: list[str]) -> list[frozenset]:
+    hashes, rows, _ = _bigrams(pa.array(texts, pa.string()))
+    bounds = np.searchsorted(rows, np.arange(len(texts) + 1))
+    return [frozenset(hashes[start:stop].tolist()) for start, stop in pairwise(bounds)]
+
+
 class Templates:
-    """The bigram sets of the templates, in order of size."""
+    """The bigram sets of the templates in order of size, and the bigrams that are ``required`` of each."""
 
     def __init__(self, templates: Iterable[tuple[str, str]], threshold: float):
         templates = [(licence, text) for licence, text in templates if licence and text]
-        hashes, rows, _ = _bigrams(pa.array([text for _, text in templates], pa.string()))
-        sets = ((frozenset(hashes[rows == row].tolist()), licence) for row, (licence, _) in enumerate(templates))
-        self.sets = sorted(((grams, licence) for grams, licence in sets if grams), key=lambda entry: len(entry[0]))
-        self.sizes, self.known, self.threshold = [len(grams) for grams, _ in self.sets], np.unique(hashes), threshold
-        self.least_share = threshold / (2 - threshold) - 1e-9
+        sets = _bigram_sets([text for _, text in templates])
+        names = _bigram_sets([marked[1] if (marked := _REQUIRED.search(text)) else "" for _, text in templates])
+        usable = ((grams, licence) for grams, (licence, _) in zip(sets, templates) if grams)
+        self.sets, self.required = sorted(usable, key=lambda entry: len(entry[0])), dict(zip(sets, names))
+        self.sizes = [len(grams) for grams, _ in self.sets]
+        self.known = np.fromiter(frozenset().union(*sets), np.uint64)
+        self.threshold, self.least_share = threshold, threshold / (2 - threshold) - 1e-9
 
     def candidates(self, present: set[int]) -> list[tuple[frozenset, str]]:
         """The templates that a passage with only these bigrams could match.
@@ -57,7 +68,8 @@ class Templates:
         size before any of its bigrams is looked at.
         """
         small_enough = self.sets[: bisect_right(self.sizes, len(present) / self.least_share)]
-        return [(grams, name) for grams, name in small_enough if len(grams & present) >= self.least_share * len(grams)]
+        named = [(grams, licence) for grams, licence in small_enough if self.required[grams] <= present]
+        return [(grams, licence) for grams, licence in named if len(grams & present) >= self.least_share * len(grams)]
 
     def _passages(self, grams: list[int], start: int, template: frozenset, licence: str) -> Iterator[tuple]:
         """The passages from ``start`` that reach the threshold before they outgrow the template, after their weight.
@@ -69,7 +81,7 @@ class Templates:
             if grams[last] in template:
                 shared.add(grams[last])
                 dice = 2 * len(shared) / (len(shared) + len(foreign) + len(template))
-                if dice >= self.threshold:
+                if dice >= self.threshold and self.required[template] <= shared:
                     yield (dice**8 * len(shared), last - start), Match(start, last + 2, licence, dice)
             else:
                 foreign.add(grams[last])
@@ -117,10 +129,13 @@ def scan_licences(
 ) -> DataFrame:
     """Find the passages of each text whose Dice coefficient with a template is at least ``threshold``.
 
-    ``templates`` are pairs of a licence and a wording. A passage may be a whole text or stand
-    anywhere in one. Gives per input row ``doc_id``, its ``matches`` in order (word positions ``start``
-    and ``stop``, ``licence``, ``dice``), and the ``licence`` and ``dice`` of the closest, ties going to
-    the longer and then to the first in the alphabet.
+    ``templates`` are pairs of a licence and a wording. Statements of different licences differ in
+    little but a name, so a wording may mark one phrase ``[[like this]]`` whose bigrams a passage must
+    all have. A passage may be a whole text or stand anywhere in one.
+
+    Gives per input row ``doc_id``, its ``matches`` in order (word positions ``start`` and ``stop``,
+    ``licence``, ``dice``), and the ``licence`` and ``dice`` of the closest, ties going to the longer
+    and then to the first in the alphabet.
 
     Null, empty and unlicensed texts give no matches, a null licence and 0. Texts of any length are
     read whole. Ids, null or repeated, are only passed on. Other columns are ignored, and an empty

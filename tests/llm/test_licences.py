@@ -41,6 +41,22 @@ def test_reworded_and_several_licences(spark):
     assert several.licence == "MIT" and none == (2, None, 0, [])
 
 
+def test_a_statement_counts_only_for_the_licence_and_version_that_it_names(spark):
+    statements = {
+        "SPDX-License-Identifier: Proprietary": None,
+        "This work is licensed under the terms of our commercial agreement.": None,
+        "This work is licensed under the firm's own rules, which are nothing like the ISC License.": None,
+        "Licensed under the Apache License, Version 1.1": None,
+        "Licensed under the Apache License 2.0": "Apache-2.0",
+        "Licensed under the GNU General Public License v3.0": "GPL-3.0",
+        "Offered under the terms of the MIT license": "MIT",
+        "This work is licensed under a Creative Commons Attribution-NoDerivs 3.0 Unported License.": "CC-BY-ND-3.0",
+        "See https://creativecommons.org/licenses/by-nc/2.5/ for more.": "CC-BY-NC-2.5",
+    }
+    found = sorted(scan_licences(documents(spark, list(enumerate(statements)))).collect())
+    assert dict(zip(statements, (row.licence for row in found))) == statements
+
+
 def test_pruning_loses_no_text_that_has_a_matching_passage(spark):
     dice = random.Random(3)
     vocabulary = [f"w{number}" for number in range(40)]
