@@ -23,6 +23,7 @@ from leadsmith.errors import UnusableDataError
 from leadsmith.llm.learning import fit_logistic, matrix_of, rows_of
 from leadsmith.llm.tables import ids_and_texts
 from leadsmith.llm.texts import Batches, slices, split_words
+from leadsmith.operators.ordering import first_rows
 
 UNDETERMINED = "und"
 MOST_LANGUAGES = 512
@@ -139,19 +140,27 @@ def _gram_weights(labelled: DataFrame, languages: list[str], code: np.ndarray) -
     return np.ascontiguousarray(np.log(ratios).T, np.float32)
 
 
+def _last_draws(labelled: DataFrame, rows: int) -> dict[str, int]:
+    """For each language in order, the hash up to which it has about ``rows`` different texts, and at least one."""
+    figures = labelled.groupBy("lang").agg(F.approx_count_distinct("draw"), F.min("draw"))
+    found = figures.orderBy("lang").limit(MOST_LANGUAGES + 1).collect()
+    if len(found) > MOST_LANGUAGES:
+        raise UnusableDataError(f"The column lang has more than {MOST_LANGUAGES} different values.")
+    return {lang: max((2**64 - 1) * rows // max(texts, rows) - 2**63, least) for lang, texts, least in found}
+
+
 def fit_language_model(documents: DataFrame, calibration_rows: int = 1_000) -> LanguageModel:
     """Learn from the ``text`` and ``lang`` of all rows that have both a language and a letter.
 
     N-grams are counted over all those texts. The scale and offset of each bit, and the trust in it,
-    are fitted on about ``calibration_rows`` texts of each language. More than `MOST_LANGUAGES`
-    different labels are refused, as they cannot be languages.
+    are fitted on at most ``calibration_rows`` different texts of each language, however often each is
+    copied. More than `MOST_LANGUAGES` different labels are refused, as they cannot be languages.
     """
     labelled = documents.select(F.col("lang").cast("string"), F.make_valid_utf8("text").alias("text"))
     labelled = labelled.where(F.isnotnull("lang") & F.col("text").rlike(r"\p{L}"))
-    sizes = dict(labelled.groupBy("lang").count().orderBy("lang").limit(MOST_LANGUAGES + 1).collect())
-    if len(sizes) > MOST_LANGUAGES:
-        raise UnusableDataError(f"The column lang has more than {MOST_LANGUAGES} different values.")
-    languages, code = list(sizes), codewords(len(sizes))
+    hashed = labelled.withColumn("draw", F.xxhash64("text"))
+    last_draws = _last_draws(hashed, calibration_rows)
+    languages, code = list(last_draws), codewords(len(last_draws))
     if len(languages) < 2:
         return LanguageModel(languages, code, np.zeros((_SLOTS, 0), np.float32), np.zeros(0), code)
     weights = _gram_weights(labelled, languages, code)
@@ -160,10 +169,11 @@ def fit_language_model(documents: DataFrame, calibration_rows: int = 1_000) -> L
         for batch in slices(batches):
             yield batch.drop_columns("text").append_column("margins", rows_of(_margins(weights, batch["text"])))
 
-    strides = F.create_map(*(F.lit(x) for name, n in sizes.items() for x in (name, math.ceil(n / calibration_rows))))
-    drawn = labelled.withColumn("draw", F.xxhash64("text")).where(F.pmod("draw", strides[F.col("lang")]) == 0)
+    last_draw = F.create_map(*(F.lit(part) for entry in last_draws.items() for part in entry))[F.col("lang")]
+    drawn = hashed.where(F.col("draw") <= last_draw)
     sample = drawn.mapInArrow(measure, "lang string, draw long, margins array<double>").dropDuplicates(["lang", "draw"])
-    sample = sample.toArrow().sort_by([("lang", "ascending"), ("draw", "ascending")])
+    sample = first_rows(sample, ["lang"], "draw", calibration_rows).toArrow()
+    sample = sample.sort_by([("lang", "ascending"), ("draw", "ascending")])
     truth = pc.index_in(sample["lang"], pa.array(languages)).to_numpy()
     margins, bits = matrix_of(sample["margins"], code.shape[1]), code[truth] > 0
 

@@ -60,6 +60,13 @@ def test_every_odd_row_gets_an_answer(model, odd_documents, odd_rows, no_documen
     assert model.languages == sorted(SYLLABLES) and model.predict(no_documents).collect() == []
 
 
+def test_languages_known_only_from_much_copied_texts_are_learnt_as_from_one_of_each(spark):
+    dice = random.Random(4)
+    rows = [(language, prose(dice, 60, language)) for language in SYLLABLES for _ in range(3)]
+    once, copied = (fit_language_model(labelled(spark, rows * copies), 5) for copies in (1, 400))
+    assert np.allclose(copied.weights, once.weights, atol=1e-3) and np.allclose(copied.trust, once.trust)
+
+
 def test_too_few_and_too_many_languages(spark):
     text = documents(spark, [(1, "ka lo")])
     assert fit_language_model(labelled(spark, [])).predict(text).collect() == [(1, "und", 0, True)]
