@@ -79,9 +79,8 @@ class _Open(NamedTuple):
     in_title: bool = False
 
 
-def _name_words(attributes: dict[str, str]) -> set[str]:
-    names = _MODIFIERS.sub("", f"{attributes.get('class', '')} {attributes.get('id', '')}")
-    return {word.lower() for word in _NAME_WORDS.findall(names)}
+def _name_words(names: str) -> set[str]:
+    return {word.lower() for word in _NAME_WORDS.findall(_MODIFIERS.sub("", names))}
 
 
 def _is_left_out(tag: str, attributes: dict[str, str]) -> bool:
@@ -139,8 +138,16 @@ class PageTree(HTMLParser):
         self._open.append(self._opened(tag, {name: value or "" for name, value in attrs}))
         self._open_tags[tag] += 1
 
+    def _names(self, tag: str, attributes: dict[str, str]) -> set[str]:
+        """The words that say what an element is for. In code a class names a token, and a heading's id its subject."""
+        if not attributes or self._open_tags["pre"] or (self._open_tags["code"] and tag not in _BLOCKS):
+            return set()
+        classes, anchor = (_name_words(attributes.get(name, "")) for name in ("class", "id"))
+        in_heading = tag in HEADINGS or self._open[-1].element.tag in HEADINGS
+        return classes if in_heading else classes | anchor
+
     def _opened(self, tag: str, attributes: dict[str, str]) -> _Open:
-        (_, element, visible, in_title), names = self._open[-1], _name_words(attributes)
+        (_, element, visible, in_title), names = self._open[-1], self._names(tag, attributes)
         in_article = self._open_tags["article"] > 0
         # An article inside another is, by the HTML standard, a comment on it.
         unlikely = tag == "form" or (tag == "article" and in_article)

@@ -55,6 +55,13 @@ def test_siblings_that_continue_the_article_are_kept():
     assert main_text(page) == f"{FIRST}\n{SECOND}\n{THIRD}"
 
 
+def test_comments_in_code_and_headings_about_any_subject_belong_to_the_article():
+    page = f"""<article>{BODY}<h2 id=related-work>Related work</h2><h2><span id=Side_effects>Side effects</span></h2>
+        <pre>x = 1 <span class="token comment"># why</span></pre><p>Use <code><i class=comment>// this</i></code>.
+        <h3 class=share-title>Share</h3><p><span class=comment-count>3 replies</span></article>"""
+    assert main_text(page) == f"{ARTICLE}\nRelated work\nSide effects\nx = 1 # why\nUse // this."
+
+
 def test_blocks_references_and_white_space():
     page = """<article><h2> A&nbsp;&amp; B &#8211; &#x43; </h2>loose <em>te</em>xt<p>one<br>two \n\t three
         <ul><li>x &lt;b&gt;<li><a href=/>y</a> and more</ul><blockquote><p>quote</blockquote><pre>a\n  b</pre>
