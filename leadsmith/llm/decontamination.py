@@ -13,10 +13,14 @@ from pyspark.sql import functions as F
 
 from leadsmith.functions.sql import unused_name
 from leadsmith.llm.tables import ids_and_texts, row_key, save, without_rows
-from leadsmith.operators.joins import lookup
+from leadsmith.operators.joins import LookupTable, lookup
+from leadsmith.runtime import limit
 
 # ASCII other than letters and digits separates words.
 _SEPARATORS = r"\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F"
+# In a Bloom filter, a hash sets three bits of one 64-bit slot. A broadcast slot takes so many bytes.
+_FILTER_BITS = " | ".join(f"shiftleft(1L, int(key >> {shift} & 63))" for shift in (46, 52, 58))
+_SLOT_BYTES = 24
 
 
 def _words(text: Column) -> Column:
@@ -44,13 +48,27 @@ def _benchmark_grams(benchmark: DataFrame, window: int) -> tuple[DataFrame, list
     return save(grams.groupBy("key", "gram").agg(F.collect_set("item_id").alias("items"))), sizes
 
 
+def _probe(windows: DataFrame, grams: DataFrame) -> DataFrame:
+    """Mark as ``listed`` the windows that may be the benchmark's, without shuffling any.
+
+    A set of hashes that measures too large to broadcast is folded into a Bloom filter that is not.
+    """
+    keys = LookupTable(grams.selectExpr("key", "true AS listed").distinct(), ["key"])
+    if keys.is_small:
+        return keys.attach(windows)
+    slot = F.pmod("key", F.lit(max(limit(grams.sparkSession, "broadcastBytes") // _SLOT_BYTES, 1)))
+    folded = keys.table.groupBy(slot.alias("slot")).agg(F.bit_or(F.expr(_FILTER_BITS)).alias("bits"))
+    marked = windows.withColumn("slot", slot).join(F.broadcast(folded), "slot", "left")
+    return marked.withColumn("listed", F.expr(f"(bits | {_FILTER_BITS}) = bits")).drop("slot", "bits")
+
+
 def find_contamination(documents: DataFrame, benchmark: DataFrame, window: int = 13, one_in: int = 20) -> DataFrame:
     """Mark the words of each document that lie inside a window of a benchmark item (``item_id``, ``text``).
 
     A window is ``window`` consecutive words, or all words of a shorter item. Case of A-Z and ASCII
     punctuation do not count. Gives per input row ``doc_id``, ``n_words``, ``hit_words`` (positions from
     0), ``item_ids`` (sorted as text), ``contaminated`` (at least one word ``one_in`` is hit) and
-    ``row_key``. A benchmark that measures too large to broadcast is joined by a salted shuffle.
+    ``row_key``. The benchmark may be of any size: a larger one only sends more windows to be compared.
 
     Null text has no words, on either side, and texts of any length are read whole. An item without
     an id still marks words, but is not listed. Rows without an id and repeated rows are judged like
@@ -62,7 +80,7 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, window: int =
     windows = _windows(worded.withColumn("n_words", F.size("words").cast("long")), sizes)
     # The first window of a row always goes on, so that clean documents are reported from the same scan.
     windows = windows.withColumn("opens", F.expr(f"coalesce(start, 0) = 0 AND size = {sizes[0]}"))
-    probed = lookup(windows, grams.selectExpr("key", "true AS listed").distinct(), ["key"]).where("opens OR listed")
+    probed = _probe(windows, grams).where("opens OR listed")
     probed = save(probed.withColumn("gram", F.when(F.col("listed"), F.col("gram"))))
     verified = lookup(probed, grams.drop("key"), ["gram"])
 

@@ -7,8 +7,9 @@ import random
 import pandas as pd
 import pytest
 
-from leadsmith.llm import queries
+from leadsmith.llm import decontamination, queries
 from leadsmith.llm.decontamination import cut_contamination, drop_contaminated, find_contamination
+from leadsmith.llm.tables import save
 from leadsmith.runtime import small_table
 from tests.llm import brute_force
 from tests.llm.corpora import bag, documents, prose
@@ -56,6 +57,19 @@ def test_hits_are_those_of_comparing_every_window(spark, rows, lowered):
     assert [verdicts[doc_id] for doc_id in range(3000, 3006)] == [True, False, True, False, False, True]
 
 
+def test_a_benchmark_too_large_to_broadcast_still_stops_most_windows_in_the_scan(spark, monkeypatch):
+    dice, saved = random.Random(6), []
+    items = [(number, prose(dice, 32)) for number in range(100)]
+    rows = [(number, f"{prose(dice, 1000)} {items[number][1]}") for number in range(20)]
+    monkeypatch.setattr(decontamination, "save", lambda frame: saved.append(save(frame)) or saved[-1])
+    with limits(spark, broadcastBytes=8000):
+        found = find_contamination(documents(spark, rows), benchmark(spark, items))
+        found = bag(found.selectExpr("doc_id", "n_words", *DIGESTS, "contaminated"))
+    assert found == bag(brute_force.contamination(rows, items))
+    true_hits, windows = 20 * 20, 20 * 1020
+    assert true_hits < saved[-1].where("listed").count() < 0.1 * windows
+
+
 def test_contaminated_rows_go_and_all_others_stay_unchanged(spark, rows):
     table = documents(spark, rows)
     kept = drop_contaminated(table, benchmark(spark))
