@@ -14,7 +14,17 @@ from pyspark import StorageLevel, cloudpickle
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from leadsmith.models.gradients import Cells, Histogram, Request, add_histograms, find_splits, log_loss_gradients
+from leadsmith.models.gradients import (
+    NO_ROWS,
+    Cells,
+    Histogram,
+    Request,
+    SplitSearch,
+    add_histograms,
+    find_splits,
+    log_loss_gradients,
+    slots_of,
+)
 from leadsmith.models.trees import Bins, add_trees, feature_matrix
 from leadsmith.runtime import checkpoint, limit
 
@@ -70,18 +80,24 @@ def _with_margins(sets: Mapping[int, TrainingSet], shared: Bins, trees: Trees, b
 def _histograms(
     sets: Mapping[int, TrainingSet], shared: Bins, newer: Trees, requests: Mapping[ModelKey, Request], stored: tuple
 ) -> dict[ModelKey, Histogram]:
-    (block, margins), found = stored, {}
+    """A block's share of a pass. Rows that no request has a use for are not even sent through the finished trees."""
+    (block, margins), found = stored, dict.fromkeys(requests, NO_ROWS)
     for key, codes, labels, draws in _set_rows(sets, shared, block):
-        cells = Cells(sets[key].bins, codes, draws)
-        for model, request in requests.items():
-            if model[0] == key:
-                margin = add_trees(margins[model], newer[model], codes)
-                found[model] = cells.histogram(request, log_loss_gradients(margin, labels))
+        slots = {model: slots_of(request, codes, draws) for model, request in requests.items() if model[0] == key}
+        used = np.flatnonzero(np.logical_or.reduce([own >= 0 for own in slots.values()]))
+        if not len(used):
+            continue
+        if len(used) < len(labels):
+            codes, labels = codes.take(used, axis=1), labels[used]
+        cells = Cells(sets[key].bins, codes)
+        for model, own in slots.items():
+            margin = add_trees(margins[model][used], newer[model], codes)
+            found[model] = cells.histogram(own[used], log_loss_gradients(margin, labels))
     return found
 
 
 def _add_by_model(some: dict, others: dict) -> dict:
-    return some | others | {model: add_histograms(some[model], others[model]) for model in some.keys() & others.keys()}
+    return {model: add_histograms(some[model], others[model]) for model in some}
 
 
 class Blocks:
@@ -103,6 +119,7 @@ class Blocks:
         schema = "codes binary, labels binary, draws binary, members binary"
         self.binned = checkpoint(dealt.mapInArrow(partial(_bin_rows, self.shared, sorted(sets)), schema)).rdd
         self.cached, self.cached_trees, self.passes = self.binned, {}, 0
+        self.searches: dict[ModelKey, SplitSearch] = {}
 
     def __enter__(self) -> Blocks:
         return self
@@ -113,8 +130,9 @@ class Blocks:
     def findings(self, trees: Trees, requests: Mapping[ModelKey, Request]) -> dict[ModelKey, np.ndarray]:
         """One pass under the finished ``trees``, which ends in the best split of every waiting node.
 
-        Spark sums the blocks' histograms by model, and they are searched where they are summed.
-        Only histograms that are known to be small are fetched instead, which saves a shuffle.
+        Spark sums the blocks' histograms by model. Sums that are known to be small are fetched and
+        kept, so that the next pass can skip the heavier half of the rows. Others are searched where
+        they are summed.
         """
         if self.passes % self.PASSES_PER_CACHING == 0:
             self.cached.unpersist()
@@ -123,14 +141,20 @@ class Blocks:
             self.cached = with_margins.persist(StorageLevel.MEMORY_AND_DISK)
         self.passes += 1
         sets, newer = self.sets, {model: trees[model][len(self.cached_trees[model]) :] for model in requests}
-        histograms = self.cached.map(partial(_histograms, sets, self.shared, newer, requests))
+        summing = partial(_histograms, sets, self.shared, newer)
+
+        size = _BYTES_PER_CELL * sum(len(asked.waiting) * sets[key].bins.size for (key, _), asked in requests.items())
+        if size <= self.fetch_bytes:
+            self.searches = {model: self.searches.get(model) or SplitSearch(sets[model[0]].bins) for model in requests}
+            narrowed = {model: self.searches[model].narrow(request) for model, request in requests.items()}
+            depth = 1 if size * self.tasks <= self.fetch_bytes else 2
+            fetched = self.cached.map(partial(summing, narrowed)).treeReduce(_add_by_model, depth)
+            return {model: self.searches[model].findings(histogram) for model, histogram in fetched.items()}
 
         def search(summed: tuple[ModelKey, Histogram]) -> tuple[ModelKey, np.ndarray]:
             model, histogram = summed
             return model, find_splits(sets[model[0]].bins, requests[model], histogram)
 
-        cells = sum(len(request.waiting) * sets[key].bins.size for (key, _), request in requests.items())
-        if cells * _BYTES_PER_CELL <= self.fetch_bytes:
-            return dict(map(search, histograms.treeReduce(_add_by_model).items()))
-        summed = histograms.flatMap(dict.items).reduceByKey(add_histograms, min(self.tasks, len(requests)))
-        return summed.map(search).collectAsMap()
+        self.searches = {}
+        histograms = self.cached.map(partial(summing, requests)).flatMap(dict.items)
+        return histograms.reduceByKey(add_histograms, min(self.tasks, len(requests))).map(search).collectAsMap()

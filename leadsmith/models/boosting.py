@@ -6,7 +6,7 @@ there, but a whole search shares its passes over the data:
 
 * Rows are binned once and stay spread over the cluster, however many sets they belong to. In a
   pass each task sums the gradients of its rows by node and bin, for one level of every model.
-  Only these histograms are shuffled.
+  Only these histograms are shuffled, and of two siblings one follows from the other by subtraction.
 * A setting with fewer trees is a prefix of the same setting with more, and is not fitted again.
 * Sets too small to be worth a second task need no exchange between passes, so there the models are
   spread over the tasks instead. Sums are exact, and both plans give the very same trees.
@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from leadsmith.errors import UnusableDataError
 from leadsmith.functions.sql import aggregate, array_of, assign, literals
 from leadsmith.models.blocks import Blocks, TrainingSet, Trees
-from leadsmith.models.gradients import Cells, find_splits, log_loss_gradients
+from leadsmith.models.gradients import Cells, SplitSearch, log_loss_gradients, slots_of
 from leadsmith.models.growth import Boosting, Growth
 from leadsmith.models.trees import NODE, Axis, Bins, add_trees, feature_matrix, sigmoid
 from leadsmith.operators.ordering import running_totals
@@ -137,13 +137,14 @@ def _grow_side_by_side(rows: DataFrame, sets: Mapping[int, TrainingSet], setting
         place, share = divmod(table["task"][0].as_py(), shares)
         bins, base, _ = sets[keys[place]]
         codes, labels = bins.encode(feature_matrix(table["features"].combine_chunks())), table["label"].to_numpy()
-        cells = Cells(bins, codes, table["draw"].to_numpy().astype(np.uint32))
+        cells, search, draws = Cells(bins, codes), SplitSearch(bins), table["draw"].to_numpy().astype(np.uint32)
         for position in range(share, len(settings), shares):
             growth, margin = Growth(settings[position], len(codes)), np.full(len(labels), base, np.float32)
             while growth.request:
                 gradients, finished = log_loss_gradients(margin, labels.astype(np.uint8)), len(growth.trees)
                 while len(growth.trees) == finished:
-                    growth.absorb(find_splits(bins, growth.request, cells.histogram(growth.request, gradients)))
+                    slots = slots_of(search.narrow(growth.request), codes, draws)
+                    growth.absorb(search.findings(cells.histogram(slots, gradients)))
                 margin = add_trees(margin, growth.trees[finished:], codes)
             trees = [tree.tobytes() for tree in growth.trees]
             yield pa.record_batch({"key": [keys[place]], "position": [position], "trees": [trees]})

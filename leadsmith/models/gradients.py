@@ -27,6 +27,7 @@ FINDING = np.dtype(
 
 # Only the cells that hold rows: their ascending numbers (waiting node, then bin) and their sums.
 Histogram = tuple[np.ndarray, np.ndarray]
+NO_ROWS = np.zeros(0, int), np.zeros(0, complex)
 
 # Gradients are multiples of this step. Their sums are then exact, whatever the order of the rows.
 _GRADIENT_STEP = 2.0**-20
@@ -35,11 +36,13 @@ _GRADIENT_STEP = 2.0**-20
 class Request(NamedTuple):
     """What one model needs from a pass: histograms for the ``waiting`` leaves of its unfinished tree.
 
-    ``visible`` marks the features that the tree may ask about, and ``lottery`` decides which rows it sees.
+    ``weights`` are the nodes' sums of hessians. ``visible`` marks the features that the tree may ask
+    about, and ``lottery`` decides which rows it sees.
     """
 
     sprout: np.ndarray
     waiting: list[int]
+    weights: list[float]
     visible: np.ndarray
     lottery: np.uint32
     row_share: float
@@ -51,12 +54,21 @@ def log_loss_gradients(margin: np.ndarray, labels: np.ndarray) -> np.ndarray:
     return (np.rint(parts / _GRADIENT_STEP) * _GRADIENT_STEP).astype(float).view(complex)[:, 0]
 
 
+def slots_of(request: Request, codes: np.ndarray, draws: np.ndarray) -> np.ndarray:
+    """For each row the place of its leaf among the waiting ones, or -1 if the request has no use for the row."""
+    slots = np.full(len(request.sprout), -1)
+    slots[request.waiting] = np.arange(len(request.waiting))
+    slots = slots.take(leaves_of(request.sprout, codes))
+    if request.row_share < 1:
+        slots[draws * request.lottery >= int(request.row_share * 2**32)] = -1
+    return slots
+
+
 class Cells:
     """The bins that a block's rows lie in. One common bin of each feature is left out: it follows from the total."""
 
-    def __init__(self, bins: Bins, codes: np.ndarray, draws: np.ndarray):
-        self.size, self.codes, self.draws = bins.size, codes, draws
-        some = np.sort(codes[:, :63], axis=1)
+    def __init__(self, bins: Bins, codes: np.ndarray):
+        self.size, some = bins.size, np.sort(codes[:, :63], axis=1)
         common = some[:, some.shape[1] // 2]
         rows = [np.flatnonzero(column != skipped) for column, skipped in zip(codes, common)]
         others = (column.take(own) + start for column, own, start in zip(codes, rows, bins.starts))
@@ -69,24 +81,24 @@ class Cells:
         self.common, self.columns = columns[: len(codes)], columns[len(codes) :]
         self.firsts = np.searchsorted(self.bins, bins.starts)
 
-    def histogram(self, request: Request, gradients: np.ndarray) -> Histogram:
-        idle, width = len(request.waiting), len(self.bins)
-        slots = np.full(len(request.sprout), idle)
-        slots[request.waiting] = np.arange(idle)
-        slots = slots.take(leaves_of(request.sprout, self.codes))
-        if request.row_share < 1:
-            slots[self.draws * request.lottery >= int(request.row_share * 2**32)] = idle
+    def histogram(self, slots: np.ndarray, gradients: np.ndarray) -> Histogram:
+        count, width, rows, columns = slots.max() + 1, len(self.bins), self.rows, self.columns
+        if not (used := slots >= 0).all():
+            entries = np.flatnonzero(used.take(rows))
+            rows, columns = rows.take(entries), columns.take(entries)
 
-        table, totals = np.zeros((idle + 1, width), complex), np.zeros(idle + 1, complex)
+        table, totals = np.zeros((count, width), complex), np.zeros(count + 1, complex)
         np.add.at(totals, slots, gradients)
-        np.add.at(table.ravel(), (slots * width).take(self.rows) + self.columns, gradients.take(self.rows))
-        table[:, self.common] = totals[:, None] - np.add.reduceat(table, self.firsts, axis=1)
-        filled = np.flatnonzero(table[:idle] != 0)
+        np.add.at(table.ravel(), (slots * width).take(rows) + columns, gradients.take(rows))
+        table[:, self.common] = totals[:count, None] - np.add.reduceat(table, self.firsts, axis=1)
+        filled = np.flatnonzero(table != 0)
         nodes, columns = np.divmod(filled, width)
         return nodes * self.size + self.bins[columns], table.take(filled)
 
 
 def add_histograms(one: Histogram, other: Histogram) -> Histogram:
+    if not len(one[0]) or not len(other[0]):
+        return one if len(one[0]) else other
     cells, sums = map(np.concatenate, zip(one, other))
     order = np.argsort(cells, kind="stable")
     firsts = np.flatnonzero(np.diff(cells[order], prepend=-1))
@@ -132,3 +144,53 @@ def find_splits(bins: Bins, request: Request, histogram: Histogram) -> np.ndarra
     for name, found in zip(FINDING.names, (totals, gains, features, low, high, left)):
         findings[name][nodes[best]] = found[best]
     return findings
+
+
+def _paths(sprout: np.ndarray) -> list[int]:
+    """Names for the nodes that stay as a tree grows: 1 for the root, and one more bit for each turn."""
+    paths = [1] * len(sprout)
+    for node, left in enumerate(sprout["left"].tolist()):
+        if left:
+            paths[left : left + 2] = 2 * paths[node], 2 * paths[node] + 1
+    return paths
+
+
+class SplitSearch:
+    """Finds one model's splits, and keeps the histograms of its unfinished tree.
+
+    Of two siblings only the lighter then has to be summed. The other's histogram is the rest of their parent's.
+    """
+
+    def __init__(self, bins: Bins):
+        self.bins, self.known = bins, {}
+
+    def narrow(self, request: Request) -> Request:
+        """Take up a request, and say what of it must be summed. One for the root starts a new tree."""
+        if request.waiting == [0]:
+            self.known = {}
+        self.request, self.paths = request, _paths(request.sprout)
+        self.summed = sorted(set(map(self._stand_in, request.waiting)))
+        return request._replace(waiting=self.summed)
+
+    def _stand_in(self, node: int) -> int:
+        if self.paths[node] // 2 not in self.known:
+            return node
+        left = node - self.paths[node] % 2
+        return min(left, left + 1, key=self.request.weights.__getitem__)
+
+    def _histogram_of(self, path: int) -> Histogram:
+        if path not in self.known:
+            cells, sums = self.known[path ^ 1]
+            cells, sums = add_histograms(self.known[path // 2], (cells, -sums))
+            self.known[path] = cells[sums != 0], sums[sums != 0]
+        return self.known[path]
+
+    def findings(self, histogram: Histogram) -> np.ndarray:
+        """From the sums for the narrowed request: a `FINDING` per waiting node of the whole one."""
+        (cells, sums), size = histogram, self.bins.size
+        bounds = np.searchsorted(cells, size * np.arange(len(self.summed) + 1))
+        for node, start, stop in zip(self.summed, bounds, bounds[1:]):
+            self.known[self.paths[node]] = cells[start:stop] % size, sums[start:stop]
+        cells, sums = zip(*(self._histogram_of(self.paths[node]) for node in self.request.waiting))
+        numbered = [slot * size + own for slot, own in enumerate(cells)]
+        return find_splits(self.bins, self.request, (np.concatenate(numbered), np.concatenate(sums)))

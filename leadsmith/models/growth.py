@@ -97,7 +97,7 @@ class Growth:
         rows = [(*nodes[n].question, lefts[n], 0) if n in lefts else (0, 0, 0, 0, step) for n, step in enumerate(steps)]
         tree, self._waiting = np.array(rows, NODE), [nodes[number] for number in waiting]
         sampling = self._visible[position], self._lotteries[position], self.settings.row_share
-        self.request = Request(tree, waiting, *sampling)
+        self.request = Request(tree, waiting, [node.sums.imag for node in nodes], *sampling)
         if not waiting:
             self.trees.append(tree)
             self._root = _Node(depth=0)

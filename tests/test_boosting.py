@@ -12,8 +12,10 @@ import pytest
 from leadsmith.models import boosting
 from leadsmith.models.blocks import Blocks
 from leadsmith.models.boosting import BoostedTrees, Boosting
+from leadsmith.models.gradients import Cells, SplitSearch, find_splits, log_loss_gradients, slots_of
+from leadsmith.models.growth import Growth
 from leadsmith.models.shapley import with_shapley_values
-from leadsmith.models.trees import add_trees, goes_right
+from leadsmith.models.trees import Axis, Bins, add_trees, goes_right
 from leadsmith.runtime import small_table
 from tests.support import TIGHT_LIMITS, limits, pairwise_auc
 
@@ -104,13 +106,33 @@ def test_a_leafwise_tree_goes_as_deep_as_its_best_splits_lead(spark):
     assert log_odds(model, x) == pytest.approx(plain_booster(x, labels, settings), abs=1e-4)
 
 
+@pytest.mark.parametrize("settings", [LONGER, SAMPLED, Boosting.leafwise(trees=3)], ids=["level", "sampled", "leaf"])
+def test_subtracting_siblings_finds_the_same_splits_from_far_fewer_rows(settings):
+    (x, labels), draws = cases(2000, 9), np.random.default_rng(9).integers(2**32, size=2000).astype(np.uint32)
+    bins = Bins([Axis([], 5) if feature == CATEGORY else Axis(list(range(19))) for feature in range(5)])
+    codes, growth, search, summed, waiting = bins.encode(x), Growth(settings, 5), SplitSearch(bins), 0, 0
+    cells = Cells(bins, codes)
+    while request := growth.request:
+        gradients = log_loss_gradients(add_trees(np.zeros(len(x)), growth.trees, codes), labels)
+        some, every = (slots_of(asked, codes, draws) for asked in (search.narrow(request), request))
+        findings = search.findings(cells.histogram(some, gradients))
+        assert findings.tolist() == find_splits(bins, request, cells.histogram(every, gradients)).tolist()
+        summed, waiting = summed + (some >= 0).sum(), waiting + (every >= 0).sum()
+        growth.absorb(findings)
+    assert summed < 0.7 * waiting
+
+
 def test_new_rows_are_predicted_well(spark):
     x, labels = cases(3000, 3)
     model = boosting.fit(as_rows(spark, *cases(2000, 1)), Boosting(trees=20), [CATEGORY])
     assert pairwise_auc(labels, log_odds(model, x)) > 0.85
 
 
-@pytest.mark.parametrize("lowered", [TIGHT_LIMITS, {"rowsPerTask": 100}], ids=["sums shuffled", "sums fetched"])
+@pytest.mark.parametrize(
+    "lowered",
+    [TIGHT_LIMITS, {"rowsPerTask": 100}, {"rowsPerTask": 200, "fetchBytes": 6_000}],
+    ids=["sums shuffled", "sums fetched", "both by turns"],
+)
 def test_a_model_depends_neither_on_partitions_nor_on_what_is_fitted_beside_it(spark, models, lowered):
     some = [SHORTER, SAMPLED, LEAFWISE]
     with limits(spark, **lowered):
