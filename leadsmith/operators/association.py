@@ -79,6 +79,27 @@ def conversion_by_level(levels: DataFrame) -> DataFrame:
     return assign(counted, {"conversion_rate": "converted_count / (converted_count + unconverted_count)"})
 
 
+def information_values(levels: DataFrame, too_good: float = 0.5) -> DataFrame:
+    """From level counts by ``label``: how far each column's mix of levels differs between sales and other leads.
+
+    Gaps form a level, whose part is ``gap_value``, and every level gets half a row more of each
+    label. A column above ``too_good`` is ``suspect`` of being filled in once the outcome is known.
+    """
+    counted = materialize(
+        aggregate(levels, ["column_name", "level"], "sum(n * label) + 0.5D AS a", "sum(n * (1 - label)) + 0.5D AS b")
+    )
+    totals = aggregate(counted, ["column_name"], "sum(a) AS a_total", "sum(b) AS b_total")
+    part = "(a / a_total - b / b_total) * ln(a / a_total / (b / b_total))"
+    values = aggregate(
+        per_column(counted, totals),
+        ["column_name"],
+        "count(level) AS level_count",
+        f"sum({part}) AS information_value",
+        f"sum(IF(level IS NULL, {part}, 0)) AS gap_value",
+    )
+    return assign(values, {"suspect": f"information_value > {literal(too_good)}"})
+
+
 def chi_square(table: DataFrame, first: str, second: str, yates: bool = False) -> DataFrame:
     """Pearson's test per column, for a table with a row per level and two columns of counts.
 

@@ -7,9 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from leadsmith.functions.labels import predicted, score_band
-from leadsmith.functions.sql import aggregate, assign, idents
+from leadsmith.functions.sql import aggregate, assign, ident, idents
 from leadsmith.functions.tails import chi_square_tail
 from leadsmith.functions.values import ratio
+from leadsmith.operators.counts import long_form
 from leadsmith.operators.joins import lookup
 from leadsmith.operators.ordering import running_totals
 from leadsmith.runtime import materialize
@@ -23,6 +24,9 @@ RATES = {
 }
 METRICS = (*RATES, "roc_auc")
 
+_ORDERED_PAIRS = "sum(positive * (negative_so_far - negative / 2))"
+_AUC = f"try_divide({_ORDERED_PAIRS}, double(sum(positive)) * sum(negative)) AS roc_auc"
+
 
 def _by_score(cases: DataFrame, keys: Sequence[str], score: str) -> DataFrame:
     return aggregate(
@@ -56,12 +60,28 @@ def binary_metrics(cases: DataFrame, keys: Sequence[str] = (), score: str = "pro
     The AUC is the share of positive-negative pairs in the right order, ties counting half. It
     comes from running totals over the distinct scores; no pair is ever formed.
     """
-    ordered_pairs = "sum(positive * (negative_so_far - negative / 2))"
-    auc = f"try_divide({ordered_pairs}, double(sum(positive)) * sum(negative)) AS roc_auc"
-    counted = aggregate(_ranked(cases, keys, score), keys, *_cells("score", "positive", "negative"), auc)
+    counted = aggregate(_ranked(cases, keys, score), keys, *_cells("score", "positive", "negative"), _AUC)
     return assign(counted, RATES).select(*keys, *CELLS, *METRICS)
 
 
+def metrics_by_segment(cases: DataFrame, keys: Sequence[str], columns: Sequence[str], score: str) -> DataFrame:
+    """How well the scores rank and how true they are within each level of each column. Gaps form a level too.
+
+    ``surprise`` is by how many standard deviations a segment's sales exceed what its scores claimed.
+    """
+    cells = long_form(cases, {c: f"string({ident(c)})" for c in columns}, "level", [*keys, "label", score])
+    segment = [*keys, "column_name", "level"]
+    return aggregate(
+        assign(_ranked(cells, segment, score), {"n": "positive + negative"}),
+        segment,
+        "sum(n) AS case_count",
+        "sum(n * score) / sum(n) AS mean_score",
+        "sum(positive) / sum(n) AS conversion_rate",
+        "try_divide(sum(positive - n * score), sqrt(sum(n * score * (1 - score)))) AS surprise",
+        _AUC,
+    )
+
+
 def _with_placement(cases: DataFrame, score: str) -> DataFrame:
     """Add ``<score>_placement``: the share of the other label's cases with which a case is in the right order."""
     places = _ranked(cases, [], score).selectExpr(

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from leadsmith.functions.labels import LABEL, strict_label, token_label, truncated_label
-from leadsmith.functions.sql import aggregate, assign
+from leadsmith.functions.sql import aggregate, assign, idents
 from leadsmith.operators.joins import LookupTable, lookup
 from leadsmith.operators.ordering import first_rows
 from leadsmith.schema import TARGET, UPLOAD_KEY
@@ -46,9 +48,33 @@ def unseen_cases(labelled: DataFrame, *trained_on: DataFrame) -> DataFrame:
     return cases
 
 
-def lead_labels(leads: DataFrame) -> LookupTable:
-    """Per lead number: 1 if any of its stored rows converted."""
-    labels = aggregate(leads.where("lead_number IS NOT NULL"), ["lead_number"], f"max({LABEL}) AS label")
+def outcome_delays(uploads: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """By days since a lead's first upload: the share of leads that have an outcome (Kaplan and Meier, 1958).
+
+    A lead without one counts as waiting until the last day on which any of these leads arrived or got
+    its first, so recent uploads do not drag the share down. An outcome from before the upload took 0 days.
+    """
+
+    def first_days(table: DataFrame, event: str) -> DataFrame:
+        numbered = table.where("lead_number IS NOT NULL")
+        return aggregate(numbered, ["lead_number"], f"to_date(min({event}_at)) AS {event}")
+
+    leads = first_days(uploads, "received").join(first_days(outcomes, "recorded"), "lead_number", "left")
+    # From here on the calendar bounds the rows.
+    dates = aggregate(leads, ["received", "recorded"], "count(1) AS n")
+    days = "greatest(datediff(coalesce(recorded, max(greatest(received, recorded)) OVER ()), received), 0)"
+    ends = aggregate(
+        assign(dates, {"days": days}), ["days"], "sum(n) AS n", "sum(IF(recorded IS NULL, 0, n)) AS recorded_count"
+    )
+    counted = ends.selectExpr("days", "sum(n) OVER (ORDER BY days DESC) AS waiting_count", "recorded_count")
+    unrecorded = "exp(sum(ln(1 - recorded_count / waiting_count)) OVER (ORDER BY days))"
+    return assign(counted, {"recorded_share": f"IF(recorded_count = waiting_count, 1D, 1 - {unrecorded})"})
+
+
+def lead_labels(leads: DataFrame, traits: Sequence[str] = ()) -> LookupTable:
+    """Per lead number: 1 if any of its stored rows converted, and the greatest value of each of the ``traits``."""
+    figures = (f"max({LABEL}) AS label", *(f"max({column}) AS {column}" for column in idents(traits)))
+    labels = aggregate(leads.where("lead_number IS NOT NULL"), ["lead_number"], *figures)
     return LookupTable(labels, ["lead_number"])
 
 
@@ -57,6 +83,12 @@ def scored_cases(scores: DataFrame, labels: LookupTable) -> DataFrame:
     return labels.attach(scores.where("score BETWEEN 0 AND 1 AND lead_number IS NOT NULL"), "inner")
 
 
+def latest_scores(scores: DataFrame) -> DataFrame:
+    """Each model version's last usable score of each lead, so that cases are independent. The higher wins a tie."""
+    usable = scores.where("score BETWEEN 0 AND 1")
+    return aggregate(usable, ["model_version", "lead_number"], "max(struct(scored_at, score)).score AS score")
+
+
 def compare_label_rules(outcomes: DataFrame) -> DataFrame:
     """How the loading, training and drift rules each read every spelling of the outcome."""
     spellings = aggregate(outcomes.selectExpr(f"{TARGET} AS raw_text"), ["raw_text"], "count(1) AS row_count")

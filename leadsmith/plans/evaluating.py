@@ -1,12 +1,13 @@
-"""How well the logged scores of each model version matched what happened."""
+"""How well the logged scores of each model version matched what happened, and how soon that is known."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
 from leadsmith.operators import metrics
-from leadsmith.operators.outcomes import lead_labels, scored_cases
+from leadsmith.operators.outcomes import latest_scores, lead_labels, outcome_delays, scored_cases
 from leadsmith.plans.catalog import table
+from leadsmith.schema import NOMINAL
 
 _VERSION = ["model_version"]
 
@@ -33,3 +34,15 @@ def hot_lead_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_band_lift(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each tenth of the score scale: claimed and true conversion, lift, and the sales reached down to it."""
     return metrics.lift_by_band(_cases(spark, data_dir), _VERSION, "score")
+
+
+def segment_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each kind of lead, such as a source or a city: how well each model version ranks it, and if it is biased."""
+    labels = lead_labels(table(spark, data_dir, "leads"), NOMINAL)
+    cases = scored_cases(latest_scores(table(spark, data_dir, "past_scores")), labels)
+    return metrics.metrics_by_segment(cases, _VERSION, NOMINAL, "score")
+
+
+def outcome_delay_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many days uploaded leads wait for an outcome, and so how old they must be to judge or retrain a model."""
+    return outcome_delays(table(spark, data_dir, "new_leads"), table(spark, data_dir, "lead_outcomes"))

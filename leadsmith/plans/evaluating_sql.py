@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from leadsmith.plans.shared_sql import LABEL
+from leadsmith.plans.shared_sql import LABEL, each, levels
+from leadsmith.schema import NOMINAL
 
 CASES = f"""cases AS MATERIALIZED (
     SELECT *, (score > 0.5)::INT AS prediction
@@ -57,3 +58,29 @@ LIFT_BY_SCORE_BAND = f"""WITH {CASES},
         conversion_rate / nullif(avg(label), 0) AS lift, avg((own_band >= band)::INT) AS called_share,
         avg((own_band >= band)::INT) FILTER (label = 1) AS captured_share
     FROM bands JOIN banded USING (model_version) GROUP BY model_version, band"""
+
+METRICS_BY_SEGMENT = f"""WITH {CASES},
+    latest AS (
+        SELECT * FROM cases JOIN (SELECT lead_number, {each("max(@) AS @", NOMINAL)} FROM leads GROUP BY ALL)
+            USING (lead_number)
+        QUALIFY row_number() OVER (PARTITION BY model_version, lead_number ORDER BY scored_at DESC, score DESC) = 1),
+    ranked AS (
+        SELECT *, (rank() OVER own + count(*) OVER own) / 2 AS midrank
+        FROM ({levels("latest", NOMINAL, "model_version, label, score,")})
+        WINDOW own AS (PARTITION BY model_version, column_name, level ORDER BY score))
+    SELECT model_version, column_name, level, count(*) AS case_count, avg(score) AS mean_score,
+        avg(label) AS conversion_rate, sum(label - score) / nullif(sqrt(sum(score * (1 - score))), 0) AS surprise,
+        (avg(midrank) FILTER (label = 1) - (sum(label) + 1) / 2) / nullif(sum(1 - label), 0) AS roc_auc
+    FROM ranked GROUP BY ALL"""
+
+OUTCOME_DELAYS = """WITH firsts AS (
+        SELECT min(received_at)::DATE AS received, min(recorded_at)::DATE AS recorded
+        FROM new_leads LEFT JOIN lead_outcomes USING (lead_number) WHERE lead_number IS NOT NULL GROUP BY lead_number),
+    waits AS (
+        SELECT recorded,
+            greatest(coalesce(recorded, (SELECT max(greatest(received, recorded)) FROM firsts)) - received, 0) AS waited
+        FROM firsts),
+    counted AS (
+        SELECT days, count(*) AS waiting_count, count(recorded) FILTER (waited = days) AS recorded_count
+        FROM (SELECT DISTINCT waited AS days FROM waits) JOIN waits ON waited >= days GROUP BY days)
+    SELECT *, 1 - product(1 - recorded_count / waiting_count) OVER (ORDER BY days) AS recorded_share FROM counted"""

@@ -74,6 +74,13 @@ def chi_square_association(spark: SparkSession, data_dir: str) -> DataFrame:
     return association.label_association(conversion_by_category(spark, data_dir))
 
 
+def leakage_screen(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each text feature's information value, and whether it predicts sales too well to have been known in advance."""
+    return association.information_values(
+        count_levels(with_label(table(spark, data_dir, "leads")), TEXT_FEATURES, ["label"])
+    )
+
+
 def prospect_id_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The prospect ids that are not unique, and whether their rows agree."""
     return profile.repeated_prospects(table(spark, data_dir, "leads"))

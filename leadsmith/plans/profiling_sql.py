@@ -58,6 +58,16 @@ CONVERSION_BY_LEVEL = f"""
 
 LABEL_ASSOCIATION = f"SELECT * FROM ({chi_square(_TEXT, 'true')}) WHERE level_count <= 9"
 
+INFORMATION_VALUES = f"""WITH counted AS (
+        SELECT column_name, level, sum(label)::DOUBLE + 0.5 AS sold, sum(1 - label)::DOUBLE + 0.5 AS unsold
+        FROM ({levels("leads", TEXT_FEATURES, f"{LABEL} AS label,")}) GROUP BY ALL),
+    shares AS (
+        SELECT *, sold / sum(sold) OVER own AS p, unsold / sum(unsold) OVER own AS q
+        FROM counted WINDOW own AS (PARTITION BY column_name))
+    SELECT column_name, count(level) AS level_count, sum((p - q) * ln(p / q)) AS information_value,
+        coalesce(sum((p - q) * ln(p / q)) FILTER (level IS NULL), 0) AS gap_value, information_value > 0.5 AS suspect
+    FROM shares GROUP BY column_name"""
+
 REPEATED_PROSPECTS = f"""
     SELECT prospect_id, sum(copies)::BIGINT AS row_count, count(*) AS distinct_rows,
         count(DISTINCT lead_number) AS lead_numbers,

@@ -3,14 +3,16 @@
 from __future__ import annotations
 
 import math
+from datetime import datetime
 
 import numpy as np
 import pytest
 
 from leadsmith.operators import drift, neighbours
-from leadsmith.operators.association import label_association
+from leadsmith.operators.association import information_values, label_association
 from leadsmith.operators.encoding import Vocabulary
 from leadsmith.operators.imputation import knn_impute
+from leadsmith.operators.outcomes import outcome_delays
 from leadsmith.runtime import small_table
 from leadsmith.sources.landed import header_names
 from tests.support import limits
@@ -45,6 +47,24 @@ def test_a_two_by_two_table_gets_the_continuity_correction(spark):
     assert (found.statistic, found.p_value) == pytest.approx((statistic, math.erfc(math.sqrt(statistic / 2))))
 
 
+def test_a_column_that_is_mostly_filled_in_for_sales_is_suspect(spark):
+    rows = [("tags", "won", 1, 7), ("tags", "won", 0, 2), ("tags", None, 1, 2), ("tags", None, 0, 7)]
+    found = information_values(small_table(spark, rows, "column_name string, level string, label int, n long")).first()
+    assert (found.information_value, found.gap_value) == pytest.approx((math.log(3), math.log(3) / 2)) and found.suspect
+
+
+def test_a_recent_lead_without_an_outcome_counts_only_for_the_days_that_it_has_waited(spark):
+    def events(name: str, days: list[tuple]):
+        rows = [(lead, datetime(2025, 3, day)) for lead, day in days]
+        return small_table(spark, rows, f"lead_number long, {name} timestamp_ntz")
+
+    uploads = events("received_at", [(1, 1), (1, 4), (2, 1), (3, 1), (4, 4), (None, 1)])
+    outcomes = events("recorded_at", [(1, 2), (1, 3), (2, 6), (9, 20)])
+    found = sorted(outcome_delays(uploads, outcomes).collect())
+    assert [row[:3] for row in found] == [(1, 4, 1), (2, 3, 0), (5, 2, 1)]
+    assert [row.recorded_share for row in found] == pytest.approx([1 / 4, 1 / 4, 1 - 3 / 4 * 1 / 2])
+
+
 def test_wasserstein_distance_in_baseline_deviations(spark):
     baseline = small_table(spark, [(0.0,), (4.0,), (None,)], "x double")
     days = {1: [1.0, 5.0], 2: [2.0], 3: [0.0, 4.0, 0.0, 4.0], 4: [-1.0, 1.0, 10.0], 5: [None]}
