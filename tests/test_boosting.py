@@ -217,3 +217,33 @@ def test_shapley_values_are_those_of_all_coalitions(spark, models):
             coalitions = (c for size in range(4) for c in combinations(set(range(4)) - {player}, size))
             gains = ((worth(row, (*c, player)) - worth(row, c)) / (4 * math.comb(3, len(c))) for c in coalitions)
             assert explained.contributions[player] == pytest.approx(sum(gains), abs=1e-6)
+
+
+def test_narrow_features_are_summed_in_bundles_to_the_same_histogram():
+    random, sizes = np.random.default_rng(10), [2] * 12 + [5, 7, 200]
+    bins = Bins([Axis([], size) for size in sizes])
+    codes = bins.encode(np.column_stack([random.integers(size, size=40_000) for size in sizes]))
+    slots, labels = random.integers(-1, 3, size=40_000), random.integers(2, size=40_000)
+    gradients, expected = log_loss_gradients(random.normal(size=40_000), labels), np.zeros((4, bins.size), complex)
+    for column, start in zip(codes, bins.starts):
+        np.add.at(expected, (slots, column + start), gradients)
+    cells = Cells(bins, codes)
+    places, sums = cells.histogram(slots, gradients)
+    assert places.tolist() == np.flatnonzero(expected[:3]).tolist() and (sums == expected.take(places)).all()
+    assert len(cells.bundles) <= 4
+
+
+def test_passes_apply_few_finished_trees_anew_and_leave_no_cache(spark, models, monkeypatch):
+    search, behind, caches = Blocks._search, [], []
+
+    def noting(blocks, newer, requests):
+        behind.append(max(map(len, newer.values())))
+        caches.append(blocks.cached)
+        return search(blocks, newer, requests)
+
+    monkeypatch.setattr(Blocks, "_search", noting)
+    monkeypatch.setattr(Blocks, "CACHINGS_PER_LINEAGE", 2)
+    with limits(spark, rowsPerTask=200):
+        model = boosting.fit(as_rows(spark, *cases(400, 1)), LONGER, [CATEGORY])
+    assert model.to_json() == models[LONGER].to_json()
+    assert max(behind) <= 4 and not any(cache.is_cached for cache in caches)
