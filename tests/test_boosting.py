@@ -247,3 +247,15 @@ def test_passes_apply_few_finished_trees_anew_and_leave_no_cache(spark, models,
         model = boosting.fit(as_rows(spark, *cases(400, 1)), LONGER, [CATEGORY])
     assert model.to_json() == models[LONGER].to_json()
     assert max(behind) <= 4 and not any(cache.is_cached for cache in caches)
+
+
+def test_values_are_counted_for_every_set_without_a_row_per_cell(spark):
+    x, labels = cases(600, 11)
+    rows = as_rows(spark, x[:400], labels[:400], (1, 3)).union(as_rows(spark, x[400:], labels[400:], (3,)))
+    (counted,) = boosting._count_values(rows.toArrow().combine_chunks().to_batches())
+    found = counted.to_pandas()
+    assert len(found) < 100 and found.n.sum() == 5 * (400 + 600)
+    for key, feature, value, n, positives in found.itertuples(index=False):
+        column = x[: 400 if key == 1 else 600, feature]
+        same = np.isnan(column) if np.isnan(value) else column == value
+        assert (n, positives) == (same.sum(), labels[: len(column)][same].sum())
