@@ -259,3 +259,15 @@ def test_values_are_counted_for_every_set_without_a_row_per_cell(spark):
         column = x[: 400 if key == 1 else 600, feature]
         same = np.isnan(column) if np.isnan(value) else column == value
         assert (n, positives) == (same.sum(), labels[: len(column)][same].sum())
+
+
+def test_a_search_runs_no_job_per_level_unless_its_sets_exceed_a_task(spark, monkeypatch):
+    findings, passes = Blocks.findings, []
+    monkeypatch.setattr(Blocks, "findings", lambda *arguments: passes.append(1) or findings(*arguments))
+    rows = as_rows(spark, *cases(30_000, 12))
+    settings = [Boosting(trees=2, max_depth=6, row_share=0.8), Boosting.leafwise(max_leaves=20, trees=2)]
+    in_tasks = boosting.fit_many(rows, settings, [CATEGORY])[0]
+    assert not passes
+    with limits(spark, binnedBytes=100_000):
+        by_passes = boosting.fit_many(rows, settings, [CATEGORY])[0]
+    assert passes and [model.to_json() for model in in_tasks] == [model.to_json() for model in by_passes]
