@@ -13,7 +13,7 @@ from leadsmith.operators.counts import count_numbers
 from leadsmith.operators.joins import LookupTable, lookup
 from leadsmith.operators.ordering import first_rows, running_totals
 from leadsmith.plans.catalog import location
-from leadsmith.runtime import shared_folder, work_folder
+from leadsmith.runtime import materialize, shared_folder, store, work_folder
 from leadsmith.sources.tables import read_labelled_leads
 from tests.support import limits
 
@@ -85,3 +85,14 @@ def test_a_cluster_must_name_a_shared_folder():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(LeadsmithError, match="spark.checkpoint.dir"):
         shared_folder(cluster)
+
+
+@pytest.mark.parametrize("keep", [materialize, store])
+def test_any_session_keeps_generated_code_compiled_unless_it_chose_otherwise(spark, keep):
+    session, name = spark.newSession(), "spark.sql.codegen.hugeMethodLimit"
+    session.conf.unset(name)
+    keep(session.range(3))
+    assert session.conf.get(name) == "8000"
+    session.conf.set(name, "20000")
+    keep(session.range(3))
+    assert session.conf.get(name) == "20000"
