@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import weakref
+
+from leadsmith.models import forests, stacking
+from leadsmith.models.boosting import Boosting
 from leadsmith.models.stacking import with_nested_folds
 from leadsmith.operators.sampling import stratified_folds
 
@@ -13,3 +17,20 @@ def test_no_model_of_a_stack_sees_the_rows_that_it_scores(spark):
         assert [key // 6 for key in row.scored_by] == [0, 1, 2, 3, 4]
         assert [key for key in row.scored_by if key % 6 == 0] == [min(own_stack)]
         assert sorted(row.training_sets) == sorted(set(range(30)) - own_stack - set(row.scored_by))
+
+
+def test_a_stack_holds_only_two_full_forests_at_a_time(spark, monkeypatch):
+    fitted, held = [], []
+
+    def noting(*arguments):
+        forest = forests.fit_forest(*arguments)
+        fitted.append(weakref.ref(forest))
+        held.append(sum(alive() is not None for alive in fitted))
+        return forest
+
+    monkeypatch.setattr(stacking, "fit_forest", noting)
+    monkeypatch.setattr(stacking, "RANDOM_FOREST", forests.Forestry(trees=2, sample_rows=40))
+    rows = spark.range(90).selectExpr("id", "int(id % 3 = 0) AS label", "array(double(id % 3)) AS features")
+    stacked = stacking.cross_validate_stack(stratified_folds(rows, 2), Boosting(trees=2), Boosting(trees=2), 2)
+    assert stacked.where("forest_probability = label").count() == 90
+    assert len(held) == 6 and max(held) <= 2
