@@ -12,6 +12,7 @@ from leadsmith.functions.sql import aggregate
 from leadsmith.operators.counts import count_numbers
 from leadsmith.operators.joins import LookupTable, lookup
 from leadsmith.operators.ordering import first_rows, running_totals
+from leadsmith.operators.sampling import lowest_draws
 from leadsmith.plans.catalog import location
 from leadsmith.runtime import materialize, shared_folder, store, work_folder
 from leadsmith.sources.tables import read_labelled_leads
@@ -96,3 +97,11 @@ def test_any_session_keeps_generated_code_compiled_unless_it_chose_otherwise(spa
     session.conf.set(name, "20000")
     keep(session.range(3))
     assert session.conf.get(name) == "20000"
+
+
+def test_little_more_than_a_sample_is_sorted_to_find_the_lowest_draws(spark, monkeypatch):
+    rows = spark.range(20_000, numPartitions=20).selectExpr("xxhash64(id) AS draw")
+    expected, order_by, offered = sorted(rows.collect()), type(rows).orderBy, []
+    monkeypatch.setattr(type(rows), "orderBy", lambda frame, by: offered.append(frame.count()) or order_by(frame, by))
+    assert lowest_draws(rows, 1000).collect() == expected[:1000] and offered[0] < 1050
+    assert lowest_draws(rows, 30_000).collect() == expected
