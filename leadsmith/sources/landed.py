@@ -26,6 +26,7 @@ from leadsmith.operators.joins import lookup
 from leadsmith.runtime import store, task_count
 from leadsmith.schema import INPUT_TYPES, LEAD_TYPES, LINE_KEY, TARGET
 from leadsmith.sources.csv_files import typed_field
+from leadsmith.sources.text_files import write_text_files
 
 ACCEPTED = "status = 'accepted'"
 READABLE = "status IN ('unknown_column', 'bad_number', 'accepted')"
@@ -179,9 +180,5 @@ def write_annotated_files(
         "file_id", f"concat({without_byte_order_mark('header_line')}, ',', {literal(title)}) AS text"
     )
     heads = body.select("file_id", "part").distinct().join(titles, "file_id")
-    ordered = (
-        body.unionByName(heads, allowMissingColumns=True)
-        .repartition(task_count(lines.sparkSession, lines.count()), "file_id", "part")
-        .sortWithinPartitions("file_id", "part", "line_no")
-    )
-    ordered.drop("line_no").write.partitionBy("file_id", "part").text(location)
+    whole, tasks = body.unionByName(heads, allowMissingColumns=True), task_count(lines.sparkSession, lines.count())
+    write_text_files(whole, ["file_id", "part"], "line_no", location, tasks)
