@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import random
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from leadsmith.llm import queries
+from leadsmith.llm import queries, tables
 from leadsmith.llm.fm_index import FmIndex, WaveletTree
 from leadsmith.llm.substring_dedup import remove_repeated_words
 from leadsmith.llm.texts import bounds_of, split_words
@@ -79,6 +80,25 @@ def test_anchors_that_most_documents_share_are_spread_without_loss(spark):
     assert bag(found) == bag(brute_force.without_earlier_windows(rows, window=8))
 
 
+def test_text_is_shuffled_in_shares_and_finished_tables_are_freed(spark, monkeypatch):
+    save, steps = tables.save, []
+
+    def noting(frame, location):
+        saved = save(frame, location)
+        kept = [step["columns"] for step in steps if Path(step["location"]).exists()]
+        steps.append({"location": location, "columns": frame.columns, "rows": saved.count(), "kept": kept})
+        return saved
+
+    monkeypatch.setattr(tables, "save", noting)
+    rows = [(number, " ".join(f"w{number % 60}-{place}" for place in range(40))) for number in range(120)]
+    found = remove_repeated_words(documents(spark, rows)).select(*COLUMNS)
+    assert bag(found) == bag(brute_force.without_earlier_windows(rows))
+    for holder in ("doc_id", "first_id"):
+        shares = [step for step in steps if {holder, "passage"} <= set(step["columns"])]
+        assert max(step["rows"] for step in shares) < sum(step["rows"] for step in shares) / 2
+        assert not any(["doc_id", "anchor"] in step["kept"] for step in shares)
+
+
 def test_an_empty_table_gives_no_rows(no_documents):
     assert remove_repeated_words(no_documents).collect() == []
 
