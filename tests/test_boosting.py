@@ -271,3 +271,10 @@ def test_a_search_runs_no_job_per_level_unless_its_sets_exceed_a_task(spark, mon
     with limits(spark, binnedBytes=100_000):
         by_passes = boosting.fit_many(rows, settings, [CATEGORY])[0]
     assert passes and [model.to_json() for model in in_tasks] == [model.to_json() for model in by_passes]
+
+
+def test_a_lone_model_that_fits_a_task_runs_no_job_per_level(spark, monkeypatch):
+    monkeypatch.delattr(Blocks, "findings")
+    columns = "int(id % 10 < 3) AS label", "xxhash64(id) AS draw", "array(double(id % 10)) AS features"
+    model = boosting.fit(spark.range(300_000).selectExpr(*columns), Boosting(trees=2))
+    assert pairwise_auc((np.arange(10) < 3).astype(int), log_odds(model, np.arange(10.0)[:, None])) == 1
