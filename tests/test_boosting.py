@@ -9,7 +9,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from leadsmith.models import boosting
+from leadsmith.models import boosting, shapley
 from leadsmith.models.blocks import Blocks
 from leadsmith.models.boosting import BoostedTrees, Boosting
 from leadsmith.models.gradients import Cells, SplitSearch, find_splits, log_loss_gradients, slots_of
@@ -278,3 +278,15 @@ def test_a_lone_model_that_fits_a_task_runs_no_job_per_level(spark, monkeypatch)
     columns = "int(id % 10 < 3) AS label", "xxhash64(id) AS draw", "array(double(id % 10)) AS features"
     model = boosting.fit(spark.range(300_000).selectExpr(*columns), Boosting(trees=2))
     assert pairwise_auc((np.arange(10) < 3).astype(int), log_odds(model, np.arange(10.0)[:, None])) == 1
+
+
+def test_short_paths_are_looked_up_to_the_same_shapley_values_as_long_ones(spark, models, monkeypatch):
+    rows = as_rows(spark, *cases(400, 1)).coalesce(1)
+
+    def contributions() -> np.ndarray:
+        explained = with_shapley_values(rows, models[LONGER], rows, range(5))
+        return np.array([row.contributions for row in explained.collect()])
+
+    looked_up = contributions()
+    monkeypatch.setattr(shapley, "_SHORT_PATH", 0)
+    assert looked_up == pytest.approx(contributions(), abs=1e-12)
