@@ -12,10 +12,10 @@ import pytest
 from leadsmith.models import boosting, shapley
 from leadsmith.models.blocks import Blocks
 from leadsmith.models.boosting import BoostedTrees, Boosting
-from leadsmith.models.gradients import Cells, SplitSearch, find_splits, log_loss_gradients, slots_of
-from leadsmith.models.growth import Growth
+from leadsmith.models.gradients import Cells, ResidentCells, SplitSearch, find_splits, log_loss_gradients, slots_of
+from leadsmith.models.growth import Growth, NodeRows
 from leadsmith.models.shapley import with_shapley_values
-from leadsmith.models.trees import Axis, Bins, add_trees, goes_right
+from leadsmith.models.trees import NODE, Axis, Bins, add_trees, goes_right, leaves_of
 from leadsmith.runtime import small_table
 from tests.support import TIGHT_LIMITS, limits, pairwise_auc
 
@@ -290,3 +290,26 @@ def test_short_paths_are_looked_up_to_the_same_shapley_values_as_long_ones(spark
     looked_up = contributions()
     monkeypatch.setattr(shapley, "_SHORT_PATH", 0)
     assert looked_up == pytest.approx(contributions(), abs=1e-12)
+
+
+def test_rows_that_a_task_keeps_are_summed_in_fewer_bundles_to_the_same_histogram():
+    random, sizes, count = np.random.default_rng(13), [2] * 11 + [1, 40, 50, 300], 300_000
+    bins = Bins([Axis([], size) for size in sizes])
+    codes = bins.encode(np.column_stack([random.integers(size, size=count) for size in sizes]))
+    slots = random.choice([-1, 0, 2], size=count)
+    gradients = log_loss_gradients(random.normal(size=count), random.integers(2, size=count))
+    plain, resident = Cells(bins, codes), ResidentCells(bins, codes)
+    for parts, own in (([np.flatnonzero(slots == slot) for slot in range(3)], slots), ([None], 0 * slots)):
+        found, expected = resident.histogram(parts, gradients.astype(np.complex64)), plain.histogram(own, gradients)
+        assert all(map(np.array_equal, found, expected))
+    assert len(resident.columns) < len(plain.bundles)
+
+
+def test_a_tree_that_peels_off_small_leaves_never_lists_the_remaining_rows():
+    codes = np.random.default_rng(14).integers(100, size=(2, 10_000), dtype=np.uint8)
+    peeling = [node for step in range(30) for node in ((0, step, step, 2 * step + 1, 0), (0, 0, 0, 0, 0))]
+    tree = np.array([*peeling, *[(0, 0, 0, 0, 0)] * 3], NODE)
+    tree[1] = (1, 0, 49, 61, 0)
+    placed = NodeRows(codes)
+    assert placed.leaves(tree).tolist() == leaves_of(tree, codes).tolist()
+    assert 0 < sum(len(rows) for rows in placed.rows.values() if rows.dtype != bool) < 200
