@@ -313,3 +313,17 @@ def test_a_tree_that_peels_off_small_leaves_never_lists_the_remaining_rows():
     placed = NodeRows(codes)
     assert placed.leaves(tree).tolist() == leaves_of(tree, codes).tolist()
     assert 0 < sum(len(rows) for rows in placed.rows.values() if rows.dtype != bool) < 200
+
+
+@pytest.mark.parametrize("rows_per_task", [1000, 200], ids=["in a task", "by passes"])
+def test_training_rows_are_computed_only_once(spark, models, rows_per_task):
+    rows, computed = as_rows(spark, *cases(400, 1)), spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            computed.add(len(batch))
+            yield batch
+
+    with limits(spark, rowsPerTask=rows_per_task):
+        (model,) = boosting.fit_many(rows.mapInArrow(counting, rows.schema), [SHORTER], [CATEGORY])[0]
+    assert computed.value == 400 and model.to_json() == models[SHORTER].to_json()
