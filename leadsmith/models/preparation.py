@@ -126,10 +126,11 @@ class PreparationModel(Model, SavableStage):
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         roles = self.roles
-        filled = self.imputer.transform(_feature_columns(dataset, roles))
+        # Texts are coded first, as every later step copies the whole row.
+        texts = self.imputer.fill_texts(_feature_columns(dataset, roles))
+        filled = self.imputer.fill_numbers(self.vocabulary.encode(encode_ranks(texts, roles.ranked)))
         treated = assign(assign(filled, deskewed(roles.numeric, roles.logged)), capped(self.fences))
-        coded = self.vocabulary.encode(encode_ranks(treated, roles.ranked))
-        return assign(coded, {column: rescale(ident(column), *ends) for column, ends in self.ranges.items()})
+        return assign(treated, {column: rescale(ident(column), *ends) for column, ends in self.ranges.items()})
 
     @property
     def sources(self) -> tuple[str, ...]:
