@@ -38,7 +38,10 @@ class BoostedClassifier(Estimator, SavableStage):
     def _fit(self, dataset: DataFrame) -> BoostedModel:
         labelled = dataset if "label" in dataset.columns else with_label(dataset)
         rows = labelled.withColumn("features", F.expr(prepared_features(self.roles)))
-        if "draw" not in rows.columns:
+        if self.settings.row_share >= 1:
+            # Every tree sees every row, so the shuffle that makes draws is spared.
+            rows = rows.withColumn("draw", F.lit(0))
+        elif "draw" not in rows.columns:
             rows = with_draw(rows.select("label", "features"), self.settings.seed)
         return BoostedModel(self.roles, boosting.fit(rows, self.settings, categorical_positions(self.roles)))
 

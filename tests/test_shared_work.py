@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from leadsmith.jobs import training
+from leadsmith.models import lead_model
 from leadsmith.models.preparation import Preparation
 from leadsmith.plans.catalog import location
 from leadsmith.runtime import store
@@ -29,3 +30,9 @@ def test_texts_are_coded_before_rows_meet_their_neighbours(leads, model, capsys)
     model.preparation.features(leads, ["label"]).explain()
     after_the_join, before_it = capsys.readouterr().out.split("Join", 1)
     assert "array_position" in before_it and "array_position" not in after_the_join
+
+
+def test_a_classifier_that_sees_all_rows_does_not_shuffle_them_for_draws(leads, model, monkeypatch):
+    monkeypatch.delattr(lead_model, "with_draw")
+    stage = lead_model.BoostedClassifier().fit(model.preparation.transform(leads))
+    assert stage.trees.to_json() == model.trees.to_json()
