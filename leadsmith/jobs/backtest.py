@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from datetime import date
 from functools import reduce
+from itertools import batched
 
 from pyspark.sql import DataFrame, SparkSession
 
 from leadsmith.functions.sql import assign
-from leadsmith.jobs.training import fit_production, load_recipe
+from leadsmith.jobs.training import fit_production_with_each, load_recipe
 from leadsmith.models.lead_model import LeadModel
 from leadsmith.operators.joins import lookup
 from leadsmith.operators.metrics import binary_metrics
@@ -19,6 +20,8 @@ from leadsmith.sources.tables import labelled_leads, read_labelled_leads, read_t
 
 _SIZES = ("training_rows", "positive_rows")
 _MODELS = ("frozen", "retrained")
+# Bounds the binned rows that are held at a time, however many weeks are replayed.
+_FITTED_TOGETHER = 8
 
 
 def backtest_retraining(spark: SparkSession, data: str, uploads: str, outcomes: str, preparation: str) -> DataFrame:
@@ -33,14 +36,15 @@ def backtest_retraining(spark: SparkSession, data: str, uploads: str, outcomes:
     # The calendar bounds the weeks.
     weeks = [row.week_start for row in cases.select("week_start").distinct().collect()]
 
-    def fit(week: date | None) -> tuple[LeadModel, dict[str, int]]:
+    def known_before(week: date | None) -> DataFrame:
         if week is None:
-            return fit_production(leads, recipe)
+            return leads.limit(0)
         start = f"TIMESTAMP_NTZ '{week} 00:00:00'"
         known = labelled_uploads(uploaded.where(f"received_at < {start}"), recorded.where(f"recorded_at < {start}"))
-        return fit_production(leads.unionByName(labelled_leads(known)), recipe)
+        return store(labelled_leads(known))
 
-    frozen, *refitted = in_parallel(spark, fit, [None, *weeks])
+    turns = (in_parallel(spark, known_before, some) for some in batched([None, *weeks], _FITTED_TOGETHER))
+    frozen, *refitted = (fitted for known in turns for fitted in fit_production_with_each(leads, known, recipe))
     cases = store(frozen[0].transform(cases).withColumnRenamed("probability", "frozen_probability"))
     columns = [*UPLOAD_KEY, "week_start", "label", *_SIZES, *(f"{name}_probability" for name in _MODELS)]
 

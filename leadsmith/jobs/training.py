@@ -4,23 +4,24 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.ml import Pipeline
 from pyspark.sql import DataFrame, SparkSession
 
 from leadsmith.functions.labels import predicted
-from leadsmith.functions.sql import assign, literal
+from leadsmith.functions.sql import aggregate, assign, literal
 from leadsmith.jobs.features import saved_preparation
 from leadsmith.jobs.reports import evaluate, publish, records
-from leadsmith.models.boosting import Boosting
+from leadsmith.models.boosting import Boosting, fit_many
 from leadsmith.models.explain import attribution_summary, permutation_importance, shapley_values
 from leadsmith.models.lead_model import PRODUCTION, BoostedClassifier, LeadClassifier, LeadModel
-from leadsmith.models.preparation import Preparation
+from leadsmith.models.preparation import Preparation, categorical_positions
 from leadsmith.models.registry import ModelRegistry
 from leadsmith.models.selection import best_setting, cross_validate, fold_aucs, grid
 from leadsmith.operators.joins import per_column
 from leadsmith.operators.sampling import FOLDS, fold_of, shuffle_classes, with_fingerprint
-from leadsmith.runtime import materialize, small_table, spread, store
+from leadsmith.runtime import in_parallel, materialize, small_table, spread, store
 from leadsmith.schema import LEAD_ROLES, LEAD_TYPES, RECORD_KEY, Roles
 from leadsmith.sources.csv_files import read_export
 from leadsmith.sources.folders import replacing
@@ -63,6 +64,32 @@ def fit_production(leads: DataFrame, recipe: Preparation) -> tuple[LeadModel, di
     return LeadClassifier(recipe).fit(spread(columns, rows)), {"training_rows": rows, "positive_rows": positives}
 
 
+def fit_production_with_each(
+    leads: DataFrame, additions: Sequence[DataFrame], recipe: Preparation
+) -> list[tuple[LeadModel, dict[str, int]]]:
+    """`fit_production` on the leads together with each table of further ones, which is read several times.
+
+    Every model gets a preparation of its own, but the leads are counted once and all models share their passes.
+    """
+    spark, (rows, positives) = leads.sparkSession, require_both_classes(leads)
+    tables, keys = [leads, *additions], range(1, len(additions) + 1)
+    parts = [table.selectExpr(f"{key} AS part", "label", *recipe.roles.features) for key, table in enumerate(tables)]
+    added = reduce(DataFrame.union, parts[1:])
+    counted = aggregate(added, ["part"], f"{rows} + count(1)", f"{positives} + count_if(label = 1)").collect()
+    sizes = dict.fromkeys(keys, (rows, positives)) | {key: size for key, *size in counted}
+    table, conditions = spread(parts[0], rows).union(added), {key: f"part IN (0, {key})" for key in keys}
+    fitted = dict(zip(keys, recipe.fit_each(table, "part", list(conditions.values()))))
+
+    def prepare(key: int) -> DataFrame:
+        prepared = fitted[key].features(table.where(conditions[key]), ["label"])
+        return assign(prepared, {"training_sets": f"array({key})", "draw": "0"})
+
+    training = reduce(DataFrame.union, in_parallel(spark, prepare, keys))
+    trees = fit_many(training, [PRODUCTION], categorical_positions(recipe.roles))
+    names = "training_rows", "positive_rows"
+    return [(LeadModel(fitted[key], *trees[key]), dict(zip(names, sizes[key]))) for key in keys]
+
+
 def train(spark: SparkSession, data: str, preparation: str, registry: str, run_id: str | None = None) -> dict:
     """Fit the production model on all leads and register it, without the cost of cross-validation."""
     recipe = load_recipe(spark, preparation)

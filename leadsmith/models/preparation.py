@@ -70,16 +70,20 @@ class Preparation(Estimator, SavableStage):
 
     def fit_without_each(self, dataset: DataFrame, folds: Sequence[int]) -> list[PreparationModel]:
         """Fit once per fold on the rows whose ``fold`` is another. All fits share one count of the rows."""
+        return self.fit_each(dataset, "fold", [f"fold != {fold}" for fold in folds])
+
+    def fit_each(self, dataset: DataFrame, key: str, conditions: Sequence[str]) -> list[PreparationModel]:
+        """Fit once per SQL condition on the column ``key``, on the rows that meet it. The rows are counted once."""
         table = _feature_columns(dataset, self.roles)
-        numbers, levels = self._counts(table, ["fold"])
+        numbers, levels = self._counts(table, [key])
 
-        def fit(fold: int) -> PreparationModel:
-            rows, own_numbers, own_levels = (part.where(f"fold != {fold}") for part in (table, numbers, levels))
+        def fit(condition: str) -> PreparationModel:
+            rows, own_numbers, own_levels = (part.where(condition) for part in (table, numbers, levels))
             return self._fit_counted(
                 rows, recount(own_numbers, "value", "value"), recount(own_levels, "level", "level")
             )
 
-        return in_parallel(table.sparkSession, fit, folds)
+        return in_parallel(table.sparkSession, fit, conditions)
 
     def _counts(self, table: DataFrame, keys: Sequence[str] = ()) -> list[DataFrame]:
         counts = count_numbers(table, self.roles.numeric, keys), count_levels(table, self.roles.text, keys)

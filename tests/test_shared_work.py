@@ -36,3 +36,13 @@ def test_a_classifier_that_sees_all_rows_does_not_shuffle_them_for_draws(leads,
     monkeypatch.delattr(lead_model, "with_draw")
     stage = lead_model.BoostedClassifier().fit(model.preparation.transform(leads))
     assert stage.trees.to_json() == model.trees.to_json()
+
+
+def test_models_for_several_weeks_share_their_counts_and_equal_those_fitted_alone(leads, model, monkeypatch):
+    counts, counted, later = Preparation._counts, [], leads.where("lead_number % 3 = 0")
+    monkeypatch.setattr(Preparation, "_counts", lambda *arguments: counted.append(1) or counts(*arguments))
+    (frozen, _), (grown, sizes) = training.fit_production_with_each(leads, [leads.limit(0), later], Preparation())
+    assert len(counted) == 1
+    alone, expected = training.fit_production(leads.union(later), Preparation())
+    assert (grown.trees.to_json(), sizes) == (alone.trees.to_json(), expected)
+    assert frozen.trees.to_json() == model.trees.to_json() != grown.trees.to_json()
