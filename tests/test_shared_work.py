@@ -5,8 +5,9 @@ from __future__ import annotations
 import pytest
 
 from leadsmith.jobs import training
-from leadsmith.models import lead_model
+from leadsmith.models import explain, lead_model
 from leadsmith.models.preparation import Preparation
+from leadsmith.operators.sampling import with_draw, with_position
 from leadsmith.plans.catalog import location
 from leadsmith.runtime import store
 from leadsmith.schema import NUMERIC
@@ -46,3 +47,12 @@ def test_models_for_several_weeks_share_their_counts_and_equal_those_fitted_alon
     alone, expected = training.fit_production(leads.union(later), Preparation())
     assert (grown.trees.to_json(), sizes) == (alone.trees.to_json(), expected)
     assert frozen.trees.to_json() == model.trees.to_json() != grown.trees.to_json()
+
+
+def test_swapping_prepared_features_ranks_leads_as_swapping_the_raw_column_does(leads, model):
+    count, coupled = leads.count(), model.preparation.imputer.tier("neighbours")
+    circle = store(with_position(with_draw(leads), count, strata=()))
+    columns = [column for column in model.preparation.roles.features if column not in coupled]
+    once = dict(explain._swapped_after_preparing(model, circle, columns, count).collect())
+    assert once == dict(explain._swapped_before_preparing(model, circle, columns, count).collect())
+    assert len(coupled) > 1 and len(set(once.values())) > 1
