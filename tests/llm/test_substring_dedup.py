@@ -10,7 +10,7 @@ import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from leadsmith.llm import queries, tables
+from leadsmith.llm import queries, substring_dedup, tables
 from leadsmith.llm.fm_index import FmIndex, WaveletTree
 from leadsmith.llm.substring_dedup import remove_repeated_words
 from leadsmith.llm.texts import bounds_of, split_words
@@ -99,6 +99,16 @@ def test_text_is_shuffled_in_shares_and_finished_tables_are_freed(spark, monkeyp
         assert not any(["doc_id", "anchor"] in step["kept"] for step in shares)
 
 
+def test_anchors_travel_in_parcels_and_a_frequent_one_crowds_no_bucket():
+    texts = ["the same line"] * 3000 + [f"only{number}" for number in range(500)] + ["only7"]
+    batch = pa.record_batch({"doc_id": range(len(texts)), "text": texts})
+    tasks = (substring_dedup._pack_anchors(1, 16, [part]) for part in (batch[:3200], batch[3200:]))
+    parcels = pa.Table.from_batches([packed for task in tasks for packed in task])
+    found = [substring_dedup._shared_anchors(parcels.filter(parcels["bucket"].to_numpy() == k)) for k in range(16)]
+    assert sorted(pa.concat_tables(found)["doc_id"].to_pylist()) == [*np.arange(3000).repeat(3), 3007, 3500]
+    assert len(parcels) <= 2 * 16 and max(map(len, found)) < 1000
+
+
 def test_an_empty_table_gives_no_rows(no_documents):
     assert remove_repeated_words(no_documents).collect() == []
 
