@@ -76,3 +76,20 @@ def test_a_lead_file_with_bad_records_is_refused_rather_than_shortened(spark, tm
     (tmp_path / "leads.csv").write_text('Lead Number,City\n1,Pune\n2,"Thane\n3,Goa\n4,Agra,surplus\n')
     with pytest.raises(UnusableDataError, match="2 malformed records, from line 3 on"):
         read_table(spark, str(tmp_path / "leads.csv"))
+
+
+def test_many_small_files_share_their_tasks(spark, tmp_path):
+    context, written = spark.sparkContext, {f"{n}.csv": ["id,note", f'{n},"two\nlines"', "0,x"] for n in range(600)}
+    for name, records in written.items():
+        (tmp_path / f"from-{name}").mkdir()
+        (tmp_path / f"from-{name}" / name).write_text("\n".join(records))
+    context.setLocalProperty("spark.jobGroup.id", "small files")
+    try:
+        assert landed_records(spark, tmp_path) == written
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    tracker = context.statusTracker()
+    stages = (stage for job in tracker.getJobIdsForGroup("small files") for stage in tracker.getJobInfo(job).stageIds)
+    most = max(stage.numTasks for stage in map(tracker.getStageInfo, stages) if stage)
+    assert most <= max(8, 2 * context.defaultParallelism)
+    assert spark.conf.get("spark.sql.files.openCostInBytes", None) is None
