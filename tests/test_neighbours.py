@@ -5,7 +5,8 @@ from __future__ import annotations
 import pytest
 
 from leadsmith import runtime
-from leadsmith.operators import imputation
+from leadsmith.operators import imputation, neighbours
+from tests.support import limits
 
 
 @pytest.fixture
@@ -26,3 +27,13 @@ def test_rows_are_counted_and_meet_their_fills_without_a_lambda(line, plans):
     filled = imputation.knn_impute(line, ["x", "y"])
     assert [step for step in plans(filled) if "lambdafunction" in step and "AS distances" not in step] == []
     assert filled.where("id = 20").first().y == pytest.approx(20)
+
+
+def test_donors_are_sorted_without_a_lambda_and_only_home_leaves_are_ranked(spark, line, plans):
+    with limits(spark, leafPoints=8):
+        gaps = neighbours.nearby_donors(line, ["id"], ["x", "y"])
+    steps = plans(gaps)
+    assert [step for step in steps if "lambdafunction(knownfloatingpointnormalized" in step] == []
+    assert sum("AS distances" in step for step in steps) == 1
+    (gap,) = gaps.collect()
+    assert [donor.id for donor in gap.donors] == [18, 19, 21]
