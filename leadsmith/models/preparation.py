@@ -6,8 +6,9 @@ other rows that are scored with it.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import asdict
+from functools import partial
 
 from pyspark.ml import Estimator, Model
 from pyspark.sql import DataFrame, SparkSession
@@ -19,7 +20,7 @@ from leadsmith.models.boosting import feature_array
 from leadsmith.models.saving import SavableStage
 from leadsmith.operators.counts import count_levels, count_numbers, figures_by_column, recount, summarise
 from leadsmith.operators.encoding import Vocabulary, encode_ranks
-from leadsmith.operators.imputation import Fill, Imputer, was_flagged
+from leadsmith.operators.imputation import Fill, Imputer, SharedDonors, donors_of, was_flagged
 from leadsmith.operators.treatment import capped, deskewed, logged_counts
 from leadsmith.runtime import in_parallel, materialize, small_table
 from leadsmith.schema import LEAD_ROLES, Roles
@@ -66,7 +67,7 @@ class Preparation(Estimator, SavableStage):
 
     def _fit(self, dataset: DataFrame) -> PreparationModel:
         table = _feature_columns(dataset, self.roles)
-        return self._fit_counted(table, *self._counts(table))
+        return self._fit_counted(partial(donors_of, table), *self._counts(table))
 
     def fit_without_each(self, dataset: DataFrame, folds: Sequence[int]) -> list[PreparationModel]:
         """Fit once per fold on the rows whose ``fold`` is another. All fits share one count of the rows."""
@@ -75,12 +76,13 @@ class Preparation(Estimator, SavableStage):
     def fit_each(self, dataset: DataFrame, key: str, conditions: Sequence[str]) -> list[PreparationModel]:
         """Fit once per SQL condition on the column ``key``, on the rows that meet it. The rows are counted once."""
         table = _feature_columns(dataset, self.roles)
-        numbers, levels = self._counts(table, [key])
+        (numbers, levels), donors = self._counts(table, [key]), SharedDonors(table, key)
 
         def fit(condition: str) -> PreparationModel:
-            rows, own_numbers, own_levels = (part.where(condition) for part in (table, numbers, levels))
             return self._fit_counted(
-                rows, recount(own_numbers, "value", "value"), recount(own_levels, "level", "level")
+                partial(donors.where, condition),
+                recount(numbers.where(condition), "value", "value"),
+                recount(levels.where(condition), "level", "level"),
             )
 
         return in_parallel(table.sparkSession, fit, conditions)
@@ -89,8 +91,8 @@ class Preparation(Estimator, SavableStage):
         counts = count_numbers(table, self.roles.numeric, keys), count_levels(table, self.roles.text, keys)
         return in_parallel(table.sparkSession, materialize, counts)
 
-    def _fit_counted(self, table: DataFrame, numbers: DataFrame, levels: DataFrame) -> PreparationModel:
-        roles, imputer = self.roles, Imputer.fit(table, numbers, levels)
+    def _fit_counted(self, donors: Callable, numbers: DataFrame, levels: DataFrame) -> PreparationModel:
+        roles, imputer = self.roles, Imputer.fit(donors, numbers, levels)
         if not imputer.fills:
             raise UnusableDataError("The training table has too few rows to leave a fold out.")
         filled = imputer.filled_levels(levels)
@@ -110,7 +112,7 @@ class Preparation(Estimator, SavableStage):
             return Vocabulary(filled.where(is_nominal), roles.nominal)
 
         steps = (fences_and_ends, rank_ends, nominal_levels)
-        spans, ranks, vocabulary = in_parallel(table.sparkSession, lambda step: step(), steps)
+        spans, ranks, vocabulary = in_parallel(numbers.sparkSession, lambda step: step(), steps)
         fences = {column: spans[column][:2] for column in roles.numeric}
         ranges = {column: spans[column][2:] for column in roles.numeric}
         ranges |= {column: ranks.get(column, (None, None)) for column in roles.ranked}

@@ -7,6 +7,7 @@ import pytest
 from leadsmith.jobs import training
 from leadsmith.models import explain, lead_model
 from leadsmith.models.preparation import Preparation
+from leadsmith.operators import imputation
 from leadsmith.operators.sampling import with_draw, with_position
 from leadsmith.plans.catalog import location
 from leadsmith.runtime import store
@@ -56,3 +57,14 @@ def test_swapping_prepared_features_ranks_leads_as_swapping_the_raw_column_does(
     once = dict(explain._swapped_after_preparing(model, circle, columns, count).collect())
     assert once == dict(explain._swapped_before_preparing(model, circle, columns, count).collect())
     assert len(coupled) > 1 and len(set(once.values())) > 1
+
+
+def test_folds_share_one_count_of_their_donors(leads, monkeypatch):
+    donors_of, counted = imputation.donors_of, []
+    monkeypatch.setattr(imputation, "donors_of", lambda *given, **more: counted.append(1) or donors_of(*given, **more))
+    dealt = leads.selectExpr("*", "pmod(hash(lead_number), 3) AS fold")
+    fitted = Preparation().fit_without_each(dealt, [0, 1])
+    assert len(counted) == 1
+    for fold, preparation in enumerate(fitted):
+        alone = donors_of(dealt.where(f"fold != {fold}"), list(preparation.imputer.tier("neighbours")))
+        assert sorted(map(repr, preparation.imputer.donors.collect())) == sorted(map(repr, alone.collect()))
